@@ -6,24 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import ColumnOrName, as_column, matches
-from tickwatch.functions.numbers import number_text, parse_number
-from tickwatch.functions.times import parse_time_text, time_text
+from tickwatch.functions.numbers import parse_number
+from tickwatch.functions.times import parse_time_text
 
 _WHITE_SPACE = " \t\n\r\f\v"
 
 
-def _format(items: ColumnOrName, item_text: Callable[[Column], Column]) -> Column:
-    return F.concat(F.lit("["), F.array_join(F.transform(items, item_text), ", "), F.lit("]"))
+def format_list(items: ColumnOrName) -> Column:
+    """An array of number texts or time texts as a history list."""
+    return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
 
 
-def format_numbers(numbers: ColumnOrName) -> Column:
-    """An array of doubles as a history list."""
-    return _format(numbers, number_text)
-
-
-def format_times(times: ColumnOrName) -> Column:
-    """An array of timestamps as a history list."""
-    return _format(times, time_text)
+def list_length(text: ColumnOrName) -> Column:
+    """The number of items in a history list that `format_list` wrote."""
+    text = as_column(text)
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return F.when(text == "[]", 0).otherwise(commas + 1).cast("bigint")
 
 
 def _trim(text: Column) -> Column:

@@ -11,16 +11,19 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, Vari
 from tickwatch.schemas import TEXT, TIME, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_QUOTED = (TEXT, TIME)
 
 
-def wire_type(data_type: DataType) -> DataType:
-    """The type to declare for a JSON field. Text and times are then read with `json_text`."""
-    return VariantType() if data_type in (TEXT, TIME) else data_type
+def wire_schema(schema: StructType) -> StructType:
+    """The schema to declare for a flat JSON object. Its fields are then read with `json_value`."""
+    return record(**{f.name: VariantType() if f.dataType in _QUOTED else f.dataType for f in schema})
 
 
-def json_text(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for any other JSON value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_value(field: Column, data_type: DataType) -> Column:
+    """A field of a `wire_schema`. Text and times give text, null unless they are JSON strings."""
+    if data_type not in _QUOTED:
+        return field
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:

@@ -42,6 +42,12 @@ def merge_moments(left: Column, right: Column) -> Column:
     return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(merged)
 
 
+def merge_all(parts: Column) -> Column:
+    """The moments of a short array of sets together."""
+    nothing = F.lit(None).cast("struct<n: bigint, mean: double, m2: double>")
+    return F.aggregate(parts, nothing, merge_moments)
+
+
 def population_std(moments: Column) -> Column:
     """The standard deviation with divisor n."""
     return F.sqrt(moments["m2"] / moments["n"])

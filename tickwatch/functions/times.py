@@ -34,6 +34,11 @@ def shifted(time: ColumnOrName, duration: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(duration))
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from one instant to another, with their fraction."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
+
+
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the UTC clock interval of length `step` that holds the instant."""
     at = F.unix_micros(time)

@@ -21,7 +21,7 @@ def _squared_distances(features: Sequence[str], centres: Sequence[Centre]) -> Co
 
 def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     distances = _squared_distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array_position(distances, F.array_min(distances)) - 1
 
 
 def _means(points: DataFrame, features: Sequence[str], cluster: Column) -> list[Centre]:
@@ -58,4 +58,4 @@ def kmeans(
         means = _means(points, features, cluster)
         if len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance / 2:
             break
-    return cluster
+    return cluster.cast("int")

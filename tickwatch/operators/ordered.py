@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions.columns import ColumnOrName
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.joins import lookup
-from tickwatch.operators.summaries import Over, Summary, total
+from tickwatch.operators.summaries import Over, Summary, total, unwindowed
 from tickwatch.session import checkpoint
 
 
@@ -97,7 +97,7 @@ def with_running(
         piece = [*keys, "_piece"]
         pieces = _cut_into_pieces(part, keys, order)
         per_piece = pieces.groupBy(*piece).agg(
-            *(s.of_rows(lambda aggregate: aggregate).alias(name) for name, s in summaries.items())
+            *(s.of_rows(unwindowed).alias(name) for name, s in summaries.items())
         )
         over = frames(keys, ["_piece"])
         others = [s.of_summaries(F.col(n), over[n]).alias(n) for n, s in summaries.items()]
@@ -155,20 +155,38 @@ def with_previous(
 
 
 def with_rank(rows: DataFrame, groups: Groups, value: Column, name: str) -> DataFrame:
-    """Add column `name`: 1 plus the number of the group's rows with a smaller `value`."""
+    """Add column `name`: 1 plus the number of the group's rows with a smaller non-null `value`."""
+    keys = groups.keys
 
-    def in_one_window(part: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(*groups.keys).orderBy("_ranked")
+    def in_one_window(part: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
+        ordered = Window.partitionBy(*partition).orderBy("_ranked")
         return part.withColumn(name, F.rank().over(ordered).cast("bigint"))
 
-    def by_distinct_value(part: DataFrame) -> DataFrame:
-        tie = [*groups.keys, "_ranked"]
-        ties = part.groupBy(*tie).agg(F.count("*").alias("_rows"))
-        counted = with_running(ties, groups.all_hot(), ["_ranked"], {"_smaller": total("_rows")})
-        return lookup(part, counted.select(*tie, (F.col("_smaller") + 1).alias(name)), tie)
+    def in_pieces(part: DataFrame) -> DataFrame:
+        piece = [*keys, "_piece"]
+        pieces = _cut_into_pieces(part, keys, ["_ranked"])
+        # Only a piece's smallest value can have begun in an earlier piece, as its largest.
+        ends = (
+            pieces.groupBy(*piece, "_ranked")
+            .count()
+            .groupBy(*piece)
+            .agg(
+                F.sum("count").alias("_rows"),
+                F.max(F.struct("_ranked", "count")).alias("_largest"),
+            )
+        )
+        preceding = _over_preceding(keys, ["_piece"])
+        largest_start = F.expr("struct(_largest._ranked, _largest.count - _rows - _before AS back)")
+        carried = (
+            ends.withColumn("_before", total("_rows").of_rows(preceding))
+            .withColumn("_open", preceding(F.max(largest_start)))
+            .select(*piece, "_before", "_open")
+        )
+        rank = F.expr(f"if(_ranked = _open._ranked, 1 - _open.back, _before + {name}) AS {name}")
+        ranked = lookup(in_one_window(pieces, piece), F.broadcast(carried), piece)
+        return ranked.select(*part.columns, rank)
 
-    ranked = groups.route(rows.withColumn("_ranked", value), in_one_window, by_distinct_value)
-    return ranked.drop("_ranked")
+    return groups.route(rows.withColumn("_ranked", value), in_one_window, in_pieces).drop("_ranked")
 
 
 def exact_percentile(value: str, percent: int) -> Column:
@@ -191,6 +209,12 @@ def first_per_group(
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
+    """The first `size` rows in `order`, with their `position` from 1."""
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(size).select(position.alias("position"), "*")
+
+
 def nulls_last(*columns: str) -> list[Column]:
     """An ascending sort order in which missing values lose."""
     return [F.asc_nulls_last(name) for name in columns]

@@ -7,12 +7,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import ColumnOrName
-from tickwatch.functions.moments import merge_moments, moments_of
+from tickwatch.functions.moments import merge_all, merge_moments, moments_of
 
 # Binds an aggregate to a window frame, or leaves it as it is for use in a groupBy.
 Over = Callable[[Column], Column]
 
 
+def unwindowed(aggregate: Column) -> Column:
+    """The `Over` for a groupBy."""
+    return aggregate
+
+
 @dataclass(frozen=True)
 class Summary:
     """How to summarise rows, how to summarise such summaries, and how to merge just two."""
@@ -43,9 +48,8 @@ def lowest(value: ColumnOrName) -> Summary:
 
 def moments(value: ColumnOrName) -> Summary:
     """Count, mean and spread of the non-null values."""
-
-    def merge_all(parts: Column, over: Over) -> Column:
-        nothing = F.lit(None).cast("struct<n: bigint, mean: double, m2: double>")
-        return F.aggregate(over(F.collect_list(parts)), nothing, merge_moments)
-
-    return Summary(lambda over: moments_of(value, over), merge_all, merge_moments)
+    return Summary(
+        lambda over: moments_of(value, over),
+        lambda parts, over: merge_all(over(F.collect_list(parts))),
+        merge_moments,
+    )

@@ -12,6 +12,7 @@ Every point is echoed into the following period. Sorted by phase, both parts are
 aggregates, so the cost per point is constant and every period of a series is a group of its own.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -32,72 +33,82 @@ def _in_periods(points: DataFrame, series: Series, width: Column) -> DataFrame:
     return points.withColumns({"_period": at - phase, "_phase": phase})
 
 
-def _with_echoes(placed: DataFrame, width: Column) -> DataFrame:
-    """Every row twice: in its own period, and marked as an `_echo` in the following one."""
+def with_echoes(points: DataFrame, series: Series, width: Column) -> DataFrame:
+    """Every row twice: at its `_phase` in its own `_period`, and as an `_echo` in the next."""
+    placed = _in_periods(points, series, width)
     doubled = placed.withColumn("_echo", F.expr("explode(array(false, true))"))
     return doubled.withColumn("_period", F.col("_period") + F.col("_echo").cast("int") * width)
 
 
+def with_window_moments(
+    echoed: DataFrame, groups: Groups, ties: Sequence[str], value: Column
+) -> DataFrame:
+    """Drop the echoes, and add `_history`: the moments of `value` in each row's trailing window."""
+    echo = F.col("_echo")
+    scanned = with_running(
+        echoed,
+        groups,
+        order=["_phase", "_echo", *ties],
+        before={"_recent": moments(F.when(~echo, value))},
+        after={"_older": moments(F.when(echo, value))},
+    )
+    history = merge_moments(F.col("_older"), F.col("_recent"))
+    return scanned.where(~echo).select(*echoed.columns, history.alias("_history"))
+
+
+def baseline_columns(history: Column) -> list[Column]:
+    """`history_size`, `mean` and population `std`, from a history's moments."""
+    return [
+        F.coalesce(history["n"], F.lit(0)).alias("history_size"),
+        history["mean"].alias("mean"),
+        population_std(history).alias("std"),
+    ]
+
+
 def with_baseline(points: DataFrame, series: Series, window: timedelta | Column) -> DataFrame:
     """Add `history_size`, and the `mean` and population `std` of each point's history.
 
     `window` may be a column of microseconds that follows from the series' keys.
     """
     width = F.lit(micros(window)) if isinstance(window, timedelta) else window
-    echo, value = F.col("_echo"), F.col(series.value)
+    echoed = with_echoes(points, series, width)
     payload = [name for name in points.columns if name not in (*series.keys, series.value)]
-    placed = _with_echoes(_in_periods(points, series, width), width)
-    scanned = with_running(
-        placed.withColumns({name: F.when(~echo, F.col(name)) for name in payload}),
-        Groups.measure(placed, *series.keys, "_period"),
-        order=["_phase", "_echo", *series.tie_breaks, series.value],
-        before={"_recent": moments(F.when(~echo, value))},
-        after={"_older": moments(F.when(echo, value))},
-    )
-    history = F.col("_history")
-    return (
-        scanned.where(~echo)
-        .withColumn("_history", merge_moments(F.col("_older"), F.col("_recent")))
-        .select(
-            *points.columns,
-            F.coalesce(history["n"], F.lit(0)).alias("history_size"),
-            history["mean"].alias("mean"),
-            population_std(history).alias("std"),
-        )
-    )
+    return with_window_moments(
+        echoed.withColumns({name: F.when(~F.col("_echo"), F.col(name)) for name in payload}),
+        Groups.measure(echoed, *series.keys, "_period"),
+        ties=[*series.tie_breaks, series.value],
+        value=F.col(series.value),
+    ).select(*points.columns, *baseline_columns(F.col("_history")))
 
 
 def with_history(
-    chosen: DataFrame, points: DataFrame, series: Series, window: timedelta
+    chosen: DataFrame,
+    points: DataFrame,
+    series: Series,
+    window: timedelta,
+    lists: Mapping[str, Column],
 ) -> DataFrame:
-    """Add the histories themselves, as `past_vals` and `past_timestamps`, to a few scored points.
+    """Add the histories themselves to a few scored points: one array per item of `lists`.
 
     `chosen` holds rows of `with_baseline(points, ...)`. Only the periods that their histories lie
-    in are gathered into arrays, so no array is built unless a result row needs most of it.
+    in are gathered, and each item is computed once, however many histories it appears in.
     """
     width = F.lit(micros(window))
     period = [*series.keys, "_period"]
     wanted = checkpoint(_in_periods(chosen, series, width))
-    point = F.struct(*series.order, series.micros(points).alias("_at"))
+    items = {"_ats": series.micros(points), **lists}
+    point = F.struct(*series.order, *(item.alias(name) for name, item in items.items()))
     nearby = (
-        _with_echoes(_in_periods(points, series, width), width)
+        with_echoes(points, series, width)
         .join(wanted.select(*period).distinct(), period, "left_semi")
         .groupBy(*period)
         .agg(F.sort_array(F.collect_list(point)).alias("_points"))
-        .select(
-            *period,
-            F.col("_points")["_at"].alias("_ats"),
-            F.col("_points")[series.time].alias("_times"),
-            F.col("_points")[series.value].alias("_values"),
-        )
+        .select(*period, *(F.col("_points")[name].alias(name) for name in items))
     )
     oldest = F.col("_period") + F.col("_phase") - width
+    histories = [F.expr(f"slice({name}, _start, int(history_size)) AS {name}") for name in lists]
     return (
         wanted.join(nearby, period)
         .withColumn("_start", F.size(F.filter("_ats", lambda at: at < oldest)) + 1)
-        .select(
-            *chosen.columns,
-            F.expr("slice(_values, _start, int(history_size)) AS past_vals"),
-            F.expr("slice(_times, _start, int(history_size)) AS past_timestamps"),
-        )
+        .select(*chosen.columns, *histories)
     )

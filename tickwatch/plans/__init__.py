@@ -1 +1 @@
-"""Batch jobs: they take DataFrames and settings, and return DataFrames or write tables."""
+"""What the system computes, as functions from DataFrames to DataFrames. `jobs` stores the results."""

@@ -1,5 +1,7 @@
 """Declared schemas of the messages, files and tables that pass through the system."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -58,7 +60,6 @@ LOADED_FILE = record(file_path=TEXT)
 
 # A line of a tick file. Its date is in the name of the file's folder.
 TICK_LINE = record(
-    event_id=TEXT,
     id=WHOLE,
     name=TEXT,
     symbol=TEXT,
@@ -69,6 +70,7 @@ TICK_LINE = record(
     percent_change_1h=NUMBER,
     percent_change_24h=NUMBER,
     processing_time=TIME,
+    event_id=TEXT,
 )
 
 # A line of an alert file in the current layout. Its date is in the name of the file's folder.
@@ -86,7 +88,7 @@ ALERT_LINE = record(
     alert_id=TEXT,
 )
 
-EVENT = record(TICK_LINE, event_dt=DATE)
+EVENT = record(StructType([TICK_LINE["event_id"], *TICK_LINE[:-1]]), event_dt=DATE)
 
 ALERT = record(
     alert_id=TEXT,
@@ -102,6 +104,9 @@ ALERT = record(
     event_dt=DATE,
 )
 
+# The loader also keeps the name of the judged metric, which older alerts lack.
+LOADED_ALERT = record(ALERT, metric_name=TEXT)
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit `rows` to `schema` by column name: missing columns become null, others are dropped."""
@@ -117,4 +122,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return conform(spark.range(1).select(), schema).limit(0)
+    return conform(constants(spark), schema).limit(0)
+
+
+def constants(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """One row per combination of the listed values: the frame of a report that has fixed rows."""
+    rows = spark.range(0, 1, 1, 1).select()
+    for name, values in columns.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+    return rows

@@ -8,6 +8,8 @@ from tickwatch.schemas import QUOTE_METRICS
 
 DEFAULT_METRIC = "percent_change_1h"
 DEFAULT_TRIGGER = timedelta(minutes=1)
+CANDIDATE_THRESHOLDS = (2.0, 2.5, 3.0, 3.5)
+POLL_INTERVAL = timedelta(minutes=5)
 
 
 def _require(condition: bool, message: str) -> None:

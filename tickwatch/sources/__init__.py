@@ -1 +1 @@
-"""Where data comes from and goes to: tables, topics, CSV folders and the warehouse."""
+"""Where data comes from and goes to: listings, topics, the output folder and the warehouse."""

@@ -1 +1 @@
-"""Structured Streaming jobs, all restartable from their checkpoints."""
+"""Structured Streaming jobs. Each keeps a checkpoint, and a restart neither loses nor repeats rows."""
