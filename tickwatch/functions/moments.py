@@ -1,15 +1,14 @@
 """Count, mean and spread of a set of values, in a form that can be combined.
 
-A set is summarised as (n, mean, m2), where m2 is the sum of squared distances from the mean. Two
-summaries are combined with the pairwise formula of Chan, Golub and LeVeque (1979). No sum of
-squares is ever subtracted, so tiny and nearly constant prices keep their precision, and equal
-values have a spread of exactly zero.
+A set is summarised as (n, mean, m2), where m2 is the sum of squared distances from the mean; all
+three are 0 for an empty set. Two summaries are combined with the pairwise formula of Chan, Golub
+and LeVeque (1979). No sum of squares is ever subtracted, so tiny and nearly constant prices keep
+their precision, and equal values have a spread of exactly zero.
 """
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import ColumnOrName, as_column
@@ -17,40 +16,55 @@ from tickwatch.functions.columns import ColumnOrName, as_column
 Moments = tuple[int, float, float]
 NO_VALUES: Moments = (0, 0.0, 0.0)
 
+_ROUNDING_NOISE = 1e-12
+
 
 def _as_struct(n: Column, mean: Column, m2: Column) -> Column:
     return F.struct(n.alias("n"), mean.alias("mean"), m2.alias("m2"))
 
 
-def moments_of(
-    value: ColumnOrName, over: Callable[[Column], Column] = lambda aggregate: aggregate
-) -> Column:
-    """Aggregate values to their moments, null if there are none. `over` can apply a window."""
-    n, low = over(F.count(value)), over(F.min(value))
-    varies = low < over(F.max(value))
-    mean = F.when(varies, over(F.avg(value))).otherwise(low)
-    m2 = F.when(varies, over(F.var_pop(value)) * n).otherwise(0.0)
-    return F.when(n > 0, _as_struct(n, mean, m2))
+def moments_of(value: ColumnOrName) -> Column:
+    """Aggregate a group's non-null values to their moments."""
+    n, low = F.count(value), F.min(value)
+    varies = low < F.max(value)
+    mean = F.when(varies, F.avg(value)).otherwise(F.zeroifnull(low))
+    return _as_struct(n, mean, F.when(varies, F.var_pop(value) * n).otherwise(0.0))
+
+
+def running_moments(value: ColumnOrName, preceding: WindowSpec) -> Column:
+    """The moments of the non-null values in a frame that begins with its partition.
+
+    The values are measured from the first of them, which all these frames share.
+    """
+    origin = F.first(value, ignorenulls=True).over(preceding)
+    offset = as_column(value) - F.coalesce(origin, value)
+    n = F.count(value).over(preceding)
+    mean = origin + F.avg(offset).over(preceding)
+    return _as_struct(n, F.zeroifnull(mean), F.zeroifnull(F.var_pop(offset).over(preceding) * n))
 
 
 def merge_moments(left: Column, right: Column) -> Column:
-    """The moments of two sets together; a null side is an empty set."""
+    """The moments of two sets together."""
     n = left["n"] + right["n"]
     delta = right["mean"] - left["mean"]
-    step = delta * (right["n"] / n)
-    merged = _as_struct(n, left["mean"] + step, left["m2"] + right["m2"] + delta * step * left["n"])
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(merged)
+    step = delta * (right["n"] / F.greatest(n, F.lit(1)))
+    return _as_struct(n, left["mean"] + step, left["m2"] + right["m2"] + left["n"] * step * delta)
 
 
 def merge_all(parts: Column) -> Column:
     """The moments of a short array of sets together."""
-    nothing = F.lit(None).cast("struct<n: bigint, mean: double, m2: double>")
+    nothing = F.expr("CAST((0, 0, 0) AS struct<n: bigint, mean: double, m2: double>)")
     return F.aggregate(parts, nothing, merge_moments)
 
 
-def population_std(moments: Column) -> Column:
-    """The standard deviation with divisor n."""
-    return F.sqrt(moments["m2"] / moments["n"])
+def describe(moments: Column, count: str) -> Column:
+    """For `select`: columns `count`, `mean` and population `std`; the last two need a value.
+
+    They come from a generator, so that later filters do not each repeat the whole formula.
+    """
+    n = moments["n"]
+    mean, std = F.when(n > 0, moments["mean"]), F.sqrt(F.try_divide(moments["m2"], n))
+    return F.inline_outer(F.array(F.struct(n.alias(count), mean.alias("mean"), std.alias("std"))))
 
 
 def z_score(value: ColumnOrName, mean: ColumnOrName, std: ColumnOrName) -> Column:
@@ -59,6 +73,15 @@ def z_score(value: ColumnOrName, mean: ColumnOrName, std: ColumnOrName) -> Colum
     return F.when(std > 0, F.abs(value - mean) / std).otherwise(0.0)
 
 
+def without_rounding_noise(score: Column) -> Column:
+    """The score, or the multiple of one half from which it differs only by a rounding error.
+
+    Stuck values can put a score exactly on a threshold, where noise must not decide the verdict.
+    """
+    nearest = F.rint(score * 2) / 2
+    return F.when(F.abs(score - nearest) < _ROUNDING_NOISE, nearest).otherwise(score)
+
+
 def merge_local(left: Moments, right: Moments) -> Moments:
     """`merge_moments` for the Python code that runs inside tasks."""
     if not left[0] or not right[0]:

@@ -12,13 +12,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.moments import merge_all
+from tickwatch.functions.moments import describe, merge_all
 from tickwatch.functions.times import micros
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_previous, with_running
 from tickwatch.operators.series import Series
 from tickwatch.operators.summaries import total
-from tickwatch.operators.trailing import baseline_columns, with_echoes, with_window_moments
+from tickwatch.operators.trailing import with_echoes, with_window_moments
 from tickwatch.session import checkpoint
 
 
@@ -63,5 +63,5 @@ def with_arrival_baseline(
         parts.where(F.col(arrival[0]).isNotNull() & F.expr("_level = 0 OR _second_half"))
         .groupBy(*points.columns)
         .agg(merge_all(F.collect_list("_history")).alias("_history"))
-        .select(*points.columns, *baseline_columns(F.col("_history")))
+        .select(*points.columns, describe(F.col("_history"), "history_size"))
     )

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.moments import moments_of, population_std
+from tickwatch.functions.moments import describe, moments_of
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.joins import lookup
 from tickwatch.schemas import NUMBER, WHOLE, record
@@ -32,15 +32,12 @@ def _clip_in_task(rows: DataFrame, keys: list[str], value: str, sigmas: float) -
 def _clip_by_aggregation(rows: DataFrame, keys: list[str], value: str, sigmas: float) -> DataFrame:
     """One aggregation per round. What is kept is always a range, so that is all a round needs."""
 
-    def describe(kept: DataFrame, *carried: str) -> DataFrame:
-        summary = F.col("_moments")
+    def summarise(kept: DataFrame, *carried: str) -> DataFrame:
         return (
             kept.groupBy(*keys, *carried)
-            .agg(moments_of(value).alias("_moments"), F.min(value), F.max(value))
+            .agg(moments_of(value), F.min(value), F.max(value))
             .toDF(*keys, *carried, "_moments", "_low", "_high")
-            .withColumns(
-                {"kept": summary["n"], "mean": summary["mean"], "std": population_std(summary)}
-            )
+            .select("*", describe(F.col("_moments"), "kept"))
             .drop("_moments")
         )
 
@@ -49,14 +46,14 @@ def _clip_by_aggregation(rows: DataFrame, keys: list[str], value: str, sigmas: f
 
     rows = checkpoint(rows)
     unfinished = is_outlier("_low") | is_outlier("_high")
-    state = checkpoint(describe(rows).withColumns({"size": F.col("kept"), "rounds": F.lit(0)}))
+    state = checkpoint(summarise(rows).withColumns({"size": F.col("kept"), "rounds": F.lit(0)}))
     while not state.where(unfinished).isEmpty():
         # One row per hot group, and `Groups` bounds their number.
         ranges = F.broadcast(state.where(unfinished).withColumn("rounds", F.col("rounds") + 1))
         kept = lookup(rows, ranges, keys, "inner").where(
             F.col(value).between(F.col("_low"), F.col("_high")) & ~is_outlier(value)
         )
-        state = checkpoint(state.where(~unfinished).unionByName(describe(kept, "size", "rounds")))
+        state = checkpoint(state.where(~unfinished).unionByName(summarise(kept, "size", "rounds")))
     return state.drop("_low", "_high")
 
 

@@ -8,6 +8,7 @@ package therefore count first, use the plain plan for ordinary groups and spread
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +41,15 @@ class Groups:
         A group is hot if it would fill more than half of an average shuffle partition. So there
         are fewer hot groups than twice the number of partitions, however large the table is.
         """
-        conf = rows.sparkSession.conf
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-        fair_share = (total or 0) // (2 * int(conf.get("spark.sql.shuffle.partitions")))
-        max_rows = max(fair_share, int(conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS))))
-        if (largest or 0) <= max_rows:
-            return cls(keys, max_rows)
-        hot_keys = sizes.where(F.col("_rows") > max_rows).select(*keys).toArrow()
-        return cls(keys, max_rows, rows.sparkSession.createDataFrame(hot_keys))
+        spark = rows.sparkSession
+        most_hot = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        max_rows = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {max_rows}")
+        largest = sizes.orderBy(F.desc("_rows")).limit(most_hot).toArrow()
+        if len(largest):
+            max_rows = max(max_rows, rows.count() // most_hot)
+        hot = largest.filter(pc.greater(largest["_rows"], max_rows)).select(keys)
+        return cls(keys, max_rows, spark.createDataFrame(hot) if len(hot) else None)
 
     def all_hot(self) -> "Groups":
         """The same grouping, for rows that are already known to belong to hot groups."""

@@ -26,7 +26,8 @@ def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:
 
 def _means(points: DataFrame, features: Sequence[str], cluster: Column) -> list[Centre]:
     means = [F.round(F.avg(name), _CENTRE_DECIMALS) for name in features]
-    return [row[1:] for row in sorted(points.groupBy(cluster).agg(*means).collect())]
+    clusters = points.withColumn("_cluster", cluster).groupBy("_cluster").agg(*means)
+    return [row[1:] for row in sorted(clusters.collect())]
 
 
 def _refill(

@@ -14,7 +14,7 @@ from tickwatch.functions.times import micros
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_running
 from tickwatch.operators.series import Series
-from tickwatch.operators.summaries import Summary, highest, lowest, unwindowed
+from tickwatch.operators.summaries import Summary, highest, lowest
 
 # Points near the edge of a period are also copied into the next; this keeps their share small.
 _TOLERANCES_PER_PERIOD = 100
@@ -101,9 +101,9 @@ def summarise_spans(
         before={f"_{name}_before": summary for name, summary in summaries.items()},
         after={f"_{name}_after": summary for name, summary in summaries.items()},
     )
-    combined = [
-        s.of_summaries(F.expr(f"if(_half = 0, _{n}_after, _{n}_before)"), unwindowed).alias(n)
-        for n, s in summaries.items()
-    ]
-    spans = scanned.groupBy(*probes.columns).agg(*combined)
-    return spans.withColumn("latest", F.col("latest._value"))
+    half = {name: F.expr(f"if(_half = 0, _{name}_after, _{name}_before)") for name in summaries}
+    return scanned.groupBy(*probes.columns).agg(
+        F.min(half["low"]).alias("low"),
+        F.max(half["high"]).alias("high"),
+        F.max(half["latest"])["_value"].alias("latest"),
+    )

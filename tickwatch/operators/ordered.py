@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions.columns import ColumnOrName
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.joins import lookup
-from tickwatch.operators.summaries import Over, Summary, total, unwindowed
+from tickwatch.operators.summaries import Summary, total
 from tickwatch.session import checkpoint
 
 
@@ -32,9 +32,14 @@ def _cut_into_pieces(
     )
 
 
-def _over_preceding(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Over:
-    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return lambda aggregate: aggregate.over(frame)
+def _preceding(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _following(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    # Spark extends a frame that starts at the group's edge row by row, but recomputes one that ends
+    # there. So the following rows are taken as the preceding ones of the reverse order.
+    return _preceding(keys, [F.desc(name) for name in order])
 
 
 def with_sequence(rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -56,7 +61,7 @@ def with_sequence(rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]
         sizes = pieces.groupBy(*keys, "_piece").agg(
             F.count("*").alias("_rows"), F.min("_row").alias("_first_row")
         )
-        rows_before = total("_rows").of_rows(_over_preceding(keys, ["_piece"]))
+        rows_before = total("_rows").of_rows(_preceding(keys, ["_piece"]))
         offsets = sizes.select(
             *keys,
             "_piece",
@@ -74,33 +79,35 @@ def with_running(
     rows: DataFrame,
     groups: Groups,
     order: Sequence[str],
-    before: Mapping[str, Summary] | None = None,
+    before: Mapping[str, Summary],
     after: Mapping[str, Summary] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Add summaries of the group's rows strictly `before` and strictly `after` each row."""
-    keys = groups.keys
-    before, after = before or {}, after or {}
-    summaries = {**before, **after}
+    """Add summaries of the group's rows strictly `before` and strictly `after` each row.
 
-    def frames(partition: Sequence[str], ascending: Sequence[str]) -> dict[str, Over]:
-        # Spark extends a frame that starts at the group's edge row by row, but recomputes one
-        # that ends there. So "after" is taken as "before" in the reverse order.
-        forward = _over_preceding(partition, ascending)
-        backward = _over_preceding(partition, [F.desc(name) for name in ascending])
-        return {**dict.fromkeys(before, forward), **dict.fromkeys(after, backward)}
+    Rows that fail `keep` are dropped halfway, so they must mean nothing to the `before` summaries.
+    """
+    keys, after = groups.keys, after or {}
+    summaries = {**before, **after}
 
     def in_one_window(part: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
-        over = frames(partition, order)
-        return part.withColumns({name: s.of_rows(over[name]) for name, s in summaries.items()})
+        # Spark sorts fastest by a first column that tells most groups apart on its own.
+        group = ["_group", *partition]
+        part = part.withColumn("_group", F.xxhash64(*partition))
+        part = part.withColumns({n: s.of_rows(_following(group, order)) for n, s in after.items()})
+        part = part if keep is None else part.where(keep)
+        part = part.withColumns({n: s.of_rows(_preceding(group, order)) for n, s in before.items()})
+        return part.drop("_group")
 
     def in_pieces(part: DataFrame) -> DataFrame:
         piece = [*keys, "_piece"]
         pieces = _cut_into_pieces(part, keys, order)
-        per_piece = pieces.groupBy(*piece).agg(
-            *(s.of_rows(unwindowed).alias(name) for name, s in summaries.items())
-        )
-        over = frames(keys, ["_piece"])
-        others = [s.of_summaries(F.col(n), over[n]).alias(n) for n, s in summaries.items()]
+        per_piece = pieces.groupBy(*piece).agg(*(s.of_group.alias(n) for n, s in summaries.items()))
+        others = [
+            summary.of_summaries(F.col(name), frame(keys, ["_piece"])).alias(name)
+            for side, frame in ((before, _preceding), (after, _following))
+            for name, summary in side.items()
+        ]
         carried = per_piece.select(*piece, F.struct(*others).alias("_carried"))
         return lookup(in_one_window(pieces, piece), F.broadcast(carried), piece).select(
             *part.columns,
@@ -175,11 +182,11 @@ def with_rank(rows: DataFrame, groups: Groups, value: Column, name: str) -> Data
                 F.max(F.struct("_ranked", "count")).alias("_largest"),
             )
         )
-        preceding = _over_preceding(keys, ["_piece"])
+        preceding = _preceding(keys, ["_piece"])
         largest_start = F.expr("struct(_largest._ranked, _largest.count - _rows - _before AS back)")
         carried = (
             ends.withColumn("_before", total("_rows").of_rows(preceding))
-            .withColumn("_open", preceding(F.max(largest_start)))
+            .withColumn("_open", F.max(largest_start).over(preceding))
             .select(*piece, "_before", "_open")
         )
         rank = F.expr(f"if(_ranked = _open._ranked, 1 - _open.back, _before + {name}) AS {name}")

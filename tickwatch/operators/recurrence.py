@@ -7,35 +7,45 @@ one sequential walk. Baselines forget their start, so few passes are needed; at
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_sequence
 from tickwatch.operators.series import Series
 from tickwatch.schemas import NUMBER, WHOLE, record
-from tickwatch.session import checkpoint
+from tickwatch.session import scratch_table
 
+# A point's history size, mean and standard deviation.
 Baseline = tuple[int, float, float]
 
-# Takes (microseconds, value) points in order and the state left by the points before them, or None.
-# Returns each point's (history size, mean, std) and the new state, which must fit into JSON.
-Walk = Callable[[Sequence[tuple[int, float]], list | None], tuple[list[Baseline], list]]
+# Pairs of microseconds and value, in order.
+Points = Iterable[tuple[int, float]]
 
+# Takes points and the state left by the points before them, or None. Returns each point's baseline
+# and the new state, which must fit into JSON.
+Walk = Callable[[Points, list | None], tuple[list[Baseline], list]]
 
-def _walk_rows(
-    rows: pa.Table, value: str, walk: Walk, state: list | None
-) -> tuple[pa.Table, list]:
+
+def _points(ordered: pa.Table, value: str) -> Points:
+    times = ordered["_at"].to_numpy().tolist()
+    return zip(times, ordered[value].to_numpy().tolist())
+
+
+def _with_baselines(rows: pa.Table, value: str, walk: Walk, state: list | None) -> pa.Table:
     rows = rows.sort_by("seq")
-    points = list(zip(rows["_at"].to_numpy().tolist(), rows[value].to_numpy().tolist()))
-    baselines, state = walk(points, state)
-    sizes, means, stds = zip(*baselines)
-    rows = rows.append_column("history_size", pa.array(sizes, pa.int64()))
-    rows = rows.append_column("mean", pa.array(means, pa.float64()))
-    return rows.append_column("std", pa.array(stds, pa.float64())), state
+    sizes, means, stds = np.array(walk(_points(rows, value), state)[0]).T
+    rows = rows.append_column("history_size", pa.array(sizes.astype(np.int64)))
+    return rows.append_column("mean", pa.array(means)).append_column("std", pa.array(stds))
+
+
+def _baseline_schema(rows: DataFrame) -> StructType:
+    return record(rows.schema, history_size=WHOLE, mean=NUMBER, std=NUMBER)
 
 
 def _stored_state(start: pa.Table) -> list | None:
@@ -46,10 +56,10 @@ def _starting_states(blocks: DataFrame, block: list[str], value: str, walk: Walk
     """The `_state` in which a sequential walk would enter each block."""
 
     def hand_over(rows: pa.Table, start: pa.Table) -> pa.Table:
-        _, state = _walk_rows(rows, value, walk, _stored_state(start))
+        _, state = walk(_points(rows.sort_by("seq"), value), _stored_state(start))
         return start.drop_columns("_state").append_column("_state", pa.array([json.dumps(state)]))
 
-    states = checkpoint(blocks.select(*block).distinct().withColumn("_state", F.lit("null")))
+    states = scratch_table(blocks.select(*block).distinct().withColumn("_state", F.lit("null")))
     changed = states
     while not changed.isEmpty():
         handed_over = (
@@ -60,8 +70,8 @@ def _starting_states(blocks: DataFrame, block: list[str], value: str, walk: Walk
             .withColumn("_block", F.col("_block") + 1)
             .join(states, block, "left_semi")
         )
-        changed = checkpoint(handed_over.join(states, [*block, "_state"], "left_anti"))
-        states = checkpoint(states.join(changed, block, "left_anti").unionByName(changed))
+        changed = scratch_table(handed_over.join(states, [*block, "_state"], "left_anti"))
+        states = scratch_table(states.join(changed, block, "left_anti").unionByName(changed))
     return states
 
 
@@ -71,14 +81,13 @@ def with_recurrent_baseline(points: DataFrame, series: Series, walk: Walk) -> Da
     value = series.value
 
     def numbered(part: DataFrame, grouping: Groups) -> DataFrame:
-        timed = part.withColumn("_at", series.micros(part))
-        return with_sequence(timed, grouping, series.order).drop("group_size")
+        rows = with_sequence(part, grouping, series.order)
+        return rows.withColumn("_at", F.unix_micros(series.time)).drop(series.time, "group_size")
 
     def in_one_walk(part: DataFrame) -> DataFrame:
         rows = numbered(part, Groups(series.keys))
         return rows.groupBy(*series.keys).applyInArrow(
-            lambda table: _walk_rows(table, value, walk, None)[0],
-            record(rows.schema, history_size=WHOLE, mean=NUMBER, std=NUMBER),
+            lambda table: _with_baselines(table, value, walk, None), _baseline_schema(rows)
         )
 
     def in_blocks(part: DataFrame) -> DataFrame:
@@ -90,10 +99,11 @@ def with_recurrent_baseline(points: DataFrame, series: Series, walk: Walk) -> Da
             blocks.groupBy(*block)
             .cogroup(starts.groupBy(*block))
             .applyInArrow(
-                lambda table, start: _walk_rows(table, value, walk, _stored_state(start))[0],
-                record(blocks.schema, history_size=WHOLE, mean=NUMBER, std=NUMBER),
+                lambda table, start: _with_baselines(table, value, walk, _stored_state(start)),
+                _baseline_schema(blocks),
             )
             .drop("_block")
         )
 
-    return groups.route(points, in_one_walk, in_blocks).drop("_at")
+    walked = groups.route(points, in_one_walk, in_blocks)
+    return walked.withColumn(series.time, F.timestamp_micros("_at")).drop("_at")

@@ -2,54 +2,51 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import ColumnOrName
-from tickwatch.functions.moments import merge_all, merge_moments, moments_of
-
-# Binds an aggregate to a window frame, or leaves it as it is for use in a groupBy.
-Over = Callable[[Column], Column]
-
-
-def unwindowed(aggregate: Column) -> Column:
-    """The `Over` for a groupBy."""
-    return aggregate
+from tickwatch.functions.moments import merge_all, merge_moments, moments_of, running_moments
 
 
 @dataclass(frozen=True)
 class Summary:
-    """How to summarise rows, how to summarise such summaries, and how to merge just two."""
+    """One aggregate: of a group, of a frame of rows, of a frame of summaries, and of just two."""
 
-    of_rows: Callable[[Over], Column]
-    of_summaries: Callable[[Column, Over], Column]
+    of_group: Column
+    of_rows: Callable[[WindowSpec], Column]
+    of_summaries: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def total(value: ColumnOrName) -> Summary:
-    """The sum of the values; 0 without any."""
+    """The sum of the values; 0 in a frame without any."""
 
-    def add_up(column: ColumnOrName, over: Over) -> Column:
-        return F.coalesce(over(F.sum(column)), F.lit(0))
+    def add_up(column: ColumnOrName, frame: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(column).over(frame))
 
-    return Summary(lambda over: add_up(value, over), add_up, lambda left, right: left + right)
+    return Summary(F.sum(value), lambda frame: add_up(value, frame), add_up, add)
 
 
 def highest(value: ColumnOrName) -> Summary:
     """The largest non-null value; structs compare field by field."""
-    return Summary(lambda over: over(F.max(value)), lambda c, over: over(F.max(c)), F.greatest)
+    largest = F.max(value)
+    return Summary(largest, largest.over, lambda parts, frame: F.max(parts).over(frame), F.greatest)
 
 
 def lowest(value: ColumnOrName) -> Summary:
     """The smallest non-null value; structs compare field by field."""
-    return Summary(lambda over: over(F.min(value)), lambda c, over: over(F.min(c)), F.least)
+    smallest = F.min(value)
+    return Summary(smallest, smallest.over, lambda parts, frame: F.min(parts).over(frame), F.least)
 
 
 def moments(value: ColumnOrName) -> Summary:
     """Count, mean and spread of the non-null values."""
     return Summary(
-        lambda over: moments_of(value, over),
-        lambda parts, over: merge_all(over(F.collect_list(parts))),
+        moments_of(value),
+        lambda frame: running_moments(value, frame),
+        lambda parts, frame: merge_all(F.collect_list(parts).over(frame)),
         merge_moments,
     )

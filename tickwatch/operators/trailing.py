@@ -18,7 +18,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.moments import merge_moments, population_std
+from tickwatch.functions.moments import describe, merge_moments
 from tickwatch.functions.times import micros
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_running
@@ -51,18 +51,10 @@ def with_window_moments(
         order=["_phase", "_echo", *ties],
         before={"_recent": moments(F.when(~echo, value))},
         after={"_older": moments(F.when(echo, value))},
+        keep=~echo,
     )
     history = merge_moments(F.col("_older"), F.col("_recent"))
-    return scanned.where(~echo).select(*echoed.columns, history.alias("_history"))
-
-
-def baseline_columns(history: Column) -> list[Column]:
-    """`history_size`, `mean` and population `std`, from a history's moments."""
-    return [
-        F.coalesce(history["n"], F.lit(0)).alias("history_size"),
-        history["mean"].alias("mean"),
-        population_std(history).alias("std"),
-    ]
+    return scanned.select(*echoed.columns, history.alias("_history"))
 
 
 def with_baseline(points: DataFrame, series: Series, window: timedelta | Column) -> DataFrame:
@@ -78,7 +70,7 @@ def with_baseline(points: DataFrame, series: Series, window: timedelta | Column)
         Groups.measure(echoed, *series.keys, "_period"),
         ties=[*series.tie_breaks, series.value],
         value=F.col(series.value),
-    ).select(*points.columns, *baseline_columns(F.col("_history")))
+    ).select(*points.columns, describe(F.col("_history"), "history_size"))
 
 
 def with_history(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import computed_once
 from tickwatch.functions.moments import NO_VALUES, describe_local, merge_local, z_score
-from tickwatch.functions.times import micros
+from tickwatch.functions.times import micros, utc_date
+from tickwatch.operators.clipping import sigma_clip
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_rolling
-from tickwatch.operators.recurrence import Baseline, Walk, with_recurrent_baseline
+from tickwatch.operators.recurrence import Baseline, Points, Walk, with_recurrent_baseline
 from tickwatch.plans.detection import TICKS, is_alert, ticks, with_z_score
 from tickwatch.settings import DEFAULT_METRIC, DEFAULT_RULE, Rule
 
@@ -52,7 +53,7 @@ def median_alerts(
 def _fading_walk(weight: float, max_gap: timedelta, min_points: int) -> Walk:
     longest_gap = micros(max_gap)
 
-    def walk(points: Sequence[tuple[int, float]], state: list | None) -> tuple[list[Baseline], list]:
+    def walk(points: Points, state: list | None) -> tuple[list[Baseline], list]:
         last_at, seen, mean, variance = state or (-math.inf, 0, 0.0, 0.0)
         baselines = []
         for at, value in points:
@@ -81,7 +82,7 @@ def fading_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE, span: int = 12)
 def _clean_walk(rule: Rule) -> Walk:
     width, min_points, threshold = micros(rule.window), rule.min_points, rule.threshold
 
-    def walk(points: Sequence[tuple[int, float]], state: list | None) -> tuple[list[Baseline], list]:
+    def walk(points: Points, state: list | None) -> tuple[list[Baseline], list]:
         # The history is a queue made of two stacks, so that no value is ever subtracted. An entry
         # of `older` holds the moments of its point and the later ones in that stack.
         older, newer, newer_moments = _stacked(state or []), [], NO_VALUES
@@ -119,3 +120,13 @@ def _walked_alerts(events: DataFrame, rule: Rule, walk: Walk) -> DataFrame:
     baselines = with_recurrent_baseline(ticks(events, rule.metric), TICKS, walk)
     alerts = with_z_score(baselines, "curr_val", rule.min_points).where(is_alert(rule))
     return alerts.select(*_TICK, "history_size", "mean", "std", "z_score")
+
+
+def clipped_baselines(
+    events: DataFrame, metric: str = DEFAULT_METRIC, sigmas: float = 3.0
+) -> DataFrame:
+    """Each coin's normal level and spread per UTC day, once all outliers have been discarded."""
+    dated = ticks(events, metric).withColumn("day", utc_date("event_ts"))
+    return sigma_clip(dated, ["id", "day"], "curr_val", sigmas).selectExpr(
+        "id", "day", "size AS ticks", "kept", "int(rounds) AS rounds", "mean", "std"
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickwatch.functions.columns import present
 from tickwatch.functions.numbers import is_finite
 from tickwatch.operators.groups import WHOLE_TABLE
-from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import first_rows, nulls_last, with_rank
 from tickwatch.plans.labels import DEFAULT_SYMBOL, symbol_map, with_display_symbol
 from tickwatch.schemas import constants

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.functions.history_lists import format_list
-from tickwatch.functions.moments import z_score
+from tickwatch.functions.moments import without_rounding_noise, z_score
 from tickwatch.functions.numbers import number_text
 from tickwatch.functions.times import time_text, utc_date
 from tickwatch.operators.series import Series
@@ -27,7 +27,8 @@ def ticks(events: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
 def with_z_score(baselines: DataFrame, value: str, min_points: int) -> DataFrame:
     """Add `z_score` from `mean` and `std`; null unless `history_size` exceeds `min_points`."""
     judged = F.col("history_size") > min_points
-    return baselines.withColumn("z_score", F.when(judged, z_score(value, "mean", "std")))
+    score = without_rounding_noise(z_score(value, "mean", "std"))
+    return baselines.withColumn("z_score", F.when(judged, score))
 
 
 def is_alert(rule: Rule) -> Column:

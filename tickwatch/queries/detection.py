@@ -79,3 +79,8 @@ def clean_baseline_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def ewma_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts against an exponentially fading baseline."""
     return alternative_detectors.fading_alerts(Snapshot(spark, folder).events)
+
+
+def sigma_clipped_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coin's normal level and spread per day, with outliers discarded until none is left."""
+    return alternative_detectors.clipped_baselines(Snapshot(spark, folder).events)

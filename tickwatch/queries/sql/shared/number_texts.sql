@@ -2,6 +2,8 @@
 number_texts AS (
     SELECT * EXCLUDE (plain, digits, power),
         CASE WHEN number = 0 OR (abs(number) >= 0.001 AND abs(number) < 1e7) THEN number::VARCHAR
+            WHEN isnan(number) THEN 'NaN'
+            WHEN isinf(number) THEN if(number < 0, '-Infinity', 'Infinity')
             ELSE if(number < 0, '-', '') || digits[1] || '.'
                 || coalesce(nullif(digits[2:], ''), '0') || 'E' || power
         END AS number_text

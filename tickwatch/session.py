@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.sources.filesystem import Folder
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Long-running streams would otherwise pile up the checkpoints of their batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -78,3 +82,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like `scratch_table`, but read through `spark` and removed again after the `with` block."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as path:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)

@@ -1,12 +1,14 @@
 """The few file operations that commits need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it, and nothing is ever deleted."""
+    """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
@@ -52,3 +54,12 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """The path of a new folder with a random name, which is removed after the `with` block."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._at(name), True)

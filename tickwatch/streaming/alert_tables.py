@@ -15,6 +15,11 @@ DAILY_VOLUME_TABLE = "daily_alert_volume"
 COIN_VOLUME_TABLE = "daily_alert_volume_by_coin"
 ENRICHED_ALERTS_TABLE = "enriched_alerts"
 
+# What the join needs of each stream.
+_QUOTE = ("name", "symbol", "price", "volume_24h")
+TICK_COLUMNS = ("event_id", "event_ts", *_QUOTE)
+ALERT_COLUMNS = ("alert_id", "event_id", "id", "event_ts", "z_score")
+
 # The copies of one event are spread over this many tasks, and every alert is sent to all of them.
 _JOIN_SHARDS = 8
 
@@ -63,12 +68,10 @@ def start_enriched_alerts(
 
     Either stream may run ahead of the other, and each may be `disorder` out of time order.
     """
-    own = ["alert_id", "event_id", "id", "event_ts", "z_score"]
-    quote = ["name", "symbol", "price", "volume_24h"]
     link = ["event_id", "event_ts", "shard"]
     delay = interval_text(disorder)
-    asking = alerts.select(*own).withWatermark("event_ts", delay)
-    answering = events.select("event_id", "event_ts", *quote).withWatermark("event_ts", delay)
+    asking = alerts.select(*ALERT_COLUMNS).withWatermark("event_ts", delay)
+    answering = events.select(*TICK_COLUMNS).withWatermark("event_ts", delay)
     pairs = asking.withColumn("shard", F.explode(F.lit(list(range(_JOIN_SHARDS))))).join(
         # The join would drop an end marker before the watermark sees it, had it no id.
         answering.withColumns(
@@ -86,13 +89,13 @@ def start_enriched_alerts(
         # All shards give up on an alert in the same batch. It is unmatched only if all of them do.
         unmatched = (
             rows.where("matched IS NULL")
-            .groupBy(*own)
+            .groupBy(*ALERT_COLUMNS)
             .agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("answers"))
             .where(F.col("shards") == _JOIN_SHARDS)
             .withColumn("copy", F.expr("explode(sequence(1, answers DIV shards))"))
-            .select(*own, F.lit(False).alias("matched"))
+            .select(*ALERT_COLUMNS, F.lit(False).alias("matched"))
         )
-        matched = rows.where("matched").select(*own, "matched", *quote)
+        matched = rows.where("matched").select(*ALERT_COLUMNS, "matched", *_QUOTE)
         enriched = matched.unionByName(unmatched, allowMissingColumns=True)
         dated = enriched.withColumn("event_dt", utc_date("event_ts"))
         tables.append(ENRICHED_ALERTS_TABLE, dated, by="event_dt")

@@ -35,9 +35,10 @@ def start_tick_output(messages: DataFrame, settings: DetectorSettings) -> Stream
     """Write every message, however late or broken, to the tick files."""
     output = OutputFolder(messages.sparkSession, settings.output_path)
     return start(
-        without_end_marker(messages),
+        decode_events(without_end_marker(messages)),
         Checkpoint(f"{settings.checkpoint_path}/{TICK_FILES.folder}", settings.trigger),
-        lambda rows, stream, number: output.add_ticks(decode_events(rows), f"{stream}-{number}"),
+        lambda rows, stream, number: output.add_ticks(rows, f"{stream}-{number}"),
+        staged=False,
     )
 
 

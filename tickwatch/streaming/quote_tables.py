@@ -73,7 +73,7 @@ def start_latest_quotes(
         )
         tables.replace(LATEST_QUOTES_TABLE, latest.withColumn("event_id", event_id()))
 
-    return start_into_warehouse(quotes, checkpoint, warehouse, upsert)
+    return start_into_warehouse(quotes, checkpoint, warehouse, upsert, staged=False)
 
 
 def start_activity_stretches(

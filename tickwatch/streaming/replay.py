@@ -16,40 +16,32 @@ REPLAY_BATCH_ROWS = "spark.tickwatch.replayBatchRows"
 _DEFAULT_BATCH_ROWS_PER_CORE = 500_000
 
 
-def deliveries(rows: DataFrame, clock: str, at_least: int = 1) -> list[DataFrame]:
-    """Cut rows into consecutive stretches of their non-null `clock`, of about equal size."""
-    spark, at = rows.sparkSession, F.unix_micros(clock)
+def deliveries_needed(rows: DataFrame) -> int:
+    """Into how many deliveries a replay must cut the rows to keep to its batch size."""
+    spark = rows.sparkSession
     default_size = _DEFAULT_BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    size = int(spark.conf.get(REPLAY_BATCH_ROWS, str(default_size)))
-    count = max(at_least, math.ceil(rows.count() / size))
+    return math.ceil(rows.count() / int(spark.conf.get(REPLAY_BATCH_ROWS, str(default_size))))
+
+
+def _cut(rows: DataFrame, clock: str, count: int) -> list[DataFrame]:
+    """Consecutive stretches of the non-null `clock`, with about equally many rows."""
     if count == 1:
         return [rows]
+    at = F.unix_micros(clock)
     cuts = rows.agg(F.percentile_approx(at, [k / count for k in range(1, count)])).first()[0]
-    bounds = [-(2**63), *(cuts or [0] * (count - 1)), 2**63 - 1]
-    return [rows.where((at > start) & (at <= end)) for start, end in pairwise(bounds)]
-
-
-class Replay:
-    """A new topic to which stored rows are published, one delivery at a time."""
-
-    def __init__(self, rows: DataFrame, clock: str, at_least: int = 1) -> None:
-        spark = rows.sparkSession
-        self.topic = FolderTopic(spark, scratch_folder(spark, "topic"), rows.schema, clock)
-        self._waiting = deliveries(rows, clock, at_least)
-
-    def deliver(self) -> bool:
-        """Publish the next delivery, ending the topic with the last; False if none was left."""
-        if not self._waiting:
-            return False
-        self.topic.publish(spread(self._waiting.pop(0)), last=not self._waiting)
-        return True
+    beyond = [F.col(clock) > F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * (count - 1)]
+    return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
-def replayed(rows: DataFrame, clock: str = "received_at", restarts: int = 0) -> Iterator[DataFrame]:
-    """The stream of a new topic, once after each of at least `restarts` + 1 deliveries.
+def replayed(rows: DataFrame, clock: str = "received_at", deliveries: int = 1) -> Iterator[DataFrame]:
+    """Publish the rows to a new topic in at least that many `deliveries`, and end the topic.
 
-    The caller runs its job on each until that has caught up, always from the same checkpoint.
+    After each delivery this yields the topic's stream. The caller runs its job on it until that has
+    caught up, resuming from the same checkpoint every time.
     """
-    replay = Replay(rows, clock, restarts + 1)
-    while replay.deliver():
-        yield replay.topic.stream()
+    spark = rows.sparkSession
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"), rows.schema, clock)
+    count = max(1, deliveries, deliveries_needed(rows))
+    for number, delivery in enumerate(_cut(rows, clock, count), start=1):
+        topic.publish(spread(delivery), last=number == count)
+        yield topic.stream()

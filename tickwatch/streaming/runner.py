@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.functions.times import interval_text
+from tickwatch.session import temporary_table
 from tickwatch.settings import DEFAULT_TRIGGER
 from tickwatch.sources.filesystem import Folder
 from tickwatch.sources.warehouse import Transaction, Warehouse
@@ -46,23 +47,28 @@ def start(
     stream: DataFrame,
     checkpoint: Checkpoint,
     write: Callable[[DataFrame, str, int], None],
+    *,
+    staged: bool = True,
     output_mode: str = "append",
     state_layout: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call `write(rows, stream id, batch number)` for the first batch and all that have rows.
+    """Call `write(rows, stream id, batch number)` for each batch.
 
     After a crash, Spark repeats the last batch with the same rows under the same number.
-    """
-    stream_id = checkpoint.claim(stream.sparkSession, state_layout or {})
 
-    def process(rows: DataFrame, number: int) -> None:
-        # Spark saves a batch's state only once all its rows were read, even if none is written.
-        rows.persist()
-        try:
-            if rows.count() or number == 0:
+    A stream with state must compute each batch exactly once, whether `write` skips it or reads it
+    many times. So a batch is `staged` in a temporary table, and later empty ones are left out.
+    """
+    spark = stream.sparkSession
+    stream_id = checkpoint.claim(spark, state_layout or {})
+
+    def process(batch: DataFrame, number: int) -> None:
+        if not staged:
+            write(batch, stream_id, number)
+            return
+        with temporary_table(batch, spark) as rows:
+            if number == 0 or rows.count():
                 write(rows, stream_id, number)
-        finally:
-            rows.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     if checkpoint.trigger is None:
@@ -77,6 +83,8 @@ def start_into_warehouse(
     checkpoint: Checkpoint,
     warehouse: Warehouse,
     apply: Callable[[DataFrame, Transaction], None],
+    *,
+    staged: bool = True,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each batch in one transaction, which also records it, so that none is applied twice."""
@@ -87,7 +95,7 @@ def start_into_warehouse(
                 apply(rows, tables)
                 tables.stream_positions[stream_id] = number
 
-    return start(stream, checkpoint, write, output_mode)
+    return start(stream, checkpoint, write, staged=staged, output_mode=output_mode)
 
 
 def await_all(*queries: StreamingQuery) -> None:
