@@ -3,21 +3,20 @@
 import pytest
 
 from tests import odd_snapshot
-from tests.support import sample_folder
-from tickwatch.operators.groups import MIN_HOT_ROWS
+from tests.support import HOT, sample_folder
 from tickwatch.session import build_session, temporary_conf
 from tickwatch.sources.output_root import OutputFolder
+from tickwatch.sources.snapshot import Snapshot
 from tickwatch.sources.warehouse import Warehouse
 from tickwatch.streaming.replay import REPLAY_BATCH_ROWS
 
-# Makes the large groups of small inputs hot, and keeps their pieces in separate tasks.
-HOT = {MIN_HOT_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
+        # On inputs this small, Java's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -62,7 +61,12 @@ def odd_folder(tmp_path_factory):
     return odd_snapshot.write(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture
+def snapshot(spark, odd_folder):
+    return Snapshot(spark, odd_folder)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
 def folder(request, spark):
     """The sample snapshot, then an odd one with hot groups, restarts and a foreign time zone."""
     if request.param == "sample":

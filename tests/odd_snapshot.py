@@ -1,7 +1,7 @@
 """A small snapshot full of edge cases. All coins, quotes and damaged texts are made up for tests.
 
 Coin 9 holds a third of all rows within one hour, many of them copies of a single quote. The other
-coins tick on an exact five-minute grid, so that windows, gaps and lateness hit their limits exactly.
+coins tick on an exact five-minute grid, so windows, gaps and lateness hit their limits exactly.
 """
 
 import json
@@ -19,6 +19,7 @@ from tests.support import arrow_table
 from tickwatch import schemas
 
 _EVENINGS = [datetime(2025, 3, day, 21, 30, tzinfo=timezone.utc) for day in (7, 10)]
+_FIRST_POLL = datetime(2025, 3, 26, 23, tzinfo=timezone.utc)
 _NAMES = ["Plain", "Comma, Inc", 'Say "hi"', " padded ", "币链 🚀", "back\\slash", "", "None", "#1"]
 _SYMBOLS = ["BTC", "btc", "A", "B", "C", "", None, "Ξ", "HOT"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.5]
@@ -152,7 +153,7 @@ def _responses(rng: random.Random, events: list[dict]) -> list[dict]:
     return [
         {
             "response_id": number,
-            "fetched_at": datetime(2025, 3, 26, 23, tzinfo=timezone.utc) + timedelta(0, 600 * number),
+            "fetched_at": _FIRST_POLL + timedelta(minutes=10 * number),
             "body": body,
         }
         for number, body in enumerate([*map(json.dumps, pages), *_BROKEN_JSON])
@@ -196,8 +197,8 @@ def _files(rng: random.Random, events: list[dict], alerts: list[dict]) -> list[d
         contents[f"raw_output/event_dt=2025-03-16/{name}"] = _csv(rng, ticks, events[:3])
     contents["backup/event_dt=2025-03-16/a.csv"] = _csv(rng, ticks, events[:3])
     return [
-        {"file_path": path, "modified_at": _EVENINGS[1] + timedelta(number // 3), "content": content}
-        for number, (path, content) in enumerate(contents.items())
+        {"file_path": path, "modified_at": _EVENINGS[1] + timedelta(number // 3), "content": text}
+        for number, (path, text) in enumerate(contents.items())
     ]
 
 

@@ -2,18 +2,27 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwatch.operators.groups import MIN_HOT_ROWS
+from tickwatch.queries.catalog import all_queries
+
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
+# Makes the large groups of small inputs hot, and keeps their pieces in separate tasks.
+HOT = {MIN_HOT_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def minute(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
@@ -36,6 +45,25 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+@contextmanager
+def started_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, folder: str
+) -> Iterator[dict[str, Future]]:
+    """The future rows of each query whose `name` is a parameter of one of the module's tests.
+
+    A small query leaves most cores idle, so several run at once.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> list[dict]:
+        return rows_of(all_queries()[name](spark, folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a snapshot folder."""
     with duckdb.connect() as connection:

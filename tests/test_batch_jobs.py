@@ -14,17 +14,11 @@ from tickwatch.plans.dashboard import AlertFilter, most_alerted_coins
 from tickwatch.schemas import EVENT
 from tickwatch.sources.data_files import TICK_FILES, typed_rows
 from tickwatch.sources.output_root import ArchivedOutput, OutputFolder
-from tickwatch.sources.snapshot import Snapshot
 from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, MANIFEST_TABLE, Transaction
 
 TICKS, ALERTS = "raw_output/event_dt=2025-03-01", "alerts/event_dt=2025-03-01"
 
 
-@pytest.fixture
-def snapshot(spark, odd_folder):
-    return Snapshot(spark, odd_folder)
-
-
 def ids(warehouse, table):
     return sorted(row.id for row in warehouse.read(table, EVENT).collect())
 
@@ -48,7 +42,8 @@ def test_each_data_file_is_loaded_once_under_its_own_header(output, warehouse, l
     land(f"{TICKS}/later.csv", "price,id", "1,5")
     assert load.load_new(output, warehouse) == 1
     assert ids(warehouse, EVENTS_TABLE) == [1, 2, 5]
-    assert dict(warehouse.read(ALERTS_TABLE).select("id", "curr_price").collect()) == {3: 1.5, 4: 2.5}
+    prices = warehouse.read(ALERTS_TABLE).select("id", "curr_price")
+    assert dict(prices.collect()) == {3: 1.5, 4: 2.5}
 
 
 def test_a_backlog_is_loaded_in_several_transactions(spark, tmp_path, warehouse, land):

@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support import sample_folder
+from tests.support import frame, minute, sample_folder
 from tickwatch.cli import main
+from tickwatch.queries.catalog import all_queries
+from tickwatch.schemas import MESSAGE
+from tickwatch.sources.topics import FolderTopic
 from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, Warehouse
 
 
@@ -30,11 +33,33 @@ def test_the_commands_work_on_each_others_output(spark, tmp_path, warehouse, cap
     assert Warehouse(spark, str(tmp_path / "target")).read("report_panels").count() == 3
 
 
+def test_streams_fill_the_warehouse_from_a_topic_and_from_files(spark, tmp_path, warehouse, land):
+    def run(command, source):
+        paths = {source: source, "warehouse": "warehouse", "checkpoint": f"{source}-checkpoint"}
+        main([*command, "--once", *(f"--{name}={tmp_path / path}" for name, path in paths.items())])
+
+    quote = '{"id": 7, "price": 2.5, "last_updated": "2025-03-01T00:00:00Z"}'
+    messages = frame(spark, MESSAGE, [{"received_at": minute(1), "msg_value": quote}])
+    FolderTopic(spark, str(tmp_path / "topic")).publish(messages)
+    run(["follow", "latest_quotes"], "topic")
+    assert warehouse.read("latest_quotes").select("id", "price").collect() == [(7, 2.5)]
+
+    land("raw_output/event_dt=2025-03-01/a.csv", "id,price", "8,1.5")
+    run(["stream-load"], "output")
+    assert warehouse.read(EVENTS_TABLE).select("id", "price").collect() == [(8, 1.5)]
+
+
 def test_a_query_runs_by_name(spark, tmp_path):
     main(["query", "alerts_by_date", sample_folder("sf0.001"), "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["event_dt", "alerts"]
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == all_queries().keys()
+
+
 def test_an_unknown_metric_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["study", "--output", "a", "--target", "b", "--metric", "mood"])

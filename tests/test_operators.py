@@ -3,6 +3,7 @@
 import random
 import statistics
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from tickwatch.operators import ordered
 from tickwatch.operators.arrival import with_arrival_baseline
 from tickwatch.operators.components import with_component
 from tickwatch.operators.groups import MIN_HOT_ROWS, Groups
+from tickwatch.operators.histories import with_history_lists
 from tickwatch.operators.kmeans import kmeans
+from tickwatch.operators.lagged import lagged_products
 from tickwatch.operators.nearby import summarise_spans, with_nearest_value
 from tickwatch.operators.series import Series
 from tickwatch.operators.similarity import best_partners
 from tickwatch.operators.summaries import highest, total
-from tickwatch.operators.trailing import with_baseline
+from tickwatch.operators.trailing import with_baseline, with_placed_baseline
 from tickwatch.schemas import NUMBER, TIME, WHOLE, record
 from tickwatch.session import temporary_conf
 
@@ -104,13 +107,36 @@ def test_rolling_windows_reach_across_blocks(spark, points, either_plan):
     assert_same_rows(rolled, expected)
 
 
-def test_trailing_baselines(spark, points, either_plan):
-    def history(p):
-        earlier = [q for q in peers(points, p) if (q["at"], q["turn"]) < (p["at"], p["turn"])]
-        return [q for q in earlier if p["at"] - q["at"] <= HOUR]
+def trailing_history(points, p):
+    earlier = [q for q in peers(points, p) if (q["at"], q["turn"]) < (p["at"], p["turn"])]
+    return sorted((q for q in earlier if p["at"] - q["at"] <= HOUR), key=itemgetter("at", "turn"))
+
 
+def test_trailing_baselines(spark, points, either_plan):
     scored = with_baseline(frame(spark, POINT, points), SERIES, HOUR)
-    assert_same_rows(scored, [{**point, **baseline(history(point))} for point in points])
+    assert_same_rows(scored, [{**p, **baseline(trailing_history(points, p))} for p in points])
+
+
+@pytest.mark.parametrize("chunk_points", [1, 7])
+def test_history_lists_are_put_together_from_many_chunks(spark, points, either_plan, chunk_points):
+    placed = with_placed_baseline(frame(spark, POINT, points), SERIES, HOUR)
+    texts = {"turns": F.col("turn").cast("string")}
+    listed = with_history_lists(placed, F.col("value") > -1, SERIES, HOUR, texts, chunk_points)
+    histories = [(p, trailing_history(points, p)) for p in points if p["value"] > -1]
+    assert any(not history for _, history in histories)
+    expected = [{**p, **baseline(h), "turns": str([q["turn"] for q in h])} for p, h in histories]
+    assert_same_rows(listed, expected)
+
+
+def test_lagged_products_reach_across_blocks(spark, points, either_plan):
+    expected = []
+    for key in range(4):
+        series = sorted(peers(points, {"key": key}), key=itemgetter("at", "turn"))
+        centred = [point["value"] - baseline(series)["mean"] for point in series]
+        for lag in range(41):
+            products = sum(earlier * later for earlier, later in zip(centred, centred[lag:]))
+            expected.append({"key": key, "lag": lag, "size": len(series), "products": products})
+    assert_same_rows(lagged_products(frame(spark, POINT, points), SERIES, 40), expected)
 
 
 def test_arrival_baselines_in_complete_disorder(spark, points, either_plan):
@@ -171,7 +197,8 @@ def test_best_partners_do_not_depend_on_which_items_count_as_common(spark, rare_
     expected = []
     for owner, own in sets.items():
         rivals = [(o, s) for o, s in sets.items() if o != owner and len(own & s) >= 2]
-        score, partner = min(((-len(own & s) / len(own | s), o) for o, s in rivals), default=(0, None))
+        ranking = [(-len(own & s) / len(own | s), o) for o, s in rivals]
+        score, partner = min(ranking, default=(0, None))
         expected.append(
             {"owner": owner, "size": len(own), "partner": partner, "similarity": -score or None}
         )

@@ -53,7 +53,8 @@ def test_published_messages_hold_exactly_the_listed_quotes(spark, folder):
             usd = typed(typed(element, "quote", dict), "USD", dict)
             row = {name: typed(usd, name, int, float) for name in QUOTE_METRICS}
             row |= {name: typed(element, name, str) for name in ("name", "symbol")}
-            row |= {"id": typed(element, "id", int), "last_updated": typed(usd, "last_updated", str)}
+            row["id"] = typed(element, "id", int)
+            row["last_updated"] = typed(usd, "last_updated", str)
             row |= {"response_id": response["response_id"], "position": position}
             expected.append({**row, "msg_key": row["symbol"] or None})
 
@@ -71,10 +72,12 @@ def test_compaction_keeps_every_line(spark, folder):
         FROM ({reference_sql("full_load_events")}) GROUP BY event_dt
     """
     files = run_sql(reference_sql("discover_new_files"), folder).to_pylist()
-    sources = Counter(f["event_dt"] for f in files if f["table_name"] == "raw_events" and f["data_lines"])
+    filled = [file for file in files if file["table_name"] == "raw_events" and file["data_lines"]]
+    sources = Counter(file["event_dt"] for file in filled)
     days = rows_of(loading.compact_tick_files(spark, folder))
     for day in days:
-        assert 1 == day.pop("compacted_files") <= day.pop("source_files") == sources[day["event_dt"]]
+        assert day["source_files"] == sources[day["event_dt"]]
+        assert 1 == day.pop("compacted_files") <= day.pop("source_files")
     assert_same_rows(days, run_sql(expected, folder).to_pylist())
 
 
@@ -202,7 +205,8 @@ def test_clusters_are_stable_and_beat_equal_bands(spark, folder):
         WHERE id IS NOT NULL AND isfinite(percent_change_1h + volume_24h) AND volume_24h > 0
         GROUP BY id HAVING count(*) >= 12 AND count(DISTINCT percent_change_1h) > 1
     """
-    coins = rows_of(modelling.coin_behaviour_clusters(spark, folder).orderBy("log_volatility", "id"))
+    clustered = modelling.coin_behaviour_clusters(spark, folder)
+    coins = rows_of(clustered.orderBy("log_volatility", "id"))
     assert_same_rows(modelling.coin_behaviour_clusters(spark, folder), coins)
     labels = np.array([coin.pop("cluster") for coin in coins])
     assert_same_rows(coins, run_sql(profiles, folder).to_pylist())
@@ -217,7 +221,8 @@ def test_clusters_are_stable_and_beat_equal_bands(spark, folder):
 
 def test_joint_move_outliers_match_the_inverted_covariance(spark, folder):
     vectors = """
-        SELECT id, event_id, event_ts, [percent_change_1h, percent_change_24h, volume_change_24h] AS v
+        SELECT id, event_id, event_ts,
+            [percent_change_1h, percent_change_24h, volume_change_24h] AS v
         FROM raw_events
         WHERE id IS NOT NULL AND event_ts IS NOT NULL AND isfinite(v[1] + v[2] + v[3])
     """

@@ -75,7 +75,7 @@ def test_csv_gives_back_text_numbers_and_times(spark, tmp_path):
 def test_csv_rows_stay_on_one_line(spark, tmp_path):
     archive = CsvFolder(spark, str(tmp_path), QUOTE)
     archive.append(frame(spark, QUOTE, [{"name": "two\nlines", "symbol": ""}]))
-    assert rows_of(archive.read().select("name", "symbol")) == [{"name": "two lines", "symbol": None}]
+    assert archive.read().select("name", "symbol").collect() == [("two lines", None)]
 
 
 def test_a_batch_that_crashed_while_moving_its_files_is_finished_once(spark, tmp_path, monkeypatch):
@@ -128,4 +128,5 @@ def test_kafka_credentials_are_escaped_and_never_shown(spark):
     assert topic.connection["kafka.security.protocol"] == "SASL_SSL"
     assert topic.connection["kafka.sasl.jaas.config"].endswith('"reader" password="pass\\"word";')
     assert "word" not in repr(topic)
-    assert list(KafkaTopic(spark, "broker.invalid", "quotes").connection) == ["kafka.bootstrap.servers"]
+    anonymous = KafkaTopic(spark, "broker.invalid", "quotes")
+    assert list(anonymous.connection) == ["kafka.bootstrap.servers"]

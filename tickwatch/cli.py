@@ -24,10 +24,21 @@ from tickwatch.settings import (
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, Warehouse
+from tickwatch.streaming import on_arrival, quote_tables
 from tickwatch.streaming.detector import run_detector
+from tickwatch.streaming.file_load import start_file_load
+from tickwatch.streaming.runner import Checkpoint, await_all
 
 Command = Callable[[SparkSession, Namespace], None]
 
+# The tables that can follow the topic, with the stream that keeps each one current.
+_FOLLOWERS = {
+    on_arrival.IMMEDIATE_ALERTS_TABLE: on_arrival.start_immediate_alerts,
+    quote_tables.DISTINCT_TICKS_TABLE: quote_tables.start_distinct_ticks,
+    quote_tables.LATEST_QUOTES_TABLE: quote_tables.start_latest_quotes,
+    quote_tables.STRETCHES_TABLE: quote_tables.start_activity_stretches,
+}
+
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.kafka is None:
@@ -40,6 +51,10 @@ def _rule(args: Namespace) -> Rule:
     return Rule(args.metric, args.window_hours, args.min_points, args.threshold)
 
 
+def _trigger(args: Namespace) -> timedelta | None:
+    return None if args.once else timedelta(seconds=args.trigger_seconds)
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(LISTING_RESPONSE).parquet(args.responses)
 
@@ -62,11 +77,23 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
         _rule(args),
         Admission(args.lateness_hours),
         timeout=args.timeout_hours or args.window_hours,
-        trigger=None if args.once else timedelta(seconds=args.trigger_seconds),
+        trigger=_trigger(args),
     )
     run_detector(_topic(spark, args).stream(), settings)
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep one table of the warehouse current from the topic."""
+    start, checkpoint = _FOLLOWERS[args.table], Checkpoint(args.checkpoint, _trigger(args))
+    await_all(start(_topic(spark, args).stream(), checkpoint, Warehouse(spark, args.warehouse)))
+
+
+def _stream_load(spark: SparkSession, args: Namespace) -> None:
+    """Load tick and alert files as they land, in place of a scheduled load."""
+    files, warehouse = OutputFolder(spark, args.output).stream(), Warehouse(spark, args.warehouse)
+    await_all(start_file_load(files, Checkpoint(args.checkpoint, _trigger(args)), warehouse))
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load tick and alert files into the warehouse."""
     output, warehouse = OutputFolder(spark, args.output), Warehouse(spark, args.warehouse)
@@ -125,6 +152,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.save)
 
 
+def _list_queries() -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(all_queries().items()):
+        print(f"{name:28}{query.__doc__.splitlines()[0]}")
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
@@ -143,6 +176,11 @@ def _add_topic(parser: ArgumentParser) -> None:
     parser.add_argument("--kafka", metavar="SERVERS", help="uses KAFKA_USERNAME and KAFKA_PASSWORD")
 
 
+def _add_trigger(parser: ArgumentParser) -> None:
+    parser.add_argument("--trigger-seconds", type=float, default=DEFAULT_TRIGGER.total_seconds())
+    parser.add_argument("--once", action="store_true", help="stop after catching up")
+
+
 def _add_metric(parser: ArgumentParser) -> None:
     parser.add_argument("--metric", choices=QUOTE_METRICS, default=DEFAULT_RULE.metric)
 
@@ -155,13 +193,13 @@ def _add_rule(parser: ArgumentParser) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    """The parser of all subcommands; each sets `run` to its function."""
+    """The parser of all subcommands; each sets `run` to a function of the parsed arguments."""
     parser = ArgumentParser(prog="tickwatch", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Command, *paths: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=lambda args: run(build_session(), args))
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, help=_PATHS[path])
         return subparser
@@ -174,11 +212,16 @@ def build_parser() -> ArgumentParser:
     _add_rule(detect)
     detect.add_argument("--timeout-hours", type=_hours, help="default: the window")
     detect.add_argument("--lateness-hours", type=_hours, default=DEFAULT_ADMISSION.lateness)
-    detect.add_argument("--trigger-seconds", type=float, default=DEFAULT_TRIGGER.total_seconds())
-    detect.add_argument("--once", action="store_true", help="stop after catching up")
+    _add_trigger(detect)
+
+    follow = command("follow", _follow, "warehouse", "checkpoint")
+    follow.add_argument("table", choices=_FOLLOWERS)
+    _add_topic(follow)
+    _add_trigger(follow)
 
     loader = command("load", _load, "output", "warehouse")
     loader.add_argument("--mode", choices=["new", "all", "merge"], default="new")
+    _add_trigger(command("stream-load", _stream_load, "output", "warehouse", "checkpoint"))
     command("compact", _compact, "output", "warehouse")
     _add_rule(command("backfill", _backfill, "warehouse", "output"))
 
@@ -200,13 +243,16 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--panels", type=int, default=10)
 
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see queries")
     query.add_argument("snapshot", help="folder with one Parquet table per stage")
     query.add_argument("--save", metavar="PATH", help="write the result to this new folder")
+
+    listing = commands.add_parser("queries", help=_list_queries.__doc__)
+    listing.set_defaults(run=lambda _: _list_queries())
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     args = build_parser().parse_args(arguments)
-    args.run(build_session(), args)
+    args.run(args)

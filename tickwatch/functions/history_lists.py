@@ -12,9 +12,14 @@ from tickwatch.functions.times import parse_time_text
 _WHITE_SPACE = " \t\n\r\f\v"
 
 
+def join_items(items: ColumnOrName) -> Column:
+    """An array of number texts or time texts as a stretch of a history list."""
+    return F.array_join(items, ", ")
+
+
 def format_list(items: ColumnOrName) -> Column:
-    """An array of number texts or time texts as a history list."""
-    return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+    """An array of texts, or of non-empty stretches of them, as a history list."""
+    return F.concat(F.lit("["), join_items(items), F.lit("]"))
 
 
 def list_length(text: ColumnOrName) -> Column:

@@ -16,7 +16,8 @@ _QUOTED = (TEXT, TIME)
 
 def wire_schema(schema: StructType) -> StructType:
     """The schema to declare for a flat JSON object. Its fields are then read with `json_value`."""
-    return record(**{f.name: VariantType() if f.dataType in _QUOTED else f.dataType for f in schema})
+    types = {f.name: VariantType() if f.dataType in _QUOTED else f.dataType for f in schema}
+    return record(**types)
 
 
 def json_value(field: Column, data_type: DataType) -> Column:

@@ -16,7 +16,8 @@ from tickwatch.functions.columns import ColumnOrName, as_column
 Moments = tuple[int, float, float]
 NO_VALUES: Moments = (0, 0.0, 0.0)
 
-_ROUNDING_NOISE = 1e-12
+# Two scores that are closer than this differ only by rounding errors.
+ROUNDING_NOISE = 1e-12
 
 
 def _as_struct(n: Column, mean: Column, m2: Column) -> Column:
@@ -79,7 +80,7 @@ def without_rounding_noise(score: Column) -> Column:
     Stuck values can put a score exactly on a threshold, where noise must not decide the verdict.
     """
     nearest = F.rint(score * 2) / 2
-    return F.when(F.abs(score - nearest) < _ROUNDING_NOISE, nearest).otherwise(score)
+    return F.when(F.abs(score - nearest) < ROUNDING_NOISE, nearest).otherwise(score)
 
 
 def merge_local(left: Moments, right: Moments) -> Moments:

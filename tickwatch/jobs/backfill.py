@@ -10,7 +10,7 @@ from tickwatch.jobs.load import load_new
 from tickwatch.plans.dashboard import DEFAULT_MIN_Z
 from tickwatch.plans.detection import alert_lines, alert_lines_of_day
 from tickwatch.schemas import EVENT, LOADED_ALERT, conform
-from tickwatch.session import scratch_table
+from tickwatch.session import concurrently, scratch_table
 from tickwatch.settings import DEFAULT_RULE, Rule
 from tickwatch.sources.data_files import ALERT_FILES
 from tickwatch.sources.messages import decode_events
@@ -19,7 +19,9 @@ from tickwatch.sources.topics import Topic
 from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, Warehouse
 
 
-def backfill_alert_files(events: DataFrame, output: OutputFolder, rule: Rule = DEFAULT_RULE) -> None:
+def backfill_alert_files(
+    events: DataFrame, output: OutputFolder, rule: Rule = DEFAULT_RULE
+) -> None:
     """Write the alerts of stored ticks that the alerts folder does not hold yet for this metric.
 
     Existing files stay as they are, because the loader may have loaded them already.
@@ -29,7 +31,9 @@ def backfill_alert_files(events: DataFrame, output: OutputFolder, rule: Rule = D
     output.add_alerts(alert_lines(events, rule).join(written, identity, "left_anti"))
 
 
-def rescore_day(events: DataFrame, warehouse: Warehouse, day: date, rule: Rule = DEFAULT_RULE) -> None:
+def rescore_day(
+    events: DataFrame, warehouse: Warehouse, day: date, rule: Rule = DEFAULT_RULE
+) -> None:
     """Replace one day of the alerts table by the alerts that its ticks give under `rule`."""
     names = {headings[-1]: column for column, headings in ALERT_FILES.headings.items()}
     fresh = alert_lines_of_day(events, day, rule).withColumnsRenamed(names)
@@ -47,8 +51,11 @@ def process_listings(
     """Take responses through every stage: an empty topic, the detector, its files and the load."""
     publish_listings(responses, topic)
     events = scratch_table(conform(decode_events(topic.read()), EVENT))
-    output.add_ticks(events)
-    output.add_alerts(alert_lines(events, rule))
+    concurrently(
+        warehouse.spark,
+        lambda: output.add_ticks(events),
+        lambda: output.add_alerts(alert_lines(events, rule)),
+    )
     load_new(output, warehouse)
 
 

@@ -27,7 +27,9 @@ def _append(tables: Transaction, files: DataFrame, kind: FileKind) -> None:
     tables.append(kind.table, typed_rows(files, kind).select(*kind.schema.names), by="event_dt")
 
 
-def load_all(root: OutputRoot, warehouse: Warehouse, kinds: Sequence[FileKind] = FILE_KINDS) -> None:
+def load_all(
+    root: OutputRoot, warehouse: Warehouse, kinds: Sequence[FileKind] = FILE_KINDS
+) -> None:
     """Append every data file to its table in one transaction, without regard to the manifest."""
     with warehouse.transaction() as tables:
         for kind in kinds:

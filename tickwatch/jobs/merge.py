@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import present
+from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import first_per_group, nulls_last
 from tickwatch.plans.audits import EVENT_TIE_BREAKS
 from tickwatch.schemas import ALERT
@@ -35,7 +36,7 @@ def _merge(
             .where("incoming OR copies > 1")
             .drop("incoming")
         )
-        winners = first_per_group(candidates.join(contested, key), [key, "copies"], preference)
+        winners = first_per_group(lookup(candidates, contested, [key], "inner"), [key], preference)
         changes = scratch_table(winners.where(from_file | (F.col("copies") > 1)))
         losers = stored.join(changes.select(key), key, "left_semi")
         dates = changes.select("event_dt").union(losers.select("event_dt")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickwatch.functions.columns import present
 from tickwatch.plans import charts, dashboard, evidence, labels, tuning
 from tickwatch.plans.dashboard import DEFAULT_FILTER, AlertFilter
-from tickwatch.session import scratch_table
+from tickwatch.session import concurrently, scratch_table
 from tickwatch.settings import DEFAULT_METRIC
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, typed_rows
 from tickwatch.sources.output_root import OutputRoot
@@ -26,15 +26,20 @@ def refresh_dashboard(
     with target.transaction() as tables:
         tables.replace("symbol_map", labels.symbol_map(events))
         symbols = tables.read("symbol_map")
-        tables.replace("headline", dashboard.headline(selected, symbols))
-        tables.replace("alerts_by_date", dashboard.alerts_by_date(selected))
-        tables.replace("recent_alerts", dashboard.recent_alerts(selected, symbols))
-        coin = labels.find_coin(symbols, symbol)
-        tables.replace("coin_chart", charts.coin_chart(events, selected, coin))
+        chart = charts.coin_chart(events, selected, labels.find_coin(symbols, symbol))
+        concurrently(
+            target.spark,
+            lambda: tables.replace("headline", dashboard.headline(selected, symbols)),
+            lambda: tables.replace("alerts_by_date", dashboard.alerts_by_date(selected)),
+            lambda: tables.replace("recent_alerts", dashboard.recent_alerts(selected, symbols)),
+            lambda: tables.replace("coin_chart", chart),
+        )
         return tables.read("headline")
 
 
-def study_thresholds(root: OutputRoot, target: Warehouse, metric: str = DEFAULT_METRIC) -> DataFrame:
+def study_thresholds(
+    root: OutputRoot, target: Warehouse, metric: str = DEFAULT_METRIC
+) -> DataFrame:
     """Store the tuning study of all tick files, and return what each threshold would flag."""
     lines = typed_rows(root.files(TICK_FILES.folder), TICK_FILES)
     rows = scratch_table(lines.select("id", "event_id", "event_ts", metric))
@@ -44,9 +49,12 @@ def study_thresholds(root: OutputRoot, target: Warehouse, metric: str = DEFAULT_
     with target.transaction() as tables:
         tables.replace("rolling_statistics", statistics)
         scores = tables.read("rolling_statistics")
-        tables.replace("score_histogram", tuning.score_histogram(scores))
-        tables.replace("autocorrelation", tuning.autocorrelation(rows, metric))
-        tables.replace("threshold_findings", tuning.threshold_sweep(scores))
+        concurrently(
+            target.spark,
+            lambda: tables.replace("score_histogram", tuning.score_histogram(scores)),
+            lambda: tables.replace("autocorrelation", tuning.autocorrelation(rows, metric)),
+            lambda: tables.replace("threshold_findings", tuning.threshold_sweep(scores)),
+        )
         return tables.read("threshold_findings")
 
 

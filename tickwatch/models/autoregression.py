@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions.times import shifted
 from tickwatch.operators.groups import Groups
+from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import with_previous
 from tickwatch.plans.detection import TICKS, ticks
 from tickwatch.settings import DEFAULT_METRIC, POLL_INTERVAL
@@ -47,8 +48,7 @@ def evaluate(pairs: DataFrame, coefficients: DataFrame, split: datetime) -> Data
         return F.sqrt(F.avg((F.col("y") - F.expr(forecast)) ** 2))
 
     errors = (
-        pairs.where(F.col("event_ts") >= split)
-        .join(coefficients, "id")
+        lookup(pairs.where(F.col("event_ts") >= split), coefficients, ["id"], "inner")
         .groupBy("id")
         .agg(
             F.count("*").alias("test_pairs"),

@@ -34,7 +34,10 @@ def with_cluster(profiles: DataFrame, clusters: int = 4, tolerance: float = 0.01
     ranked = checkpoint(with_sequence(profiles, WHOLE_TABLE, ["log_volatility", "id"]))
     # Where the coins do not divide evenly, the first bands take one more.
     size, longer = f"(group_size DIV {clusters})", f"(group_size % {clusters})"
-    band = F.expr(f"greatest((seq - 1) DIV ({size} + 1), (seq - 1 - {longer}) DIV nullifzero({size}))")
+    band = F.greatest(
+        F.expr(f"(seq - 1) DIV ({size} + 1)"),
+        F.expr(f"(seq - 1 - {longer}) DIV nullifzero({size})"),
+    )
     cluster = kmeans(ranked, _FEATURES, clusters, band, tolerance)
     return ranked.select(*profiles.columns, cluster.alias("cluster"))
 

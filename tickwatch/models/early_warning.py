@@ -13,12 +13,24 @@ from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_rolling
 from tickwatch.plans.detection import is_alert, score_ticks
 from tickwatch.schemas import constants
-from tickwatch.session import scratch_table
+from tickwatch.session import checkpoint, scratch_table
 from tickwatch.settings import DEFAULT_RULE, Rule
 
 _RECENT_TICKS = 12
 _MAX_PASSES = 15
 
+# The model's inputs, from the columns of `_with_traits`.
+_FEATURES = (
+    "score",
+    "offset",
+    "roughness",
+    "coverage",
+    "offset * coverage",
+    "score * coverage",
+    "offset * offset * coverage",
+    "offset * roughness",
+)
+
 
 def examples(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The judged ticks whose next tick is judged: their `recent` values, newest first, and `label`.
@@ -46,27 +58,28 @@ def examples(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the array `features`. All are free of units and bounded, so one model fits all coins.
+def _with_traits(rows: DataFrame) -> DataFrame:
+    """Describe each tick by four numbers that are free of units, so that one model fits all coins.
 
-    A value tends to stay where it is unless its series is rough. So the next tick is likely to alert
-    if the present one stands out from the recent ones, above all while these are its whole history.
+    A value tends to stay where it is unless its series is rough. So the next tick is likely to
+    alert if the present one stands out from the recent ones, above all while these are its whole
+    history. Each number is bounded and rounded to tenths, which leaves under 500,000 combinations.
     """
     values = [f"recent[{back}]" for back in range(_RECENT_TICKS)]
-    squares = " + ".join(f"pow({value} - level, 2)" for value in values)
-    steps = " + ".join(f"pow({later} - {earlier}, 2)" for later, earlier in pairwise(values))
-    terms = {
+
+    def mean_square(pairs: list[tuple[str, str]]) -> str:
+        return f"({' + '.join(f'({a} - {b}) * ({a} - {b})' for a, b in pairs)}) / {len(pairs)}"
+
+    traits = {
         "score": "least(z_score, 5)",
         "offset": "least(zeroifnull(try_divide(abs(recent[0] - level), spread)), 4)",
-        "roughness": f"least(try_divide(sqrt(({steps}) / {_RECENT_TICKS - 1}), spread), 2)",
+        "roughness": f"least(try_divide(sqrt({mean_square(list(pairwise(values)))}), spread), 2)",
         "coverage": f"least({_RECENT_TICKS} / history_size, 1)",
     }
-    products = "offset * coverage, score * coverage, offset * offset * coverage, offset * roughness"
     return (
         rows.withColumn("level", F.expr(f"({' + '.join(values)}) / {_RECENT_TICKS}"))
-        .withColumn("spread", F.expr(f"sqrt(({squares}) / {_RECENT_TICKS})"))
-        .withColumns({name: F.expr(term) for name, term in terms.items()})
-        .selectExpr(*rows.columns, f"array({', '.join(terms)}, {products}) AS features")
+        .withColumn("spread", F.expr(f"sqrt({mean_square([(v, 'level') for v in values])})"))
+        .withColumns({name: F.expr(f"rint({trait} * 10) / 10") for name, trait in traits.items()})
     )
 
 
@@ -74,16 +87,18 @@ def fit(labelled: DataFrame, split: datetime) -> DataFrame:
     """One row with the `intercept` and `weights` of a logistic regression.
 
     It learns from the examples whose label was known before `split`. Unless both labels occur among
-    them, it has no weights and predicts their smoothed share.
+    them, it has no weights and predicts their smoothed share. Equal examples are counted first, so
+    the solver's passes take no longer for a longer history.
     """
-    training = labelled.where(F.col("label_ts") < split)
-    alerting, calm = training.selectExpr("count_if(label)", "count_if(NOT label)").first()
-    intercept, weights = math.log((alerting + 1) / (calm + 1)), []
-    if alerting and calm:
-        vectors = _with_features(training).select(
-            array_to_vector("features").alias("features"), F.col("label").cast("double")
-        )
-        model = LogisticRegression(regParam=0.001, maxIter=_MAX_PASSES).fit(vectors)
+    features = [F.expr(feature).alias(f"x{index}") for index, feature in enumerate(_FEATURES)]
+    training = _with_traits(labelled.where(F.col("label_ts") < split))
+    counted = checkpoint(training.groupBy(*features, "label").count())
+    sizes = dict(counted.groupBy("label").sum("count").collect())
+    intercept, weights = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)), []
+    if len(sizes) == 2:
+        vector = array_to_vector(F.array(*counted.columns[: len(features)])).alias("features")
+        solver = LogisticRegression(regParam=0.001, maxIter=_MAX_PASSES, weightCol="count")
+        model = solver.fit(counted.select(vector, F.col("label").cast("double"), "count"))
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
     return constants(labelled.sparkSession).select(
         F.lit(intercept).alias("intercept"), F.lit(weights).cast("array<double>").alias("weights")
@@ -93,6 +108,6 @@ def fit(labelled: DataFrame, split: datetime) -> DataFrame:
 def with_probability(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `probability` that a stored model gives each example."""
     intercept, weights = model.first()
-    terms = (weight * F.col("features")[index] for index, weight in enumerate(weights))
+    terms = (weight * F.expr(feature) for weight, feature in zip(weights, _FEATURES))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
-    return _with_features(rows).select(*rows.columns, probability.alias("probability"))
+    return _with_traits(rows).select(*rows.columns, probability.alias("probability"))

@@ -61,7 +61,10 @@ def fit(
 
 
 def outliers(
-    events: DataFrame, models: DataFrame, split: datetime, max_distance: float = DEFAULT_MAX_DISTANCE
+    events: DataFrame,
+    models: DataFrame,
+    split: datetime,
+    max_distance: float = DEFAULT_MAX_DISTANCE,
 ) -> DataFrame:
     """The rows from `split` on whose squared Mahalanobis `distance` exceeds `max_distance`."""
     return (

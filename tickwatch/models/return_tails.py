@@ -1,6 +1,6 @@
 """A Student t distribution, centred on 0, for each coin's price moves.
 
-The likelihood depends smoothly on the logarithm of a squared return. So Spark first reduces a coin's
+The likelihood depends smoothly on the logarithm of a squared return. So Spark reduces a coin's
 returns to a fine histogram of that logarithm, which has a few thousand bins at most whatever their
 number, and only the histogram goes to the task that searches the two parameters.
 """
@@ -30,7 +30,7 @@ _DEGREES_OF_FREEDOM = np.geomspace(2, 50, 65)
 
 
 def log_returns(events: DataFrame, max_gap: timedelta = 2 * POLL_INTERVAL) -> DataFrame:
-    """The logarithmic `move` between a coin's consecutive prices that differ and are close in time."""
+    """The logarithmic `move` between a coin's consecutive, differing prices within `max_gap`."""
     prices = PRICES.points(events).where(is_positive("price")).select("id", "event_ts", "price")
     return (
         with_previous(prices, Groups.measure(prices, "id"), PRICES.order, "event_ts", "price")

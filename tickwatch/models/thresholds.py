@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.operators.groups import Groups
+from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import exact_percentile, with_sequence
 from tickwatch.plans.detection import is_alert
 from tickwatch.settings import DEFAULT_RULE, Rule
@@ -22,9 +23,11 @@ def fit(judged: DataFrame, split: datetime, percent: int = 99, min_ticks: int =
     )
 
 
-def with_threshold(judged: DataFrame, thresholds: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def with_threshold(
+    judged: DataFrame, thresholds: DataFrame, rule: Rule = DEFAULT_RULE
+) -> DataFrame:
     """Add each tick's `threshold`: that of its coin, or the rule's for a coin without one."""
-    return judged.join(thresholds, "id", "left").fillna(rule.threshold, ["threshold"])
+    return lookup(judged, thresholds, ["id"]).fillna(rule.threshold, ["threshold"])
 
 
 def evaluate(

@@ -1,4 +1,4 @@
-"""Baselines over what had already arrived: a trailing window in time, and a prefix in arrival order.
+"""Baselines over what had already arrived: a trailing window in time, a prefix in arrival order.
 
 Within a *run*, a stretch of arrivals whose times never go back, both orders agree and the plain
 trailing window is right. Earlier runs are added in blocks of 1, 2, 4, ... runs, following the
@@ -31,7 +31,8 @@ def _with_runs(echoed: DataFrame, series: Series, arrival: Sequence[str]) -> Dat
         "_break", F.when(goes_back, 1).otherwise(0)
     )
     breaks = total("_break")
-    return with_running(marked, periods, order, {"_earlier": breaks}, {"_later": breaks}).selectExpr(
+    counted = with_running(marked, periods, order, {"_earlier": breaks}, {"_later": breaks})
+    return counted.selectExpr(
         *echoed.columns, "_earlier + _break AS _run", "_earlier + _break + _later AS _last_run"
     )
 
@@ -42,10 +43,12 @@ def with_arrival_baseline(
     """Add `history_size`, `mean` and `std` over the points that arrived before each of `points`.
 
     They must be from `window` before its time up to its time. The `arrival` columns order and
-    identify the points. `known` holds the keys, times and values of what arrived before all of them.
+    identify the points. `known` holds the keys, times and values that arrived before all of them.
     """
-    everything = points.unionByName(known, allowMissingColumns=True)
-    runs = _with_runs(with_echoes(everything, series, F.lit(micros(window))), series, arrival)
+    period = [*series.keys, "_period"]
+    new, old = (with_echoes(rows, series, F.lit(micros(window))) for rows in (points, known))
+    needed = old.join(new.where("NOT _echo").select(*period).distinct(), period, "left_semi")
+    runs = _with_runs(new.unionByName(needed, allowMissingColumns=True), series, arrival)
     # At level 0 a block is one run. Above, the second half of each block looks at its first half.
     blocks = (
         checkpoint(runs)

@@ -17,6 +17,9 @@ from tickwatch.operators.joins import lookup
 from tickwatch.operators.summaries import Summary, total
 from tickwatch.session import checkpoint
 
+# Blocks of this length spread evenly over the tasks, and under 1% of their rows are copies.
+_REACHES_PER_BLOCK = 128
+
 
 def _cut_into_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
@@ -42,6 +45,10 @@ def _following(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return _preceding(keys, [F.desc(name) for name in order])
 
 
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_sequence(rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `seq`, each row's place in its group from 1, and `group_size`.
 
@@ -52,9 +59,8 @@ def with_sequence(rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]
 
     def in_one_window(part: DataFrame) -> DataFrame:
         ordered = group.orderBy(*order)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         seq = F.row_number().over(ordered).cast("bigint")
-        return part.withColumns({"seq": seq, "group_size": F.count("*").over(whole)})
+        return part.withColumns({"seq": seq, "group_size": F.count("*").over(_whole(ordered))})
 
     def in_pieces(part: DataFrame) -> DataFrame:
         pieces = _cut_into_pieces(part, keys, order)
@@ -81,71 +87,93 @@ def with_running(
     order: Sequence[str],
     before: Mapping[str, Summary],
     after: Mapping[str, Summary] | None = None,
+    overall: Mapping[str, Summary] | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
-    """Add summaries of the group's rows strictly `before` and strictly `after` each row.
+    """Add summaries of the group's rows strictly `before` each row, `after` it, and `overall`.
 
     Rows that fail `keep` are dropped halfway, so they must mean nothing to the `before` summaries.
     """
-    keys, after = groups.keys, after or {}
-    summaries = {**before, **after}
+    keys, after, overall = groups.keys, after or {}, overall or {}
+    running = {**before, **after}
 
     def in_one_window(part: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
+        def over(frame: WindowSpec, summaries: Mapping[str, Summary]) -> dict[str, Column]:
+            return {name: summary.of_rows(frame) for name, summary in summaries.items()}
+
         # Spark sorts fastest by a first column that tells most groups apart on its own.
         group = ["_group", *partition]
-        part = part.withColumn("_group", F.xxhash64(*partition))
-        part = part.withColumns({n: s.of_rows(_following(group, order)) for n, s in after.items()})
+        following = _following(group, order)
+        part = part.repartition(*partition).withColumn("_group", F.xxhash64(*partition))
+        part = part.withColumns(over(following, after) | over(_whole(following), overall))
         part = part if keep is None else part.where(keep)
-        part = part.withColumns({n: s.of_rows(_preceding(group, order)) for n, s in before.items()})
-        return part.drop("_group")
+        return part.withColumns(over(_preceding(group, order), before)).drop("_group")
 
     def in_pieces(part: DataFrame) -> DataFrame:
         piece = [*keys, "_piece"]
         pieces = _cut_into_pieces(part, keys, order)
-        per_piece = pieces.groupBy(*piece).agg(*(s.of_group.alias(n) for n, s in summaries.items()))
+        per_piece = pieces.groupBy(*piece).agg(
+            *(summary.of_group.alias(name) for name, summary in {**running, **overall}.items())
+        )
+        earlier, later = _preceding(keys, ["_piece"]), _following(keys, ["_piece"])
         others = [
-            summary.of_summaries(F.col(name), frame(keys, ["_piece"])).alias(name)
-            for side, frame in ((before, _preceding), (after, _following))
+            summary.of_summaries(F.col(name), frame).alias(name)
+            for side, frame in ((before, earlier), (after, later), (overall, _whole(later)))
             for name, summary in side.items()
         ]
         carried = per_piece.select(*piece, F.struct(*others).alias("_carried"))
         return lookup(in_one_window(pieces, piece), F.broadcast(carried), piece).select(
             *part.columns,
-            *(s.merge(F.col("_carried")[n], F.col(n)).alias(n) for n, s in summaries.items()),
+            *(s.merge(F.col("_carried")[n], F.col(n)).alias(n) for n, s in running.items()),
+            *(f"_carried.{name}" for name in overall),
         )
 
     return groups.route(rows, in_one_window, in_pieces)
 
 
+def overlapping_blocks(
+    hot_rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName], reach: int
+) -> DataFrame:
+    """Cut hot groups into consecutive blocks, adding each row's `seq` and `_block`.
+
+    A block also gets a copy of the last `reach` rows before it, in which `_own` is false.
+    """
+    block_rows = max(min(groups.max_rows, _REACHES_PER_BLOCK * reach), reach, 1)
+    own_block = F.expr(f"seq DIV {block_rows}")
+    last_block = F.expr(f"(seq + {reach}) DIV {block_rows}")
+    return (
+        with_sequence(hot_rows, groups.all_hot(), order)
+        .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        .withColumn("_own", F.col("_block") == own_block)
+        .drop("group_size")
+    )
+
+
 def with_rolling(
     rows: DataFrame,
     groups: Groups,
     order: Sequence[ColumnOrName],
     reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    *steps: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
-    """Add `seq` and window columns that look back at most `reach` rows.
+    """Add `seq` and window columns that look back at most `reach` rows in all.
 
-    `columns` gets the ordered window and chooses its own frames. A hot group is cut into blocks,
-    each of which also gets a copy of the last `reach` rows of the block before it.
+    Each step gets the ordered window, chooses its own frames, and may use earlier steps' columns.
     """
 
+    def rolled(part: DataFrame, ordered: WindowSpec) -> DataFrame:
+        for step in steps:
+            part = part.withColumns(step(ordered))
+        return part
+
     def in_one_window(part: DataFrame) -> DataFrame:
         ordered = Window.partitionBy(*groups.keys).orderBy(*order)
-        seq = F.row_number().over(ordered).cast("bigint")
-        return part.withColumns({"seq": seq, **columns(ordered)})
+        return rolled(part, ordered).withColumn("seq", F.row_number().over(ordered).cast("bigint"))
 
     def in_blocks(part: DataFrame) -> DataFrame:
-        block_rows = max(min(groups.max_rows, 1000 * reach), reach, 1)
-        own_block = F.expr(f"seq DIV {block_rows}")
-        last_block = F.expr(f"(seq + {reach}) DIV {block_rows}")
-        return (
-            with_sequence(part, groups.all_hot(), order)
-            .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-            .withColumns(columns(Window.partitionBy(*groups.keys, "_block").orderBy("seq")))
-            .where(F.col("_block") == own_block)
-            .drop("_block", "group_size")
-        )
+        blocks = overlapping_blocks(part, groups, order, reach)
+        ordered = Window.partitionBy("_block", *groups.keys).orderBy("seq")
+        return rolled(blocks, ordered).where("_own").drop("_block", "_own")
 
     return groups.route(rows, in_one_window, in_blocks)
 

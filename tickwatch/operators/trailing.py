@@ -12,7 +12,7 @@ Every point is echoed into the following period. Sorted by phase, both parts are
 aggregates, so the cost per point is constant and every period of a series is a group of its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,27 +23,26 @@ from tickwatch.functions.times import micros
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_running
 from tickwatch.operators.series import Series
-from tickwatch.operators.summaries import moments
-from tickwatch.session import checkpoint
+from tickwatch.operators.summaries import moments, total
 
-
-def _in_periods(points: DataFrame, series: Series, width: Column) -> DataFrame:
-    at = series.micros(points)
-    phase = F.pmod(at, width)
-    return points.withColumns({"_period": at - phase, "_phase": phase})
+# Where a history lies: its point's period, the point's place there from 0, and the number of points
+# in the period before.
+PLACEMENT = ("_period", "_place", "_previous_size")
 
 
 def with_echoes(points: DataFrame, series: Series, width: Column) -> DataFrame:
     """Every row twice: at its `_phase` in its own `_period`, and as an `_echo` in the next."""
-    placed = _in_periods(points, series, width)
-    doubled = placed.withColumn("_echo", F.expr("explode(array(false, true))"))
-    return doubled.withColumn("_period", F.col("_period") + F.col("_echo").cast("int") * width)
+    at = series.micros(points)
+    phase = F.pmod(at, width)
+    doubled = points.withColumn("_echo", F.expr("explode(array(false, true))"))
+    period = at - phase + F.expr("int(_echo)") * width
+    return doubled.withColumns({"_period": period, "_phase": phase})
 
 
 def with_window_moments(
     echoed: DataFrame, groups: Groups, ties: Sequence[str], value: Column
 ) -> DataFrame:
-    """Drop the echoes, and add `_history`: the moments of `value` in each row's trailing window."""
+    """Drop the echoes. Add `_history`, the window's moments of `value`, and its `PLACEMENT`."""
     echo = F.col("_echo")
     scanned = with_running(
         echoed,
@@ -51,56 +50,31 @@ def with_window_moments(
         order=["_phase", "_echo", *ties],
         before={"_recent": moments(F.when(~echo, value))},
         after={"_older": moments(F.when(echo, value))},
+        overall={"_previous_size": total(echo.cast("int"))},
         keep=~echo,
     )
-    history = merge_moments(F.col("_older"), F.col("_recent"))
-    return scanned.select(*echoed.columns, history.alias("_history"))
+    history = merge_moments(F.col("_older"), F.col("_recent")).alias("_history")
+    return scanned.select(*echoed.columns, history, F.expr("_recent.n AS _place"), "_previous_size")
 
 
-def with_baseline(points: DataFrame, series: Series, window: timedelta | Column) -> DataFrame:
-    """Add `history_size`, and the `mean` and population `std` of each point's history.
-
-    `window` may be a column of microseconds that follows from the series' keys.
-    """
+def with_placed_baseline(
+    points: DataFrame, series: Series, window: timedelta | Column
+) -> DataFrame:
+    """Like `with_baseline`, and also add the `PLACEMENT` columns."""
     width = F.lit(micros(window)) if isinstance(window, timedelta) else window
     echoed = with_echoes(points, series, width)
     payload = [name for name in points.columns if name not in (*series.keys, series.value)]
     return with_window_moments(
-        echoed.withColumns({name: F.when(~F.col("_echo"), F.col(name)) for name in payload}),
+        echoed.withColumns({name: F.expr(f"if(_echo, NULL, `{name}`)") for name in payload}),
         Groups.measure(echoed, *series.keys, "_period"),
         ties=[*series.tie_breaks, series.value],
         value=F.col(series.value),
-    ).select(*points.columns, describe(F.col("_history"), "history_size"))
+    ).select(*points.columns, *PLACEMENT, describe(F.col("_history"), "history_size"))
 
 
-def with_history(
-    chosen: DataFrame,
-    points: DataFrame,
-    series: Series,
-    window: timedelta,
-    lists: Mapping[str, Column],
-) -> DataFrame:
-    """Add the histories themselves to a few scored points: one array per item of `lists`.
+def with_baseline(points: DataFrame, series: Series, window: timedelta | Column) -> DataFrame:
+    """Add `history_size`, and the `mean` and population `std` of each point's history.
 
-    `chosen` holds rows of `with_baseline(points, ...)`. Only the periods that their histories lie
-    in are gathered, and each item is computed once, however many histories it appears in.
+    `window` may be a column of microseconds that follows from the series' keys.
     """
-    width = F.lit(micros(window))
-    period = [*series.keys, "_period"]
-    wanted = checkpoint(_in_periods(chosen, series, width))
-    items = {"_ats": series.micros(points), **lists}
-    point = F.struct(*series.order, *(item.alias(name) for name, item in items.items()))
-    nearby = (
-        with_echoes(points, series, width)
-        .join(wanted.select(*period).distinct(), period, "left_semi")
-        .groupBy(*period)
-        .agg(F.sort_array(F.collect_list(point)).alias("_points"))
-        .select(*period, *(F.col("_points")[name].alias(name) for name in items))
-    )
-    oldest = F.col("_period") + F.col("_phase") - width
-    histories = [F.expr(f"slice({name}, _start, int(history_size)) AS {name}") for name in lists]
-    return (
-        wanted.join(nearby, period)
-        .withColumn("_start", F.size(F.filter("_ats", lambda at: at < oldest)) + 1)
-        .select(*chosen.columns, *histories)
-    )
+    return with_placed_baseline(points, series, window).drop(*PLACEMENT)

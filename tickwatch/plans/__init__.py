@@ -1 +1 @@
-"""What the system computes, as functions from DataFrames to DataFrames. `jobs` stores the results."""
+"""What the system computes, as functions from DataFrames to DataFrames; `jobs` stores it."""

@@ -25,8 +25,9 @@ def episodes(alerts: DataFrame, max_gap: timedelta = timedelta(minutes=15)) -> D
     """One row per run of a coin's alerts in which each follows the last within `max_gap`."""
     usable = alerts.where(present("id") & is_finite("z_score"))
     opening = F.when(F.col("after_gap") | F.col("previous_ts").isNull(), F.col("first_ts"))
+    so_far = Window.partitionBy("id").orderBy("slice")
     starts = slices_with_gaps(usable, "id", "event_ts", max_gap).select(
-        "id", "slice", F.max(opening).over(Window.partitionBy("id").orderBy("slice")).alias("start_ts")
+        "id", "slice", F.max(opening).over(so_far).alias("start_ts")
     )
     return (
         lookup(usable.withColumn("slice", floor_time("event_ts", max_gap)), starts, ["id", "slice"])
@@ -63,7 +64,7 @@ def follow_through(
     look_back: timedelta = timedelta(minutes=10),
     horizon: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """The last price known at each alert, and the range and last price of the `horizon` after it."""
+    """The last price known at each alert, and the range and last price of the next `horizon`."""
     moment = ["id", "event_ts"]
     moments = alerts.where(present("id")).select(*moment).distinct()
     prices = PRICES.points(events).where(is_positive("price"))
@@ -91,7 +92,7 @@ def daily_alert_rates(events: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def co_alert_groups(alerts: DataFrame, min_shared_slots: int = 2) -> DataFrame:
-    """Each coin's partner, the coin that alerts in the most similar poll intervals, and its group."""
+    """Each coin's partner, which alerts in the most similar poll intervals, and its group."""
     slots = alerts.where(present("id")).select("id", floor_time("event_ts", POLL_INTERVAL))
     partners = checkpoint(
         best_partners(slots, min_shared_slots).toDF("id", "slots", "partner_id", "similarity")

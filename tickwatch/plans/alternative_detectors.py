@@ -1,21 +1,31 @@
-"""Detectors whose baseline is harder for one spike to distort, or cheaper to keep."""
+"""Detectors whose baseline is harder for a spike or the market to distort, or cheaper to keep."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import computed_once
-from tickwatch.functions.moments import NO_VALUES, describe_local, merge_local, z_score
-from tickwatch.functions.times import micros, utc_date
+from tickwatch.functions.moments import (
+    NO_VALUES,
+    ROUNDING_NOISE,
+    Moments,
+    describe_local,
+    merge_local,
+    z_score,
+)
+from tickwatch.functions.times import floor_time, micros, utc_date
 from tickwatch.operators.clipping import sigma_clip
 from tickwatch.operators.groups import Groups
-from tickwatch.operators.ordered import with_rolling
+from tickwatch.operators.joins import lookup
+from tickwatch.operators.ordered import exact_percentile, with_rolling, with_sequence
 from tickwatch.operators.recurrence import Baseline, Points, Walk, with_recurrent_baseline
-from tickwatch.plans.detection import TICKS, is_alert, ticks, with_z_score
-from tickwatch.settings import DEFAULT_METRIC, DEFAULT_RULE, Rule
+from tickwatch.plans.detection import TICKS, is_alert, score_series, ticks, with_z_score
+from tickwatch.session import scratch_table
+from tickwatch.settings import DEFAULT_METRIC, DEFAULT_RULE, POLL_INTERVAL, Rule
 
 # Turns the median absolute deviation of normal data into its standard deviation.
 _MAD_TO_STD = 1.4826
@@ -80,11 +90,12 @@ def fading_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE, span: int = 12)
 
 
 def _clean_walk(rule: Rule) -> Walk:
-    width, min_points, threshold = micros(rule.window), rule.min_points, rule.threshold
+    width, min_points = micros(rule.window), rule.min_points
+    threshold = rule.threshold + ROUNDING_NOISE
 
     def walk(points: Points, state: list | None) -> tuple[list[Baseline], list]:
-        # The history is a queue made of two stacks, so that no value is ever subtracted. An entry
-        # of `older` holds the moments of its point and the later ones in that stack.
+        # The history is a queue with the moments of each distinct time, so copies take no room. It
+        # is made of two stacks, so that no value is ever subtracted.
         older, newer, newer_moments = _stacked(state or []), [], NO_VALUES
         baselines = []
         for at, value in points:
@@ -96,18 +107,20 @@ def _clean_walk(rule: Rule) -> Walk:
             size, mean, std = baseline = describe_local(history)
             baselines.append(baseline)
             if not (size > min_points and std > 0 and abs(value - mean) / std > threshold):
-                newer.append((at, value))
+                tied = newer.pop()[1] if newer and newer[-1][0] == at else NO_VALUES
+                newer.append((at, merge_local(tied, (1, value, 0.0))))
                 newer_moments = merge_local(newer_moments, (1, value, 0.0))
         return baselines, [entry[:2] for entry in reversed(older)] + newer
 
     return walk
 
 
-def _stacked(points: Sequence[tuple[int, float]]) -> list[tuple]:
-    stack, later = [], NO_VALUES
-    for at, value in reversed(points):
-        later = merge_local((1, value, 0.0), later)
-        stack.append((at, value, later))
+def _stacked(entries: Sequence[tuple[int, Moments]]) -> list[tuple[int, Moments, Moments]]:
+    """The entries with the oldest on top, each also with the moments of itself and all below it."""
+    stack, from_here = [], NO_VALUES
+    for at, own in reversed(entries):
+        from_here = merge_local(own, from_here)
+        stack.append((at, own, from_here))
     return stack
 
 
@@ -122,6 +135,29 @@ def _walked_alerts(events: DataFrame, rule: Rule, walk: Walk) -> DataFrame:
     return alerts.select(*_TICK, "history_size", "mean", "std", "z_score")
 
 
+def market_adjusted_alerts(
+    events: DataFrame, rule: Rule = DEFAULT_RULE, min_coins: int = 3
+) -> DataFrame:
+    """Anomalies in each tick's `excess` over the market, so that a common move raises no alerts.
+
+    The `market_val` of a poll interval is the lower median of its coins' latest values. Intervals
+    with fewer than `min_coins` coins have no market, and their ticks are not used.
+    """
+    points = ticks(events, rule.metric).withColumn("slot", floor_time("event_ts", POLL_INTERVAL))
+    latest = points.groupBy("slot", "id").agg(
+        F.expr("max(struct(event_ts, curr_val)).curr_val AS latest")
+    )
+    market = (
+        with_sequence(latest, Groups.measure(points, "slot"), ["latest"])
+        .where(F.col("group_size") >= min_coins)
+        .groupBy("slot")
+        .agg(exact_percentile("latest", 50).alias("market_val"))
+    )
+    adjusted = lookup(points, scratch_table(market), ["slot"], "inner").drop("slot")
+    excesses = adjusted.withColumn("excess", F.expr("curr_val - market_val"))
+    return score_series(excesses, replace(TICKS, value="excess"), rule).where(is_alert(rule))
+
+
 def clipped_baselines(
     events: DataFrame, metric: str = DEFAULT_METRIC, sigmas: float = 3.0
 ) -> DataFrame:

@@ -36,7 +36,7 @@ EVENT_TIE_BREAKS = (
 def inconsistent_alerts(
     alerts: DataFrame, min_points: int = DEFAULT_RULE.min_points, tolerance: float = 0.001
 ) -> DataFrame:
-    """The alerts whose statistics do not follow from their own history, with the first `problem`."""
+    """The alerts whose statistics do not follow from their history, with the first `problem`."""
 
     def differs(stored: str, actual: Column, scale: Column) -> Column:
         close = F.abs(F.col(stored) - actual) <= tolerance * scale
@@ -70,7 +70,7 @@ def orphan_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
     """The alerts whose event is not stored, or is stored with another coin, time or price."""
     tick = ["event_id", "id", "event_ts"]
     stored = checkpoint(
-        events.join(alerts.select("event_id"), "event_id", "left_semi")
+        lookup(events, alerts.select("event_id").distinct(), ["event_id"], "left_semi")
         .groupBy(*tick, F.col("price").alias("curr_price"))
         .count()
     )

@@ -64,7 +64,8 @@ def compare_metrics(
     events: DataFrame, metrics: Sequence[str] = QUOTE_METRICS, rule: Rule = DEFAULT_RULE
 ) -> DataFrame:
     """How much each metric would alert, and on how many events it agrees with the rule's own."""
-    values = events.unpivot(["id", "event_id", "event_ts"], list(metrics), "metric_name", "curr_val")
+    event = ["id", "event_id", "event_ts"]
+    values = events.unpivot(event, list(metrics), "metric_name", "curr_val")
     # One row per metric and coin, and one more for each event that alerted.
     tallies = checkpoint(
         score_series(values, replace(TICKS, keys=("metric_name", "id")), rule)

@@ -67,7 +67,7 @@ def price_axes(events: DataFrame) -> DataFrame:
 
 
 def downsampled_lines(events: DataFrame, buckets: int = 200) -> DataFrame:
-    """Each coin's lifetime in `buckets` equal parts, keeping each part's extremes and their times."""
+    """Each coin's lifetime in `buckets` equal parts, with each part's extremes and their times."""
     points = PRICES.points(events).select("id", "price", F.unix_micros("event_ts").alias("at"))
     lifetimes = points.groupBy("id").agg(F.expr("min(at) AS first"), F.expr("max(at) AS last"))
     # Whole numbers keep the bucket exact. Decimals are only needed for a lifetime of centuries.
@@ -77,7 +77,7 @@ def downsampled_lines(events: DataFrame, buckets: int = 200) -> DataFrame:
             CAST(at - first AS decimal(20)) * {buckets} DIV (last - first)))))"""
     )
     return (
-        points.join(scratch_table(lifetimes), "id")
+        lookup(points, scratch_table(lifetimes), ["id"], "inner")
         .groupBy("id", bucket.alias("bucket"))
         .agg(
             F.count("*").alias("points"),

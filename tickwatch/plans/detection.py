@@ -8,12 +8,12 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.history_lists import format_list
 from tickwatch.functions.moments import without_rounding_noise, z_score
 from tickwatch.functions.numbers import number_text
 from tickwatch.functions.times import time_text, utc_date
+from tickwatch.operators.histories import with_history_lists
 from tickwatch.operators.series import Series
-from tickwatch.operators.trailing import with_baseline, with_history
+from tickwatch.operators.trailing import with_baseline, with_placed_baseline
 from tickwatch.settings import DEFAULT_METRIC, DEFAULT_RULE, Rule
 
 TICKS = Series(keys=("id",), time="event_ts", value="curr_val", tie_breaks=("event_id",))
@@ -21,7 +21,8 @@ TICKS = Series(keys=("id",), time="event_ts", value="curr_val", tie_breaks=("eve
 
 def ticks(events: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
     """The events that can be judged on `metric`, which becomes `curr_val`."""
-    return TICKS.points(events.select("id", "event_id", "event_ts", F.col(metric).alias("curr_val")))
+    values = events.select("id", "event_id", "event_ts", F.col(metric).alias("curr_val"))
+    return TICKS.points(values)
 
 
 def with_z_score(baselines: DataFrame, value: str, min_points: int) -> DataFrame:
@@ -72,10 +73,13 @@ def explain_ticks(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     return score_ticks(events, rule).withColumn("status", status)
 
 
+def _identified(alerts: DataFrame) -> DataFrame:
+    return alerts.withColumns({"alert_id": F.col("event_id"), "event_dt": utc_date("event_ts")})
+
+
 def find_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The ticks that are anomalies, with their `alert_id` and `event_dt`."""
-    alerts = score_ticks(events, rule).where(is_alert(rule))
-    return alerts.withColumns({"alert_id": F.col("event_id"), "event_dt": utc_date("event_ts")})
+    return _identified(score_ticks(events, rule).where(is_alert(rule)))
 
 
 def alert_lines(
@@ -85,15 +89,12 @@ def alert_lines(
 
     Ticks before the time `since` only serve as history.
     """
-    alerts = find_alerts(events, rule)
-    if since is not None:
-        alerts = alerts.where(F.col("event_ts") >= since)
-    lists = {"past_vals": number_text("curr_val"), "past_timestamps": time_text("event_ts")}
-    return (
-        with_history(alerts, ticks(events, rule.metric), TICKS, rule.window, lists)
-        .withColumns({name: format_list(name) for name in lists})
-        .withColumn("column_name_for_val_tracked", F.lit(rule.metric))
-    )
+    baselines = with_placed_baseline(ticks(events, rule.metric), TICKS, rule.window)
+    scored = with_z_score(baselines, "curr_val", rule.min_points)
+    chosen = is_alert(rule) if since is None else is_alert(rule) & (F.col("event_ts") >= since)
+    texts = {"past_vals": number_text("curr_val"), "past_timestamps": time_text("event_ts")}
+    alerts = _identified(with_history_lists(scored, chosen, TICKS, rule.window, texts))
+    return alerts.withColumn("column_name_for_val_tracked", F.lit(rule.metric))
 
 
 def alert_lines_of_day(events: DataFrame, day: date, rule: Rule = DEFAULT_RULE) -> DataFrame:

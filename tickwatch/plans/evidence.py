@@ -1,4 +1,4 @@
-"""Presenting a stored alert: its tick, its acceptable band and the history it was judged against."""
+"""Presenting a stored alert: its tick, its acceptable band and the history behind its verdict."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

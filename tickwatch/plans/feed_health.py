@@ -11,11 +11,12 @@ from tickwatch.functions.numbers import is_finite
 from tickwatch.functions.times import floor_time, seconds_between, shifted
 from tickwatch.operators.gaps import slices_with_gaps
 from tickwatch.operators.groups import WHOLE_TABLE, Groups
-from tickwatch.operators.ordered import exact_percentile, with_running, with_sequence
-from tickwatch.operators.summaries import highest
+from tickwatch.operators.ordered import exact_percentile, with_previous, with_running, with_sequence
+from tickwatch.operators.summaries import highest, total
+from tickwatch.plans.detection import ticks
 from tickwatch.schemas import QUOTE, constants
 from tickwatch.session import checkpoint
-from tickwatch.settings import DEFAULT_ADMISSION, DEFAULT_METRIC, DEFAULT_RULE, POLL_INTERVAL
+from tickwatch.settings import DEFAULT_ADMISSION, DEFAULT_METRIC, DEFAULT_RULE, POLL_INTERVAL, Rule
 from tickwatch.sources.listings import parse_responses, quote_field
 from tickwatch.sources.messages import decode_events, is_too_late
 
@@ -104,7 +105,7 @@ def lateness_profile(
 
 
 def processing_lag(events: DataFrame) -> DataFrame:
-    """Per UTC hour of processing: exact percentiles of the seconds that quotes took to get there."""
+    """Per UTC hour of processing: exact percentiles of the seconds that quotes took to arrive."""
     lags = events.where(present("event_ts")).select(
         floor_time("processing_time", _HOUR).alias("hour_start"),
         seconds_between("event_ts", "processing_time").alias("lag"),
@@ -115,7 +116,7 @@ def processing_lag(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("ticks"),
             F.min("lag").alias("min_lag"),
-            *(exact_percentile("lag", percent).alias(f"p{percent}_lag") for percent in (50, 95, 99)),
+            *(exact_percentile("lag", p).alias(f"p{p}_lag") for p in (50, 95, 99)),
             F.max("lag").alias("max_lag"),
             F.count_if(F.col("lag") > 3 * _HOUR.total_seconds()).alias("over_three_hours"),
         )
@@ -151,3 +152,27 @@ def feed_gaps(
             (F.col("last_heard") <= shifted("gap_start", poll)).alias("outage"),
         )
     )
+
+
+def stuck_runs(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Each run of a coin's quotes with one unchanged value that is long enough to be a history.
+
+    A flat history has no spread, so the detector misses the move that ends such a run. Repeats of
+    a quote count once.
+    """
+    points, order = ticks(events, rule.metric), ["event_ts", "curr_val"]
+    coins = Groups.measure(points, "id")
+    quotes = with_previous(points.select("id", *order).distinct(), coins, order, "curr_val")
+    marked = quotes.withColumn("moved", F.expr("int(curr_val IS DISTINCT FROM previous_curr_val)"))
+    return (
+        with_running(marked, coins, order, before={"earlier_moves": total("moved")})
+        .groupBy("id", F.expr("earlier_moves + moved AS run"))
+        .agg(
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count("*").alias("quotes"),
+            F.min("curr_val").alias("stuck_value"),
+        )
+        .where(F.col("quotes") > rule.min_points)
+        .drop("run")
+    )

@@ -49,7 +49,7 @@ def load_plan(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def header_drift(files: DataFrame) -> DataFrame:
-    """Per folder and header in use: the table's columns that it lacks, and those the table lacks."""
+    """Per folder and header in use: the columns that it lacks, and those that its table lacks."""
 
     def listing(names: Column, without: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, without)), ",")
@@ -135,7 +135,7 @@ def reconciliation(
 
 
 def table_growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per stored day: a table's rows before and after a load, and its distinct events afterwards."""
+    """Per stored day: a table's rows before and after a load, and its distinct events after it."""
     old = before.selectExpr("event_dt", "NULL AS event_id", "false AS is_after")
     return (
         after.selectExpr("event_dt", "event_id", "true AS is_after")

@@ -74,7 +74,10 @@ def with_label_of_the_time(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(versions, allowMissingColumns=True)
     labelled = with_running(
-        timeline, Groups.measure(timeline, "id"), ["event_ts", "_asks"], {"_valid": highest("_label")}
+        timeline,
+        Groups.measure(timeline, "id"),
+        order=["event_ts", "_asks"],
+        before={"_valid": highest("_label")},
     )
     return labelled.where("_asks").select(*rows.columns, "_valid.*")
 

@@ -4,6 +4,7 @@ Its score differs from the detector's on purpose: it is signed, counts rows rath
 includes the row itself and uses the sample standard deviation.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions.columns import present
 from tickwatch.functions.numbers import finite_or_null
 from tickwatch.operators.groups import WHOLE_TABLE, Groups
-from tickwatch.operators.joins import lookup
+from tickwatch.operators.lagged import lagged_products
 from tickwatch.operators.ordered import nulls_last, with_rolling, with_sequence
 from tickwatch.plans.detection import TICKS, ticks
 from tickwatch.schemas import constants
@@ -35,6 +36,22 @@ def ordered_history(events: DataFrame) -> DataFrame:
     return numbered.select((F.col("seq") - 1).alias("position"), *events.columns)
 
 
+def _pooled_mean(size: int, step: int) -> Column:
+    """The mean of the last `size` rows, from the `_stretch_<k>` columns of `step` rows each."""
+    count = size // step
+    return F.expr(f"({' + '.join(f'_stretch_{k}.mean' for k in range(count))}) / {count}")
+
+
+def _pooled_std(size: int, step: int) -> Column:
+    """Their sample standard deviation, from the variance within the stretches and between them."""
+    count = size // step
+    within = " + ".join(f"_stretch_{k}.variance" for k in range(count))
+    offsets = [f"(_stretch_{k}.mean - _stretch_0.mean)" for k in range(count)]
+    squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
+    between = f"{squares} - pow({' + '.join(offsets)}, 2) / {count}"
+    return F.expr(f"sqrt(({within} + {between}) * {step} / {size - 1})")
+
+
 def rolling_statistics(
     events: DataFrame,
     metric: str = DEFAULT_METRIC,
@@ -44,24 +61,35 @@ def rolling_statistics(
     """Per row with a coin and a time: `vol_<window>`, `rolling_mean`, `rolling_std` and `zscore`.
 
     A statistic is null until its window is full, and while it holds a missing value.
+
+    Spark aggregates a sliding frame anew for every row. So only one short frame slides, a stretch
+    that divides all windows, and each window is pooled from the latest few of those.
     """
-    value = finite_or_null(metric)
+    sizes = [score_window, *volatility_windows]
+    if min(sizes) < 2:
+        raise ValueError("a window needs at least two rows")
+    value, step = finite_or_null(metric), math.gcd(*sizes)
 
-    def statistics(ordered: WindowSpec) -> dict[str, Column]:
-        def over_last(size: int, aggregate: Column) -> Column:
-            frame = ordered.rowsBetween(1 - size, 0)
-            return F.when(F.count(value).over(frame) == size, aggregate.over(frame))
+    def latest(ordered: WindowSpec) -> dict[str, Column]:
+        frame = ordered.rowsBetween(1 - step, 0)
+        mean, variance = F.avg(value).over(frame), F.var_pop(value).over(frame)
+        stretch = F.struct(mean.alias("mean"), variance.alias("variance"))
+        return {"_stretch_0": F.when(F.count(value).over(frame) == step, stretch)}
 
-        return {
-            **{f"vol_{size}": over_last(size, F.stddev_samp(value)) for size in volatility_windows},
-            "rolling_mean": over_last(score_window, F.avg(value)),
-            "rolling_std": over_last(score_window, F.stddev_samp(value)),
-        }
+    def earlier(ordered: WindowSpec) -> dict[str, Column]:
+        numbers = range(1, max(sizes) // step)
+        return {f"_stretch_{k}": F.lag("_stretch_0", k * step).over(ordered) for k in numbers}
 
     rows = events.select("id", "event_id", "event_ts", metric).where(present("id", "event_ts"))
-    order, reach = ["event_ts", "event_id", metric], max([score_window, *volatility_windows]) - 1
-    rolled = with_rolling(rows, Groups.measure(rows, "id"), order, reach, statistics)
-    return rolled.withColumn("zscore", F.try_divide(value - F.col("rolling_mean"), "rolling_std"))
+    order = ["event_ts", "event_id", metric]
+    rolled = with_rolling(rows, Groups.measure(rows, "id"), order, max(sizes) - 1, latest, earlier)
+    return rolled.select(
+        *rows.columns,
+        "seq",
+        *(_pooled_std(size, step).alias(f"vol_{size}") for size in volatility_windows),
+        _pooled_mean(score_window, step).alias("rolling_mean"),
+        _pooled_std(score_window, step).alias("rolling_std"),
+    ).withColumn("zscore", F.try_divide(value - F.col("rolling_mean"), "rolling_std"))
 
 
 def excess_kurtosis() -> Column:
@@ -136,28 +164,27 @@ def autocorrelation(
     events: DataFrame, metric: str = DEFAULT_METRIC, max_lag: int = MAX_LAG
 ) -> DataFrame:
     """Per coin and lag in ticks: the autocorrelation `acf`, and Bartlett's 95% `band` around 0."""
-    lags = range(max_lag + 1)
-
-    def earlier_values(ordered: WindowSpec) -> dict[str, Column]:
-        return {f"back_{lag}": F.lag("curr_val", lag).over(ordered) for lag in lags}
-
-    points = ticks(events, metric)
-    coins = (
-        points.groupBy("id")
-        .agg(F.avg("curr_val").alias("mean"), F.expr("min(curr_val) < max(curr_val) AS varies"))
-        .where("varies")
-    )
-    lagged = with_rolling(points, Groups.measure(points, "id"), TICKS.order, max_lag, earlier_values)
-    sums = ", ".join(f"sum((curr_val - mean) * (back_{lag} - mean))" for lag in lags)
-    shorter_lags = Window.partitionBy("id").orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
+    by_lag = Window.partitionBy("id").orderBy("lag")
+    shorter_lags = by_lag.rowsBetween(Window.unboundedPreceding, -1)
     # The sum includes lag 0, whose acf is 1.
     variance = (2 * F.sum(F.col("acf") ** 2).over(shorter_lags) - 1) / F.col("ticks")
     return (
-        lookup(lagged, coins, ["id"], "inner")
-        .groupBy("id")
-        .agg(F.count("*").alias("ticks"), F.expr(f"array({sums}) AS sums"))
-        .selectExpr("id", "ticks", "sums[0] AS squares", "posexplode(sums) AS (lag, products)")
-        .where("lag < ticks")
-        .selectExpr("id", "lag", "ticks", "try_divide(products, squares) AS acf")
+        lagged_products(ticks(events, metric), TICKS, max_lag)
+        .withColumn("squares", F.first("products").over(by_lag))
+        .where("lag < size AND squares > 0")
+        .selectExpr("id", "int(lag) AS lag", "size AS ticks", "products / squares AS acf")
         .withColumn("band", F.zeroifnull(_NORMAL_QUANTILE_975 * F.sqrt(variance)))
     )
+
+
+def memory_lengths(correlations: DataFrame) -> DataFrame:
+    """Per coin of `autocorrelation`: for how many ticks a value says something about later ones.
+
+    `memory_ticks` counts the lags before the first whose correlation is not above its band, and is
+    null if there is no such lag. A detector's window should be at least that long.
+    """
+    forgotten = F.when(F.col("acf") <= F.col("band"), F.col("lag"))
+    return correlations.groupBy("id", "ticks").agg(
+        F.max(F.when(F.col("lag") == 1, F.col("acf"))).alias("next_tick_acf"),
+        (F.min(forgotten) - 1).alias("memory_ticks"),
+    )

@@ -1,5 +1,5 @@
 """Ready-made runs of every job over a snapshot folder, as functions of `(spark, folder)`.
 
 They use the default settings, leave the snapshot untouched and write only below the session's
-`spark.checkpoint.dir`. `sql/` states most of their results a second time, in plain SQL, for the tests.
+`spark.checkpoint.dir`. For the tests, `sql/` states most of their results again in plain SQL.
 """

@@ -81,6 +81,11 @@ def ewma_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alternative_detectors.fading_alerts(Snapshot(spark, folder).events)
 
 
+def market_adjusted_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on how far a coin's hourly change is from that of the whole market."""
+    return alternative_detectors.market_adjusted_alerts(Snapshot(spark, folder).events)
+
+
 def sigma_clipped_baselines(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's normal level and spread per day, with outliers discarded until none is left."""
     return alternative_detectors.clipped_baselines(Snapshot(spark, folder).events)

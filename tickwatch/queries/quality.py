@@ -54,3 +54,8 @@ def processing_lag(spark: SparkSession, folder: str) -> DataFrame:
 def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The holes in each coin's series, with collector outages told from a coin's own absence."""
     return feed_health.feed_gaps(Snapshot(spark, folder).events)
+
+
+def stuck_feed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs in which a coin's hourly change stood still long enough to blind the detector."""
+    return feed_health.stuck_runs(Snapshot(spark, folder).events)

@@ -24,7 +24,8 @@ def threshold_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export all ticks by coin and time, with a running row number."""
-    history = reports.export_history(Snapshot(spark, folder).events, scratch_folder(spark, "export"))
+    target = scratch_folder(spark, "export")
+    history = reports.export_history(Snapshot(spark, folder).events, target)
     return history.select("position", *tuning.HISTORY_ORDER)
 
 
@@ -58,3 +59,8 @@ def zscore_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def coin_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     """How long each coin's hourly change remembers its past, with a significance band."""
     return tuning.autocorrelation(Snapshot(spark, folder).events)
+
+
+def coin_memory_length(spark: SparkSession, folder: str) -> DataFrame:
+    """After how many ticks each coin's hourly change has forgotten its past."""
+    return tuning.memory_lengths(coin_autocorrelation(spark, folder))

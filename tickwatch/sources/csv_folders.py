@@ -30,7 +30,7 @@ _LABELS = ("name", "symbol")
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     # Every reader takes a line for a row, so a line break in a coin's label becomes a space.
-    labels = {name: F.regexp_replace(name, r"[\r\n]", " ") for name in _LABELS if name in rows.columns}
+    labels = {c: F.regexp_replace(c, r"[\r\n]", " ") for c in _LABELS if c in rows.columns}
     return rows.withColumns(labels).write.options(**_FORMAT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
 
 

@@ -74,7 +74,7 @@ class Transaction:
             entry["folders"] += [f"{write}/{day}" for day in self._root.entries(f"{table}/{write}")]
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[date | None]) -> None:
-        """Put `rows` in place of some days of a table stored by `event_dt`; others keep their files."""
+        """Put `rows` in place of some days of a table stored by `event_dt`, and touch no others."""
         if table in self._tables:
             entry = self._tables[table]
             if entry["by"] != "event_dt":

@@ -32,7 +32,7 @@ def start_alert_volume(
 ) -> StreamingQuery:
     """Keep each day's alert figures current, however late an alert comes.
 
-    Distinct coins cannot be added up, so a second table holds the figures per day and coin. Only the
+    Distinct coins cannot be added up, so a second table holds the figures per day and coin. Only
     days that a batch touches are read from it and replaced.
     """
     figures = [

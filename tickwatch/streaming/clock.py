@@ -1,7 +1,7 @@
 """A watermark that follows the broker's clock.
 
 The usual watermark follows the latest event time. One quote dated in the future would then make
-Spark drop good quotes, and which ones would depend on where batches happen to end. Admission gives a
+Spark drop good quotes, and which ones would depend on where the batches end. Admission gives a
 safer bound: once the broker's clock is at T, no admissible quote from before T - lateness can come.
 """
 
@@ -13,7 +13,7 @@ from tickwatch.sources.messages import admitted_events
 
 
 def watermarked_events(messages: DataFrame, admission: Admission) -> DataFrame:
-    """The admitted events of a message stream, with a watermark on `event_ts` that none is behind."""
+    """A message stream's admitted events, with a watermark on `event_ts` that none is behind."""
     delay = interval_text(admission.lateness + admission.reorder)
     events = admitted_events(messages.withWatermark("received_at", delay), admission.lateness)
     # Spark compares the watermark with the column that carries this metadata.

@@ -11,7 +11,7 @@ detector. In consequence:
   the window (up to the timeout) without losing any history.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from tickwatch.functions.identity import event_id
 from tickwatch.functions.times import interval_text, shifted
 from tickwatch.plans.detection import alert_lines
 from tickwatch.schemas import QUOTE_METRICS
-from tickwatch.settings import DetectorSettings
+from tickwatch.settings import DetectorSettings, Rule
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES
 from tickwatch.sources.messages import decode_events
 from tickwatch.sources.output_root import OutputFolder
@@ -54,25 +54,32 @@ def _released_periods(messages: DataFrame, settings: DetectorSettings) -> DataFr
     )
 
 
-def _judge(periods: DataFrame, settings: DetectorSettings) -> DataFrame:
+def _judge(periods: DataFrame, first_start: Column, rule: Rule) -> DataFrame:
     """The alert lines of periods that were released together."""
-    first = F.timestamp_micros(F.lit(periods.agg(F.min(F.unix_micros("period_start"))).first()[0]))
     # Only the first period needs its copy of earlier ticks; the others follow on from it.
+    start_of_period = F.col("period_start")
     events = (
         periods.select("period_start", F.inline("ticks"))
-        .where((F.col("event_ts") >= F.col("period_start")) | (F.col("period_start") == first))
+        .where((F.col("event_ts") >= start_of_period) | (start_of_period == first_start))
         .withColumn("event_id", event_id())
     )
-    return alert_lines(events, settings.rule, since=first)
+    return alert_lines(events, rule, since=first_start)
 
 
 def start_alert_output(messages: DataFrame, settings: DetectorSettings) -> StreamingQuery:
     """Write each anomaly to the alert files, as soon as no earlier tick can arrive."""
     output = OutputFolder(messages.sparkSession, settings.output_path)
+
+    def write(periods: DataFrame, stream_id: str, number: int) -> None:
+        (first_start,) = periods.selectExpr("min(unix_micros(period_start))").first()
+        if first_start is not None:
+            lines = _judge(periods, F.timestamp_micros(F.lit(first_start)), settings.rule)
+            output.add_alerts(lines, f"{stream_id}-{number}")
+
     return start(
         _released_periods(messages, settings),
         Checkpoint(f"{settings.checkpoint_path}/{ALERT_FILES.folder}", settings.trigger),
-        lambda rows, stream, number: output.add_alerts(_judge(rows, settings), f"{stream}-{number}"),
+        write,
         state_layout={name: str(getattr(settings, name)) for name in ("timeout", "release_period")},
     )
 

@@ -1,6 +1,4 @@
-"""The impatient detector: it judges a tick in the batch that brings it, against what has arrived."""
-
-from datetime import timedelta
+"""The impatient detector: it judges a tick in the batch that brings it, against what has come."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwatch.functions.times import shifted, utc_date
 from tickwatch.operators.arrival import with_arrival_baseline
 from tickwatch.plans.detection import TICKS, is_alert, with_z_score
-from tickwatch.settings import DEFAULT_ADMISSION, DEFAULT_RULE, Rule
+from tickwatch.settings import DEFAULT_ADMISSION, DEFAULT_RULE, Admission, Rule
 from tickwatch.sources.messages import ARRIVAL_ORDER, admitted_events
 from tickwatch.sources.warehouse import Transaction, Warehouse
 from tickwatch.streaming.runner import Checkpoint, start_into_warehouse
@@ -23,14 +21,15 @@ def start_immediate_alerts(
     checkpoint: Checkpoint,
     warehouse: Warehouse,
     rule: Rule = DEFAULT_RULE,
-    lateness: timedelta = DEFAULT_ADMISSION.lateness,
+    admission: Admission = DEFAULT_ADMISSION,
 ) -> StreamingQuery:
     """Append alerts at once. A late tick joins later histories but changes no earlier verdict.
 
-    The points that can still be needed are kept in a table that is committed with the alerts. Unlike
+    The points that can still be needed stay in a table that is committed with the alerts. Unlike
     keyed state, a table is never handed to one task, however busy a coin is.
     """
-    arrivals = admitted_events(messages, lateness).select(
+    memory = admission.reorder + admission.lateness + rule.window
+    arrivals = admitted_events(messages, admission.lateness).select(
         *ARRIVAL_ORDER, "id", "event_id", "event_ts", F.col(rule.metric).alias("curr_val")
     )
 
@@ -41,7 +40,7 @@ def start_immediate_alerts(
         alerts = with_z_score(baselines, "curr_val", rule.min_points).where(is_alert(rule))
         dated = alerts.withColumn("event_dt", utc_date("event_ts"))
         tables.append(IMMEDIATE_ALERTS_TABLE, dated, by="event_dt")
-        horizon = ticks.agg(shifted(F.max("received_at"), -lateness - rule.window)).scalar()
+        horizon = ticks.agg(shifted(F.max("received_at"), -memory)).scalar()
         tables.replace(RECENT_POINTS_TABLE, new.union(known).where(F.col("event_ts") >= horizon))
 
     return start_into_warehouse(TICKS.points(arrivals), checkpoint, warehouse, judge)

@@ -30,10 +30,13 @@ def _cut(rows: DataFrame, clock: str, count: int) -> list[DataFrame]:
     at = F.unix_micros(clock)
     cuts = rows.agg(F.percentile_approx(at, [k / count for k in range(1, count)])).first()[0]
     beyond = [F.col(clock) > F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * (count - 1)]
-    return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
+    limits = pairwise([F.lit(True), *beyond, F.lit(False)])
+    return [rows.where(start & ~end) for start, end in limits]
 
 
-def replayed(rows: DataFrame, clock: str = "received_at", deliveries: int = 1) -> Iterator[DataFrame]:
+def replayed(
+    rows: DataFrame, clock: str = "received_at", deliveries: int = 1
+) -> Iterator[DataFrame]:
     """Publish the rows to a new topic in at least that many `deliveries`, and end the topic.
 
     After each delivery this yields the topic's stream. The caller runs its job on it until that has

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -57,18 +58,14 @@ def start(
     After a crash, Spark repeats the last batch with the same rows under the same number.
 
     A stream with state must compute each batch exactly once, whether `write` skips it or reads it
-    many times. So a batch is `staged` in a temporary table, and later empty ones are left out.
+    many times. So a batch is `staged` in a temporary table.
     """
     spark = stream.sparkSession
     stream_id = checkpoint.claim(spark, state_layout or {})
 
     def process(batch: DataFrame, number: int) -> None:
-        if not staged:
-            write(batch, stream_id, number)
-            return
-        with temporary_table(batch, spark) as rows:
-            if number == 0 or rows.count():
-                write(rows, stream_id, number)
+        with temporary_table(batch, spark) if staged else nullcontext(batch) as rows:
+            write(rows, stream_id, number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     if checkpoint.trigger is None:
@@ -90,6 +87,9 @@ def start_into_warehouse(
     """Apply each batch in one transaction, which also records it, so that none is applied twice."""
 
     def write(rows: DataFrame, stream_id: str, number: int) -> None:
+        # The first batch creates the tables, even if it has no rows.
+        if staged and number > 0 and rows.isEmpty():
+            return
         with warehouse.transaction() as tables:
             if number > tables.stream_positions.get(stream_id, -1):
                 apply(rows, tables)
