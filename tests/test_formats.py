@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, minute, rows_of
 from tickwatch.functions.csv_fields import parse_field, split_fields
-from tickwatch.functions.history_lists import list_length, parse_numbers, parse_times
+from tickwatch.functions.history_lists import list_length, parse_numbers, parse_times, slice_items
 from tickwatch.functions.numbers import number_text
 from tickwatch.functions.times import time_text
 from tickwatch.schemas import MESSAGE, NUMBER, TEXT, TIME, WHOLE, record
@@ -86,6 +86,13 @@ def test_history_lists_tell_cut_off_lists_from_unreadable_items(spark):
     assert_maps(spark, list_length, TEXT, {"[]": 0, "[1.0]": 1, "[1.0, 2.0]": 2})
 
 
+def test_a_stretch_of_a_history_list_is_sliced_like_a_list(spark):
+    items = ["1.5", "-2.0", "2025-03-01 00:05:00"]
+    cuts = [(start, end) for end in range(4) for start in range(end + 1)]
+    slices = [slice_items(F.lit(", ".join(items)), F.lit(start), F.lit(end)) for start, end in cuts]
+    assert list(spark.range(1).select(*slices).first()) == [", ".join(items[a:b]) for a, b in cuts]
+
+
 def test_event_ids_skip_nulls_and_ignore_how_a_time_is_written(spark):
     events = decode(
         spark,

@@ -9,12 +9,19 @@ from tickwatch.functions.columns import ColumnOrName, as_column, matches
 from tickwatch.functions.numbers import parse_number
 from tickwatch.functions.times import parse_time_text
 
+_SEPARATOR = ", "
 _WHITE_SPACE = " \t\n\r\f\v"
 
 
 def join_items(items: ColumnOrName) -> Column:
     """An array of number texts or time texts as a stretch of a history list."""
-    return F.array_join(items, ", ")
+    return F.array_join(items, _SEPARATOR)
+
+
+def slice_items(stretch: ColumnOrName, start: Column, end: Column) -> Column:
+    """The items of a stretch from place `start` up to but excluding `end`, counted from 0."""
+    head = F.call_function("substring_index", stretch, F.lit(_SEPARATOR), end.cast("int"))
+    return F.call_function("substring_index", head, F.lit(_SEPARATOR), (start - end).cast("int"))
 
 
 def format_list(items: ColumnOrName) -> Column:

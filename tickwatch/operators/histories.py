@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.history_lists import format_list, join_items
+from tickwatch.functions.history_lists import format_list, join_items, slice_items
 from tickwatch.functions.times import micros
 from tickwatch.operators.series import Series
 from tickwatch.operators.trailing import PLACEMENT
@@ -19,7 +19,7 @@ from tickwatch.session import checkpoint
 
 
 def _requests(chunks: DataFrame, series: Series, window: timedelta, size: int) -> DataFrame:
-    """Per chosen `_point` and chunk that it needs: the `_start` and `_length` of its slice."""
+    """Per chosen `_point` and chunk that it needs: the places `_from` and `_to` within it."""
     places = f"""stack(2,
         _period - {micros(window)},
         _point._previous_size + _point._place - _point.history_size, _point._previous_size,
@@ -30,8 +30,8 @@ def _requests(chunks: DataFrame, series: Series, window: timedelta, size: int) -
         chunks.select(*series.keys, "_period", F.explode("_chosen").alias("_point"))
         .select(*series.keys, "_point", F.expr(places))
         .withColumn("_chunk", F.expr(f"explode(sequence(_from DIV {size}, _to DIV {size}))"))
-        .withColumn("_start", F.expr(f"int(greatest(_from - _chunk * {size}, 0)) + 1"))
-        .withColumn("_length", F.expr(f"int(least(_to - _chunk * {size}, {size})) - _start + 1"))
+        .withColumn("_from", F.expr(f"greatest(_from - _chunk * {size}, 0)"))
+        .withColumn("_to", F.expr(f"least(_to - _chunk * {size}, {size})"))
     )
 
 
@@ -57,10 +57,13 @@ def with_history_lists(
             F.sort_array(F.collect_list("_item")).alias("_items"),
             F.collect_list("_point").alias("_chosen"),
         )
-        .select(*chunk, "_chosen", *(f"_items.{name}" for name in texts))
+        .select(*chunk, "_chosen", *(join_items(f"_items.{name}").alias(name) for name in texts))
+    )
+    start, end = F.col("_from"), F.col("_to")
+    sliced = (slice_items(name, start, end).alias(name) for name in texts)
+    share = F.when(end - start == chunk_points, F.struct("_period", "_chunk", *texts)).when(
+        end > start, F.struct("_period", "_chunk", *sliced)
     )
-    shares = (join_items(F.slice(name, "_start", "_length")).alias(name) for name in texts)
-    share = F.when(F.col("_length") > 0, F.struct("_period", "_chunk", *shares))
     return (
         _requests(chunks, series, window, chunk_points)
         .join(chunks.drop("_chosen"), chunk)

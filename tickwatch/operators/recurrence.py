@@ -11,14 +11,14 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_sequence
 from tickwatch.operators.series import Series
-from tickwatch.schemas import NUMBER, WHOLE, record
+from tickwatch.schemas import NUMBER, TEXT, WHOLE, record
 from tickwatch.session import scratch_table
 
 # A point's history size, mean and standard deviation.
@@ -52,26 +52,33 @@ def _stored_state(start: pa.Table) -> list | None:
     return json.loads(start["_state"][0].as_py())
 
 
+def _with_starts(blocks: DataFrame, starts: DataFrame, block: list[str]) -> PandasCogroupedOps:
+    """Each block's rows together with its one row of `starts`."""
+    # Left to itself, Spark would judge the work by its bytes and give many blocks to one task.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, *block).groupBy(*block).cogroup(starts.groupBy(*block))
+
+
 def _starting_states(blocks: DataFrame, block: list[str], value: str, walk: Walk) -> DataFrame:
     """The `_state` in which a sequential walk would enter each block."""
 
     def hand_over(rows: pa.Table, start: pa.Table) -> pa.Table:
         _, state = walk(_points(rows.sort_by("seq"), value), _stored_state(start))
-        return start.drop_columns("_state").append_column("_state", pa.array([json.dumps(state)]))
+        return start.select(block).append_column("_handed", pa.array([json.dumps(state)]))
 
-    states = scratch_table(blocks.select(*block).distinct().withColumn("_state", F.lit("null")))
-    changed = states
-    while not changed.isEmpty():
+    names = blocks.select(*block).distinct()
+    states = scratch_table(names.selectExpr("*", "'null' AS _state", "true AS _changed"))
+    while not (changed := states.where("_changed")).isEmpty():
         handed_over = (
-            blocks.join(changed.select(*block), block, "left_semi")
-            .groupBy(*block)
-            .cogroup(changed.groupBy(*block))
-            .applyInArrow(hand_over, states.schema)
+            _with_starts(blocks.join(changed.select(*block), block, "left_semi"), changed, block)
+            .applyInArrow(hand_over, record(names.schema, _handed=TEXT))
             .withColumn("_block", F.col("_block") + 1)
-            .join(states, block, "left_semi")
         )
-        changed = scratch_table(handed_over.join(states, [*block, "_state"], "left_anti"))
-        states = scratch_table(states.join(changed, block, "left_anti").unionByName(changed))
+        states = scratch_table(
+            states.join(handed_over, block, "left").selectExpr(
+                *block, "coalesce(_handed, _state) AS _state", "_handed != _state AS _changed"
+            )
+        )
     return states
 
 
@@ -96,8 +103,7 @@ def with_recurrent_baseline(points: DataFrame, series: Series, walk: Walk) -> Da
         blocks = rows.withColumn("_block", F.expr(f"seq DIV {groups.max_rows}"))
         starts = _starting_states(blocks.select(*block, "seq", "_at", value), block, value, walk)
         return (
-            blocks.groupBy(*block)
-            .cogroup(starts.groupBy(*block))
+            _with_starts(blocks, starts, block)
             .applyInArrow(
                 lambda table, start: _with_baselines(table, value, walk, _stored_state(start)),
                 _baseline_schema(blocks),
