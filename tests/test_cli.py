@@ -49,6 +49,26 @@ def test_streams_fill_the_warehouse_from_a_topic_and_from_files(spark, tmp_path,
     assert warehouse.read(EVENTS_TABLE).select("id", "price").collect() == [(8, 1.5)]
 
 
+def test_landed_responses_are_published_once(spark, tmp_path):
+    def land_and_publish(name, body):
+        (tmp_path / "responses" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "responses" / name).write_text(body)
+        paths = [f"--{name}={tmp_path / name}" for name in ("responses", "topic", "checkpoint")]
+        main(["publish", "--once", *paths])
+        published = FolderTopic(spark, str(tmp_path / "topic")).read()
+        return sorted(message.msg_key for message in published.collect())
+
+    assert land_and_publish("a.json", '{"data": [\n{"symbol": "A"}\n]}\n') == ["A"]
+    assert land_and_publish("b.json.part", '{"data": [{"symbol": "X"}]}') == ["A"]
+    assert land_and_publish("later/b.json", '{"data": [{"symbol": "B"}]}') == ["A", "B"]
+
+
+def test_sql_sees_the_tables_of_the_warehouse(spark, tmp_path, warehouse, capsys):
+    warehouse.store("numbers", spark.range(101))
+    main(["sql", f"--warehouse={tmp_path / 'warehouse'}", "SELECT sum(id) FROM numbers"])
+    assert "5050" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name(spark, tmp_path):
     main(["query", "alerts_by_date", sample_folder("sf0.001"), "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["event_dt", "alerts"]

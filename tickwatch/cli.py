@@ -1,5 +1,6 @@
 """The command line: one subcommand for each job that a team runs or schedules."""
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -21,12 +22,14 @@ from tickwatch.settings import (
     DetectorSettings,
     Rule,
 )
+from tickwatch.sources.listings import landed_responses
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, Warehouse
 from tickwatch.streaming import on_arrival, quote_tables
 from tickwatch.streaming.detector import run_detector
 from tickwatch.streaming.file_load import start_file_load
+from tickwatch.streaming.publishing import start_publishing
 from tickwatch.streaming.runner import Checkpoint, await_all
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -55,13 +58,20 @@ def _trigger(args: Namespace) -> timedelta | None:
     return None if args.once else timedelta(seconds=args.trigger_seconds)
 
 
-def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(LISTING_RESPONSE).parquet(args.responses)
+def _responses(spark: SparkSession, args: Namespace, stream: bool = False) -> DataFrame:
+    reader = spark.readStream if stream else spark.read
+    if args.responses.rstrip("/").endswith(".parquet"):
+        return reader.schema(LISTING_RESPONSE).parquet(args.responses)
+    return landed_responses(reader, args.responses)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one message per quote in landed listing responses."""
-    ingest.publish_listings(_responses(spark, args), _topic(spark, args))
+    if args.checkpoint is None:
+        ingest.publish_listings(_responses(spark, args), _topic(spark, args))
+    else:
+        responses, topic = _responses(spark, args, stream=True), _topic(spark, args)
+        await_all(start_publishing(responses, Checkpoint(args.checkpoint, _trigger(args)), topic))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +153,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     reports.report_day(output, target, args.day, args.band_width, args.panels).show()
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Show the result of a SQL statement over the warehouse's tables."""
+    with Warehouse(spark, args.warehouse).transaction() as tables:
+        tables.create_views()
+    spark.sql(args.statement).show(args.rows)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a snapshot folder."""
     result = all_queries()[args.name](spark, args.snapshot)
@@ -163,7 +180,7 @@ def _hours(text: str) -> timedelta:
 
 
 _PATHS = {
-    "responses": "Parquet table of listing responses",
+    "responses": "a folder with one .json file per listing response, or a .parquet table of them",
     "output": "the detector's output root",
     "checkpoint": "folder for the progress of the streams",
     "warehouse": "folder of the warehouse tables",
@@ -204,7 +221,10 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(f"--{path}", required=True, help=_PATHS[path])
         return subparser
 
-    _add_topic(command("publish", _publish, "responses"))
+    publish = command("publish", _publish, "responses")
+    publish.add_argument("--checkpoint", help="keep running, and publish only new responses")
+    _add_topic(publish)
+    _add_trigger(publish)
     command("archive", _archive, "responses", "target")
 
     detect = command("detect", _detect, "output", "checkpoint")
@@ -242,6 +262,10 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--band-width", type=float, default=DEFAULT_BAND_WIDTH)
     report.add_argument("--panels", type=int, default=10)
 
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see queries")
     query.add_argument("snapshot", help="folder with one Parquet table per stage")
@@ -255,4 +279,6 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(args)

@@ -49,12 +49,14 @@ def with_arrival_baseline(
     new, old = (with_echoes(rows, series, F.lit(micros(window))) for rows in (points, known))
     needed = old.join(new.where("NOT _echo").select(*period).distinct(), period, "left_semi")
     runs = _with_runs(new.unionByName(needed, allowMissingColumns=True), series, arrival)
+    binary_digits = F.expr("if(_last_run = 0, 0, length(bin(_last_run)))")
     # At level 0 a block is one run. Above, the second half of each block looks at its first half.
     blocks = (
         checkpoint(runs)
-        .withColumn("_level", F.expr("explode(sequence(0, length(ltrim('0', bin(_last_run)))))"))
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), binary_digits)))
         .withColumn("_block", F.expr("shiftright(_run, _level)"))
         .withColumn("_second_half", F.expr("bit_get(2 * _run, _level) = 1"))
+        .where("NOT (_second_half AND _echo)")
     )
     parts = with_window_moments(
         blocks,

@@ -5,6 +5,7 @@ group is small, and a bottleneck once one coin holds a third of the table. The o
 package therefore count first, use the plain plan for ordinary groups and spread hot ones out.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,8 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -49,7 +52,10 @@ class Groups:
         if len(largest):
             max_rows = max(max_rows, rows.count() // most_hot)
         hot = largest.filter(pc.greater(largest["_rows"], max_rows)).select(keys)
-        return cls(keys, max_rows, spark.createDataFrame(hot) if len(hot) else None)
+        if not len(hot):
+            return cls(keys, max_rows)
+        _log.info("splitting %d groups of %s that have over %d rows", len(hot), keys, max_rows)
+        return cls(keys, max_rows, spark.createDataFrame(hot))
 
     def all_hot(self) -> "Groups":
         """The same grouping, for rows that are already known to belong to hot groups."""

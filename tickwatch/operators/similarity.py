@@ -103,9 +103,9 @@ def best_partners(memberships: DataFrame, min_shared: int, rare_owners: int = 12
     popularity = held.groupBy("item").agg(F.count("*").alias("owners"))
     held = checkpoint(lookup(held, popularity, ["item"], "inner"))
     is_common = F.col("owners") > rare_owners
+    by_popularity = F.sort_array(F.collect_list(F.when(is_common, F.struct("owners", "item"))))
     profiles = held.groupBy("owner").agg(
-        F.count("*").alias("size"),
-        F.sort_array(F.collect_list(F.when(is_common, F.struct("owners", "item")))).alias("common"),
+        F.count("*").alias("size"), by_popularity["item"].alias("common")
     )
     best = _best_by_rare_items(held.where(~is_common).drop("owners"), profiles, min_shared)
     if not held.where(is_common).isEmpty():

@@ -1,6 +1,7 @@
 """From the detector's files into the warehouse."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tickwatch.jobs import load, merge
 from tickwatch.plans import file_checks
 from tickwatch.queries.workspace import new_warehouse
 from tickwatch.schemas import ALERT, LOADED_ALERT, conform
+from tickwatch.session import concurrently
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, FileKind
 from tickwatch.sources.output_root import ArchivedOutput
 from tickwatch.sources.snapshot import Snapshot
@@ -55,9 +57,8 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, warehouse = Snapshot(spark, folder), new_warehouse(spark)
     before = {EVENTS_TABLE: snapshot.events, ALERTS_TABLE: conform(snapshot.alerts, LOADED_ALERT)}
     with warehouse.transaction() as tables:
-        tables.append(MANIFEST_TABLE, snapshot.manifest)
-        for name, rows in before.items():
-            tables.append(name, rows, by="event_dt")
+        copies = (partial(tables.append, *table, by="event_dt") for table in before.items())
+        concurrently(spark, *copies, partial(tables.append, MANIFEST_TABLE, snapshot.manifest))
     with suppress(_Outage):
         load.load_new(_LostAfterFirstTable(snapshot.files), warehouse)
     load.load_new(ArchivedOutput(snapshot.files), warehouse)

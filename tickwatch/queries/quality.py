@@ -20,7 +20,7 @@ def orphan_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_event_identity(spark: SparkSession, folder: str) -> DataFrame:
     """The ticks whose event id or date no longer follows from their own values."""
-    return audits.misidentified_events(Snapshot(spark, folder).events)
+    return audits.misidentified_events(spread(Snapshot(spark, folder).events))
 
 
 def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Responses of the listing service: nested JSON bodies with a page of coin quotes each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tickwatch.functions.columns import computed_once
@@ -18,6 +19,19 @@ _ELEMENT = record(
 _BODY = record(status=record(error_code=NUMBER), data=ArrayType(_ELEMENT))
 
 
+def landed_responses(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """One response per `.json` file below a folder, as a batch or as a stream.
+
+    A response's id follows from its file's path, and it was fetched when the file was written.
+    """
+    files = reader.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS response_id",
+        "_metadata.file_modification_time AS fetched_at",
+        "value AS body",
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` by `readable`, `error_code` and the array `data`, null where there is none."""
     parsed = F.col("_parsed")

@@ -12,6 +12,7 @@ the same version, the second to finish fails and can be run again.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
@@ -30,6 +31,8 @@ MANIFEST_TABLE = "loaded_files"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 class Transaction:
     """One version of all tables, and the changes made to it so far."""
@@ -53,6 +56,11 @@ class Transaction:
         reader = self._spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
+    def create_views(self) -> None:
+        """Let SQL statements of this session read every table under its name."""
+        for table in self._tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def replace(self, table: str, rows: DataFrame, by: str | None = None) -> None:
         """Make `rows` the table's whole content, stored in one folder per date in column `by`."""
         self._tables.pop(table, None)
@@ -111,6 +119,7 @@ class Warehouse:
         yield Transaction(self.spark, self._root, version)
         if (after := json.dumps(version)) != before:
             self._root.create_text(_version_file(number + 1), after)
+            _log.info("committed version %d of %s", number + 1, self._root.path)
 
     def read(self, table: str, if_missing: StructType | None = None) -> DataFrame:
         """The table as it is now; later transactions do not change the result."""

@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps a checkpoint; a restart neither loses nor repeats rows."""
+"""Structured Streaming jobs. Each keeps a checkpoint, and resumes from it after a stop."""

@@ -1,6 +1,7 @@
 """Starting streams whose output survives a replayed batch, and waiting for them."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
@@ -18,6 +19,8 @@ from tickwatch.sources.warehouse import Transaction, Warehouse
 
 _IDENTITY_FILE = "stream.json"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -66,6 +69,7 @@ def start(
     def process(batch: DataFrame, number: int) -> None:
         with temporary_table(batch, spark) if staged else nullcontext(batch) as rows:
             write(rows, stream_id, number)
+        _log.info("finished batch %d of %s", number, checkpoint.path)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     if checkpoint.trigger is None:
