@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, minute, rows_of
 from tickwatch.operators import ordered
 from tickwatch.operators.arrival import with_arrival_baseline
+from tickwatch.operators.clipping import sigma_clip
 from tickwatch.operators.components import with_component
 from tickwatch.operators.groups import MIN_HOT_ROWS, Groups
 from tickwatch.operators.histories import with_history_lists
@@ -176,6 +177,17 @@ def test_spans_exclude_their_start_and_include_their_end(spark, points, either_p
     assert_same_rows(spans, [{**probe, **summary(probe)} for probe in probes])
 
 
+def test_clipping_keeps_equal_values_and_those_exactly_on_the_limit(spark, either_plan):
+    groups = {0: [0.1] * 90 + [0.7] * 10, 1: [0.1] * 40 + [5.0, 500.0], 2: [0.3]}
+    values = [{"key": key, "value": value} for key, group in groups.items() for value in group]
+    expected = [
+        {"key": 0, "size": 100, "kept": 100, "rounds": 0, "mean": 0.16, "std": 0.18},
+        {"key": 1, "size": 42, "kept": 40, "rounds": 2, "mean": 0.1, "std": 0.0},
+        {"key": 2, "size": 1, "kept": 1, "rounds": 0, "mean": 0.3, "std": 0.0},
+    ]
+    assert_same_rows(sigma_clip(frame(spark, POINT, values), ["key"], "value", 3), expected)
+
+
 def test_components_follow_long_chains_across_partitions(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 450)), (7, 7)]

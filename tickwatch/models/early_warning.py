@@ -32,34 +32,8 @@ _FEATURES = (
 )
 
 
-def examples(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """The judged ticks whose next tick is judged: their `recent` values, newest first, and `label`.
-
-    The label says whether the next tick alerted, and `label_ts` is when that became known.
-    """
-
-    def tick_before(ordered: WindowSpec) -> dict[str, Column]:
-        tick = F.struct("event_ts", "history_size", "z_score", "mean", "std")
-        recent = [F.lag("curr_val", back + 1).over(ordered) for back in range(_RECENT_TICKS)]
-        return {"tick": F.lag(tick).over(ordered), "recent": F.array(*recent)}
-
-    scored = scratch_table(score_ticks(events, rule).drop("event_id"))
-    order = ["event_ts", "history_size"]
-    return (
-        with_rolling(scored, Groups.measure(scored, "id"), order, _RECENT_TICKS, tick_before)
-        .where("tick.z_score IS NOT NULL AND z_score IS NOT NULL")
-        .select(
-            "id",
-            "tick.*",
-            "recent",
-            is_alert(rule).alias("label"),
-            F.col("event_ts").alias("label_ts"),
-        )
-    )
-
-
 def _with_traits(rows: DataFrame) -> DataFrame:
-    """Describe each tick by four numbers that are free of units, so that one model fits all coins.
+    """Sum up a tick's `recent` values in four numbers without units, so one model fits all coins.
 
     A value tends to stay where it is unless its series is rough. So the next tick is likely to
     alert if the present one stands out from the recent ones, above all while these are its whole
@@ -80,6 +54,28 @@ def _with_traits(rows: DataFrame) -> DataFrame:
         rows.withColumn("level", F.expr(f"({' + '.join(values)}) / {_RECENT_TICKS}"))
         .withColumn("spread", F.expr(f"sqrt({mean_square([(v, 'level') for v in values])})"))
         .withColumns({name: F.expr(f"rint({trait} * 10) / 10") for name, trait in traits.items()})
+        .drop("recent", "level", "spread")
+    )
+
+
+def examples(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """The judged ticks whose next tick is judged, with their traits and their `label`.
+
+    The label says whether the next tick alerted, and `label_ts` is when that became known.
+    """
+
+    def tick_before(ordered: WindowSpec) -> dict[str, Column]:
+        tick = F.struct("event_ts", "history_size", "z_score")
+        recent = [F.lag("curr_val", back + 1).over(ordered) for back in range(_RECENT_TICKS)]
+        return {"tick": F.lag(tick).over(ordered), "recent": F.array(*recent)}
+
+    scored = scratch_table(score_ticks(events, rule).drop("event_id", "mean", "std"))
+    order = ["event_ts", "history_size"]
+    outcome = [is_alert(rule).alias("label"), F.col("event_ts").alias("label_ts")]
+    return _with_traits(
+        with_rolling(scored, Groups.measure(scored, "id"), order, _RECENT_TICKS, tick_before)
+        .where("tick.z_score IS NOT NULL AND z_score IS NOT NULL")
+        .select("id", "tick.*", "recent", *outcome)
     )
 
 
@@ -91,7 +87,7 @@ def fit(labelled: DataFrame, split: datetime) -> DataFrame:
     the solver's passes take no longer for a longer history.
     """
     features = [F.expr(feature).alias(f"x{index}") for index, feature in enumerate(_FEATURES)]
-    training = _with_traits(labelled.where(F.col("label_ts") < split))
+    training = labelled.where(F.col("label_ts") < split)
     counted = checkpoint(training.groupBy(*features, "label").count())
     sizes = dict(counted.groupBy("label").sum("count").collect())
     intercept, weights = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)), []
@@ -110,4 +106,4 @@ def with_probability(rows: DataFrame, model: DataFrame) -> DataFrame:
     intercept, weights = model.first()
     terms = (weight * F.expr(feature) for weight, feature in zip(weights, _FEATURES))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
-    return _with_traits(rows).select(*rows.columns, probability.alias("probability"))
+    return rows.withColumn("probability", probability)

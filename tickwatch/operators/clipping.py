@@ -1,32 +1,49 @@
 """Sigma clipping: removing a group's outliers again and again until none is left."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.moments import describe, moments_of
+from tickwatch.functions.moments import ROUNDING_NOISE, describe, moments_of
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.joins import lookup
 from tickwatch.schemas import NUMBER, WHOLE, record
 from tickwatch.session import checkpoint
 
 
+def _clip_arrays(values: np.ndarray, sizes: np.ndarray, sigmas: float) -> dict[str, np.ndarray]:
+    """Clip many groups at once, whose values lie one group after the other."""
+    kept, rounds = sizes, np.zeros_like(sizes)
+    while True:
+        starts = np.cumsum(kept) - kept
+        # Measured from one of themselves, equal values have a spread of exactly zero.
+        offsets = values - values[starts].repeat(kept)
+        mean_offset = np.add.reduceat(offsets, starts) / kept
+        squares = (offsets - mean_offset.repeat(kept)) ** 2
+        variance = np.add.reduceat(squares, starts) / kept
+        outliers = squares > sigmas**2 * variance.repeat(kept)
+        if not outliers.any():
+            mean, std = values[starts] + mean_offset, np.sqrt(variance)
+            return {"size": sizes, "kept": kept, "rounds": rounds, "mean": mean, "std": std}
+        removed = np.add.reduceat(outliers, starts, dtype=sizes.dtype)
+        values, kept, rounds = values[~outliers], kept - removed, rounds + (removed > 0)
+
+
 def _clip_in_task(rows: DataFrame, keys: list[str], value: str, sigmas: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        kept, rounds = group[value].to_numpy(), 0
-        while True:
-            mean, std = (kept.mean(), kept.std()) if kept.min() < kept.max() else (kept[0], 0.0)
-            outliers = abs(kept - mean) > sigmas * std
-            if not outliers.any():
-                break
-            kept, rounds = kept[~outliers], rounds + 1
-        key = {name: group[name].slice(0, 1) for name in keys}
-        counts = {"size": [len(group)], "kept": [len(kept)], "rounds": [rounds]}
-        return pa.table({**key, **counts, "mean": [mean], "std": [std]})
+    """All rounds after one shuffle, for groups that are known to be of an ordinary size."""
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in batches:
+            sizes = groups[value].value_lengths().cast(pa.int64()).to_numpy()
+            clipped = _clip_arrays(groups[value].flatten().to_numpy(), sizes, sigmas)
+            yield pa.record_batch({name: groups[name] for name in keys} | clipped)
 
     key_schema = rows.select(*keys).schema
     schema = record(key_schema, size=WHOLE, kept=WHOLE, rounds=WHOLE, mean=NUMBER, std=NUMBER)
-    return rows.groupBy(*keys).applyInArrow(clip, schema)
+    return rows.groupBy(*keys).agg(F.collect_list(value).alias(value)).mapInArrow(clip, schema)
 
 
 def _clip_by_aggregation(rows: DataFrame, keys: list[str], value: str, sigmas: float) -> DataFrame:
@@ -61,13 +78,13 @@ def sigma_clip(rows: DataFrame, keys: list[str], value: str, sigmas: float) -> D
     """Per group: its `size`, how many values were `kept`, their `mean` and population `std`.
 
     A round removes, all at once, the values more than `sigmas` deviations from the mean of those
-    that remain. `rounds` counts the rounds that removed something.
+    that remain. `rounds` counts the rounds that removed something. All values must be finite.
     """
     if sigmas <= 1:
         raise ValueError("sigmas must be above 1, or a round could remove every value")
-    rows = rows.select(*keys, value)
+    rows, limit = rows.select(*keys, value), sigmas + ROUNDING_NOISE
     return Groups.measure(rows, *keys).route(
         rows,
-        ordinary=lambda part: _clip_in_task(part, keys, value, sigmas),
-        hot=lambda part: _clip_by_aggregation(part, keys, value, sigmas),
+        ordinary=lambda part: _clip_in_task(part, keys, value, limit),
+        hot=lambda part: _clip_by_aggregation(part, keys, value, limit),
     )

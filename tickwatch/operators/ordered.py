@@ -85,7 +85,7 @@ def with_running(
     rows: DataFrame,
     groups: Groups,
     order: Sequence[str],
-    before: Mapping[str, Summary],
+    before: Mapping[str, Summary] | None = None,
     after: Mapping[str, Summary] | None = None,
     overall: Mapping[str, Summary] | None = None,
     keep: Column | None = None,
@@ -94,7 +94,7 @@ def with_running(
 
     Rows that fail `keep` are dropped halfway, so they must mean nothing to the `before` summaries.
     """
-    keys, after, overall = groups.keys, after or {}, overall or {}
+    keys, before, after, overall = groups.keys, before or {}, after or {}, overall or {}
     running = {**before, **after}
 
     def in_one_window(part: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
@@ -227,7 +227,7 @@ def with_rank(rows: DataFrame, groups: Groups, value: Column, name: str) -> Data
 def exact_percentile(value: str, percent: int) -> Column:
     """Aggregate to the smallest value that at least `percent` percent of a group do not exceed.
 
-    The rows must have come through `with_sequence`, ordered by `value`.
+    The rows need the `seq` and `group_size` that `with_sequence` gives them in order of `value`.
     """
     return F.min(F.when(F.col("seq") * 100 >= F.col("group_size") * percent, F.col(value)))
 

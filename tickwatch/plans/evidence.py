@@ -14,6 +14,8 @@ DEFAULT_BAND_WIDTH = 2.5
 # A chart's axis is this many times as wide as the band.
 _AXIS_BANDS = 5
 
+_VERDICT = ("event_dt", "id", "event_id", "event_ts", "curr_price", "z_score")
+
 
 def band_columns(width: float) -> dict[str, Column]:
     """The band of `width` deviations around an alert's mean, its chart limits and the verdict."""
@@ -73,17 +75,17 @@ def _strongest_per_coin_and_day(alerts: DataFrame, *last_ties: str) -> DataFrame
 
 def strongest_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
     """Each coin's strongest alert of each day, with every stored copy of its tick."""
-    own = ["event_dt", "id", "event_id", "event_ts", "curr_price", "z_score"]
     link, quote = ["event_id", "event_dt"], ["name", "symbol", "price", "volume_24h"]
-    strongest = _strongest_per_coin_and_day(alerts.select(*own))
+    strongest = _strongest_per_coin_and_day(alerts.select(*_VERDICT))
     pairs = left_join_large(strongest, events.select(*link, *quote), link)
-    return pairs.select(*own, "matched", *quote)
+    return pairs.select(*_VERDICT, "matched", *quote)
 
 
 def report_panels(alerts: DataFrame, events: DataFrame, width: float, panels: int) -> DataFrame:
     """From one day's rows: the strongest alerts of the first coins, with their ticks and bands."""
     quote = ["name", "symbol", "price"]
-    strongest = _strongest_per_coin_and_day(alerts, "mean", "std", "past_prices", "past_timestamps")
+    baseline = ["mean", "std", "past_prices", "past_timestamps"]
+    strongest = _strongest_per_coin_and_day(alerts.select(*_VERDICT, *baseline), *baseline)
     # Every alert gives at least one panel, so those of later coins need no tick.
     pairs = left_join_large(
         strongest.orderBy("id").limit(panels), events.select("event_id", *quote), ["event_id"]

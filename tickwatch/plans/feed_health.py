@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import present
@@ -11,7 +11,7 @@ from tickwatch.functions.numbers import is_finite
 from tickwatch.functions.times import floor_time, seconds_between, shifted
 from tickwatch.operators.gaps import slices_with_gaps
 from tickwatch.operators.groups import WHOLE_TABLE, Groups
-from tickwatch.operators.ordered import exact_percentile, with_previous, with_running, with_sequence
+from tickwatch.operators.ordered import exact_percentile, with_rolling, with_running, with_sequence
 from tickwatch.operators.summaries import highest, total
 from tickwatch.plans.detection import ticks
 from tickwatch.schemas import QUOTE, constants
@@ -110,15 +110,24 @@ def processing_lag(events: DataFrame) -> DataFrame:
         floor_time("processing_time", _HOUR).alias("hour_start"),
         seconds_between("event_ts", "processing_time").alias("lag"),
     )
+    # The quotes of one poll share a few lags, so only the distinct ones are sorted.
+    counted = with_running(
+        lags.groupBy("hour_start", "lag").count(),
+        Groups.measure(lags, "hour_start"),
+        order=["lag"],
+        after={"slower": total("count")},
+        overall={"group_size": total("count")},
+    )
+    is_slow = F.col("lag") > 3 * _HOUR.total_seconds()
     return (
-        with_sequence(lags, Groups.measure(lags, "hour_start"), ["lag"])
+        counted.withColumn("seq", F.expr("group_size - slower"))
         .groupBy("hour_start")
         .agg(
-            F.count("*").alias("ticks"),
+            F.sum("count").alias("ticks"),
             F.min("lag").alias("min_lag"),
             *(exact_percentile("lag", p).alias(f"p{p}_lag") for p in (50, 95, 99)),
             F.max("lag").alias("max_lag"),
-            F.count_if(F.col("lag") > 3 * _HOUR.total_seconds()).alias("over_three_hours"),
+            F.sum(F.col("count") * is_slow.cast("int")).alias("over_three_hours"),
         )
     )
 
@@ -160,17 +169,25 @@ def stuck_runs(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     A flat history has no spread, so the detector misses the move that ends such a run. Repeats of
     a quote count once.
     """
+
+    def quote_before(ordered: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(F.struct(*order)).over(ordered)}
+
     points, order = ticks(events, rule.metric), ["event_ts", "curr_val"]
-    coins = Groups.measure(points, "id")
-    quotes = with_previous(points.select("id", *order).distinct(), coins, order, "curr_val")
-    marked = quotes.withColumn("moved", F.expr("int(curr_val IS DISTINCT FROM previous_curr_val)"))
+    quotes = points.select("id", *order).distinct()
+    unchanged = checkpoint(
+        with_rolling(quotes, Groups.measure(points, "id"), order, 1, quote_before)
+        .where("curr_val = previous.curr_val")
+        .withColumnRenamed("seq", "place")
+    )
+    # Within a run, a quote's place among all quotes and among the unchanged ones grow in step.
     return (
-        with_running(marked, coins, order, before={"earlier_moves": total("moved")})
-        .groupBy("id", F.expr("earlier_moves + moved AS run"))
+        with_sequence(unchanged, Groups.measure(unchanged, "id"), ["place"])
+        .groupBy("id", F.expr("place - seq AS run"))
         .agg(
-            F.min("event_ts").alias("first_ts"),
+            F.min("previous.event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("quotes"),
+            (F.count("*") + 1).alias("quotes"),
             F.min("curr_val").alias("stuck_value"),
         )
         .where(F.col("quotes") > rule.min_points)

@@ -7,10 +7,10 @@ from tickwatch.functions.columns import present
 from tickwatch.functions.csv_fields import is_null_token, parse_field
 from tickwatch.operators.joins import lookup
 from tickwatch.schemas import ALERT, EVENT, TEXT, TICK_LINE
+from tickwatch.session import scratch_table
 from tickwatch.sources.data_files import (
     ALERT_FILES,
     TICK_FILES,
-    FileKind,
     data_line_count,
     data_lines,
     folder_date,
@@ -107,17 +107,24 @@ def reconciliation(
     files: DataFrame, manifest: DataFrame, events: DataFrame, alerts: DataFrame
 ) -> DataFrame:
     """Per data file: whether the manifest lists it, and how many of its events its table holds."""
-
-    def counts(kind: FileKind, table: DataFrame) -> DataFrame:
-        mentioned = typed_rows(files, kind).select("file_path", "event_id").dropna().distinct()
-        stored = table.select("event_id").distinct().withColumn("found", F.lit(True))
-        return (
-            lookup(mentioned, stored, ["event_id"])
-            .groupBy("file_path")
-            .agg(F.count("*").alias("events"), F.count("found").alias("events_found"))
-        )
-
-    per_file = counts(TICK_FILES, events).union(counts(ALERT_FILES, alerts))
+    event = ["event_id", "table_name"]
+    tick_lines, alert_lines = (
+        typed_rows(files, kind).select("file_path", target_table().alias("table_name"), "event_id")
+        for kind in (TICK_FILES, ALERT_FILES)
+    )
+    stored_ticks, stored_alerts = (
+        table.select(F.lit(kind.table).alias("table_name"), "event_id")
+        for kind, table in ((TICK_FILES, events), (ALERT_FILES, alerts))
+    )
+    mentioned = scratch_table(tick_lines.union(alert_lines).dropna().distinct())
+    # The tables go back much further than the files, so most of their rows are dropped first.
+    wanted = mentioned.select(*event).distinct()
+    found = lookup(stored_ticks.union(stored_alerts), wanted, event, "left_semi").distinct()
+    per_file = (
+        lookup(mentioned, found.withColumn("found", F.lit(True)), event)
+        .groupBy("file_path")
+        .agg(F.count("*").alias("events"), F.count("found").alias("events_found"))
+    )
     listed, complete = F.col("listed"), F.col("events_found") == F.col("events")
     verdict = (
         F.when(F.col("events") == 0, "no_events")

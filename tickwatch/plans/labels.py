@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import present
+from tickwatch.functions.times import utc_date
 from tickwatch.operators.components import with_component
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import with_previous, with_running
 from tickwatch.operators.summaries import highest, lowest, total
-from tickwatch.session import checkpoint
+from tickwatch.session import checkpoint, scratch_table
 
 DEFAULT_SYMBOL = "BTC"
 
@@ -37,14 +38,29 @@ def find_coin(events: DataFrame, symbol: str | None = None) -> tuple[int, str] |
     return labels.distinct().orderBy(F.col("symbol") != DEFAULT_SYMBOL, "symbol", "id").first()
 
 
+def _possible_renames(events: DataFrame) -> DataFrame:
+    """The ticks at which a label may begin, which are few.
+
+    Nearly every coin keeps one label all day, and then its first tick of the day says it all.
+    """
+    day, label = ["id", "day"], ["symbol", "name"]
+    labelled = events.where(present("id", "event_ts", *label)).select(
+        "id", utc_date("event_ts").alias("day"), *label, "event_ts"
+    )
+    firsts = scratch_table(labelled.groupBy(*day, *label).agg(F.min("event_ts").alias("event_ts")))
+    mixed_days = firsts.groupBy(*day).count().where("count > 1")
+    return firsts.unionByName(lookup(labelled, mixed_days, day, "left_semi"))
+
+
 def label_history(events: DataFrame) -> DataFrame:
     """One `version` per unbroken run of a coin's label, valid until the next one begins."""
-    labelled = events.where(present("id", "event_ts", "name", "symbol"))
-    coins = Groups.measure(labelled, "id")
-    labels = labelled.groupBy("id", F.col("event_ts").alias("valid_from")).agg(
-        F.min(F.struct("symbol", "name")).alias("label")
+    labels = checkpoint(
+        _possible_renames(events)
+        .groupBy("id", F.col("event_ts").alias("valid_from"))
+        .agg(F.min(F.struct("symbol", "name")).alias("label"))
     )
-    changes = checkpoint(
+    coins = Groups.measure(labels, "id")
+    changes = (
         with_previous(labels, coins, ["valid_from"], "label")
         .where("label IS DISTINCT FROM previous_label")
         .drop("previous_label")

@@ -26,6 +26,11 @@ class FileKind:
     schema: StructType
     headings: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
+    @property
+    def line(self) -> StructType:
+        """The table's columns that a line can hold; the date is in the name of the folder."""
+        return StructType([column for column in self.schema if column.name != "event_dt"])
+
 
 TICK_FILES = FileKind("raw_output", EVENTS_TABLE, EVENT)
 ALERT_FILES = FileKind(
@@ -72,19 +77,33 @@ def data_line_count() -> Column:
     return F.regexp_count("content", F.lit(r"\n[^\n]")).cast("bigint")
 
 
+def _chunks(content: Column) -> Column:
+    """The lines after the header, as an array of arrays."""
+
+    def cut(lines: Column) -> Column:
+        starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(_CHUNK_LINES))
+        return F.transform(starts, lambda start: F.slice(lines, start, _CHUNK_LINES))
+
+    return F.transform(F.array(F.split(content, "\n")), cut)[0]
+
+
+def _positions(kind: FileKind) -> Column:
+    """A struct with each column's place in the array `_header`, from 0; null if it has none."""
+
+    def position(column: str) -> str:
+        names = kind.headings.get(column, (column,))
+        places = ", ".join(f"nullifzero(array_position(_header, '{name}'))" for name in names)
+        return f"int(coalesce({places})) - 1 AS {column}"
+
+    return F.expr(f"struct({', '.join(map(position, kind.line.names))})")
+
+
 def data_lines(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per data line: its file, `event_dt`, `line_number` and fields, still as text.
 
     `fields` is a struct with the table's columns, null where the header or the line lacks one.
     `fits_header` says whether the line has as many fields as the header.
     """
-    columns = [name for name in kind.schema.names if name != "event_dt"]
-    header, values = F.col("_header"), F.col("_values")
-
-    def position(column: str) -> Column:
-        places = (F.array_position(header, name) for name in kind.headings.get(column, (column,)))
-        return (F.coalesce(*map(F.nullifzero, places)) - 1).cast("int").alias(column)
-
     chunks = files.where(is_data_file(kind)).select(
         "file_path",
         "modified_at",
@@ -92,40 +111,24 @@ def data_lines(files: DataFrame, kind: FileKind) -> DataFrame:
         F.posexplode(_chunks(F.col("content"))).alias("_chunk", "_lines"),
     )
     source = ["file_path", "modified_at", "event_dt"]
+    layout = {"_width": F.size("_header"), "_positions": _positions(kind)}
+    fields = ", ".join(f"get(_values, _positions.{name}) AS {name}" for name in kind.line.names)
     return (
         chunks.repartition("file_path", "_chunk")
-        .withColumn("_header", computed_once(split_fields(header)))
-        .withColumns(
-            {
-                "event_dt": folder_date(),
-                "_width": F.size(header),
-                "_positions": F.struct(*map(position, columns)),
-            }
-        )
-        .select(*source, "_width", "_positions", "_chunk", F.posexplode("_lines"))
+        .withColumn("_header", computed_once(split_fields(F.col("_header"))))
+        .withColumns({"event_dt": folder_date(), **layout})
+        .select(*source, *layout, "_chunk", F.posexplode("_lines"))
         .where("col != ''")
         .withColumn("_values", computed_once(split_fields(F.col("col"))))
-        .select(
+        .selectExpr(
             *source,
-            F.expr(f"_chunk * {_CHUNK_LINES} + pos + 2 AS line_number"),
-            (F.size(values) == F.col("_width")).alias("fits_header"),
-            F.struct(*(F.expr(f"get(_values, _positions.{c}) AS {c}") for c in columns)).alias(
-                "fields"
-            ),
+            f"_chunk * {_CHUNK_LINES} + pos + 2 AS line_number",
+            "size(_values) = _width AS fits_header",
+            f"struct({fields}) AS fields",
         )
     )
 
 
-def _chunks(content: Column) -> Column:
-    """The lines after the header, as an array of arrays."""
-
-    def cut(lines: Column) -> Column:
-        starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(_CHUNK_LINES))
-        return F.transform(starts, lambda start: F.slice(lines, start, _CHUNK_LINES))
-
-    return F.transform(F.array(F.split(content, "\n")), cut)[0]
-
-
 def typed_rows(files: DataFrame, kind: FileKind) -> DataFrame:
     """The rows of `kind.schema` in the files, each with its file and `line_number`.
 
@@ -133,8 +136,7 @@ def typed_rows(files: DataFrame, kind: FileKind) -> DataFrame:
     """
     values = [
         parse_field(F.col(f"fields.{column.name}"), column.dataType).alias(column.name)
-        for column in kind.schema
-        if column.name != "event_dt"
+        for column in kind.line
     ]
     source = ["file_path", "modified_at", "line_number"]
     rows = data_lines(files, kind).select(*source, "event_dt", *values)
