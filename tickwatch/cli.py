@@ -34,6 +34,9 @@ from tickwatch.streaming.runner import Checkpoint, await_all
 
 Command = Callable[[SparkSession, Namespace], None]
 
+# Takes a subcommand's name, its `Command` and the names of its paths.
+AddCommand = Callable[..., ArgumentParser]
+
 # The tables that can follow the topic, with the stream that keeps each one current.
 _FOLLOWERS = {
     on_arrival.IMMEDIATE_ALERTS_TABLE: on_arrival.start_immediate_alerts,
@@ -87,6 +90,7 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
         _rule(args),
         Admission(args.lateness_hours),
         timeout=args.timeout_hours or args.window_hours,
+        release_period=args.release_hours,
         trigger=_trigger(args),
     )
     run_detector(_topic(spark, args).stream(), settings)
@@ -171,8 +175,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _list_queries() -> None:
     """List the ready-made queries."""
-    for name, query in sorted(all_queries().items()):
-        print(f"{name:28}{query.__doc__.splitlines()[0]}")
+    lines = (f"{name:28}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
+    print("\n".join(sorted(lines)))
 
 
 def _hours(text: str) -> timedelta:
@@ -209,18 +213,7 @@ def _add_rule(parser: ArgumentParser) -> None:
     parser.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all subcommands; each sets `run` to a function of the parsed arguments."""
-    parser = ArgumentParser(prog="tickwatch", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, run: Command, *paths: str) -> ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=lambda args: run(build_session(), args))
-        for path in paths:
-            subparser.add_argument(f"--{path}", required=True, help=_PATHS[path])
-        return subparser
-
+def _add_feed_commands(command: AddCommand) -> None:
     publish = command("publish", _publish, "responses")
     publish.add_argument("--checkpoint", help="keep running, and publish only new responses")
     _add_topic(publish)
@@ -232,6 +225,12 @@ def build_parser() -> ArgumentParser:
     _add_rule(detect)
     detect.add_argument("--timeout-hours", type=_hours, help="default: the window")
     detect.add_argument("--lateness-hours", type=_hours, default=DEFAULT_ADMISSION.lateness)
+    detect.add_argument(
+        "--release-hours",
+        type=_hours,
+        default=DetectorSettings.release_period,
+        help="the stretch of ticks that is judged together; a shorter one alerts sooner",
+    )
     _add_trigger(detect)
 
     follow = command("follow", _follow, "warehouse", "checkpoint")
@@ -239,6 +238,8 @@ def build_parser() -> ArgumentParser:
     _add_topic(follow)
     _add_trigger(follow)
 
+
+def _add_warehouse_commands(command: AddCommand) -> None:
     loader = command("load", _load, "output", "warehouse")
     loader.add_argument("--mode", choices=["new", "all", "merge"], default="new")
     _add_trigger(command("stream-load", _stream_load, "output", "warehouse", "checkpoint"))
@@ -249,6 +250,8 @@ def build_parser() -> ArgumentParser:
     rescore.add_argument("--day", type=date.fromisoformat, required=True)
     _add_rule(rescore)
 
+
+def _add_reporting_commands(command: AddCommand) -> None:
     dashboard = command("dashboard", _dashboard, "warehouse", "target")
     dashboard.add_argument("--first-day", type=date.fromisoformat)
     dashboard.add_argument("--last-day", type=date.fromisoformat)
@@ -271,6 +274,22 @@ def build_parser() -> ArgumentParser:
     query.add_argument("snapshot", help="folder with one Parquet table per stage")
     query.add_argument("--save", metavar="PATH", help="write the result to this new folder")
 
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands; each sets `run` to a function of the parsed arguments."""
+    parser = ArgumentParser(prog="tickwatch", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Command, *paths: str) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=lambda args: run(build_session(), args))
+        for path in paths:
+            subparser.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        return subparser
+
+    _add_feed_commands(command)
+    _add_warehouse_commands(command)
+    _add_reporting_commands(command)
     listing = commands.add_parser("queries", help=_list_queries.__doc__)
     listing.set_defaults(run=lambda _: _list_queries())
     return parser

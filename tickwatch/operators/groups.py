@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.operators.joins import lookup
+from tickwatch.session import SHUFFLE_PARTITIONS
 
 # Session setting: a group of up to this many rows is never worth splitting.
 MIN_HOT_ROWS = "spark.tickwatch.minHotRows"
@@ -45,7 +46,7 @@ class Groups:
         are fewer hot groups than twice the number of partitions, however large the table is.
         """
         spark = rows.sparkSession
-        most_hot = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_hot = 2 * int(spark.conf.get(SHUFFLE_PARTITIONS))
         max_rows = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {max_rows}")
         largest = sizes.orderBy(F.desc("_rows")).limit(most_hot).toArrow()

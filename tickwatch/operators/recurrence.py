@@ -19,7 +19,7 @@ from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_sequence
 from tickwatch.operators.series import Series
 from tickwatch.schemas import NUMBER, TEXT, WHOLE, record
-from tickwatch.session import scratch_table
+from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
 
 # A point's history size, mean and standard deviation.
 Baseline = tuple[int, float, float]
@@ -55,7 +55,7 @@ def _stored_state(start: pa.Table) -> list | None:
 def _with_starts(blocks: DataFrame, starts: DataFrame, block: list[str]) -> PandasCogroupedOps:
     """Each block's rows together with its one row of `starts`."""
     # Left to itself, Spark would judge the work by its bytes and give many blocks to one task.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return blocks.repartition(tasks, *block).groupBy(*block).cogroup(starts.groupBy(*block))
 
 

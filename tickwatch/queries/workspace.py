@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tickwatch.session import scratch_folder
+from tickwatch.settings import DEFAULT_RULE, DetectorSettings, Rule
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import FolderTopic
 from tickwatch.sources.warehouse import Warehouse
@@ -25,5 +26,22 @@ def new_topic(spark: SparkSession) -> FolderTopic:
 
 
 def new_checkpoint(spark: SparkSession) -> Checkpoint:
-    """A checkpoint for a stream that stops whenever it has caught up."""
-    return Checkpoint(scratch_folder(spark, "checkpoint"), trigger=None)
+    """A checkpoint for a replay, which stops whenever it has caught up.
+
+    A replay sizes its batches by the number of cores, so its state needs one partition for each.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return Checkpoint(scratch_folder(spark, "checkpoint"), trigger=None, state_partitions=cores)
+
+
+def new_detector(spark: SparkSession, rule: Rule = DEFAULT_RULE) -> DetectorSettings:
+    """The settings of a detector for a replay, with an output root and a checkpoint of its own."""
+    checkpoint = new_checkpoint(spark)
+    return DetectorSettings(
+        scratch_folder(spark, "output"),
+        checkpoint.path,
+        rule,
+        timeout=rule.window,
+        trigger=checkpoint.trigger,
+        state_partitions=checkpoint.state_partitions,
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch.sources.filesystem import Folder
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

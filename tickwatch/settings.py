@@ -65,6 +65,7 @@ class DetectorSettings:
     `timeout` is how long a tick is remembered, so a coin that is silent for longer is forgotten.
     `release_period` is the stretch of event time whose ticks are judged together; a shorter one
     gives earlier alerts and larger state. A `trigger` of None processes what is there and stops.
+    The state is spread over `state_partitions`, by default the session's shuffle partitions.
     """
 
     output_path: str
@@ -74,6 +75,7 @@ class DetectorSettings:
     timeout: timedelta = timedelta(hours=1)
     release_period: timedelta = timedelta(hours=1)
     trigger: timedelta | None = DEFAULT_TRIGGER
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         _require(bool(self.output_path), "output_path is required")
@@ -86,3 +88,7 @@ class DetectorSettings:
         _require(self.timeout >= self.rule.window, "timeout must not be shorter than the window")
         _require(self.release_period > timedelta(0), "release_period must be positive")
         _require(self.trigger is None or self.trigger > timedelta(0), "trigger must be positive")
+        _require(
+            self.state_partitions is None or self.state_partitions > 0,
+            "state_partitions must be positive",
+        )

@@ -20,7 +20,7 @@ from tickwatch.functions.times import interval_text, shifted
 from tickwatch.plans.detection import alert_lines
 from tickwatch.schemas import QUOTE_METRICS
 from tickwatch.settings import DetectorSettings, Rule
-from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES
+from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, FileKind
 from tickwatch.sources.messages import decode_events
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import without_end_marker
@@ -31,12 +31,17 @@ from tickwatch.streaming.runner import Checkpoint, await_all, start
 _OFFSETS_PER_ENTRY = 256
 
 
+def _checkpoint(settings: DetectorSettings, kind: FileKind) -> Checkpoint:
+    path = f"{settings.checkpoint_path}/{kind.folder}"
+    return Checkpoint(path, settings.trigger, settings.state_partitions)
+
+
 def start_tick_output(messages: DataFrame, settings: DetectorSettings) -> StreamingQuery:
     """Write every message, however late or broken, to the tick files."""
     output = OutputFolder(messages.sparkSession, settings.output_path)
     return start(
         decode_events(without_end_marker(messages)),
-        Checkpoint(f"{settings.checkpoint_path}/{TICK_FILES.folder}", settings.trigger),
+        _checkpoint(settings, TICK_FILES),
         lambda rows, stream, number: output.add_ticks(rows, f"{stream}-{number}"),
         staged=False,
     )
@@ -78,7 +83,7 @@ def start_alert_output(messages: DataFrame, settings: DetectorSettings) -> Strea
 
     return start(
         _released_periods(messages, settings),
-        Checkpoint(f"{settings.checkpoint_path}/{ALERT_FILES.folder}", settings.trigger),
+        _checkpoint(settings, ALERT_FILES),
         write,
         state_layout={name: str(getattr(settings, name)) for name in ("timeout", "release_period")},
     )

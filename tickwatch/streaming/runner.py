@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.functions.times import interval_text
-from tickwatch.session import temporary_table
+from tickwatch.session import SHUFFLE_PARTITIONS, temporary_conf, temporary_table
 from tickwatch.settings import DEFAULT_TRIGGER
 from tickwatch.sources.filesystem import Folder
 from tickwatch.sources.warehouse import Transaction, Warehouse
 
 _IDENTITY_FILE = "stream.json"
+_POLL_SECONDS = 10
 
 _log = logging.getLogger(__name__)
 
@@ -26,11 +27,13 @@ _log = logging.getLogger(__name__)
 class Checkpoint:
     """Where a stream keeps its progress, and how often it looks for new input.
 
-    With a `trigger` of None it processes what is there and stops.
+    With a `trigger` of None it processes what is there and stops. `state_partitions` replaces the
+    session's number of shuffle partitions; a stream keeps the number that it first started with.
     """
 
     path: str
     trigger: timedelta | None = DEFAULT_TRIGGER
+    state_partitions: int | None = None
 
     def claim(self, spark: SparkSession, state_layout: Mapping[str, str]) -> str:
         """The stream's id, which lasts as long as the checkpoint does.
@@ -76,7 +79,9 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(checkpoint.trigger))
-    return writer.option("checkpointLocation", checkpoint.path).start()
+    partitions = checkpoint.state_partitions
+    with temporary_conf(spark, {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}):
+        return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 def start_into_warehouse(
@@ -102,12 +107,29 @@ def start_into_warehouse(
     return start(stream, checkpoint, write, staged=staged, output_mode=output_mode)
 
 
+def _warn_of_dropped_rows(query: StreamingQuery, last_seen: int) -> int:
+    """Log the later batches in which Spark dropped late rows, and return the last one's number."""
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    for progress in batches:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and progress.batchId > last_seen:
+            _log.warning("batch %d of %s dropped input as too old", progress.batchId, query.id)
+    return max((progress.batchId for progress in batches), default=last_seen)
+
+
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all streams have ended. If one fails, stop the others and raise its error.
+
+    Input that is further out of order than its stream allows is lost, which is logged as a warning.
+    """
+    last_seen = dict.fromkeys(queries, -1)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while last_seen:
+            for query, batch in list(last_seen.items()):
+                has_ended = query.awaitTermination(_POLL_SECONDS)
+                last_seen[query] = _warn_of_dropped_rows(query, batch)
+                if has_ended:
+                    del last_seen[query]
     finally:
         for query in queries:
             query.stop()
