@@ -104,6 +104,17 @@ def test_a_merge_rewrites_only_the_days_that_change(output, warehouse, land):
     assert "2025-03-02" in kept
 
 
+def test_a_merge_replaces_rows_of_placeholder_dates(output, warehouse, land):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31", "unknown"]
+    for version in (1, 2):
+        for day in days:
+            line = f"{day},{version},2025-03-0{version}T00:00:00Z"
+            lines = ["event_id,id,processing_time", line, f"other {day},0,"]
+            land(f"raw_output/event_dt={day}/{version}.csv", *lines)
+        merge.merge_events(output, warehouse)
+    assert ids(warehouse, EVENTS_TABLE) == [0] * 4 + [2] * 4
+
+
 def test_compaction_replaces_its_dataset_unless_rows_went_missing(
     output, warehouse, land, monkeypatch
 ):

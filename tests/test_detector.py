@@ -60,6 +60,10 @@ def test_nearly_constant_values_keep_their_precision(spark):
     assert explain(spark, values)[-1]["z_score"] == pytest.approx(7, rel=1e-6)
 
 
+def test_a_history_that_overflows_raises_no_alerts(spark):
+    assert "alert" not in [tick["status"] for tick in explain(spark, [-1e308, *CALM, *CALM])]
+
+
 def test_an_alert_line_lists_its_history_in_order(spark):
     rows = events(spark, [7.0, 1e-5, 2.0, 9.0], [minute(-60), minute(-0.5), minute(5), minute(5)])
     (line,) = rows_of(alert_lines(rows, Rule(min_points=1)))

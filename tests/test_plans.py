@@ -10,6 +10,7 @@ from tickwatch.operators.joins import lookup
 from tickwatch.plans import detection, tuning
 from tickwatch.plans.dashboard import AlertFilter, alerts_by_date
 from tickwatch.session import concurrently, temporary_conf
+from tickwatch.sources.warehouse import on_days
 
 
 @pytest.fixture
@@ -57,6 +58,12 @@ def test_dashboard_filters_skip_days_and_reach_the_scan(snapshot, warehouse, pla
     assert re.search(r"PushedFilters: [^]]*GreaterThanOrEqual\(z_score,3.0\)", plan)
 
 
+def test_choosing_days_skips_the_folders_of_all_others(snapshot, warehouse, plan_of):
+    events = warehouse.store("events", snapshot.events, by="event_dt")
+    plan = plan_of(events.where(on_days({"2025-03-08", None})))
+    assert re.search(r"PartitionFilters: [^]]*2025-03-08", plan)
+
+
 def test_a_lookup_that_cannot_be_broadcast_splits_its_hot_key(spark, plan_of):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

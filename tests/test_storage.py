@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, frame, minute, rows_of
-from tickwatch.schemas import DATE, MESSAGE, QUOTE, WHOLE, record
+from tickwatch.schemas import DATE, EVENT, MESSAGE, QUOTE, WHOLE, record
 from tickwatch.session import shared_folder, temporary_table
 from tickwatch.sources.csv_folders import CsvFolder
 from tickwatch.sources.filesystem import Folder
@@ -78,6 +78,11 @@ def test_csv_rows_stay_on_one_line(spark, tmp_path):
     assert archive.read().select("name", "symbol").collect() == [("two lines", None)]
 
 
+def test_a_line_break_in_an_id_does_not_split_its_row(spark, output):
+    output.add_ticks(frame(spark, EVENT, [{"id": 1, "event_id": "a\r\nb"}]))
+    assert output.written_ticks().select("id", "event_id").collect() == [(1, "a  b")]
+
+
 def test_a_batch_that_crashed_while_moving_its_files_is_finished_once(spark, tmp_path, monkeypatch):
     folder, rows = CsvFolder(spark, str(tmp_path), DATED), dated(spark, FIRST, SECOND, None)
     move = Folder.move

@@ -69,9 +69,12 @@ def describe(moments: Column, count: str) -> Column:
 
 
 def z_score(value: ColumnOrName, mean: ColumnOrName, std: ColumnOrName) -> Column:
-    """The distance of a value from a mean in standard deviations; 0 where there is no spread."""
+    """The distance of a value from a mean in standard deviations; 0 where there is no spread.
+
+    A spread that overflowed also gives 0. Spark would take the NaN to be above every threshold.
+    """
     value, mean, std = as_column(value), as_column(mean), as_column(std)
-    return F.when(std > 0, F.abs(value - mean) / std).otherwise(0.0)
+    return F.when((std > 0) & (std < math.inf), F.abs(value - mean) / std).otherwise(0.0)
 
 
 def without_rounding_noise(score: Column) -> Column:

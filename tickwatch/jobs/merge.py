@@ -13,7 +13,7 @@ from tickwatch.schemas import ALERT
 from tickwatch.session import scratch_table
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, FileKind, typed_rows
 from tickwatch.sources.output_root import OutputRoot
-from tickwatch.sources.warehouse import Warehouse
+from tickwatch.sources.warehouse import Warehouse, days_of, on_days
 
 
 def _merge(
@@ -39,10 +39,8 @@ def _merge(
         winners = first_per_group(lookup(candidates, contested, [key], "inner"), [key], preference)
         changes = scratch_table(winners.where(from_file | (F.col("copies") > 1)))
         losers = stored.join(changes.select(key), key, "left_semi")
-        dates = changes.select("event_dt").union(losers.select("event_dt")).distinct()
-        if days := [row.event_dt for row in dates.collect()]:
-            touched = F.col("event_dt").isin(days) | (F.col("event_dt").isNull() & (None in days))
-            bystanders = stored.where(touched).join(changes.select(key), key, "left_anti")
+        if days := days_of(changes.select("event_dt").union(losers.select("event_dt"))):
+            bystanders = stored.where(on_days(days)).join(changes.select(key), key, "left_anti")
             rows = changes.select(*stored.columns).unionByName(bystanders)
             tables.replace_days(kind.table, rows, days)
     return changes.where(from_file).select(key, (F.col("copies") > 0).alias("was_stored"))

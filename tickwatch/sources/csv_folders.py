@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,12 +25,16 @@ _FORMAT = {
 # The loader reads each file whole, so files are kept to a moderate size.
 _MAX_ROWS_PER_FILE = 250_000
 
-_LABELS = ("name", "symbol")
+_LABELS = ("name", "symbol", "event_id", "alert_id")
+
+
+def _on_one_line(column: str) -> Column:
+    return F.expr(rf"replace(replace({column}, '\r', ' '), '\n', ' ')")
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    # Every reader takes a line for a row, so a line break in a coin's label becomes a space.
-    labels = {c: F.regexp_replace(c, r"[\r\n]", " ") for c in _LABELS if c in rows.columns}
+    # Every reader takes a line for a row, so a line break in a label becomes a space.
+    labels = {name: _on_one_line(name) for name in _LABELS if name in rows.columns}
     return rows.withColumns(labels).write.options(**_FORMAT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
 
 

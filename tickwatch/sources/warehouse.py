@@ -15,11 +15,12 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwatch.schemas import conform, no_rows
@@ -31,9 +32,23 @@ MANIFEST_TABLE = "loaded_files"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# An `event_dt`, as a date or as its text.
+Day = date | str | None
+
 _log = logging.getLogger(__name__)
 
 
+def days_of(rows: DataFrame) -> set[Day]:
+    """The rows' distinct `event_dt`, as text: not every date survives the trip through Python."""
+    return {day for (day,) in rows.selectExpr("string(event_dt)").distinct().collect()}
+
+
+def on_days(days: Collection[Day]) -> Column:
+    """True where `event_dt` is one of the days, else false. As a filter it skips other folders."""
+    names = [str(day or _NULL_PARTITION) for day in days]
+    return F.coalesce(F.col("event_dt").cast("string"), F.lit(_NULL_PARTITION)).isin(names)
+
+
 class Transaction:
     """One version of all tables, and the changes made to it so far."""
 
@@ -81,7 +96,7 @@ class Transaction:
             rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
             entry["folders"] += [f"{write}/{day}" for day in self._root.entries(f"{table}/{write}")]
 
-    def replace_days(self, table: str, rows: DataFrame, days: Iterable[date | None]) -> None:
+    def replace_days(self, table: str, rows: DataFrame, days: Collection[Day]) -> None:
         """Put `rows` in place of some days of a table stored by `event_dt`, and touch no others."""
         if table in self._tables:
             entry = self._tables[table]

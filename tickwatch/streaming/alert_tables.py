@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwatch.functions.times import interval_text, utc_date
+from tickwatch.functions.times import interval_text, shifted, utc_date
 from tickwatch.plans.dashboard import DEFAULT_FILTER, AlertFilter
-from tickwatch.sources.warehouse import Transaction, Warehouse
+from tickwatch.sources.warehouse import Transaction, Warehouse, days_of, on_days
 from tickwatch.streaming.runner import Checkpoint, start_into_warehouse
 
 DAILY_VOLUME_TABLE = "daily_alert_volume"
@@ -23,6 +23,9 @@ ALERT_COLUMNS = ("alert_id", "event_id", "id", "event_ts", "z_score")
 # The copies of one event are spread over this many tasks, and every alert is sent to all of them.
 _JOIN_SHARDS = 8
 
+# A watermark starts in 1970 and drops older rows. The join's clock runs ahead so that none is.
+_CLOCK_LEAD = timedelta(days=1_000_000)
+
 
 def start_alert_volume(
     alerts: DataFrame,
@@ -42,8 +45,8 @@ def start_alert_volume(
     ]
 
     def upsert(rows: DataFrame, tables: Transaction) -> None:
-        days = [row.event_dt for row in rows.select("event_dt").distinct().collect()]
-        touched = F.col("event_dt").isin(days)
+        days = days_of(rows)
+        touched = on_days(days)
         so_far = tables.read(COIN_VOLUME_TABLE, rows.schema).where(touched)
         by_coin = rows.union(so_far).groupBy("event_dt", "id").agg(*figures)
         tables.replace_days(COIN_VOLUME_TABLE, by_coin, days)
@@ -57,6 +60,40 @@ def start_alert_volume(
     return start_into_warehouse(selected, checkpoint, warehouse, upsert)
 
 
+def _sharded_pairs(alerts: DataFrame, events: DataFrame, disorder: timedelta) -> DataFrame:
+    """Each alert with its matches in each `shard` of the events, or with nulls if that has none."""
+
+    def clocked(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("clock", shifted("event_ts", _CLOCK_LEAD))
+        return rows.withWatermark("clock", interval_text(disorder))
+
+    every_shard = F.explode(F.lit(list(range(_JOIN_SHARDS))))
+    asking = clocked(alerts.select(*ALERT_COLUMNS)).withColumn("shard", every_shard)
+    answering = clocked(events.select(*TICK_COLUMNS)).select(
+        # The join would drop an end marker before the watermark sees it, had it no id.
+        F.coalesce("event_id", F.lit("")).alias("event_id"),
+        "clock",
+        (F.spark_partition_id() % _JOIN_SHARDS).alias("shard"),
+        F.lit(True).alias("matched"),
+        *_QUOTE,
+    )
+    return asking.join(answering, ["event_id", "clock", "shard"], "left")
+
+
+def _without_shards(pairs: DataFrame) -> DataFrame:
+    """All matches, and the alerts that all shards gave up on, which they do in the same batch."""
+    unmatched = (
+        pairs.where("matched IS NULL")
+        .groupBy(*ALERT_COLUMNS)
+        .agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("answers"))
+        .where(F.col("shards") == _JOIN_SHARDS)
+        .withColumn("copy", F.expr("explode(sequence(1, answers DIV shards))"))
+        .select(*ALERT_COLUMNS, F.lit(False).alias("matched"))
+    )
+    matched = pairs.where("matched").select(*ALERT_COLUMNS, "matched", *_QUOTE)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def start_enriched_alerts(
     alerts: DataFrame,
     events: DataFrame,
@@ -68,36 +105,10 @@ def start_enriched_alerts(
 
     Either stream may run ahead of the other, and each may be `disorder` out of time order.
     """
-    link = ["event_id", "event_ts", "shard"]
-    delay = interval_text(disorder)
-    asking = alerts.select(*ALERT_COLUMNS).withWatermark("event_ts", delay)
-    answering = events.select(*TICK_COLUMNS).withWatermark("event_ts", delay)
-    pairs = asking.withColumn("shard", F.explode(F.lit(list(range(_JOIN_SHARDS))))).join(
-        # The join would drop an end marker before the watermark sees it, had it no id.
-        answering.withColumns(
-            {
-                "event_id": F.coalesce("event_id", F.lit("")),
-                "shard": F.spark_partition_id() % _JOIN_SHARDS,
-                "matched": F.lit(True),
-            }
-        ),
-        link,
-        "left",
-    )
 
-    def append(rows: DataFrame, tables: Transaction) -> None:
-        # All shards give up on an alert in the same batch. It is unmatched only if all of them do.
-        unmatched = (
-            rows.where("matched IS NULL")
-            .groupBy(*ALERT_COLUMNS)
-            .agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("answers"))
-            .where(F.col("shards") == _JOIN_SHARDS)
-            .withColumn("copy", F.expr("explode(sequence(1, answers DIV shards))"))
-            .select(*ALERT_COLUMNS, F.lit(False).alias("matched"))
-        )
-        matched = rows.where("matched").select(*ALERT_COLUMNS, "matched", *_QUOTE)
-        enriched = matched.unionByName(unmatched, allowMissingColumns=True)
-        dated = enriched.withColumn("event_dt", utc_date("event_ts"))
-        tables.append(ENRICHED_ALERTS_TABLE, dated, by="event_dt")
-
-    return start_into_warehouse(pairs, checkpoint, warehouse, append)
+    def append(pairs: DataFrame, tables: Transaction) -> None:
+        enriched = _without_shards(pairs).withColumn("event_dt", utc_date("event_ts"))
+        tables.append(ENRICHED_ALERTS_TABLE, enriched, by="event_dt")
+
+    stream = _sharded_pairs(alerts, events, disorder)
+    return start_into_warehouse(stream, checkpoint, warehouse, append)
