@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tests.support import assert_same_rows, frame, minute, rows_of
 from tickwatch.operators import ordered
@@ -19,6 +20,7 @@ from tickwatch.operators.kmeans import kmeans
 from tickwatch.operators.lagged import lagged_products
 from tickwatch.operators.nearby import summarise_spans, with_nearest_value
 from tickwatch.operators.series import Series
+from tickwatch.operators.set_search import best_matches
 from tickwatch.operators.similarity import best_partners
 from tickwatch.operators.summaries import highest, total
 from tickwatch.operators.trailing import with_baseline, with_placed_baseline
@@ -218,6 +220,23 @@ def test_best_partners_do_not_depend_on_which_items_count_as_common(spark, rare_
     assert_same_rows(best_partners(frame(spark, PAIR, held * 2), 2, rare_owners), expected)
 
 
+def test_best_matches_are_found_in_whichever_shard_they_lie(spark):
+    rng = random.Random(0)
+    sets = {name: set(rng.sample(range(12), rng.randint(3, 6))) for name in range(40)}
+    rows = [
+        {"name": name, "items": sorted(items), "size": len(items), "needed": 1 + name % 3}
+        for name, items in sets.items()
+    ]
+    expected = []
+    for row, own in zip(rows, sets.values()):
+        rivals = [(n, s) for n, s in sets.items() if s is not own and len(own & s) >= row["needed"]]
+        for score, match in sorted((-len(own & s) / len(own | s), n) for n, s in rivals)[:1]:
+            expected.append({"name": row["name"], "match": match, "similarity": -score})
+    schema = record(name=WHOLE, items=ArrayType(WHOLE), size=WHOLE, needed=WHOLE)
+    found = best_matches(frame(spark, schema, rows), frame(spark, schema, rows), shard_size=3)
+    assert_same_rows(found, expected)
+
+
 def test_kmeans_revives_clusters_that_lose_their_points(spark):
     rows = frame(spark, POINT, [{"value": value} for value in [0.0] * 30 + [5.0, 6.0, 9.0]])
     cluster = kmeans(rows, ["value"], 4, start=F.lit(0), tolerance=0.01)

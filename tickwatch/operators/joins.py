@@ -1,12 +1,12 @@
-"""Joins written so that adaptive execution can split their hot keys."""
+"""Joins written so that their work is spread evenly, even if a key is hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import all_of
-from tickwatch.session import checkpoint, scratch_table
+from tickwatch.session import SHUFFLE_PARTITIONS, checkpoint, scratch_table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,3 +34,12 @@ def left_join_large(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> Dat
     return pairs.withColumn("matched", F.lit(True)).unionByName(
         unmatched.withColumn("matched", F.lit(False)), allowMissingColumns=True
     )
+
+
+def cogroup_evenly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Both sides' rows per key, for a function that takes long on few bytes.
+
+    Left to itself, Spark would judge the work by its bytes and give many keys to one task.
+    """
+    tasks = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return left.repartition(tasks, *keys).groupBy(*keys).cogroup(right.groupBy(*keys))

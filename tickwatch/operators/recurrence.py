@@ -11,15 +11,16 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwatch.operators.groups import Groups
+from tickwatch.operators.joins import cogroup_evenly
 from tickwatch.operators.ordered import with_sequence
 from tickwatch.operators.series import Series
 from tickwatch.schemas import NUMBER, TEXT, WHOLE, record
-from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
+from tickwatch.session import scratch_table
 
 # A point's history size, mean and standard deviation.
 Baseline = tuple[int, float, float]
@@ -52,13 +53,6 @@ def _stored_state(start: pa.Table) -> list | None:
     return json.loads(start["_state"][0].as_py())
 
 
-def _with_starts(blocks: DataFrame, starts: DataFrame, block: list[str]) -> PandasCogroupedOps:
-    """Each block's rows together with its one row of `starts`."""
-    # Left to itself, Spark would judge the work by its bytes and give many blocks to one task.
-    tasks = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return blocks.repartition(tasks, *block).groupBy(*block).cogroup(starts.groupBy(*block))
-
-
 def _starting_states(blocks: DataFrame, block: list[str], value: str, walk: Walk) -> DataFrame:
     """The `_state` in which a sequential walk would enter each block."""
 
@@ -70,7 +64,7 @@ def _starting_states(blocks: DataFrame, block: list[str], value: str, walk: Walk
     states = scratch_table(names.selectExpr("*", "'null' AS _state", "true AS _changed"))
     while not (changed := states.where("_changed")).isEmpty():
         handed_over = (
-            _with_starts(blocks.join(changed.select(*block), block, "left_semi"), changed, block)
+            cogroup_evenly(blocks.join(changed.select(*block), block, "left_semi"), changed, block)
             .applyInArrow(hand_over, record(names.schema, _handed=TEXT))
             .withColumn("_block", F.col("_block") + 1)
         )
@@ -103,7 +97,7 @@ def with_recurrent_baseline(points: DataFrame, series: Series, walk: Walk) -> Da
         blocks = rows.withColumn("_block", F.expr(f"seq DIV {groups.max_rows}"))
         starts = _starting_states(blocks.select(*block, "seq", "_at", value), block, value, walk)
         return (
-            _with_starts(blocks, starts, block)
+            cogroup_evenly(blocks, starts, block)
             .applyInArrow(
                 lambda table, start: _with_baselines(table, value, walk, _stored_state(start)),
                 _baseline_schema(blocks),

@@ -3,101 +3,77 @@
 Pairing all owners of every item would be quadratic in the most popular item. So items are split:
 
 * A *rare* item has few owners. They are paired directly, which is linear in the input.
-* For *common* items, owners with the same common items and the same set size cannot be told
-  apart, so they are compared as one class, represented by its two smallest owners. A class only
-  searches if its common items alone could beat what its rare items have found.
+* The owners of a *common* item are never paired. Owners with the same common items and the same
+  set size cannot be told apart, so they form one class, and classes search an index of each other.
+  A class only searches if its common items alone could beat what its rare items have found.
 
 Counting common items alone never overrates a pair, and is exact for pairs without a shared rare
 item. So the best candidate of both kinds together is the exact answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import first_per_group
-from tickwatch.session import checkpoint
-
-_SEARCH_SHARDS = 16
+from tickwatch.operators.set_search import best_matches
+from tickwatch.session import checkpoint, scratch_table
 
 
 def _as_partner(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({c: f"partner_{c}" for c in rows.columns if c not in shared})
 
 
-def _shared_common_items() -> Column:
-    return F.size(F.array_intersect("common", "partner_common"))
-
-
-def _scored(pairs: DataFrame, shared: Column, min_shared: int) -> DataFrame:
-    return (
-        pairs.withColumn("shared", shared)
-        .where(F.col("shared") >= min_shared)
-        .withColumn("similarity", F.expr("shared / (size + partner_size - shared)"))
-    )
-
-
-def _best(candidates: DataFrame, *keys: str) -> DataFrame:
-    narrow = candidates.select(*keys, "partner_owner", "similarity")
-    return first_per_group(narrow, keys, [F.desc("similarity"), "partner_owner"])
+def _best(candidates: DataFrame) -> DataFrame:
+    narrow = candidates.select("owner", "partner_owner", "similarity")
+    return first_per_group(narrow, ["owner"], [F.desc("similarity"), "partner_owner"])
 
 
 def _best_by_rare_items(rare: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
-    pairs = (
+    return _best(
         rare.join(_as_partner(rare, "item"), "item")
         .where("owner != partner_owner")
         .groupBy("owner", "partner_owner")
         .agg(F.count("*").alias("shared_rare"))
         .join(profiles, "owner")
         .join(_as_partner(profiles), "partner_owner")
+        .withColumn("shared", F.expr("shared_rare + size(array_intersect(common, partner_common))"))
+        .where(F.col("shared") >= min_shared)
+        .withColumn("similarity", F.expr("shared / (size + partner_size - shared)"))
     )
-    return _best(_scored(pairs, F.col("shared_rare") + _shared_common_items(), min_shared), "owner")
 
 
 def _best_by_common_items(profiles: DataFrame, found: DataFrame, min_shared: int) -> DataFrame:
-    kind = ["common", "size"]
-    eligible = profiles.where(F.size("common") >= min_shared)
-    classes = eligible.groupBy(*kind).agg(F.min("owner").alias("smallest"))
-    members = lookup(eligible, classes, kind, "inner")
-    runners_up = members.where("owner != smallest").groupBy(*kind).agg(F.min("owner").alias("next"))
-    classmates = lookup(members, runners_up, kind, "inner").selectExpr(
+    """Per owner: its best classmate, and the smallest owner of the best other class."""
+    kind = ["items", "size"]
+    eligible = profiles.where(F.size("common") >= min_shared).withColumnRenamed("common", "items")
+    # A class takes the name of its smallest owner.
+    classes = scratch_table(eligible.groupBy(*kind).agg(F.min("owner").alias("name")))
+    members = checkpoint(lookup(eligible, classes, kind, "inner").join(found, "owner", "left"))
+    runners_up = members.where("owner != name").groupBy("name").agg(F.min("owner").alias("next"))
+    classmates = lookup(members, runners_up, ["name"], "inner").selectExpr(
         "owner",
-        "if(owner = smallest, next, smallest) AS partner_owner",
-        "size(common) / (2 * size - size(common)) AS similarity",
+        "if(owner = name, next, name) AS partner_owner",
+        "size(items) / (2 * size - size(items)) AS similarity",
     )
 
-    searchers = (
-        eligible.join(found, "owner", "left")
-        .where("size(common) / size >= coalesce(similarity, 0)")
-        .select("owner", *kind, F.expr("int(coalesce(similarity, 0) * size) AS needed"))
-    )
-    # A partner must share `needed` items to be as good as the one found, so it has one that is
-    # not among the `needed - 1` most popular. Those are left out of the search.
+    # With fewer shared items than this, no partner is as good as the one already found.
+    needed = F.expr("int(coalesce(similarity, 0) * size)")
     probes = (
-        searchers.groupBy(*kind)
-        .agg(F.greatest(F.min("needed"), F.lit(min_shared)).alias("needed"))
-        .withColumn("shard", F.pmod(F.hash(*kind), _SEARCH_SHARDS))
-        .withColumn("item", F.expr("explode(slice(common, 1, size(common) - needed + 1))"))
-    )
-    offers = (
-        _as_partner(classes.withColumnRenamed("smallest", "owner"))
-        .withColumn("item", F.explode("partner_common"))
-        .withColumn("shard", F.expr(f"explode(sequence(0, {_SEARCH_SHARDS - 1}))"))
-    )
-    rivals = probes.join(offers, ["item", "shard"]).where(
-        "common != partner_common OR size != partner_size"
+        members.where("size(items) / size >= coalesce(similarity, 0)")
+        .groupBy("name", *kind)
+        .agg(F.greatest(F.min(needed), F.lit(min_shared)).alias("needed"))
     )
-    best_rivals = _best(_scored(rivals, _shared_common_items(), min_shared), *kind)
-    outsiders = lookup(searchers, best_rivals, kind, "inner").select(*classmates.columns)
-    return classmates.unionByName(outsiders)
+    outsiders = lookup(members.select("owner", "name"), best_matches(probes, classes), ["name"])
+    return classmates.union(outsiders.select("owner", "match", "similarity").dropna())
 
 
 def best_partners(memberships: DataFrame, min_shared: int, rare_owners: int = 128) -> DataFrame:
     """One row per `owner`: its set's `size`, its best `partner` and their `similarity`.
 
-    `memberships` has two non-null columns, owner and item; repeats mean nothing. A partner shares
-    at least `min_shared` items, and ties go to the smallest. `rare_owners` only chooses the method
-    for an item, never the result.
+    `memberships` has two non-null whole-number columns, owner and item; repeats mean nothing. A
+    partner shares at least `min_shared` items, and ties go to the smallest. `rare_owners` only
+    chooses the method for an item, never the result.
     """
     held = memberships.toDF("owner", "item").distinct()
     popularity = held.groupBy("item").agg(F.count("*").alias("owners"))
@@ -110,7 +86,7 @@ def best_partners(memberships: DataFrame, min_shared: int, rare_owners: int = 12
     best = _best_by_rare_items(held.where(~is_common).drop("owners"), profiles, min_shared)
     if not held.where(is_common).isEmpty():
         profiles, best = checkpoint(profiles), checkpoint(best)
-        best = _best(best.unionByName(_best_by_common_items(profiles, best, min_shared)), "owner")
+        best = _best(best.unionByName(_best_by_common_items(profiles, best, min_shared)))
     return profiles.join(best, "owner", "left").selectExpr(
         "owner", "size", "partner_owner AS partner", "similarity"
     )

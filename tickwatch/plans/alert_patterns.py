@@ -93,7 +93,8 @@ def daily_alert_rates(events: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def co_alert_groups(alerts: DataFrame, min_shared_slots: int = 2) -> DataFrame:
     """Each coin's partner, which alerts in the most similar poll intervals, and its group."""
-    slots = alerts.where(present("id")).select("id", floor_time("event_ts", POLL_INTERVAL))
+    slot = F.unix_micros(floor_time("event_ts", POLL_INTERVAL))
+    slots = alerts.where(present("id", "event_ts")).select("id", slot)
     partners = checkpoint(
         best_partners(slots, min_shared_slots).toDF("id", "slots", "partner_id", "similarity")
     )
