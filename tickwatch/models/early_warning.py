@@ -42,7 +42,8 @@ def _with_traits(rows: DataFrame) -> DataFrame:
     values = [f"recent[{back}]" for back in range(_RECENT_TICKS)]
 
     def mean_square(pairs: list[tuple[str, str]]) -> str:
-        return f"({' + '.join(f'({a} - {b}) * ({a} - {b})' for a, b in pairs)}) / {len(pairs)}"
+        squares = " + ".join(f"({left} - {right}) * ({left} - {right})" for left, right in pairs)
+        return f"({squares}) / {len(pairs)}"
 
     traits = {
         "score": "least(z_score, 5)",

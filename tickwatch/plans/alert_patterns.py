@@ -17,7 +17,7 @@ from tickwatch.operators.ordered import with_rank
 from tickwatch.operators.similarity import best_partners
 from tickwatch.plans.charts import PRICES
 from tickwatch.plans.detection import is_alert, judged_ticks
-from tickwatch.session import checkpoint
+from tickwatch.session import checkpoint, scratch_table
 from tickwatch.settings import DEFAULT_RULE, POLL_INTERVAL, Rule
 
 
@@ -66,7 +66,7 @@ def follow_through(
 ) -> DataFrame:
     """The last price known at each alert, and the range and last price of the next `horizon`."""
     moment = ["id", "event_ts"]
-    moments = alerts.where(present("id")).select(*moment).distinct()
+    moments = scratch_table(alerts.where(present("id")).select(*moment).distinct())
     prices = PRICES.points(events).where(is_positive("price"))
     lead = look_back + timedelta.resolution
     before = summarise_spans(moments, prices, PRICES, shifted("event_ts", -lead), lead)
