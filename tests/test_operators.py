@@ -190,12 +190,14 @@ def test_clipping_keeps_equal_values_and_those_exactly_on_the_limit(spark, eithe
     assert_same_rows(sigma_clip(frame(spark, POINT, values), ["key"], "value", 3), expected)
 
 
-def test_components_follow_long_chains_across_partitions(spark):
+@pytest.mark.parametrize("links_per_task", [60, 1000])
+def test_components_follow_long_chains_across_partitions(spark, links_per_task):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 450)), (7, 7)]
     links = frame(spark, PAIR, [{"left": left, "right": right} for left, right in edges])
     with temporary_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = dict(with_component(spark.range(501), "id", links, "component").collect())
+        nodes = with_component(spark.range(501), "id", links, "component", links_per_task)
+        found = dict(nodes.collect())
     joined = dict.fromkeys(chain, 0) | dict.fromkeys([*range(400, 450), 500], 400)
     assert found == {node: joined.get(node, node) for node in range(501)}
 

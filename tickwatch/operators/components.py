@@ -2,42 +2,43 @@
 
 Both steps are an aggregation and a join, so a node with millions of links is never gathered in one
 task, and the number of passes grows with the logarithm of the longest chain. Before each pass every
-task merges the links that it holds, which often finishes the job at once.
+task merges a bounded share of the links in memory, which shortens the chains.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.operators.joins import lookup
-from tickwatch.session import checkpoint
+from tickwatch.operators.joins import broadcast_if_small, lookup
+from tickwatch.session import scratch_table
+
+LINKS_PER_TASK = 1_000_000
 
 
 def _merge_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node straight to the smallest node that it reaches within this partition."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while node in parents:
-            grandparent = parents.get(parents[node], parents[node])
-            parents[node] = grandparent
-            node = grandparent
-        return node
-
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
-            smaller, larger = sorted(map(root, ends))
-            if smaller != larger:
-                parents[larger] = smaller
-    nodes = pa.array(list(parents), pa.int64())
-    roots = pa.array([root(node) for node in parents], pa.int64())
-    yield pa.record_batch({"node": nodes, "parent": roots})
-
-
-def _merge_locally(links: DataFrame) -> DataFrame:
-    return checkpoint(links.mapInArrow(_merge_within_partition, "node bigint, parent bigint"))
+    links = [np.stack([batch["node"], batch["parent"]]) for batch in batches]
+    if not links:
+        return
+    nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := root[root], root):
+            root = above
+    children = nodes != nodes[root]
+    yield pa.record_batch({"node": nodes[children], "parent": nodes[root[children]]})
+
+
+def _merge_locally(links: DataFrame, links_per_task: int) -> DataFrame:
+    links = scratch_table(links)
+    shares = links.repartition(links.count() // links_per_task + 1)
+    return scratch_table(shares.mapInArrow(_merge_within_partition, "node bigint, parent bigint"))
 
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -68,13 +69,15 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("open").isEmpty()
 
 
-def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:
+def with_component(
+    nodes: DataFrame, key: str, links: DataFrame, name: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add column `name`: the smallest node that each `key` reaches through the undirected links.
 
     `links` has two non-null whole-number columns. A node without links is its own component.
     """
-    links = _merge_locally(links.toDF("node", "parent").where("node != parent").distinct())
+    links = _merge_locally(links.toDF("node", "parent").where("node != parent"), links_per_task)
     while not _is_settled(links):
-        links = _merge_locally(_small_star(_large_star(links)))
-    labelled = lookup(nodes, links.toDF(key, name), [key])
+        links = _merge_locally(_small_star(_large_star(links)), links_per_task)
+    labelled = lookup(nodes, broadcast_if_small(links).toDF(key, name), [key])
     return labelled.withColumn(name, F.coalesce(name, key))

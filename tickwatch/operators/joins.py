@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tickwatch.functions.columns import all_of
 from tickwatch.session import SHUFFLE_PARTITIONS, checkpoint, scratch_table
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast if it has at most `max_rows`.
+
+    A larger table is returned as it is, and is then joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with at most one row per key, where a null key equals a null key.
