@@ -36,7 +36,7 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def quality_scores(
-    docs: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 1e-3
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 1e-4
 ) -> DataFrame:
     """For every row: `doc_id`, and as `score` the probability that it is like the trusted ones.
 

@@ -1,4 +1,4 @@
-"""Measures of a text's form that mean the same in any language written with spaces."""
+"""Measures of a text's form that mean the same at any length, in any language with spaces."""
 
 import unicodedata
 
@@ -6,13 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickwatch.llm.arrays import mix, owners_of
+from tickwatch.llm.arrays import mix, owners_of, ranges
 from tickwatch.llm.texts import Words, characters, split_words
 
 CHARACTER_KINDS = ("lower", "upper", "digit", "space", "line_break", "stop", "mark", "symbol")
 FEATURES = (
     *CHARACTER_KINDS,
-    "log_words",
     "log_word_length",
     "short_words",
     "words_without_letters",
@@ -23,6 +22,9 @@ FEATURES = (
     "repeated_triples",
 )
 
+# Any long text repeats words, so words and pairs only count as repeated within so many words.
+_STRETCH_WORDS = 200
+
 # Punctuation of running prose: what ends clauses, and the rarer marks around and between them.
 _STOPS = ".,;:。、，"
 _MARKS = "!?'\"()-–—‘’“”«»¿¡"
@@ -59,21 +61,23 @@ def _word_measures(words: Words) -> list[np.ndarray]:
     length = pc.utf8_length(words.vocabulary)
     core = pc.utf8_trim(words.vocabulary, _STOPS)
     measures = [
-        np.log1p(words.counts),
         np.log1p(mean(length)),
         mean(pc.less_equal(length, 3)),
         mean(pc.invert(pc.match_substring_regex(words.vocabulary, r"\pL"))),
         mean(pc.invert(pc.utf8_is_alnum(core))),
     ]
-    # A key holds the text's number in its top 16 bits, and the hash of a run of words below.
+    stretch = ranges(np.zeros_like(words.counts), words.counts) // _STRETCH_WORDS
     hashes = np.zeros(len(text), np.uint64)
     for place in range(3):
         hashes = mix(hashes[: len(text[place:])] + words.codes[place:].astype(np.uint64))
-        keys = text[place:].astype(np.uint64) << 48 | hashes >> 16
+        scoped = hashes if place == 2 else mix(hashes + stretch[place:].astype(np.uint64))
+        # A key holds the text's number in its top 16 bits, and the hash of a run of words below.
+        keys = text[place:].astype(np.uint64) << 48 | scoped >> 16
         keys, counts = np.unique(keys[text[place:] == text[: len(keys)]], return_counts=True)
         owner = (keys >> 48).astype(np.int64)
         if place == 0:
-            measures.append(np.sqrt(np.bincount(owner, counts * (counts - 1), n_texts)) / n_words)
+            equal_pairs = np.bincount(owner, counts * (counts - 1), n_texts)
+            measures.append(np.sqrt(equal_pairs / n_words / np.minimum(n_words, _STRETCH_WORDS)))
         measures.append(np.bincount(owner, counts - 1, n_texts) / n_words)
     return measures
 
