@@ -73,7 +73,7 @@ def merge_runs(digests: DataFrame, fan_in: int) -> DataFrame:
         rank.alias("keeper"),
         F.lit(1).alias("group_size"),
     )
-    # Copies within a partition collapse here, before any entry leaves it.
+    # The first runs come from a partial aggregation, so copies collapse before any shuffle.
     runs = _merge(runs)
     root = F.conv(F.substring("text_sha256", 1, 7), 16, 10).cast("int") % holders
     for place in (base**digit for digit in range(rounds)):

@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     further = scratch_table(_further_stars(unsettled, texts, rule))
     links = components.union(_confirmed(further, only_listed(texts, _ends(further)), rule))
 
-    return with_component(sketches, "original", links, "component_id").select(
+    copies = sketches.where("doc_id != original").select("doc_id", "original")
+    return with_component(sketches, "doc_id", links.union(copies), "component_id").select(
         "doc_id",
         "n_shingles",
         "component_id",
