@@ -1,25 +1,28 @@
 """Running a `tokenizers` vocabulary once per distinct pre-token instead of once per occurrence."""
 
 import os
-from itertools import batched
+from array import array
+from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwatch.llm.arrays import offsets_of, ranges
 from tickwatch.llm.texts import utf8
 
 # A text on which tokenizing piece by piece must agree with tokenizing the whole.
-PROBE = "It's  a probe,\n\n\twith 1234 Zeichen: café 東京 \n"
+PROBE = "It's  a probe,\n\n\twith 1234 Zeichen... café 東京 \n"
 
 # The ASCII white space, and the first bytes of every other white space character in UTF-8.
 _SPACES = list(b" \t\n\v\f\r")
 _OTHER_SPACE_STARTS = [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]
 
-_PRE_TOKENS_PER_CALL = 256
+_PRE_TOKENS_PER_CALL = 48
 _MAX_REMEMBERED_BYTES = 16 << 20
 
 
@@ -49,11 +52,22 @@ def encode_each(tokenizer: Tokenizer, pre_tokens: pa.StringArray) -> tuple[np.nd
     return np.concatenate(ids), np.concatenate(counts)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokenizer keeps every byte."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    sizes = [len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())]
+    for token, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token] = len(added.content.encode())
+    return np.array(sizes)
+
+
 class CachingEncoder:
     """Gives the ids that the tokenizer gives whole texts, remembering those of recent words.
 
     A text is cut before the last character of each run of white space, where the tokenizer would
-    cut it too, unless what follows could be more white space or a special token.
+    cut it too, unless what follows could be more white space or a special token. It is also cut
+    between an ASCII letter and a full stop or comma, which leaves far fewer distinct words.
     """
 
     def __init__(self, definition: str) -> None:
@@ -62,6 +76,7 @@ class CachingEncoder:
         doubtful = [*_SPACES, *_OTHER_SPACE_STARTS, *(t.content.encode()[0] for t in special)]
         self._is_space = np.isin(np.arange(256), _SPACES)
         self._starts_word = ~np.isin(np.arange(256), doubtful)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._forget()
         whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE]))[0].tolist() != whole:
@@ -71,12 +86,28 @@ class CachingEncoder:
         self._known = pa.array([], pa.string())
         self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
 
+    def _encode_new(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `encode_each`, but twice as fast where ids can be traced to words by their bytes."""
+        if self._token_bytes is None:
+            return encode_each(self._tokenizer, words)
+        data, offsets = utf8(words)
+        starts = offsets[:-1]
+        can_follow = self._is_space[data[starts]] & self._starts_word[data.take(starts + 1, mode="clip")]
+        can_follow &= np.diff(offsets) > 1
+        can_follow[::_PRE_TOKENS_PER_CALL] = False
+        ids = array("I")
+        for start, end in pairwise([*starts[~can_follow], len(data)]):
+            run = [str(data[start:end], "utf-8")]
+            ids.extend(self._tokenizer.encode_batch_fast(run, add_special_tokens=False)[0].ids)
+        ids = np.array(ids, np.uint32)
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _look_up(self, words: pa.StringArray) -> np.ndarray:
         """The place of each word among the known ones, after tokenizing those that are new."""
         if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         encoded = pc.dictionary_encode(pa.concat_arrays([self._known, words]))
-        ids, counts = encode_each(self._tokenizer, encoded.dictionary[len(self._known) :])
+        ids, counts = self._encode_new(encoded.dictionary[len(self._known) :])
         places = encoded.indices.to_numpy()[len(self._known) :]
         self._known = encoded.dictionary
         self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
@@ -86,7 +117,10 @@ class CachingEncoder:
         """The ids of each text, without added special tokens."""
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = self._is_space[data[:-1]] & self._starts_word[data[1:]]
+        low = np.flatnonzero(data[:-1] <= ord(" "))
+        is_cut[low] = self._is_space[data[low]] & self._starts_word[data[low + 1]]
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[stops] = np.isin(data[stops - 1], list(ascii_letters.encode()))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
