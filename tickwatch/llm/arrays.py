@@ -8,10 +8,12 @@ _SIZE_BYTES = 4
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit words: the finaliser of SplitMix64."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = np.add(values, np.uint64(0x9E3779B97F4A7C15), dtype=np.uint64, casting="unsafe")
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -39,6 +41,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def factorise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and each value's place in them, in half of NumPy's memory."""
+    order = np.argsort(values)
+    values = values.take(order)
+    is_new = run_starts(values)
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[is_new], places
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -47,7 +59,7 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def compress(values: np.ndarray) -> bytes:
     """Non-negative whole numbers as bytes; the smaller they are, the fewer bytes they take."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    planes = values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
     used = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     header = len(values).to_bytes(_SIZE_BYTES) + bytes([used])
     return header + pa.compress(planes[:used].tobytes(), "zstd", asbytes=True)
@@ -61,3 +73,13 @@ def decompress(data: bytes) -> np.ndarray:
     for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(used, count)):
         values[:, place] = plane
     return values.view("<u8").ravel()
+
+
+def compress_rising(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers as the steps between them, which is shorter if they mostly rise."""
+    return compress(np.diff(values, prepend=np.uint64(0)))
+
+
+def decompress_rising(data: bytes) -> np.ndarray:
+    """The numbers that `compress_rising` was given."""
+    return np.cumsum(decompress(data))

@@ -23,18 +23,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.llm.arrays import compress, decompress, mix, offsets_of, owners_of, run_starts
+from tickwatch.llm.arrays import (
+    compress,
+    compress_rising,
+    decompress,
+    decompress_rising,
+    factorise,
+    mix,
+    offsets_of,
+    owners_of,
+    run_starts,
+)
 from tickwatch.llm.texts import bounded_batches, split_words
 from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
 
 BLOCK_BYTES = 12 << 20
-_TOKENS_PER_SHARD = 4 << 20
+_TOKENS_PER_SHARD = 3 << 20
+_TOKENS_PER_ROW = 1 << 18
 
 # The hash of the token that ends each text.
 _END = 0
 
 _DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
-_DOCUMENT_COLUMNS = ["doc_ids", "training", "lengths"]
 
 
 class CountedBlock(NamedTuple):
@@ -50,19 +60,28 @@ class CountedBlock(NamedTuple):
     counts: list[np.ndarray]
     own_counts: list[np.ndarray]
 
+    def to_row(self) -> pa.RecordBatch:
+        """The stored form. Few different counts occur, so tokens only hold their count's place."""
+        levels, places = zip(*map(factorise, self.counts))
+        lists = {name: _one_list(getattr(self, name)) for name in ("doc_ids", "training", "lengths")}
+        arrays = {"levels": levels, "places": places, "own_counts": self.own_counts}
+        return pa.record_batch(lists | {k: [list(map(compress, v))] for k, v in arrays.items()})
+
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["CountedBlock"]:
         """The rows of `count_ngrams`, one at a time."""
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield cls(
-                    row["doc_ids"].values,
-                    *(np.array(row[name].values) for name in ("training", "lengths")),
-                    *(
-                        [decompress(data).view(np.int64) for data in row[name].as_py()]
-                        for name in ("counts", "own_counts")
-                    ),
-                )
+        for row in _rows(batches):
+            levels, places, own_counts = (
+                [decompress(data).view(np.int64) for data in row[name].as_py()]
+                for name in ("levels", "places", "own_counts")
+            )
+            training, lengths = (np.array(row[name].values) for name in ("training", "lengths"))
+            counts = list(map(np.take, levels, places))
+            yield cls(row["doc_ids"].values, training, lengths, counts, own_counts)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
 
 
 def before(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndarray:
@@ -79,14 +98,15 @@ def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, block_bytes):
         words = split_words(pc.ascii_lower(batch["text"]))
-        # Frequent words get small codes, which compress best.
-        by_frequency = np.argsort(-np.bincount(words.codes), kind="stable")
+        hashes = words.vocabulary_hashes()
+        # Frequent words get small codes, and hashes rise within each octave, so both compress well.
+        by_frequency = np.lexsort([hashes, -np.frexp(np.bincount(words.codes))[1]])
         yield pa.record_batch(
             {
                 "doc_ids": _one_list(batch["doc_id"]),
                 "training": _one_list(batch["training"]),
                 "lengths": _one_list(words.counts + 1),
-                "vocabulary": [compress(words.vocabulary_hashes()[by_frequency])],
+                "vocabulary": [compress_rising(hashes[by_frequency])],
                 "codes": [compress(np.argsort(by_frequency).take(words.codes))],
                 "tokens": [len(words.codes) + len(batch)],
             }
@@ -96,20 +116,19 @@ def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _ngrams(block: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n: the block's distinct n-gram hashes in order, and each token's place in them."""
     lengths = np.array(block["lengths"].values)
-    vocabulary = np.append(decompress(block["vocabulary"].as_py()), np.uint64(_END))
-    codes = decompress(block["codes"].as_py()).view(np.int64)
-    hashes, places = np.unique(vocabulary, return_inverse=True)
-    places = places.take(np.insert(codes, np.cumsum(lengths - 1), len(vocabulary) - 1))
-    tokens = hashes.take(places)
+    vocabulary = np.append(decompress_rising(block["vocabulary"].as_py()), np.uint64(_END))
+    codes = decompress(block["codes"].as_py()).astype(np.int32)
+    codes = np.insert(codes, np.cumsum(lengths - 1), len(vocabulary) - 1)
+    hashes, places = factorise(vocabulary)
+    places = places[codes]
     yield 1, hashes, places
     for n in range(2, order + 1):
-        longer = mix(mix(before(hashes.take(places), lengths, n)) + tokens)
-        hashes, places = np.unique(longer, return_inverse=True)
+        hashes, places = factorise(mix(before(mix(hashes)[places], lengths, n) + vocabulary[codes]))
         yield n, hashes, places
 
 
 def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_struct_array()):
+    for block in _rows(batches):
         in_training = np.repeat(np.array(block["training"].values), block["lengths"].values)
         for n, hashes, places in _ngrams(block, order):
             counts = np.bincount(places[in_training], minlength=len(hashes))
@@ -120,7 +139,7 @@ def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                         "n": n,
                         "shard": int(shard[start]),
                         "block": block["block"].as_py(),
-                        "steps": compress(np.diff(hashes[start:end], prepend=np.uint64(0))),
+                        "hashes": compress_rising(hashes[start:end]),
                         "counts": compress(counts[start:end]),
                     }
                     for start, end in pairwise([*np.flatnonzero(run_starts(shard)), len(shard)])
@@ -129,30 +148,43 @@ def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    asked = [np.cumsum(decompress(steps)) for steps in requests["steps"].to_pylist()]
-    counts = np.concatenate([decompress(counts) for counts in requests["counts"].to_pylist()])
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(places, counts).take(places)
-    bounds = pairwise(offsets_of([len(hashes) for hashes in asked]))
-    answers = pa.array([compress(totals[start:end]) for start, end in bounds])
+    counts = [decompress(part).astype(np.uint32) for part in requests["counts"].to_pylist()]
+    _, places = factorise(np.concatenate([*map(decompress_rising, requests["hashes"].to_pylist())]))
+    totals = np.bincount(places, np.concatenate(counts))
+    bounds = pairwise(offsets_of(list(map(len, counts))))
+    answers = pa.array([compress(totals[places[start:end]]) for start, end in bounds])
     return requests.select(["n", "shard", "block"]).append_column("totals", answers)
 
 
+def _own_counts(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    _, pairs = factorise(owners_of(lengths) << 32 | places)
+    return np.bincount(pairs)[pairs]
+
+
 def _spread(order: int, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    block = blocks.to_struct_array()[0]
-    document = owners_of(np.array(block["lengths"].values))
-    counts, own_counts = [], []
-    for n, _, places in _ngrams(block, order):
-        totals = answers.filter(pc.field("n") == n).sort_by("shard")["totals"].to_pylist()
-        counts.append(compress(np.concatenate([decompress(part) for part in totals]).take(places)))
-        _, pair, repeats = np.unique(document << 32 | places, return_inverse=True, return_counts=True)
-        own_counts.append(compress(repeats.take(pair)))
-    documents = blocks.select(_DOCUMENT_COLUMNS)
-    return documents.append_column("counts", [[counts]]).append_column("own_counts", [[own_counts]])
+    (block,) = _rows(blocks.to_batches())
+    training, lengths = (np.array(block[name].values) for name in ("training", "lengths"))
+    places = [places for _, _, places in _ngrams(block, order)]
+    by_order = (answers.filter(pc.field("n") == n + 1).sort_by("shard") for n in range(order))
+    totals = [np.concatenate([*map(decompress, part["totals"].to_pylist())]) for part in by_order]
+
+    offsets, rows = offsets_of(lengths), []
+    cuts = np.flatnonzero(run_starts(offsets[:-1] // _TOKENS_PER_ROW))
+    for first, last in pairwise([*cuts, len(lengths)]):
+        docs, some = slice(first, last), [p[offsets[first] : offsets[last]] for p in places]
+        counted = CountedBlock(
+            block["doc_ids"].values[docs],
+            training[docs],
+            lengths[docs],
+            counts=list(map(np.take, totals, some)),
+            own_counts=[_own_counts(part, lengths[docs]) for part in some],
+        )
+        rows.append(counted.to_row())
+    return pa.Table.from_batches(rows)
 
 
 def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per block of `doc_id`, `text` and `training` rows; `CountedBlock` reads them.
+    """Turn rows of `doc_id`, `text` and `training` into rows that `CountedBlock` reads.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token.
     """
@@ -165,7 +197,7 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
 
     address = "n long, shard long, block long"
     answers = (
-        blocks.mapInArrow(partial(_ask, order, shards), f"{address}, steps binary, counts binary")
+        blocks.mapInArrow(partial(_ask, order, shards), f"{address}, hashes binary, counts binary")
         .groupBy("n", "shard")
         .applyInArrow(_answer, f"{address}, totals binary")
     )
@@ -174,6 +206,6 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
         .cogroup(answers.groupBy("block"))
         .applyInArrow(
             lambda block, its_answers: _spread(order, block, its_answers),
-            f"{_DOCUMENTS}, counts array<binary>, own_counts array<binary>",
+            f"{_DOCUMENTS}, levels array<binary>, places array<binary>, own_counts array<binary>",
         )
     )
