@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, VERY_LONG_TEXT, documents, tuples, words_
 from tests.support import assert_same_rows
 from tickwatch.llm.documents import ids_and_texts
 from tickwatch.llm.language_model import learn_mixture, mixture_weights, score_texts
-from tickwatch.llm.ngram_counts import count_ngrams
+from tickwatch.llm.ngram_counts import CountedBlock, count_ngrams
 from tickwatch.session import scratch_table
 
 START, END = 0, 1
@@ -85,6 +85,17 @@ def test_scores_are_the_mixture_of_exact_counts(spark, order, block_bytes):
     assert_same_rows(score_texts(documents(spark, ROWS), training(), order, block_bytes), expected)
 
 
+def test_counts_pass_through_several_levels_of_shards_unchanged(spark):
+    rows = [(i, chained(i)) for i in range(200)]
+    counts, _ = counted([text for i, text in rows if is_training(i)], 2)
+    texts = ids_and_texts(documents(spark, rows), training().alias("training"))
+    stored = count_ngrams(texts, 2, block_bytes=3000, fan_in=3).toArrow()
+    assert len(stored) > 3**2
+    for block in CountedBlock.read(stored.to_batches()):
+        tokens = [token for i in block.doc_ids.to_pylist() for token in ngrams(chained(i), 2)]
+        assert np.transpose(block.counts).tolist() == [[counts[g] for g in token] for token in tokens]
+
+
 def test_the_weights_are_as_good_as_those_fitted_to_every_deleted_token(spark):
     texts = [text for i, text in ROWS if is_training(i)]
     counts, contexts = counted(texts, 2)

@@ -8,7 +8,9 @@ per token would shuffle many times the text. Instead the corpus is cut into bloc
 2. Each shard adds the counts up and answers every block in the order in which it was asked.
 3. Each block is grouped with its answers and spreads them over its tokens.
 
-Rows hold compressed arrays, one per pair of block and shard.
+Rows hold compressed arrays, one per pair of block and shard. So that these pairs do not grow with
+the square of the corpus, a shard serves a few hundred blocks at most. Where there are more, each
+such group pools its questions and puts them to finer shards in just the same way.
 """
 
 import math
@@ -38,13 +40,15 @@ from tickwatch.llm.texts import bounded_batches, split_words
 from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
 
 BLOCK_BYTES = 12 << 20
-_TOKENS_PER_SHARD = 3 << 20
+FAN_IN = 256
 _TOKENS_PER_ROW = 1 << 18
 
 # The hash of the token that ends each text.
 _END = 0
 
 _DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
+_QUESTIONS = "n long, shard long, asker long, hashes binary, counts binary"
+_ANSWERS = "n long, shard long, asker long, totals binary"
 
 
 class CountedBlock(NamedTuple):
@@ -108,7 +112,6 @@ def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 "lengths": _one_list(words.counts + 1),
                 "vocabulary": [compress_rising(hashes[by_frequency])],
                 "codes": [compress(np.argsort(by_frequency).take(words.codes))],
-                "tokens": [len(words.codes) + len(batch)],
             }
         )
 
@@ -127,33 +130,75 @@ def _ngrams(block: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarra
         yield n, hashes, places
 
 
+def _questions(n: int, asker: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """Sorted hashes and their counts, as one row for each shard that owns some of them."""
+    shard = (hashes >> 32) * np.uint64(shards) >> 32
+    return pa.Table.from_pylist(
+        [
+            {
+                "n": n,
+                "shard": int(shard[start]),
+                "asker": asker,
+                "hashes": compress_rising(hashes[start:end]),
+                "counts": compress(counts[start:end]),
+            }
+            for start, end in pairwise([*np.flatnonzero(run_starts(shard)), len(shard)])
+        ]
+    )
+
+
 def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
         in_training = np.repeat(np.array(block["training"].values), block["lengths"].values)
         for n, hashes, places in _ngrams(block, order):
             counts = np.bincount(places[in_training], minlength=len(hashes))
-            shard = (hashes >> 32) * np.uint64(shards) >> 32
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "n": n,
-                        "shard": int(shard[start]),
-                        "block": block["block"].as_py(),
-                        "hashes": compress_rising(hashes[start:end]),
-                        "counts": compress(counts[start:end]),
-                    }
-                    for start, end in pairwise([*np.flatnonzero(run_starts(shard)), len(shard)])
-                ]
-            )
+            yield from _questions(n, block["block"].as_py(), hashes, counts, shards).to_batches()
+
+
+class _Pool:
+    """The distinct n-grams of several questions, with their summed counts."""
+
+    def __init__(self, questions: pa.Table) -> None:
+        asked = map(decompress_rising, questions["hashes"].to_pylist())
+        self.hashes, self._places = factorise(np.concatenate(list(asked)))
+        counts = [decompress(part).astype(float) for part in questions["counts"].to_pylist()]
+        self.counts = np.bincount(self._places, np.concatenate(counts))
+        self._offsets = offsets_of(list(map(len, counts)))
+        self._askers = questions.select(["n", "shard", "asker"])
 
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Hand the total of each pooled n-gram back to all who asked for it."""
+        shares = (totals[self._places[start:end]] for start, end in pairwise(self._offsets))
+        return self._askers.append_column("totals", pa.array(map(compress, shares)))
 
-def _answer(requests: pa.Table) -> pa.Table:
-    counts = [decompress(part).astype(np.uint32) for part in requests["counts"].to_pylist()]
-    _, places = factorise(np.concatenate([*map(decompress_rising, requests["hashes"].to_pylist())]))
-    totals = np.bincount(places, np.concatenate(counts))
-    bounds = pairwise(offsets_of(list(map(len, counts))))
-    answers = pa.array([compress(totals[places[start:end]]) for start, end in bounds])
-    return requests.select(["n", "shard", "block"]).append_column("totals", answers)
+
+def _in_asked_order(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([*map(decompress, answers.sort_by("shard")["totals"].to_pylist())])
+
+
+def _answered(questions: DataFrame, askers: int, shards: int, fan_in: int) -> DataFrame:
+    """The totals over all askers, of the n-grams in each question."""
+    groups = math.ceil(askers / fan_in)
+    finer = min(groups, fan_in)
+
+    def answer(some: pa.Table) -> pa.Table:
+        pool = _Pool(some)
+        return pool.answers(pool.counts)
+
+    def pass_on(some: pa.Table) -> pa.Table:
+        pool, n, group = _Pool(some), some["n"][0].as_py(), some["group"][0].as_py()
+        return _questions(n, group, pool.hashes, pool.counts, shards * finer)
+
+    def pass_back(some: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Pool(some).answers(_in_asked_order(replies))
+
+    if groups <= 1:
+        return questions.groupBy("n", "shard").applyInArrow(answer, _ANSWERS)
+    group = F.pmod(F.xxhash64("asker"), groups)
+    pools = scratch_table(questions.withColumn("group", group)).groupBy("n", "shard", "group")
+    replies = _answered(pools.applyInArrow(pass_on, _QUESTIONS), groups, shards * finer, fan_in)
+    by_pool = scratch_table(replies).withColumn("coarse", F.expr(f"shard DIV {finer}"))
+    return pools.cogroup(by_pool.groupBy("n", "coarse", "asker")).applyInArrow(pass_back, _ANSWERS)
 
 
 def _own_counts(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -165,8 +210,7 @@ def _spread(order: int, blocks: pa.Table, answers: pa.Table) -> pa.Table:
     (block,) = _rows(blocks.to_batches())
     training, lengths = (np.array(block[name].values) for name in ("training", "lengths"))
     places = [places for _, _, places in _ngrams(block, order)]
-    by_order = (answers.filter(pc.field("n") == n + 1).sort_by("shard") for n in range(order))
-    totals = [np.concatenate([*map(decompress, part["totals"].to_pylist())]) for part in by_order]
+    totals = [_in_asked_order(answers.filter(pc.field("n") == n)) for n in range(1, order + 1)]
 
     offsets, rows = offsets_of(lengths), []
     cuts = np.flatnonzero(run_starts(offsets[:-1] // _TOKENS_PER_ROW))
@@ -183,27 +227,22 @@ def _spread(order: int, blocks: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(rows)
 
 
-def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> DataFrame:
     """Turn rows of `doc_id`, `text` and `training` into rows that `CountedBlock` reads.
 
-    Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token.
+    Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token. The last
+    two arguments bound what a task holds, and do not change any count.
     """
-    schema = f"{_DOCUMENTS}, vocabulary binary, codes binary, tokens long"
+    schema = f"{_DOCUMENTS}, vocabulary binary, codes binary"
     blocks = texts.mapInArrow(partial(_encode, block_bytes), schema)
     blocks = scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
-    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    shards = max(partitions, math.ceil(tokens / _TOKENS_PER_SHARD))
-
-    address = "n long, shard long, block long"
-    answers = (
-        blocks.mapInArrow(partial(_ask, order, shards), f"{address}, hashes binary, counts binary")
-        .groupBy("n", "shard")
-        .applyInArrow(_answer, f"{address}, totals binary")
-    )
+    askers = blocks.count()
+    shards = min(max(askers, int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))), fan_in)
+    questions = blocks.mapInArrow(partial(_ask, order, shards), _QUESTIONS)
+    answers = _answered(questions, askers, shards, fan_in)
     return (
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.groupBy("asker"))
         .applyInArrow(
             lambda block, its_answers: _spread(order, block, its_answers),
             f"{_DOCUMENTS}, levels array<binary>, places array<binary>, own_counts array<binary>",
