@@ -15,9 +15,13 @@ from tickwatch.functions.csv_fields import parse_field, split_fields
 from tickwatch.functions.history_lists import list_length, parse_numbers, parse_times, slice_items
 from tickwatch.functions.numbers import number_text
 from tickwatch.functions.times import time_text
-from tickwatch.schemas import MESSAGE, NUMBER, TEXT, TIME, WHOLE, record
+from tickwatch.schemas import LISTING_RESPONSE, MESSAGE, NUMBER, TEXT, TIME, WHOLE, record
+from tickwatch.sources.listings import listed_quotes
 from tickwatch.sources.messages import decode_events
 
+# Damage made up for the tests: endings that try to close whatever a parser wraps the text in.
+CLOSING_ENDINGS = ['],"x":[1', '],"complete":true} junk', ',{"_seal":1}] junk', "]", ',{"id": 2}]']
+
 
 def apply(spark, function, data_type, values):
     schema = record(place=WHOLE, value=data_type)
@@ -115,4 +119,16 @@ def test_a_wrongly_typed_field_is_null_and_spares_the_others(spark):
 def test_only_one_whole_object_is_a_message(spark):
     # Damaged on purpose for this test.
     texts = ['{"id": 1', '{"id": 1} x', '{"id": 1},{"id": 2}', '[{"id": 1}]', "{'id': 1}", "", None]
+    texts += [f'{{"id": 1}}{ending}' for ending in CLOSING_ENDINGS]
     assert {(event["readable"], event["id"]) for event in decode(spark, *texts)} == {(False, None)}
+
+
+def test_only_one_whole_object_is_a_listing(spark):
+    bodies = [{"body": '{"data": [{"id": 1}]}' + ending} for ending in ["", *CLOSING_ENDINGS]]
+    assert listed_quotes(frame(spark, LISTING_RESPONSE, bodies)).count() == 1
+
+
+def test_a_time_may_lack_its_seconds(spark):
+    times = {"00:05Z": minute(5), "01:35+01:30": minute(5), "00:05": None, "00Z": None}
+    events = decode(spark, *(f'{{"last_updated": "2025-03-01T{time}"}}' for time in times))
+    assert [event["event_ts"] for event in events] == list(times.values())

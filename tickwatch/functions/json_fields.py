@@ -6,9 +6,9 @@ a string field. A quote that is not what it claims to be must become null instea
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from tickwatch.schemas import TEXT, TIME, record
+from tickwatch.schemas import TEXT, TIME, WHOLE, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED = (TEXT, TIME)
@@ -31,14 +31,15 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """Decode one whole JSON object; null if the text is anything more or less than that.
 
     A field that is absent or of another type is null and leaves the others alone. The text is
-    parsed inside an envelope, whose last field is only reached if nothing trails the object.
+    parsed as the first element of an array. The second is only reached if nothing trails the
+    object, and it holds the text's own hash, so the text cannot supply it.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    envelope_schema = record(values=ArrayType(schema), complete=BooleanType())
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text), F.lit("}]"))
+    envelope_schema = ArrayType(record(schema, _seal=WHOLE))
 
     def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["complete"] & (F.size(values) == 1), F.get(values, 0))
+        is_sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == F.xxhash64(text))
+        return F.when(is_sealed, F.get(parsed, 0).dropFields("_seal"))
 
     # Passing the result to a lambda lets it be used three times and parsed once.
     return F.transform(F.array(F.from_json(envelope, envelope_schema, _STRICT)), only_value)[0]

@@ -66,8 +66,11 @@ def parse_time_text(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 time that ends in Z or an offset; null for any other text."""
-    return F.when(matches(text, f"{_DATE}T{_CLOCK}{_ZONE}"), text.try_cast("timestamp"))
+    """An ISO 8601 time, with or without seconds, that ends in Z or an offset; else null."""
+    with_seconds = F.when(matches(text, f"{_DATE}T{_CLOCK}{_ZONE}"), text).when(
+        matches(text, rf"{_DATE}T\d\d:\d\d{_ZONE}"), F.regexp_replace(text, r"T\d\d:\d\d", "$0:00")
+    )
+    return with_seconds.try_cast("timestamp")
 
 
 def parse_date(text: Column) -> Column:
