@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tests.support import assert_same_rows, frame, minute, rows_of
-from tickwatch.operators import ordered
+from tickwatch.operators import groups, ordered
 from tickwatch.operators.arrival import with_arrival_baseline
 from tickwatch.operators.clipping import sigma_clip
 from tickwatch.operators.components import with_component
+from tickwatch.operators.fading import with_fading_baseline
 from tickwatch.operators.groups import MIN_HOT_ROWS, Groups
 from tickwatch.operators.histories import with_history_lists
 from tickwatch.operators.kmeans import kmeans
@@ -23,7 +24,7 @@ from tickwatch.operators.series import Series
 from tickwatch.operators.set_search import best_matches
 from tickwatch.operators.similarity import best_partners
 from tickwatch.operators.summaries import highest, total
-from tickwatch.operators.trailing import with_baseline, with_placed_baseline
+from tickwatch.operators.trailing import with_baseline, with_baselines, with_placed_baseline
 from tickwatch.schemas import NUMBER, TIME, WHOLE, record
 from tickwatch.session import temporary_conf
 
@@ -63,6 +64,39 @@ def test_only_groups_far_above_their_share_are_hot(spark, points):
         assert rows_of(Groups.measure(rows, "key").hot_keys) == [{"key": 0}]
 
 
+def test_no_ordinary_group_outgrows_a_fixed_size_however_large_the_table(spark, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_ORDINARY_ROWS", 99)
+    rows = spark.range(5099).selectExpr("id DIV 100 AS key")
+    with temporary_conf(spark, {MIN_HOT_ROWS: "1"}):
+        measured = Groups.measure(rows, "key")
+    assert (measured.max_rows, measured.hot_keys.count()) == (99, 50)
+
+
+def test_several_windows_at_once_give_the_baselines_of_each(spark, points, either_plan):
+    rows, windows = frame(spark, POINT, points), [timedelta(minutes=1), timedelta(seconds=150)]
+    columns = ["key", "value", "history_size", "mean", "std"]
+    expected = [
+        {**row, "window": window.seconds * 1_000_000}
+        for window in windows
+        for row in rows_of(with_baseline(rows, SERIES, window).select(*columns))
+    ]
+    assert_same_rows(with_baselines(rows, SERIES, windows), expected)
+
+
+def test_a_fading_baseline_is_the_same_across_the_blocks_of_a_long_series(spark, either_plan):
+    rng, weight, points, expected = random.Random(0), 0.9, [], []
+    for turn in range(3000):
+        value = rng.gauss(0, 1)
+        if turn in (0, 1700):
+            mean, variance = value, 0.0
+        points.append({"key": 0, "at": minute(turn + 61 * (turn >= 1700)), "value": value})
+        expected.append({"seq": turn + 1, "mean": mean, "std": variance**0.5})
+        step = value - mean
+        mean, variance = mean + weight * step, (1 - weight) * (variance + weight * step**2)
+    found = with_fading_baseline(frame(spark, POINT, points), SERIES, weight, HOUR)
+    assert_same_rows(found.select("seq", "mean", "std"), expected)
+
+
 def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
     copies = spark.range(0, 4000, 1, 8).selectExpr("CAST(NULL AS bigint) AS key", "0 AS at")
     conf = {MIN_HOT_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -235,7 +269,8 @@ def test_best_matches_are_found_in_whichever_shard_they_lie(spark):
         for score, match in sorted((-len(own & s) / len(own | s), n) for n, s in rivals)[:1]:
             expected.append({"name": row["name"], "match": match, "similarity": -score})
     schema = record(name=WHOLE, items=ArrayType(WHOLE), size=WHOLE, needed=WHOLE)
-    found = best_matches(frame(spark, schema, rows), frame(spark, schema, rows), shard_size=3)
+    probes = frame(spark, schema, rows).withColumn("to_reach", F.lit(0.0))
+    found = best_matches(probes, frame(spark, schema, rows), shard_size=3)
     assert_same_rows(found, expected)
 
 

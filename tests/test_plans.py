@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import HOT
 from tickwatch.operators.joins import lookup
-from tickwatch.plans import detection, tuning
+from tickwatch.plans import backtests, detection, tuning
 from tickwatch.plans.dashboard import AlertFilter, alerts_by_date
 from tickwatch.session import concurrently, temporary_conf
 from tickwatch.sources.warehouse import on_days
@@ -39,6 +39,14 @@ def test_the_detector_spreads_a_coin_over_time_and_slides_no_frame(snapshot, pla
     assert "RangeFrame" not in plan
 
 
+def test_a_backtest_shuffles_its_ticks_once_for_all_windows(snapshot, plan_of):
+    plan = plan_of(backtests.compare_settings(snapshot.events))
+    below_scoring = plan[plan.index("Window") :]
+    assert re.findall(
+        r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#", below_scoring
+    ) == [("id", "_block")]
+
+
 def test_all_rolling_windows_share_one_short_frame(snapshot, plan_of):
     plan = plan_of(tuning.rolling_statistics(snapshot.events))
     assert plan.count("var_pop(") == 1

@@ -1,5 +1,6 @@
 """The probability that a coin's next tick will alert, from what is known at its present one."""
 
+import logging
 import math
 from datetime import datetime
 from itertools import pairwise
@@ -17,7 +18,10 @@ from tickwatch.session import checkpoint, scratch_table
 from tickwatch.settings import DEFAULT_RULE, Rule
 
 _RECENT_TICKS = 12
-_MAX_PASSES = 15
+_MAX_PASSES = 200
+_TOLERANCE = 1e-5
+
+_log = logging.getLogger(__name__)
 
 # The model's inputs, from the columns of `_with_traits`.
 _FEATURES = (
@@ -94,8 +98,12 @@ def fit(labelled: DataFrame, split: datetime) -> DataFrame:
     intercept, weights = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1)), []
     if len(sizes) == 2:
         vector = array_to_vector(F.array(*counted.columns[: len(features)])).alias("features")
-        solver = LogisticRegression(regParam=0.001, maxIter=_MAX_PASSES, weightCol="count")
+        solver = LogisticRegression(
+            regParam=0.001, maxIter=_MAX_PASSES, tol=_TOLERANCE, weightCol="count"
+        )
         model = solver.fit(counted.select(vector, F.col("label").cast("double"), "count"))
+        if model.summary.totalIterations >= _MAX_PASSES:
+            _log.warning("the early-warning model has not converged in %d passes", _MAX_PASSES)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
     return constants(labelled.sparkSession).select(
         F.lit(intercept).alias("intercept"), F.lit(weights).cast("array<double>").alias("weights")

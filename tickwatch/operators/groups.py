@@ -20,6 +20,9 @@ from tickwatch.session import SHUFFLE_PARTITIONS
 MIN_HOT_ROWS = "spark.tickwatch.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 
+# Some plans hold an ordinary group in a task's memory, so no larger one counts as ordinary.
+MAX_ORDINARY_ROWS = 1_000_000
+
 Plan = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
@@ -31,19 +34,23 @@ class Groups:
 
     Both plans of an operator give the same rows, so a measurement only affects speed. It can be
     taken on a cheap input and used for anything derived from it that has no more rows per key.
+
+    `colocated` says that each group already lies within one partition, and needs no shuffle.
     """
 
     keys: tuple[str, ...]
     max_rows: int = _DEFAULT_MIN_HOT_ROWS
     hot_keys: DataFrame | None = None
     only_hot: bool = False
+    colocated: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Count the rows per key, reading only the key columns.
 
-        A group is hot if it would fill more than half of an average shuffle partition. So there
-        are fewer hot groups than twice the number of partitions, however large the table is.
+        A group is hot if it would fill more than half of an average shuffle partition, or has over
+        `MAX_ORDINARY_ROWS`. So there are fewer hot groups than twice the number of partitions, or
+        than one per million rows.
         """
         spark = rows.sparkSession
         most_hot = 2 * int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -51,7 +58,9 @@ class Groups:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {max_rows}")
         largest = sizes.orderBy(F.desc("_rows")).limit(most_hot).toArrow()
         if len(largest):
-            max_rows = max(max_rows, rows.count() // most_hot)
+            max_rows = max(max_rows, min(rows.count() // most_hot, MAX_ORDINARY_ROWS))
+        if len(largest) == most_hot:
+            largest = sizes.where(f"_rows > {max_rows}").toArrow()
         hot = largest.filter(pc.greater(largest["_rows"], max_rows)).select(keys)
         if not len(hot):
             return cls(keys, max_rows)

@@ -104,7 +104,8 @@ def with_running(
         # Spark sorts fastest by a first column that tells most groups apart on its own.
         group = ["_group", *partition]
         following = _following(group, order)
-        part = part.repartition(*partition).withColumn("_group", F.xxhash64(*partition))
+        part = part if groups.colocated else part.repartition(*partition)
+        part = part.withColumn("_group", F.xxhash64(*partition))
         part = part.withColumns(over(following, after) | over(_whole(following), overall))
         part = part if keep is None else part.where(keep)
         return part.withColumns(over(_preceding(group, order), before)).drop("_group")

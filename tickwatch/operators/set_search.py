@@ -1,20 +1,22 @@
 """Finding the most similar set for each of many, without writing out pairs.
 
-The sets on offer are split into shards of a bounded size. A task indexes one shard by item, looks
-up its share of the searching sets there, and returns only the best match of each.
+The sets on offer are sorted by their rarest items and cut into shards of a bounded size. A set that
+searches goes only to the shards that hold one of its own rarest items, in a set of a size that
+could win. A task indexes one shard by item, and returns only the best match of each set that it was
+sent.
 """
 
-import math
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.operators.groups import WHOLE_TABLE
 from tickwatch.operators.joins import cogroup_evenly
+from tickwatch.operators.ordered import with_sequence
+from tickwatch.session import scratch_table
 
-_MIN_TASKS = 16
+_PROBES_PER_TASK = 2_000
 
 _MATCH = pa.schema({"name": pa.int64(), "match": pa.int64(), "similarity": pa.float64()})
 _NOWHERE = np.empty(0, np.int32)
@@ -22,11 +24,11 @@ _NOWHERE = np.empty(0, np.int32)
 
 def _index(offers: pa.Table) -> dict[int, np.ndarray]:
     """For each item, the rising row numbers of the sets that hold it."""
-    holders = defaultdict(list)
-    for row, items in enumerate(offers["items"].to_pylist()):
-        for item in items:
-            holders[item].append(row)
-    return {item: np.array(rows, np.int32) for item, rows in holders.items()}
+    held = offers["items"].combine_chunks()
+    items, rows = held.flatten().to_numpy(), held.value_parent_indices().to_numpy()
+    order = np.argsort(items, kind="stable")
+    distinct, starts = np.unique(items[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order].astype(np.int32), starts[1:])))
 
 
 def _search_shard(probes: pa.Table, offers: pa.Table) -> pa.Table:
@@ -48,23 +50,40 @@ def _search_shard(probes: pa.Table, offers: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(matches, _MATCH)
 
 
+def _routes(probes: DataFrame, sharded: DataFrame) -> DataFrame:
+    """Each probe's `name` with every `_shard` that could hold its match."""
+    directory = (
+        sharded.withColumn("item", F.explode("items"))
+        .groupBy("item", "_shard")
+        .agg(F.min("size").alias("smallest"), F.max(F.size("items")).alias("most_items"))
+    )
+    rarest = F.expr("explode(slice(items, 1, greatest(size(items) - needed + 1, 0))) AS item")
+    return (
+        probes.select("name", "needed", "to_reach", F.size("items").alias("n_items"), rarest)
+        .join(directory, "item")
+        .where("most_items >= needed AND n_items / smallest >= to_reach")
+        .select("name", "_shard")
+        .distinct()
+    )
+
+
 def best_matches(probes: DataFrame, offers: DataFrame, shard_size: int = 20_000) -> DataFrame:
     """Per probe's `name`: the other offer with the highest Jaccard `similarity`, as its `match`.
 
     Both sides have a unique `name`, the `items` that can be shared and the set's whole `size`, all
     whole numbers. A match must share `needed` of the probe's items, which are listed rarest first.
-    Ties go to the smallest name. There should be no more probes than offers.
+    One under the probe's similarity `to_reach` may be left out. Ties go to the smallest name.
     """
-    offer_shards = max(1, math.ceil(offers.count() / shard_size))
-    shards = {"_offers": offer_shards, "_probes": max(offer_shards, _MIN_TASKS // offer_shards)}
-
-    def placed(sets: DataFrame, own: str, other: str) -> DataFrame:
-        in_own_shard = sets.withColumn(own, F.pmod(F.hash("name"), shards[own]))
-        return in_own_shard.withColumn(other, F.expr(f"explode(sequence(0, {shards[other] - 1}))"))
-
-    sides = placed(probes, "_probes", "_offers"), placed(offers, "_offers", "_probes")
+    numbered = with_sequence(offers.select("name", "items", "size"), WHOLE_TABLE, ["items", "name"])
+    sharded = numbered.withColumn("_shard", F.expr(f"seq DIV {shard_size}"))
+    routes = scratch_table(_routes(probes, sharded))
+    loads = routes.groupBy("_shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("_tasks"))
+    asking = routes.join(loads, "_shard").withColumn("_task", F.pmod(F.hash("name"), "_tasks"))
+    copies = sharded.join(loads, "_shard").withColumn(
+        "_task", F.expr("explode(sequence(0, _tasks - 1))")
+    )
     return (
-        cogroup_evenly(*sides, list(shards))
+        cogroup_evenly(scratch_table(asking.join(probes, "name")), copies, ["_shard", "_task"])
         .applyInArrow(_search_shard, "name bigint, match bigint, similarity double")
         .groupBy("name")
         .agg(

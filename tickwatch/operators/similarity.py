@@ -62,7 +62,10 @@ def _best_by_common_items(profiles: DataFrame, found: DataFrame, min_shared: int
     probes = (
         members.where("size(items) / size >= coalesce(similarity, 0)")
         .groupBy("name", *kind)
-        .agg(F.greatest(F.min(needed), F.lit(min_shared)).alias("needed"))
+        .agg(
+            F.greatest(F.min(needed), F.lit(min_shared)).alias("needed"),
+            F.min(F.zeroifnull("similarity")).alias("to_reach"),
+        )
     )
     outsiders = lookup(members.select("owner", "name"), best_matches(probes, classes), ["name"])
     return classmates.union(outsiders.select("owner", "match", "similarity").dropna())

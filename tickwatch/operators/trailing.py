@@ -13,9 +13,10 @@ aggregates, so the cost per point is constant and every period of a series is a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions.moments import describe, merge_moments
@@ -29,6 +30,8 @@ from tickwatch.operators.summaries import moments, total
 # in the period before.
 PLACEMENT = ("_period", "_place", "_previous_size")
 
+_WINDOWS_PER_BLOCK = 32
+
 
 def with_echoes(points: DataFrame, series: Series, width: Column) -> DataFrame:
     """Every row twice: at its `_phase` in its own `_period`, and as an `_echo` in the next."""
@@ -58,7 +61,7 @@ def with_window_moments(
 
 
 def with_placed_baseline(
-    points: DataFrame, series: Series, window: timedelta | Column
+    points: DataFrame, series: Series, window: timedelta | Column, groups: Groups | None = None
 ) -> DataFrame:
     """Like `with_baseline`, and also add the `PLACEMENT` columns."""
     width = F.lit(micros(window)) if isinstance(window, timedelta) else window
@@ -66,7 +69,7 @@ def with_placed_baseline(
     payload = [name for name in points.columns if name not in (*series.keys, series.value)]
     return with_window_moments(
         echoed.withColumns({name: F.expr(f"if(_echo, NULL, `{name}`)") for name in payload}),
-        Groups.measure(echoed, *series.keys, "_period"),
+        groups or Groups.measure(echoed, *series.keys, "_period"),
         ties=[*series.tie_breaks, series.value],
         value=F.col(series.value),
     ).select(*points.columns, *PLACEMENT, describe(F.col("_history"), "history_size"))
@@ -78,3 +81,34 @@ def with_baseline(points: DataFrame, series: Series, window: timedelta | Column)
     `window` may be a column of microseconds that follows from the series' keys.
     """
     return with_placed_baseline(points, series, window).drop(*PLACEMENT)
+
+
+def with_baselines(points: DataFrame, series: Series, windows: Sequence[timedelta]) -> DataFrame:
+    """Each point's keys and value, once per `window` (in microseconds), with that baseline.
+
+    The points are shuffled once, in long blocks of time that overlap by the longest window. Only
+    inside its block is a point copied for each window, with a number in place of its tie-breaks.
+    """
+    widths, at = list(map(micros, windows)), series.micros(points)
+    own, last = (
+        F.floor(time / (_WINDOWS_PER_BLOCK * max(widths))) for time in (at, at + max(widths))
+    )
+    blocks = points.withColumn("_block", F.explode(F.sequence(own, last)))
+    block = (*series.keys, "_block")
+    trials = replace(series, keys=(*block, "window"))
+
+    def per_window(
+        part: DataFrame, ordered: Series = trials, groups: Groups | None = None
+    ) -> DataFrame:
+        copies = part.withColumn("window", F.explode(F.lit(widths).cast("array<long>")))
+        baselines = with_placed_baseline(copies, ordered, F.col("window"), groups)
+        kept = [*series.keys, "window", series.value, "history_size", "mean", "std"]
+        return baselines.where(F.col("_block") == own).select(*kept)
+
+    def within_tasks(part: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*block).orderBy(*series.order))
+        numbered = part.withColumn("_number", number).drop(*series.tie_breaks)
+        groups = Groups((*trials.keys, "_period"), colocated=True)
+        return per_window(numbered, replace(trials, tie_breaks=("_number",)), groups)
+
+    return Groups.measure(blocks, *block).route(blocks, within_tasks, per_window)

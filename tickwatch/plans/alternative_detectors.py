@@ -1,9 +1,7 @@
 """Detectors whose baseline is harder for a spike or the market to distort, or cheaper to keep."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -19,10 +17,12 @@ from tickwatch.functions.moments import (
 )
 from tickwatch.functions.times import floor_time, micros, utc_date
 from tickwatch.operators.clipping import sigma_clip
-from tickwatch.operators.groups import Groups
+from tickwatch.operators.fading import with_fading_baseline
+from tickwatch.operators.groups import WHOLE_TABLE, Groups
 from tickwatch.operators.joins import lookup
-from tickwatch.operators.ordered import exact_percentile, with_rolling, with_sequence
+from tickwatch.operators.ordered import exact_percentile, with_rolling, with_running, with_sequence
 from tickwatch.operators.recurrence import Baseline, Points, Walk, with_recurrent_baseline
+from tickwatch.operators.summaries import highest
 from tickwatch.plans.detection import TICKS, is_alert, score_series, ticks, with_z_score
 from tickwatch.session import scratch_table
 from tickwatch.settings import DEFAULT_METRIC, DEFAULT_RULE, POLL_INTERVAL, Rule
@@ -60,33 +60,14 @@ def median_alerts(
     )
 
 
-def _fading_walk(weight: float, max_gap: timedelta, min_points: int) -> Walk:
-    longest_gap = micros(max_gap)
-
-    def walk(points: Points, state: list | None) -> tuple[list[Baseline], list]:
-        last_at, seen, mean, variance = state or (-math.inf, 0, 0.0, 0.0)
-        baselines = []
-        for at, value in points:
-            if at - last_at > longest_gap:
-                seen, mean, variance = 0, value, 0.0
-            baselines.append((seen, mean, math.sqrt(variance)))
-            step = value - mean
-            mean += weight * step
-            variance = (1 - weight) * (variance + weight * step * step)
-            # Counting stops once it no longer matters, so that the state forgets where it began.
-            last_at, seen = at, min(seen, min_points) + 1
-        return baselines, [last_at, seen, mean, variance]
-
-    return walk
-
-
 def fading_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE, span: int = 12) -> DataFrame:
     """Anomalies against an exponentially weighted mean and variance with the given `span`.
 
     A gap longer than the rule's window starts the baseline anew.
     """
-    walk = _fading_walk(2 / (span + 1), rule.window, rule.min_points)
-    return _walked_alerts(events, rule, walk).drop("history_size")
+    points = ticks(events, rule.metric)
+    baselines = with_fading_baseline(points, TICKS, 2 / (span + 1), rule.window, rule.min_points)
+    return _alerts(baselines, rule).drop("history_size")
 
 
 def _clean_walk(rule: Rule) -> Walk:
@@ -126,11 +107,11 @@ def _stacked(entries: Sequence[tuple[int, Moments]]) -> list[tuple[int, Moments,
 
 def clean_baseline_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Anomalies against a history that leaves out the ticks that alerted themselves."""
-    return _walked_alerts(events, rule, _clean_walk(rule))
+    points = ticks(events, rule.metric)
+    return _alerts(with_recurrent_baseline(points, TICKS, _clean_walk(rule)), rule)
 
 
-def _walked_alerts(events: DataFrame, rule: Rule, walk: Walk) -> DataFrame:
-    baselines = with_recurrent_baseline(ticks(events, rule.metric), TICKS, walk)
+def _alerts(baselines: DataFrame, rule: Rule) -> DataFrame:
     alerts = with_z_score(baselines, "curr_val", rule.min_points).where(is_alert(rule))
     return alerts.select(*_TICK, "history_size", "mean", "std", "z_score")
 
@@ -140,18 +121,22 @@ def market_adjusted_alerts(
 ) -> DataFrame:
     """Anomalies in each tick's `excess` over the market, so that a common move raises no alerts.
 
-    The `market_val` of a poll interval is the lower median of its coins' latest values. Intervals
-    with fewer than `min_coins` coins have no market, and their ticks are not used.
+    The `market_val` of a poll interval is the lower median of its coins' latest values. One with
+    fewer than `min_coins` coins keeps the last market value before it, or 0 if there is none.
     """
     points = ticks(events, rule.metric).withColumn("slot", floor_time("event_ts", POLL_INTERVAL))
     latest = points.groupBy("slot", "id").agg(
         F.expr("max(struct(event_ts, curr_val)).curr_val AS latest")
     )
-    market = (
+    median = exact_percentile("latest", 50).alias("value")
+    medians = (
         with_sequence(latest, Groups.measure(points, "slot"), ["latest"])
-        .where(F.col("group_size") >= min_coins)
         .groupBy("slot")
-        .agg(exact_percentile("latest", 50).alias("market_val"))
+        .agg(F.when(F.count("*") >= min_coins, F.struct("slot", median)).alias("own"))
+    )
+    earlier = {"earlier": highest("own")}
+    market = with_running(scratch_table(medians), WHOLE_TABLE, ["slot"], earlier).selectExpr(
+        "slot", "coalesce(own.value, earlier.value, 0.0D) AS market_val"
     )
     adjusted = lookup(points, scratch_table(market), ["slot"], "inner").drop("slot")
     excesses = adjusted.withColumn("excess", F.expr("curr_val - market_val"))

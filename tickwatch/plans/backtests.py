@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.functions.times import utc_date
-from tickwatch.operators.trailing import with_baseline
+from tickwatch.operators.trailing import with_baselines
 from tickwatch.plans.detection import (
     TICKS,
     is_alert,
@@ -31,15 +32,12 @@ def compare_settings(
     rule: Rule = DEFAULT_RULE,
 ) -> DataFrame:
     """How many ticks and coins each pair of window and threshold would have flagged."""
-    trials = ticks(events, rule.metric).withColumn(
-        "window_minutes", F.explode(F.lit(list(window_minutes)))
-    )
-    series = replace(TICKS, keys=("window_minutes", "id"))
-    baselines = with_baseline(trials, series, F.expr("window_minutes * 60000000L"))
+    windows = [timedelta(minutes=minutes) for minutes in window_minutes]
+    baselines = with_baselines(ticks(events, rule.metric), TICKS, windows)
     alerts = F.array(*(F.count_if(F.col("z_score") > threshold) for threshold in thresholds))
     counts = (
         with_z_score(baselines, "curr_val", rule.min_points)
-        .groupBy(*series.keys)
+        .groupBy(F.expr("int(window DIV 60000000) AS window_minutes"), "id")
         .agg(
             F.count("z_score").alias("judged"),
             F.map_from_arrays(F.lit(list(thresholds)), alerts).alias("by_threshold"),

@@ -7,10 +7,14 @@ WITH points AS (
 latest AS (
     SELECT slot, id, last(own_val ORDER BY event_ts, own_val) AS own_val FROM points GROUP BY ALL
 ),
-market AS (
+medians AS (
     SELECT slot, list_sort(list(own_val))[(count(*) + 1) // 2] AS market_val
     FROM latest GROUP BY slot HAVING count(*) >= 3
 ),
+market AS (
+    SELECT s.slot, coalesce(market_val, 0) AS market_val
+    FROM (SELECT DISTINCT slot FROM points) s ASOF LEFT JOIN medians m ON s.slot >= m.slot
+),
 -- The tie-break also carries the two values through the scoring.
 ticks AS (
     SELECT '' AS trial, INTERVAL 1 HOUR AS width, id, event_ts, own_val - market_val AS curr_val,
