@@ -8,13 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, rows_of
-from tickwatch.jobs import backfill, ingest, load, merge, reports
+from tickwatch.jobs import backfill, cycle, housekeeping, ingest, load, merge, reports
 from tickwatch.plans.cardinality import daily_sketches, estimate_range
 from tickwatch.plans.dashboard import AlertFilter, most_alerted_coins
 from tickwatch.schemas import EVENT
-from tickwatch.sources.data_files import TICK_FILES, typed_rows
+from tickwatch.session import shared_folder
+from tickwatch.sources.data_files import FILE_KINDS, TICK_FILES, typed_rows
+from tickwatch.sources.filesystem import Folder
 from tickwatch.sources.output_root import ArchivedOutput, OutputFolder
-from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, MANIFEST_TABLE, Transaction
+from tickwatch.sources.warehouse import (
+    ALERTS_TABLE,
+    EVENTS_TABLE,
+    MANIFEST_TABLE,
+    Transaction,
+    Warehouse,
+)
+from tickwatch.streaming.file_load import start_folder_load
+from tickwatch.streaming.runner import Checkpoint, await_all
 
 TICKS, ALERTS = "raw_output/event_dt=2025-03-01", "alerts/event_dt=2025-03-01"
 
@@ -75,8 +85,73 @@ def test_a_retry_after_a_crash_loads_no_file_twice(
     assert (ids(warehouse, EVENTS_TABLE), ids(warehouse, ALERTS_TABLE)) == ([1], [2])
 
 
-def test_lines_of_a_large_file_keep_their_numbers(output, land):
+@pytest.mark.parametrize("loader", ["all", "new", "stream"])
+def test_a_real_folder_loads_the_same_rows_as_its_table(
+    spark, snapshot, tmp_path, warehouse, loader
+):
+    names = [f"{TICKS}/_c [1] 100%.csv", f"{TICKS}/_a=b.csv", f"{ALERTS}/_metadata.csv"]
+    more = [(name, None, "id,name\n77,币") for name in names] + [(f"{TICKS}/_empty.csv", None, "")]
+    files = snapshot.files.union(spark.createDataFrame(more, snapshot.files.schema))
+    for name, _, content in files.collect():
+        (tmp_path / "out put" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "out put" / name).write_bytes(content.encode())
+    root = OutputFolder(spark, str(tmp_path / "out put"), max_file_bytes=8000)
+    if loader == "stream":
+        await_all(start_folder_load(root, Checkpoint(str(tmp_path / "progress"), None), warehouse))
+    else:
+        getattr(load, f"load_{loader}")(root, warehouse)
+    for kind in FILE_KINDS:
+        expected = rows_of(typed_rows(files, kind).select(*kind.schema.names))
+        assert_same_rows(warehouse.read(kind.table).select(*kind.schema.names), expected)
+
+
+def test_loads_leave_no_scratch_tables(spark, output, warehouse, land):
+    land(f"{TICKS}/a.csv", "id", "1")
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.entries())
+    assert [load.load_new(output, warehouse) for _ in range(2)] == [1, 0]
+    assert set(shared.entries()) <= before
+
+
+def test_a_cycle_audits_and_refreshes_and_a_second_one_changes_nothing(
+    spark, tmp_path, output, warehouse, land
+):
+    land(f"{TICKS}/_a.csv", "event_id,id,symbol,price", "e,1,BTC,10", "f,1,BTC,20")
+    land(f"{ALERTS}/a.csv", "event_id,id,z_score", "gone,1,4")
+    target, results = Warehouse(spark, str(tmp_path / "target")), []
+    names = ["orphan_alerts", "inconsistent_alerts", "filter_bounds", "price_axes", "headline"]
+    for _ in range(2):
+        cycle.run_cycle(output, warehouse, target)
+        results.append({name: target.read(name).collect() for name in names})
+    assert results[0] == results[1] and all(len(rows) == 1 for rows in results[0].values())
+    assert results[0]["price_axes"] == [(1, 10, 20, 7, 23)]
+    assert target.read("misidentified_events").count() == 2
+
+
+def test_housekeeping_never_makes_a_file_load_twice(tmp_path, output, warehouse, land):
+    def cleared():
+        paths = housekeeping.housekeep(output, warehouse, date(2025, 3, 2)).collect()
+        return sorted(row.file_path.split("/")[-1] for row in paths)
+
+    old = land(f"{TICKS}/old.csv", "event_id,id", "a,1")
+    for number in (2, 3):
+        land(f"raw_output/event_dt=2025-03-02/{number}.csv", "event_id,id", f"{number},{number}")
+        load.load_new(output, warehouse)
+    land("raw_output/event_dt=2025-03-02/unloaded.csv", "event_id,id", "2,4")
+    assert cleared() == cleared() == ["2.csv", "3.csv", "old.csv"]
+    assert old.exists() and len(list(tmp_path.glob("warehouse/raw_events/**/*.parquet"))) == 1
+    assert load.load_new(output, warehouse) == 1
+    assert ids(warehouse, EVENTS_TABLE) == [2, 3, 4]
+    old.unlink()
+    assert cleared() == ["2.csv", "3.csv", "unloaded.csv"]
+    assert warehouse.read(MANIFEST_TABLE).count() == 3
+
+
+@pytest.mark.parametrize("max_file_bytes", [1 << 20, 4000], ids=["whole", "in_pieces"])
+def test_lines_of_a_large_file_keep_their_numbers(spark, tmp_path, land, max_file_bytes):
     land(f"{TICKS}/large.csv", "id", *range(2, 9001))
+    output = OutputFolder(spark, str(tmp_path / "output"), max_file_bytes=max_file_bytes)
+    assert max(len(piece.content) for piece in output.files().collect()) <= max_file_bytes
     rows = typed_rows(output.files(), TICK_FILES).select("line_number", "id").collect()
     assert sorted(rows) == [(number, number) for number in range(2, 9001)]
 
@@ -216,4 +291,6 @@ def test_the_most_alerted_list_stays_full_when_the_sketch_overflows(spark):
     counts = Counter(row.id for row in alerts.collect())
     top = most_alerted_coins(alerts).orderBy("position").collect()
     assert len({row.id for row in top}) == 10 and {top[0].id, top[1].id} == {-1, -2}
-    assert all(abs(row.estimated_alerts - counts[row.id]) <= 60 for row in top)
+    assert all(row.estimated_alerts == counts[row.id] for row in top)
+    even = most_alerted_coins(spark.range(150_000).selectExpr("id % 50000 AS id"))
+    assert [row.estimated_alerts for row in even.collect()] == [3] * 10

@@ -1,29 +1,43 @@
 """The command line, from listing responses to the dashboard."""
 
+import json
+
 import pytest
 
 from tests.support import frame, minute, sample_folder
 from tickwatch.cli import main
+from tickwatch.plans.detection import find_alerts
 from tickwatch.queries.catalog import all_queries
 from tickwatch.schemas import MESSAGE
+from tickwatch.settings import DEFAULT_ADMISSION
+from tickwatch.sources.messages import admitted_events
 from tickwatch.sources.topics import FolderTopic
 from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, Warehouse
 
 
-def test_the_commands_work_on_each_others_output(spark, tmp_path, warehouse, capsys):
-    def run(command, *folders):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    def run_command(command, *folders):
         paths = [part for name in folders for part in (f"--{name}", str(tmp_path / name))]
         main([*command.split(), *paths])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_the_commands_work_on_each_others_output(spark, tmp_path, warehouse, run):
     responses = f"--responses {sample_folder('sf0.01')}/listing_responses.parquet"
     run(f"publish {responses}", "topic")
-    run("detect --once --lateness-hours 1", "topic", "output", "checkpoint")
+    run("detect --once", "topic", "output", "checkpoint")
+    run("finish", "topic")
+    for window_hours in (1, 3, 0.5):
+        run(f"detect --once --window-hours {window_hours}", "topic", "output", "checkpoint")
     run("load", "output", "warehouse")
     assert run("load", "output", "warehouse") == "loaded 0 files\n"
-    published = spark.read.parquet(str(tmp_path / "topic")).count()
-    assert warehouse.read(EVENTS_TABLE).count() == published
-    assert not warehouse.read(ALERTS_TABLE).isEmpty()
+    published = FolderTopic(spark, str(tmp_path / "topic")).read()
+    assert warehouse.read(EVENTS_TABLE).count() == published.count()
+    in_batch = find_alerts(admitted_events(published, DEFAULT_ADMISSION.lateness))
+    assert warehouse.read(ALERTS_TABLE).count() == in_batch.count() > 100
 
     run("rescore --day 2025-03-27 --metric price", "warehouse")
     rescored = warehouse.read(ALERTS_TABLE).where("event_dt = '2025-03-27'")
@@ -31,6 +45,28 @@ def test_the_commands_work_on_each_others_output(spark, tmp_path, warehouse, cap
     assert "most_alerted_symbol" in run("dashboard --min-z 2", "warehouse", "target")
     run("report --day 2025-03-26 --panels 3", "output", "target")
     assert Warehouse(spark, str(tmp_path / "target")).read("report_panels").count() == 3
+    assert "misidentified_events: 0" in run("audit", "warehouse", "target")
+    assert "correlation" in run("lead-lag", "warehouse", "target")
+    assert "event_dt=2025-03-26" in run("housekeep --first-day 2025-03-27", "output", "warehouse")
+
+
+def test_a_prompt_alert_reaches_the_dashboard_and_the_report(spark, tmp_path, run):
+    quotes = [
+        {"id": 7, "symbol": "X", "price": price, "last_updated": minute(at).isoformat()}
+        for at, price in enumerate([1.0, 3.0, 9.0])
+    ]
+    arrival = {"msg_partition": 0, "received_at": minute(3)}
+    messages = [
+        {**arrival, "msg_offset": k, "msg_value": json.dumps(q)} for k, q in enumerate(quotes)
+    ]
+    FolderTopic(spark, str(tmp_path / "topic")).publish(frame(spark, MESSAGE, messages))
+    run("detect --once --prompt --metric price --min-points 1", "topic", "output", "checkpoint")
+    run("cycle", "output", "warehouse", "target")
+    run("report --day 2025-03-01", "output", "target")
+    target = Warehouse(spark, str(tmp_path / "target"))
+    assert target.read("headline").collect() == [(1, 7, "X", 7.0, 1)]
+    points = target.read("report_points").orderBy("position").collect()
+    assert [point.point_value for point in points] == [1.0, 3.0, 9.0]
 
 
 def test_streams_fill_the_warehouse_from_a_topic_and_from_files(spark, tmp_path, warehouse, land):

@@ -83,7 +83,7 @@ def test_an_alert_line_lists_its_history_in_order(spark):
         lambda: DetectorSettings("output", "checkpoint", Rule(metric="name")),
         lambda: DetectorSettings("output", "checkpoint", Rule(window=timedelta(hours=3))),
         lambda: DetectorSettings("output", "checkpoint", trigger=timedelta(0)),
-        lambda: DetectorSettings("output", "checkpoint", state_partitions=0),
+        lambda: Admission(silence=timedelta(hours=-1)),
     ],
 )
 def test_invalid_settings_are_refused(build):

@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,8 @@ from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
 from tickwatch.queries import dashboard, detection, ingestion, loading, modelling, quality, streams
 from tickwatch.queries.sql import reference_sql
 from tickwatch.schemas import QUOTE, QUOTE_METRICS
+from tickwatch.session import temporary_conf
+from tickwatch.streaming.replay import REPLAY_BATCH_ROWS
 
 HOUR = timedelta(hours=1)
 TICKS = """
@@ -270,14 +272,25 @@ def test_early_warning_beats_the_training_share_on_held_out_days(spark):
     assert error <= 0.9 * np.mean((share - labels) ** 2)
 
 
-def test_changed_settings_take_over_without_a_gap_or_a_lost_history(spark, folder):
-    alerts = rows_of(streams.stream_change_settings(spark, folder))
-    first_new = min(row["event_ts"] for row in alerts if row["metric_name"] == "price")
-    switch = first_new.replace(minute=0, second=0, microsecond=0)
-    # Half of the odd snapshot arrives within three hours, so it releases nothing before the switch.
-    if folder == sample_folder("sf0.01"):
-        assert min(row["event_ts"] for row in alerts) < switch
+def test_the_rule_changes_at_its_default_time(spark):
+    folder = sample_folder("sf0.01")
+    assert_rule_changes_at(
+        streams.RULE_CHANGE, streams.stream_change_settings(spark, folder), folder
+    )
+
+
+@pytest.mark.parametrize("deliveries", [2, 4, 7])
+def test_changed_settings_take_over_without_a_gap_or_a_lost_history(spark, odd_folder, deliveries):
+    switch = datetime(2025, 3, 8, 0, 20, tzinfo=timezone.utc)
+    batch_rows = math.ceil(len(run_sql("FROM topic_messages", odd_folder)) / (deliveries - 1))
+    with temporary_conf(spark, {REPLAY_BATCH_ROWS: str(batch_rows)}):
+        result = streams.stream_change_settings(spark, odd_folder, switch)
+    assert_rule_changes_at(switch, result, odd_folder)
+
 
+def assert_rule_changes_at(switch, result, folder):
+    alerts = rows_of(result)
+    assert len({row["metric_name"] for row in alerts}) == 2
     columns = ", ".join(alerts[0])
     expected = f"""
         SELECT {columns} FROM ({reference_sql("stream_zscore_alerts")}) WHERE event_ts < '{switch}'

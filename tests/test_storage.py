@@ -9,8 +9,8 @@ from tickwatch.schemas import DATE, EVENT, MESSAGE, QUOTE, WHOLE, record
 from tickwatch.session import shared_folder, temporary_table
 from tickwatch.sources.csv_folders import CsvFolder
 from tickwatch.sources.filesystem import Folder
-from tickwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from tickwatch.sources.warehouse import Warehouse
+from tickwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, without_end_marker
+from tickwatch.sources.warehouse import MAX_FOLDERS_PER_PARTITION, Warehouse
 
 DATED = record(id=WHOLE, event_dt=DATE)
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
@@ -61,6 +61,60 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, warehouse):
     assert set(warehouse.read("a").inputFiles()) < set(before.inputFiles())
 
 
+def test_two_hundred_commits_leave_a_bounded_number_of_folders_and_versions(spark, tmp_path):
+    warehouse, kept_versions = Warehouse(spark, str(tmp_path), kept_versions=5), 5
+    for number in range(200):
+        with warehouse.transaction() as tables:
+            tables.append(
+                "a", spark.sql(f"SELECT {number} id, DATE '{FIRST}' event_dt"), "event_dt"
+            )
+        assert len(tables.folders()) <= MAX_FOLDERS_PER_PARTITION
+        assert len(list(tmp_path.glob("a/*"))) <= MAX_FOLDERS_PER_PARTITION + 2 + kept_versions
+        assert len(list(tmp_path.glob("_versions/*.json"))) <= 1 + kept_versions
+    assert sorted(row.id for row in warehouse.read("a").collect()) == list(range(200))
+
+
+def test_folding_leaves_a_large_folder_alone(spark, warehouse):
+    large = set(
+        warehouse.store("a", spark.range(100_000).selectExpr("xxhash64(id) id")).inputFiles()
+    )
+    with warehouse.transaction() as tables:
+        for _ in range(MAX_FOLDERS_PER_PARTITION):
+            tables.append("a", spark.range(0, 1, 1, 1))
+    assert len(tables.folders()) == 2 and large < set(warehouse.read("a").inputFiles())
+
+
+def test_what_another_run_wrote_is_listed_but_never_removed(spark, tmp_path):
+    first_run = Warehouse(spark, str(tmp_path)).store("a", dated(spark, FIRST, SECOND), "event_dt")
+    warehouse = Warehouse(spark, str(tmp_path), kept_versions=0)
+    with warehouse.transaction() as tables:
+        tables.replace_days("a", dated(spark), [FIRST])
+    assert first_run.count() == 2
+    assert [
+        path.split("/")[-1] for path in warehouse.leftovers()
+    ] == ["1.json", f"event_dt={FIRST}"]
+
+
+def test_a_slow_writer_fails_even_if_the_version_after_its_own_is_gone(spark, tmp_path):
+    slow, fast = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path), kept_versions=0)
+    with pytest.raises(FileExistsError), slow.transaction() as tables:
+        tables.append("a", spark.range(1))
+        for size in (2, 3):
+            fast.store("a", spark.range(size))
+
+
+def test_files_are_bounded_in_bytes_and_only_the_last_seal_stays(spark, tmp_path):
+    lines = spark.range(600).selectExpr(
+        "repeat('\"', int(id * id % 3000)) name", f"DATE '{FIRST}' event_dt"
+    )
+    folder = CsvFolder(spark, str(tmp_path), lines.schema, max_bytes=200_000)
+    for batch in "abc":
+        folder.append_by_date(lines, batch=batch)
+    assert max(path.stat().st_size for path in tmp_path.glob("event_dt=*/*.csv")) <= 200_000
+    assert folder.read().where("name IS NOT NULL").count() == 3 * lines.where("name != ''").count()
+    assert [path.name for path in tmp_path.glob("_batches/*")] == ["c"]
+
+
 def test_csv_gives_back_text_numbers_and_times(spark, tmp_path):
     names = [" padded ", 'a,"b"', "back\\slash\\", '\\"', "币 🚀", "#comment", "None", "name", "\t"]
     odd = {"price": 0.1 + 0.2, "volume_24h": 5e-324, "last_updated": minute(1e-6 / 60)}
@@ -127,6 +181,16 @@ def test_kafka_records_become_messages(spark):
     assert list(rows_of(messages)[0].values()) == [7, 2, minute(0), "Ξ", "{}"]
 
 
+def test_a_kafka_end_marker_is_known_by_its_key(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "publish", lambda _, rows: sent.append(rows))
+    KafkaTopic(spark, "broker.invalid", "quotes").finish()
+    records = sent[0].selectExpr(
+        "msg_key key", "msg_value value", "0 partition", "0L offset", "now() timestamp"
+    )
+    assert records.count() == 1 and without_end_marker(from_kafka_records(records)).isEmpty()
+
+
 def test_kafka_credentials_are_escaped_and_never_shown(spark):
     # The server and the credentials are made up for this test.
     topic = KafkaTopic(spark, "broker.invalid:9092", "quotes", "reader", 'pass"word')

@@ -5,15 +5,16 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwatch.jobs import backfill, ingest, load, merge, reports
+from tickwatch.jobs import backfill, cycle, housekeeping, ingest, load, merge, reports
 from tickwatch.plans.dashboard import DEFAULT_MIN_Z, AlertFilter
 from tickwatch.plans.evidence import DEFAULT_BAND_WIDTH
 from tickwatch.queries.catalog import all_queries
 from tickwatch.schemas import LISTING_RESPONSE, QUOTE_METRICS
-from tickwatch.session import build_session
+from tickwatch.session import build_session, scratch_scope
 from tickwatch.settings import (
     DEFAULT_ADMISSION,
     DEFAULT_RULE,
@@ -25,10 +26,10 @@ from tickwatch.settings import (
 from tickwatch.sources.listings import landed_responses
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import FolderTopic, KafkaTopic, Topic
-from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, Warehouse
+from tickwatch.sources.warehouse import EVENTS_TABLE, Warehouse
 from tickwatch.streaming import on_arrival, quote_tables
 from tickwatch.streaming.detector import run_detector
-from tickwatch.streaming.file_load import start_file_load
+from tickwatch.streaming.file_load import start_folder_load
 from tickwatch.streaming.publishing import start_publishing
 from tickwatch.streaming.runner import Checkpoint, await_all
 
@@ -37,13 +38,13 @@ Command = Callable[[SparkSession, Namespace], None]
 # Takes a subcommand's name, its `Command` and the names of its paths.
 AddCommand = Callable[..., ArgumentParser]
 
-# The tables that can follow the topic, with the stream that keeps each one current.
-_FOLLOWERS = {
-    on_arrival.IMMEDIATE_ALERTS_TABLE: on_arrival.start_immediate_alerts,
-    quote_tables.DISTINCT_TICKS_TABLE: quote_tables.start_distinct_ticks,
-    quote_tables.LATEST_QUOTES_TABLE: quote_tables.start_latest_quotes,
-    quote_tables.STRETCHES_TABLE: quote_tables.start_activity_stretches,
-}
+# The tables that can follow the topic.
+_FOLLOWERS = (
+    on_arrival.IMMEDIATE_ALERTS_TABLE,
+    quote_tables.DISTINCT_TICKS_TABLE,
+    quote_tables.LATEST_QUOTES_TABLE,
+    quote_tables.STRETCHES_TABLE,
+)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
@@ -57,6 +58,14 @@ def _rule(args: Namespace) -> Rule:
     return Rule(args.metric, args.window_hours, args.min_points, args.threshold)
 
 
+def _admission(args: Namespace) -> Admission:
+    return Admission(args.lateness_hours, args.reorder_hours, args.silence_hours)
+
+
+def _alert_filter(args: Namespace) -> AlertFilter:
+    return AlertFilter(args.first_day, args.last_day, args.min_z)
+
+
 def _trigger(args: Namespace) -> timedelta | None:
     return None if args.once else timedelta(seconds=args.trigger_seconds)
 
@@ -77,6 +86,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         await_all(start_publishing(responses, Checkpoint(args.checkpoint, _trigger(args)), topic))
 
 
+def _finish(spark: SparkSession, args: Namespace) -> None:
+    """Mark the topic's end, so that its streams stop waiting for stragglers."""
+    _topic(spark, args).finish()
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Append the quotes in landed listing responses to a CSV archive."""
     ingest.archive_listings(_responses(spark, args), args.target)
@@ -88,24 +102,38 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
         args.output,
         args.checkpoint,
         _rule(args),
-        Admission(args.lateness_hours),
+        _admission(args),
         timeout=args.timeout_hours or args.window_hours,
         release_period=args.release_hours,
         trigger=_trigger(args),
+        prompt=args.prompt,
+        rule_since=args.rule_since,
     )
-    run_detector(_topic(spark, args).stream(), settings)
+    topic = _topic(spark, args)
+    run_detector(topic.stream(), settings, topic.read())
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one table of the warehouse current from the topic."""
-    start, checkpoint = _FOLLOWERS[args.table], Checkpoint(args.checkpoint, _trigger(args))
-    await_all(start(_topic(spark, args).stream(), checkpoint, Warehouse(spark, args.warehouse)))
+    topic, admission = _topic(spark, args), _admission(args)
+    checkpoint = Checkpoint(args.checkpoint, _trigger(args))
+    common = (topic.stream(), checkpoint, Warehouse(spark, args.warehouse))
+    match args.table:
+        case on_arrival.IMMEDIATE_ALERTS_TABLE:
+            query = on_arrival.start_immediate_alerts(*common, _rule(args), admission, topic.read())
+        case quote_tables.DISTINCT_TICKS_TABLE:
+            query = quote_tables.start_distinct_ticks(*common, admission)
+        case quote_tables.STRETCHES_TABLE:
+            query = quote_tables.start_activity_stretches(*common, args.window_hours, admission)
+        case _:
+            query = quote_tables.start_latest_quotes(*common)
+    await_all(query)
 
 
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load tick and alert files as they land, in place of a scheduled load."""
-    files, warehouse = OutputFolder(spark, args.output).stream(), Warehouse(spark, args.warehouse)
-    await_all(start_file_load(files, Checkpoint(args.checkpoint, _trigger(args)), warehouse))
+    output, warehouse = OutputFolder(spark, args.output), Warehouse(spark, args.warehouse)
+    await_all(start_folder_load(output, Checkpoint(args.checkpoint, _trigger(args)), warehouse))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +153,15 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     load.compact_ticks(OutputFolder(spark, args.output), Warehouse(spark, args.warehouse)).show()
 
 
+def _housekeep(spark: SparkSession, args: Namespace) -> None:
+    """Expire old days, and print the paths of files and folders that are no longer needed."""
+    output, warehouse = OutputFolder(spark, args.output), Warehouse(spark, args.warehouse)
+    for cleared in housekeeping.housekeep(output, warehouse, args.first_day).toLocalIterator():
+        print(f"{args.output}/{cleared.file_path}")
+    for path in warehouse.leftovers():
+        print(path)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write the alert files that are missing for the warehouse's ticks."""
     events = Warehouse(spark, args.warehouse).read(EVENTS_TABLE)
@@ -140,9 +177,27 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables behind the dashboard."""
     source, target = Warehouse(spark, args.warehouse), Warehouse(spark, args.target)
-    events, alerts = source.read(EVENTS_TABLE), source.read(ALERTS_TABLE)
-    alert_filter = AlertFilter(args.first_day, args.last_day, args.min_z)
-    reports.refresh_dashboard(events, alerts, target, alert_filter, args.symbol).show()
+    events, alerts = cycle.loaded_tables(source)
+    reports.refresh_dashboard(events, alerts, target, _alert_filter(args), args.symbol).show()
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Store the warehouse's orphan alerts, wrong alert statistics and wrong event ids."""
+    findings = cycle.audit(Warehouse(spark, args.warehouse), Warehouse(spark, args.target))
+    print("\n".join(f"{name}: {count}" for name, count in findings.items()))
+
+
+def _cycle(spark: SparkSession, args: Namespace) -> None:
+    """Load new files, audit the tables and refresh the dashboard."""
+    source, target = Warehouse(spark, args.warehouse), Warehouse(spark, args.target)
+    output = OutputFolder(spark, args.output)
+    cycle.run_cycle(output, source, target, _alert_filter(args), args.symbol).show()
+
+
+def _lead_lag(spark: SparkSession, args: Namespace) -> None:
+    """Study how one symbol's moves echo in its own coin and in all others."""
+    events, _ = cycle.loaded_tables(Warehouse(spark, args.warehouse))
+    reports.study_symbol(events, Warehouse(spark, args.target), args.symbol, args.metric).show()
 
 
 def _study(spark: SparkSession, args: Namespace) -> None:
@@ -183,6 +238,11 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _PATHS = {
     "responses": "a folder with one .json file per listing response, or a .parquet table of them",
     "output": "the detector's output root",
@@ -213,18 +273,44 @@ def _add_rule(parser: ArgumentParser) -> None:
     parser.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
 
 
+def _add_admission(parser: ArgumentParser) -> None:
+    purposes = {
+        "lateness": "how long after its own time a quote may reach the broker",
+        "reorder": "how far the broker's times may go back within a partition",
+        "silence": "how long a partition that brings nothing is waited for",
+    }
+    for name, purpose in purposes.items():
+        default = getattr(DEFAULT_ADMISSION, name)
+        parser.add_argument(f"--{name}-hours", type=_hours, default=default, help=purpose)
+
+
+def _add_filters(parser: ArgumentParser) -> None:
+    parser.add_argument("--first-day", type=date.fromisoformat)
+    parser.add_argument("--last-day", type=date.fromisoformat)
+    parser.add_argument("--min-z", type=float, default=DEFAULT_MIN_Z)
+    parser.add_argument("--symbol")
+
+
 def _add_feed_commands(command: AddCommand) -> None:
     publish = command("publish", _publish, "responses")
     publish.add_argument("--checkpoint", help="keep running, and publish only new responses")
     _add_topic(publish)
     _add_trigger(publish)
+    _add_topic(command("finish", _finish))
     command("archive", _archive, "responses", "target")
 
     detect = command("detect", _detect, "output", "checkpoint")
     _add_topic(detect)
     _add_rule(detect)
     detect.add_argument("--timeout-hours", type=_hours, help="default: the window")
-    detect.add_argument("--lateness-hours", type=_hours, default=DEFAULT_ADMISSION.lateness)
+    detect.add_argument("--prompt", action="store_true", help="judge each tick as it arrives")
+    detect.add_argument(
+        "--rule-since",
+        type=_utc_time,
+        metavar="TIME",
+        help="ticks before this time keep the rule of the previous run",
+    )
+    _add_admission(detect)
     detect.add_argument(
         "--release-hours",
         type=_hours,
@@ -236,6 +322,8 @@ def _add_feed_commands(command: AddCommand) -> None:
     follow = command("follow", _follow, "warehouse", "checkpoint")
     follow.add_argument("table", choices=_FOLLOWERS)
     _add_topic(follow)
+    _add_rule(follow)
+    _add_admission(follow)
     _add_trigger(follow)
 
 
@@ -244,6 +332,8 @@ def _add_warehouse_commands(command: AddCommand) -> None:
     loader.add_argument("--mode", choices=["new", "all", "merge"], default="new")
     _add_trigger(command("stream-load", _stream_load, "output", "warehouse", "checkpoint"))
     command("compact", _compact, "output", "warehouse")
+    housekeep = command("housekeep", _housekeep, "output", "warehouse")
+    housekeep.add_argument("--first-day", type=date.fromisoformat, required=True, help="to be kept")
     _add_rule(command("backfill", _backfill, "warehouse", "output"))
 
     rescore = command("rescore", _rescore, "warehouse")
@@ -252,13 +342,14 @@ def _add_warehouse_commands(command: AddCommand) -> None:
 
 
 def _add_reporting_commands(command: AddCommand) -> None:
-    dashboard = command("dashboard", _dashboard, "warehouse", "target")
-    dashboard.add_argument("--first-day", type=date.fromisoformat)
-    dashboard.add_argument("--last-day", type=date.fromisoformat)
-    dashboard.add_argument("--min-z", type=float, default=DEFAULT_MIN_Z)
-    dashboard.add_argument("--symbol")
+    _add_filters(command("dashboard", _dashboard, "warehouse", "target"))
+    command("audit", _audit, "warehouse", "target")
+    _add_filters(command("cycle", _cycle, "output", "warehouse", "target"))
 
     _add_metric(command("study", _study, "output", "target"))
+    lead_lag = command("lead-lag", _lead_lag, "warehouse", "target")
+    lead_lag.add_argument("--symbol")
+    _add_metric(lead_lag)
 
     report = command("report", _report, "output", "target")
     report.add_argument("--day", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
@@ -275,6 +366,12 @@ def _add_reporting_commands(command: AddCommand) -> None:
     query.add_argument("--save", metavar="PATH", help="write the result to this new folder")
 
 
+def _in_session(run: Command, args: Namespace) -> None:
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands; each sets `run` to a function of the parsed arguments."""
     parser = ArgumentParser(prog="tickwatch", description=__doc__)
@@ -282,7 +379,7 @@ def build_parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *paths: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=lambda args: run(build_session(), args))
+        subparser.set_defaults(run=partial(_in_session, run))
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, help=_PATHS[path])
         return subparser

@@ -27,11 +27,15 @@ _TRACEABLE_EVENT = (*_MESSAGE_ID, *(name for name in EVENT.names if name != "pro
 def publish_listings(responses: DataFrame, topic: Topic) -> None:
     """Publish one keyed message per listed quote.
 
-    A topic without a broker keeps the response as the message's partition, and the quote's position
-    in it as the offset.
+    A topic without a broker has one partition, and its offsets follow from `response_id` and the
+    quote's `position`. It also keeps those two columns if its schema has them.
     """
-    origin = {"response_id": "msg_partition", "position": "msg_offset", "fetched_at": "received_at"}
-    topic.publish(with_encoded_message(listed_quotes(responses)).withColumnsRenamed(origin))
+    place = {
+        "received_at": F.col("fetched_at"),
+        "msg_partition": F.lit(0),
+        "msg_offset": F.expr("shiftleft(response_id, 24) | position"),
+    }
+    topic.publish(with_encoded_message(listed_quotes(responses)).withColumns(place))
 
 
 def archive_listings(responses: DataFrame, path: str) -> CsvFolder:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.operators.joins import lookup
 from tickwatch.schemas import EVENT, LOADED_FILE
-from tickwatch.session import scratch_table
+from tickwatch.session import scratch_scope, scratch_table
 from tickwatch.sources.data_files import (
     FILE_KINDS,
     TICK_FILES,
@@ -43,9 +43,9 @@ def load_new(root: OutputRoot, warehouse: Warehouse) -> int:
     backlog beyond what the root can read at once takes several such transactions.
     """
     loaded, limit = 0, root.max_named_files
-    found = root.files().where(is_data_file()).select("file_path")
+    found = root.paths().where(is_data_file())
     while True:
-        with warehouse.transaction() as tables:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as tables:
             new = found.join(tables.read(MANIFEST_TABLE, LOADED_FILE), "file_path", "left_anti")
             # Written down first, so that a file that lands meanwhile is neither loaded nor listed.
             paths = scratch_table(new if limit is None else new.limit(limit))
@@ -66,8 +66,9 @@ def compact_ticks(root: OutputRoot, warehouse: Warehouse) -> DataFrame:
     """
     files = root.files(TICK_FILES.folder).where(is_data_file())
     expected = scratch_table(
-        files.select(folder_date().alias("event_dt"), data_line_count().alias("lines"))
-        .groupBy("event_dt")
+        files.groupBy("file_path")
+        .agg(F.sum(data_line_count()).alias("lines"))
+        .groupBy(folder_date().alias("event_dt"))
         .agg(F.count_if(F.col("lines") > 0).alias("source_files"), F.sum("lines").alias("lines"))
     )
     with warehouse.transaction() as tables:

@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwatch.functions.columns import present
-from tickwatch.plans import charts, dashboard, evidence, labels, tuning
+from tickwatch.plans import charts, dashboard, evidence, labels, lead_lag, tuning
 from tickwatch.plans.dashboard import DEFAULT_FILTER, AlertFilter
+from tickwatch.plans.detection import ticks
 from tickwatch.session import concurrently, scratch_table
 from tickwatch.settings import DEFAULT_METRIC
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, typed_rows
@@ -33,6 +35,8 @@ def refresh_dashboard(
             lambda: tables.replace("alerts_by_date", dashboard.alerts_by_date(selected)),
             lambda: tables.replace("recent_alerts", dashboard.recent_alerts(selected, symbols)),
             lambda: tables.replace("coin_chart", chart),
+            lambda: tables.replace("filter_bounds", dashboard.filter_bounds(alerts, symbols)),
+            lambda: tables.replace("price_axes", charts.price_axes(events)),
         )
         return tables.read("headline")
 
@@ -58,6 +62,27 @@ def study_thresholds(
         return tables.read("threshold_findings")
 
 
+def study_symbol(
+    events: DataFrame, target: Warehouse, symbol: str | None = None, metric: str = DEFAULT_METRIC
+) -> DataFrame:
+    """Store the autocorrelation of a symbol's ticks, and return how its coin echoes in every coin.
+
+    The coin is the smallest id with a tick of that symbol, by default the dashboard's symbol.
+    """
+    points = ticks(events, metric, "symbol")
+    leader, symbol = labels.find_coin(points, symbol) or (None, None)
+    echoes = lead_lag.cross_correlation(points, leader).select(
+        F.lit(symbol).cast("string").alias("leader_symbol"),
+        F.lit(leader).cast("bigint").alias("leader_id"),
+        "*",
+    )
+    own_ticks = events.where(F.col("symbol") == F.lit(symbol))
+    with target.transaction() as tables:
+        tables.replace("symbol_autocorrelation", tuning.autocorrelation(own_ticks, metric))
+        tables.replace("lead_lag", echoes)
+        return tables.read("lead_lag")
+
+
 def report_day(
     root: OutputRoot,
     target: Warehouse,

@@ -6,14 +6,15 @@ binary digits of the run's number as in a Fenwick tree. So a period that arrived
 pass, and the worst disorder a logarithmic number; no points are ever paired.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.functions.history_lists import format_list
 from tickwatch.functions.moments import describe, merge_all
-from tickwatch.functions.times import micros
+from tickwatch.functions.times import micros, shifted
 from tickwatch.operators.groups import Groups
 from tickwatch.operators.ordered import with_previous, with_running
 from tickwatch.operators.series import Series
@@ -21,6 +22,8 @@ from tickwatch.operators.summaries import total
 from tickwatch.operators.trailing import with_echoes, with_window_moments
 from tickwatch.session import checkpoint
 
+_SLICES_PER_WINDOW = 12
+
 
 def _with_runs(echoed: DataFrame, series: Series, arrival: Sequence[str]) -> DataFrame:
     """Add `_run`, numbered from 0 within each period, and the period's `_last_run`."""
@@ -70,3 +73,41 @@ def with_arrival_baseline(
         .agg(merge_all(F.collect_list("_history")).alias("_history"))
         .select(*points.columns, describe(F.col("_history"), "history_size"))
     )
+
+
+def with_arrival_history(
+    chosen: DataFrame,
+    points: DataFrame,
+    series: Series,
+    arrival: Sequence[str],
+    window: timedelta,
+    texts: Mapping[str, Column],
+) -> DataFrame:
+    """The `chosen` rows of `with_arrival_baseline`, with one history list per item of `texts`.
+
+    `points` holds all points; a null arrival is before any other. They are joined in thin slices of
+    time, so the join makes little more than the lists hold, and a busy hour goes to several tasks.
+    """
+
+    def slice_of(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / (micros(window) / _SLICES_PER_WINDOW))
+
+    start, end = shifted(series.time, -window), F.col(series.time)
+    asking = chosen.withColumn("_slice", F.explode(F.sequence(slice_of(start), slice_of(end))))
+    items = points.select(
+        *series.keys,
+        slice_of(end).alias("_slice"),
+        F.struct(*arrival).alias("_arrival"),
+        F.struct(*series.order, *(text.alias(name) for name, text in texts.items())).alias("_item"),
+    )
+    return (
+        asking.join(items, [*series.keys, "_slice"])
+        .where(F.col("_item")[series.time].between(start, end))
+        .where(F.col("_arrival") < F.struct(*arrival))
+        .groupBy(*arrival)
+        .agg(
+            F.first(F.struct(*chosen.columns)).alias("_point"),
+            F.sort_array(F.collect_list("_item")).alias("_items"),
+        )
+        .select("_point.*", *(format_list(f"_items.{name}").alias(name) for name in texts))
+    )

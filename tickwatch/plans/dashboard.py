@@ -137,24 +137,49 @@ def recent_alerts(selected: DataFrame, events: DataFrame, size: int = 50) -> Dat
 
 
 def most_alerted_coins(selected: DataFrame, size: int = 10, counters: int = 10_000) -> DataFrame:
-    """The coins with the most alerts, from a frequent-items sketch of a fixed number of counters.
+    """The coins with the most alerts, chosen by a frequent-items sketch and then counted.
 
-    An estimate is off by less than 3 / `counters` of all alerts.
+    A coin that is left out has at most 3 / `counters` of all alerts more than any listed one.
     """
     coins = selected.select("id").where(present("id"))
-    summary = coins.selectExpr(f"approx_top_k(id, {size}, {counters})", "count(*)").first()
-    estimates, total = dict(summary[0]), summary[1]
+    found, total = coins.selectExpr(f"approx_top_k(id, {counters}, {counters})", "count(*)").first()
+    candidates = {coin for coin, _ in found}
     # The sketch leaves out coins that it cannot tell from noise, so any of those may fill the list.
-    if len(estimates) < size:
-        others = coins.where(~F.col("id").isin(*estimates)).distinct().orderBy("id")
-        estimates |= {row.id: 1 for row in others.take(size - len(estimates))}
-    listed = constants(selected.sparkSession).select(
-        F.explode(
-            F.map_from_arrays(
-                F.lit(list(estimates)).cast("array<bigint>"),
-                F.lit(list(estimates.values())).cast("array<bigint>"),
-            )
-        ).alias("id", "estimated_alerts"),
-        F.lit(total).cast("bigint").alias("total_alerts"),
+    if len(candidates) < size:
+        candidates |= {row.id for row in coins.distinct().orderBy("id").take(size)}
+    counted = (
+        coins.where(f"id IN ({', '.join(map(str, candidates)) or 'NULL'})")
+        .groupBy("id")
+        .agg(F.count("*").alias("estimated_alerts"))
+        .withColumn("total_alerts", F.lit(total).cast("bigint"))
+    )
+    return first_rows(counted, [F.desc("estimated_alerts"), "id"], size)
+
+
+def coin_picker(
+    symbols: DataFrame, axes: DataFrame, bounds: DataFrame, selected: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Per symbol: the coin that it opens, that coin's price axis and alerts, and the filter bounds.
+
+    The first three arguments are results of `symbol_map`, `price_axes` and `filter_bounds`.
+    `orphan_alerts` counts the coin's selected alerts whose event is not stored.
+    """
+    alerts = selected.groupBy("id", "event_id").count()
+    orphans = alerts.join(events.select("event_id").distinct(), "event_id", "left_anti")
+    picker = symbols.where(present("symbol")).groupBy("symbol").agg(F.min("id").alias("id"))
+    for name, counts in {"alerts": alerts, "orphan_alerts": orphans}.items():
+        picker = picker.join(counts.groupBy("id").agg(F.sum("count").alias(name)), "id", "left")
+    return (
+        picker.join(axes, "id", "left")
+        .withColumn("bounds", bounds.select(F.struct("*")).scalar())
+        .selectExpr(
+            "symbol",
+            "symbol = bounds.default_symbol AS is_default",
+            "id",
+            "axis_low",
+            "axis_high",
+            "zeroifnull(alerts) AS alerts",
+            "zeroifnull(orphan_alerts) AS orphan_alerts",
+            *(f"bounds.{name}" for name in ("min_date", "max_date", "max_z")),
+        )
     )
-    return first_rows(listed, [F.desc("estimated_alerts"), "id"], size)

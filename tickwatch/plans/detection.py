@@ -19,9 +19,9 @@ from tickwatch.settings import DEFAULT_METRIC, DEFAULT_RULE, Rule
 TICKS = Series(keys=("id",), time="event_ts", value="curr_val", tie_breaks=("event_id",))
 
 
-def ticks(events: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
+def ticks(events: DataFrame, metric: str = DEFAULT_METRIC, *carried: Column | str) -> DataFrame:
     """The events that can be judged on `metric`, which becomes `curr_val`."""
-    values = events.select("id", "event_id", "event_ts", F.col(metric).alias("curr_val"))
+    values = events.select("id", "event_id", "event_ts", F.col(metric).alias("curr_val"), *carried)
     return TICKS.points(values)
 
 
@@ -82,19 +82,29 @@ def find_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     return _identified(score_ticks(events, rule).where(is_alert(rule)))
 
 
+def history_texts() -> dict[str, Column]:
+    """How a tick is written in each of an alert's two history lists."""
+    return {"past_vals": number_text("curr_val"), "past_timestamps": time_text("event_ts")}
+
+
+def as_alert_lines(explained: DataFrame, rule: Rule) -> DataFrame:
+    """Add what an alert file needs to alerts that have their history lists."""
+    return _identified(explained).withColumn("column_name_for_val_tracked", F.lit(rule.metric))
+
+
 def alert_lines(
-    events: DataFrame, rule: Rule = DEFAULT_RULE, since: Column | None = None
+    events: DataFrame, rule: Rule = DEFAULT_RULE, judged: Column | bool = True
 ) -> DataFrame:
     """Alerts as the lines of an alert file, each with its whole history as text.
 
-    Ticks before the time `since` only serve as history.
+    Ticks for which `judged` is false only serve as history.
     """
-    baselines = with_placed_baseline(ticks(events, rule.metric), TICKS, rule.window)
+    points = ticks(events, rule.metric, F.lit(judged).alias("judged"))
+    baselines = with_placed_baseline(points, TICKS, rule.window)
     scored = with_z_score(baselines, "curr_val", rule.min_points)
-    chosen = is_alert(rule) if since is None else is_alert(rule) & (F.col("event_ts") >= since)
-    texts = {"past_vals": number_text("curr_val"), "past_timestamps": time_text("event_ts")}
-    alerts = _identified(with_history_lists(scored, chosen, TICKS, rule.window, texts))
-    return alerts.withColumn("column_name_for_val_tracked", F.lit(rule.metric))
+    chosen = is_alert(rule) & F.col("judged")
+    explained = with_history_lists(scored, chosen, TICKS, rule.window, history_texts())
+    return as_alert_lines(explained.drop("judged"), rule)
 
 
 def alert_lines_of_day(events: DataFrame, day: date, rule: Rule = DEFAULT_RULE) -> DataFrame:
@@ -102,4 +112,4 @@ def alert_lines_of_day(events: DataFrame, day: date, rule: Rule = DEFAULT_RULE)
     start = datetime.combine(day, time.min, timezone.utc)
     at = F.col("event_ts")
     needed = events.where((at >= start - rule.window) & (at < start + timedelta(days=1)))
-    return alert_lines(needed, rule, since=F.lit(start))
+    return alert_lines(needed, rule, judged=at >= start)

@@ -81,6 +81,17 @@ def strongest_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
     return pairs.select(*_VERDICT, "matched", *quote)
 
 
+def daily_digest(alerts: DataFrame, events: DataFrame, severe: float) -> DataFrame:
+    """Each coin's strongest alert of each day with its history, beside that day's counts."""
+    day, baseline = ["event_dt", "id"], ["mean", "std", "past_prices", "past_timestamps"]
+    strongest = _strongest_per_coin_and_day(alerts.select(*_VERDICT, *baseline), *baseline)
+    volume = alerts.groupBy(*day).agg(
+        F.count("*").alias("alerts"), F.count_if(F.col("z_score") >= severe).alias("severe_alerts")
+    )
+    ticks = events.groupBy(*day).agg(F.count("*").alias("events"))
+    return strongest.join(volume, day).join(ticks, day, "left").fillna(0, ["events"])
+
+
 def report_panels(alerts: DataFrame, events: DataFrame, width: float, panels: int) -> DataFrame:
     """From one day's rows: the strongest alerts of the first coins, with their ticks and bands."""
     quote = ["name", "symbol", "price"]

@@ -155,3 +155,21 @@ def table_growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
             F.count_distinct("event_id").alias("distinct_events"),
         )
     )
+
+
+def shrinkage(store: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day: how many rows or paths a store had, lost and kept. Only data files have a day."""
+    day = (
+        F.col("event_dt") if "event_dt" in before.columns else F.when(is_data_file(), folder_date())
+    )
+    old, new = (rows.select(day.alias("event_dt")) for rows in (before, after))
+    return (
+        old.withColumn("kept", F.lit(False))
+        .union(new.withColumn("kept", F.lit(True)))
+        .groupBy(F.lit(store).alias("store"), "event_dt")
+        .agg(
+            F.expr("count_if(NOT kept) AS entries_before"),
+            F.expr("count_if(NOT kept) - count_if(kept) AS entries_removed"),
+            F.expr("count_if(kept) AS entries_after"),
+        )
+    )

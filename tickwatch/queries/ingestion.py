@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwatch.jobs import backfill, ingest, load
 from tickwatch.plans import feed_health
 from tickwatch.queries.workspace import new_output, new_topic, new_warehouse
+from tickwatch.schemas import MESSAGE, WHOLE, record
 from tickwatch.session import scratch_folder
 from tickwatch.sources.messages import with_quote_fields
 from tickwatch.sources.snapshot import Snapshot, spread
@@ -17,11 +18,9 @@ SECOND_DELIVERY = datetime(2025, 3, 27, tzinfo=timezone.utc)
 
 def publish_listing_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one keyed, flat message per listed quote, and show the topic with its fields."""
-    topic = new_topic(spark)
+    topic = new_topic(spark, record(MESSAGE, response_id=WHOLE, position=WHOLE))
     ingest.publish_listings(spread(Snapshot(spark, folder).responses), topic)
-    published = topic.read().selectExpr(
-        "msg_partition AS response_id", "int(msg_offset) AS position", "msg_key", "msg_value"
-    )
+    published = topic.read().selectExpr("response_id", "int(position)", "msg_key", "msg_value")
     return with_quote_fields(published).drop("readable")
 
 

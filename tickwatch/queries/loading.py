@@ -1,20 +1,22 @@
 """From the detector's files into the warehouse."""
 
 from contextlib import suppress
-from functools import partial
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.jobs import load, merge
-from tickwatch.plans import file_checks
-from tickwatch.queries.workspace import new_warehouse
+from tickwatch.jobs import cycle, housekeeping, load, merge
+from tickwatch.plans import dashboard, file_checks
+from tickwatch.queries.workspace import copied_warehouse, new_warehouse
 from tickwatch.schemas import ALERT, LOADED_ALERT, conform
-from tickwatch.session import concurrently
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, FileKind
 from tickwatch.sources.output_root import ArchivedOutput
 from tickwatch.sources.snapshot import Snapshot
-from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, MANIFEST_TABLE
+from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, MANIFEST_TABLE, Warehouse
+
+FIRST_KEPT_DAY = date(2025, 3, 11)
 
 
 def _full_load(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
@@ -54,11 +56,9 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
     The first run fails between the two tables, the second retries, and the third finds nothing new.
     """
-    snapshot, warehouse = Snapshot(spark, folder), new_warehouse(spark)
-    before = {EVENTS_TABLE: snapshot.events, ALERTS_TABLE: conform(snapshot.alerts, LOADED_ALERT)}
-    with warehouse.transaction() as tables:
-        copies = (partial(tables.append, *table, by="event_dt") for table in before.items())
-        concurrently(spark, *copies, partial(tables.append, MANIFEST_TABLE, snapshot.manifest))
+    snapshot = Snapshot(spark, folder)
+    warehouse = copied_warehouse(snapshot)
+    before = {EVENTS_TABLE: snapshot.events, ALERTS_TABLE: snapshot.alerts}
     with suppress(_Outage):
         load.load_new(_LostAfterFirstTable(snapshot.files), warehouse)
     load.load_new(ArchivedOutput(snapshot.files), warehouse)
@@ -69,6 +69,49 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return events.union(alerts)
 
 
+def load_audit_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load into copies of the tables, audit them, refresh the dashboard and show its picker."""
+    snapshot, target = Snapshot(spark, folder), new_warehouse(spark)
+    warehouse = copied_warehouse(snapshot)
+    cycle.run_cycle(ArchivedOutput(snapshot.files), warehouse, target)
+    events, alerts = cycle.loaded_tables(warehouse)
+    selected = dashboard.DEFAULT_FILTER.select(alerts.dropna(subset="event_dt"))
+    stored = map(target.read, ("symbol_map", "price_axes", "filter_bounds"))
+    return dashboard.coin_picker(*stored, selected, events)
+
+
+class _CopiedOutput(ArchivedOutput):
+    """A copy of an archived output root, from whose table files can be taken out."""
+
+    def __init__(self, files: DataFrame, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        super().__init__(warehouse.store("output_files", files))
+
+    def remove(self, paths: DataFrame) -> None:
+        others = self._table.join(paths, "file_path", "left_anti")
+        self._table = self._warehouse.store("output_files", others)
+
+
+def warehouse_housekeeping(
+    spark: SparkSession, folder: str, first_day: date = FIRST_KEPT_DAY
+) -> DataFrame:
+    """Clear loaded files and expire old days in copies of the four stores; show what each lost."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = copied_warehouse(snapshot)
+    root = _CopiedOutput(snapshot.files, warehouse)
+    housekeeping.housekeep(root, warehouse, first_day, root.remove)
+    before = {
+        "output_files": snapshot.files,
+        MANIFEST_TABLE: snapshot.manifest,
+        EVENTS_TABLE: snapshot.events,
+        ALERTS_TABLE: snapshot.alerts,
+    }
+    stores = (
+        file_checks.shrinkage(name, rows, warehouse.read(name)) for name, rows in before.items()
+    )
+    return reduce(DataFrame.union, stores)
+
+
 def _with_actions(table: DataFrame, actions: DataFrame, key: str) -> DataFrame:
     return table.join(actions, key, "left").withColumn("action", F.ifnull("action", F.lit("kept")))
 

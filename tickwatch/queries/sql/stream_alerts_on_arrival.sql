@@ -1,15 +1,4 @@
 WITH $topic_objects, $quotes, $number_texts, $decoded,
-arrivals AS MATERIALIZED (
-    SELECT *, percent_change_1h AS curr_val, epoch_us(event_ts) AS us,
-        row_number() OVER (ORDER BY received_at, msg_partition, msg_offset) AS turn
-    FROM decoded
-    WHERE id IS NOT NULL AND isfinite(percent_change_1h)
-        AND event_ts >= received_at - INTERVAL 3 HOUR
-)
-SELECT t.msg_partition, t.msg_offset, t.id, t.event_id, t.event_ts, t.curr_val,
-    count(*) AS history_size, avg(h.curr_val) AS mean, stddev_pop(h.curr_val) AS std,
-    abs(t.curr_val - mean) / std AS z_score
-FROM arrivals t
-JOIN arrivals h ON h.id = t.id AND h.turn < t.turn AND h.us BETWEEN t.us - 3600000000 AND t.us
-GROUP BY t.msg_partition, t.msg_offset, t.id, t.event_id, t.event_ts, t.curr_val
-HAVING history_size > 10 AND min(h.curr_val) < max(h.curr_val) AND z_score > 2
+$prompt_scores
+SELECT msg_partition, msg_offset, id, event_id, event_ts, curr_val, history_size, mean, std, z_score
+FROM prompt_scores WHERE z_score > 2

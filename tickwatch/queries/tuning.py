@@ -64,3 +64,8 @@ def coin_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 def coin_memory_length(spark: SparkSession, folder: str) -> DataFrame:
     """After how many ticks each coin's hourly change has forgotten its past."""
     return tuning.memory_lengths(coin_autocorrelation(spark, folder))
+
+
+def symbol_lead_lag(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
+    """How one symbol's hourly change echoes over six hours, in its own coin and in all others."""
+    return reports.study_symbol(Snapshot(spark, folder).events, new_warehouse(spark), symbol)

@@ -1,12 +1,17 @@
 """New, empty places for a query to write to."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from tickwatch.session import scratch_folder
+from tickwatch.schemas import LOADED_ALERT, MESSAGE, conform
+from tickwatch.session import concurrently, scratch_folder
 from tickwatch.settings import DEFAULT_RULE, DetectorSettings, Rule
 from tickwatch.sources.output_root import OutputFolder
+from tickwatch.sources.snapshot import Snapshot
 from tickwatch.sources.topics import FolderTopic
-from tickwatch.sources.warehouse import Warehouse
+from tickwatch.sources.warehouse import ALERTS_TABLE, EVENTS_TABLE, MANIFEST_TABLE, Warehouse
 from tickwatch.streaming.runner import Checkpoint
 
 
@@ -15,14 +20,29 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def copied_warehouse(snapshot: Snapshot) -> Warehouse:
+    """A warehouse with copies of the snapshot's events, alerts and manifest."""
+    warehouse = new_warehouse(snapshot.spark)
+    with warehouse.transaction() as tables:
+        concurrently(
+            snapshot.spark,
+            partial(tables.append, EVENTS_TABLE, snapshot.events, "event_dt"),
+            partial(
+                tables.append, ALERTS_TABLE, conform(snapshot.alerts, LOADED_ALERT), "event_dt"
+            ),
+            partial(tables.append, MANIFEST_TABLE, snapshot.manifest),
+        )
+    return warehouse
+
+
 def new_output(spark: SparkSession) -> OutputFolder:
     """An output root without files."""
     return OutputFolder(spark, scratch_folder(spark, "output"))
 
 
-def new_topic(spark: SparkSession) -> FolderTopic:
+def new_topic(spark: SparkSession, schema: StructType = MESSAGE) -> FolderTopic:
     """A topic without messages."""
-    return FolderTopic(spark, scratch_folder(spark, "topic"))
+    return FolderTopic(spark, scratch_folder(spark, "topic"), schema)
 
 
 def new_checkpoint(spark: SparkSession) -> Checkpoint:
@@ -43,5 +63,4 @@ def new_detector(spark: SparkSession, rule: Rule = DEFAULT_RULE) -> DetectorSett
         rule,
         timeout=rule.window,
         trigger=checkpoint.trigger,
-        state_partitions=checkpoint.state_partitions,
     )

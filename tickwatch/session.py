@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -70,7 +73,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
     If any fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = map(inheritable_thread_target(spark), steps)
+        outcomes = [pool.submit(copy_context().run, target) for target in targets]
     for outcome in outcomes:
         outcome.result()
 
@@ -91,7 +95,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other job uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and tables that are made in a `with` block when it ends."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as path:
+        outer = _scratch_scope.set(path)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -113,7 +128,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like `scratch_table`, but read through `spark` and removed again after the `with` block."""
-    with Folder(spark, shared_folder(spark)).temporary_subfolder() as path:
+    """A scratch table that is read through `spark`, in a `scratch_scope` of its own."""
+    with scratch_scope(spark):
+        path = scratch_folder(spark, "table")
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tickwatch.schemas import QUOTE_METRICS
 
@@ -43,15 +43,19 @@ class Admission:
     """How late a message may be and still be used.
 
     `lateness` is the longest accepted delay from a quote's own time to its arrival at the broker.
-    `reorder` is how far out of arrival order the topic's partitions may be read.
+    The other two only say how long streams wait: `reorder` is how far the broker's times may go
+    back within one partition, and `silence` how long a partition may bring nothing while others go
+    on.
     """
 
     lateness: timedelta = timedelta(hours=3)
     reorder: timedelta = timedelta(minutes=5)
+    silence: timedelta = timedelta(hours=12)
 
     def __post_init__(self) -> None:
         _require(self.lateness >= timedelta(0), "lateness must not be negative")
-        _require(self.reorder >= timedelta(seconds=1), "reorder must be at least one second")
+        _require(self.reorder >= timedelta(0), "reorder must not be negative")
+        _require(self.silence >= timedelta(0), "silence must not be negative")
 
 
 DEFAULT_RULE = Rule()
@@ -64,8 +68,11 @@ class DetectorSettings:
 
     `timeout` is how long a tick is remembered, so a coin that is silent for longer is forgotten.
     `release_period` is the stretch of event time whose ticks are judged together; a shorter one
-    gives earlier alerts and larger state. A `trigger` of None processes what is there and stops.
-    The state is spread over `state_partitions`, by default the session's shuffle partitions.
+    gives earlier alerts and smaller files. With `prompt`, ticks are judged on arrival instead. A
+    `trigger` of None processes what is there and stops.
+
+    After a restart with another rule, the ticks still waiting are judged by the new one. With
+    `rule_since`, those before that event time are judged by the previous rule instead.
     """
 
     output_path: str
@@ -75,7 +82,8 @@ class DetectorSettings:
     timeout: timedelta = timedelta(hours=1)
     release_period: timedelta = timedelta(hours=1)
     trigger: timedelta | None = DEFAULT_TRIGGER
-    state_partitions: int | None = None
+    prompt: bool = False
+    rule_since: datetime | None = None
 
     def __post_init__(self) -> None:
         _require(bool(self.output_path), "output_path is required")
@@ -88,7 +96,4 @@ class DetectorSettings:
         _require(self.timeout >= self.rule.window, "timeout must not be shorter than the window")
         _require(self.release_period > timedelta(0), "release_period must be positive")
         _require(self.trigger is None or self.trigger > timedelta(0), "trigger must be positive")
-        _require(
-            self.state_partitions is None or self.state_partitions > 0,
-            "state_partitions must be positive",
-        )
+        _require(not (self.prompt and self.rule_since), "a prompt detector has no waiting ticks")

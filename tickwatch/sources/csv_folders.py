@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwatch.functions.columns import ColumnOrName
-from tickwatch.schemas import no_rows
+from tickwatch.schemas import TEXT, no_rows
 from tickwatch.sources.filesystem import Folder
 
 # With these options, numbers, times and text read back exactly as they were written.
@@ -22,8 +23,11 @@ _FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# The loader reads each file whole, so files are kept to a moderate size.
+# The loader prefers to read a file whole, so files are kept to a moderate size.
+MAX_FILE_BYTES = 1 << 27
 _MAX_ROWS_PER_FILE = 250_000
+_MAX_FIELD_BYTES = 40
+_PARALLEL_MOVES = 16
 
 _LABELS = ("name", "symbol", "event_id", "alert_id")
 
@@ -38,13 +42,32 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.withColumns(labels).write.options(**_FORMAT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
 
 
+def _file_of_line(schema: StructType, max_bytes: int) -> Column:
+    """A name for each row that its task's rows share only up to `max_bytes` of lines.
+
+    Lines fall into a few classes of length, and a file takes as many rows as fit at the class's
+    limit.
+    """
+    texts = (F.zeroifnull(F.octet_length(f.name)) for f in schema if f.dataType == TEXT)
+    longest = sum((2 * size.cast("long") for size in texts), F.lit(_MAX_FIELD_BYTES * len(schema)))
+    limit = F.pow(8, F.ceil(F.log2(longest) / 3)).cast("long")
+    rows_per_file = F.greatest(F.floor(max_bytes / limit) - 1, F.lit(1))
+    return F.concat_ws(
+        "-", limit, F.call_function("div", F.monotonically_increasing_id(), rows_per_file)
+    )
+
+
 class CsvFolder:
     """A folder to which CSV files are only ever added."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, max_bytes: int = MAX_FILE_BYTES
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._max_bytes = max_bytes
+        self._last_seal = ""
 
     def read(self) -> DataFrame:
         """All rows, with the declared schema; none if nothing was written yet."""
@@ -63,15 +86,30 @@ class CsvFolder:
 
         The files are written aside, sealed under the name of the `batch` by one rename, and then
         moved into place. Appending the same batch again only finishes the moves, so readers that
-        list the folder never see half a file, nor a row twice.
+        list the folder never see half a file, nor a row twice. Only the latest batch can come
+        again, so the seal of the one before it is removed.
+
+        No file has over `max_bytes`, unless a single line has.
         """
-        sealed = f"_batches/{batch or uuid.uuid4().hex}"
-        if not self._folder.has(sealed):
-            attempt = f"_attempts/{uuid.uuid4().hex}"
+        seal = f"_batches/{batch or uuid.uuid4().hex}"
+        if not self._folder.has(seal):
+            attempt = self._folder.fresh_name("_attempts/")
             by_date = rows.select(*self._schema.names).hint("rebalance", "event_dt")
-            writer = _writer(by_date.sortWithinPartitions("event_dt", *order))
-            writer.partitionBy("event_dt").csv(f"{self._folder.path}/{attempt}")
-            self._folder.move(attempt, sealed)
-        for day in self._folder.entries(sealed):
-            for name in self._folder.entries(f"{sealed}/{day}"):
-                self._folder.move(f"{sealed}/{day}/{name}", f"{day}/{name}")
+            filed = by_date.withColumn("file", _file_of_line(self._schema, self._max_bytes))
+            writer = _writer(filed.sortWithinPartitions("event_dt", "file", *order))
+            writer.partitionBy("event_dt", "file").csv(f"{self._folder.path}/{attempt}")
+            self._folder.move(attempt, seal)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            for day in self._folder.entries(seal):
+                list(
+                    pool.map(self._move_into_place, self._folder.matching(f"{seal}/{day}/*/*.csv"))
+                )
+        if batch is None:
+            self._folder.discard(seal)
+        elif seal != self._last_seal:
+            self._folder.discard(self._last_seal)
+            self._last_seal = seal
+
+    def _move_into_place(self, sealed: str) -> None:
+        *_, day, file, name = sealed.split("/")
+        self._folder.move(sealed, f"{day}/{name.removesuffix('.csv')}-{file.partition('=')[2]}.csv")

@@ -102,27 +102,30 @@ def data_lines(files: DataFrame, kind: FileKind) -> DataFrame:
     """One row per data line: its file, `event_dt`, `line_number` and fields, still as text.
 
     `fields` is a struct with the table's columns, null where the header or the line lacks one.
-    `fits_header` says whether the line has as many fields as the header.
+    `fits_header` says whether the line has as many fields as the header. A file may come as the
+    several rows of `read_in_pieces`.
     """
+    skipped = F.zeroifnull("skipped_lines") if "skipped_lines" in files.columns else F.lit(0)
     chunks = files.where(is_data_file(kind)).select(
         "file_path",
         "modified_at",
         header_line().alias("_header"),
+        skipped.alias("_skipped"),
         F.posexplode(_chunks(F.col("content"))).alias("_chunk", "_lines"),
     )
     source = ["file_path", "modified_at", "event_dt"]
     layout = {"_width": F.size("_header"), "_positions": _positions(kind)}
     fields = ", ".join(f"get(_values, _positions.{name}) AS {name}" for name in kind.line.names)
     return (
-        chunks.repartition("file_path", "_chunk")
+        chunks.repartition("file_path", "_skipped", "_chunk")
         .withColumn("_header", computed_once(split_fields(F.col("_header"))))
         .withColumns({"event_dt": folder_date(), **layout})
-        .select(*source, *layout, "_chunk", F.posexplode("_lines"))
+        .select(*source, *layout, "_skipped", "_chunk", F.posexplode("_lines"))
         .where("col != ''")
         .withColumn("_values", computed_once(split_fields(F.col("col"))))
         .selectExpr(
             *source,
-            f"_chunk * {_CHUNK_LINES} + pos + 2 AS line_number",
+            f"_skipped + _chunk * {_CHUNK_LINES} + pos + 2 AS line_number",
             "size(_values) = _width AS fits_header",
             f"struct({fields}) AS fields",
         )

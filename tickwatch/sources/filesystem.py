@@ -3,30 +3,60 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. Names are relative to it."""
+    """A folder on a Hadoop file system. Names are relative to it.
+
+    It remembers the entries that it has made itself, and can remove no others.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm = context._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
         self.path: str = self._fs.makeQualified(self._new_path(path)).toString()
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def _names(self, statuses) -> list[str]:
+        # Fetched as one text, because every call into the JVM is a round trip.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
+
     def has(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder itself does."""
         return self._fs.exists(self._at(name))
 
     def entries(self, name: str = "") -> list[str]:
         """The names in a subfolder, without the hidden ones that start with '.' or '_'."""
-        names = [status.getPath().getName() for status in self._fs.listStatus(self._at(name))]
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        names = (
+            path.rpartition("/")[2] for path in self._names(self._fs.listStatus(self._at(name)))
+        )
+        return [name for name in names if not name.startswith((".", "_"))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The entries that fit a glob pattern, hidden ones included."""
+        return self._names(self._fs.globStatus(self._new_path(f"{literal(self.path)}/{pattern}")))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def modified_millis(self, name: str) -> int:
+        """When a file was last changed."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
+    def set_modified_millis(self, name: str, millis: int) -> None:
+        """Date a file."""
+        self._fs.setTimes(self._at(name), millis, -1)
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a name that must not be taken yet."""
@@ -36,6 +66,9 @@ class Folder:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._at(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
+        if source in self._made:
+            self._made.remove(source)
+            self._made.add(target)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -47,7 +80,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file, which appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = self.fresh_name("_draft-")
         stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
@@ -55,11 +88,28 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def fresh_name(self, prefix: str) -> str:
+        """A random name for an entry that the caller is about to make, and may `discard` again."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry if it, or a folder around it, was made through this very object."""
+        if self._made.intersection([name, *map(str, PurePosixPath(name).parents)]):
+            self._fs.delete(self._at(name), True)
+            self._made.discard(name)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """The path of a new folder with a random name, which is removed after the `with` block."""
-        name = f"temporary-{uuid.uuid4().hex}"
+        name = self.fresh_name("temporary-")
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._fs.delete(self._at(name), True)
+            self.discard(name)
+
+
+def literal(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)

@@ -50,9 +50,14 @@ def is_too_late(lateness: timedelta) -> Column:
     return shifted("event_ts", lateness) < F.col("received_at")
 
 
-def admitted_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
-    """The decoded messages that name a coin and a time, and did not come too late.
+def is_admitted(lateness: timedelta) -> Column:
+    """True for a decoded message that names a coin and a time, and did not come too late.
 
     The verdict follows from the message alone, so it is the same in a batch, a stream and a replay.
     """
-    return decode_events(messages).where(present("id", "event_ts") & ~is_too_late(lateness))
+    return present("id", "event_ts") & ~is_too_late(lateness)
+
+
+def admitted_events(messages: DataFrame, lateness: timedelta) -> DataFrame:
+    """The decoded messages that are admitted."""
+    return decode_events(messages).where(is_admitted(lateness))

@@ -4,16 +4,16 @@ Loaders see the root as rows of `schemas.OUTPUT_FILE`, whether it is a live fold
 which such a folder was archived.
 """
 
-import re
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.schemas import ALERT_LINE, DATE, OUTPUT_FILE, TICK_LINE, no_rows, record
-from tickwatch.sources.csv_folders import CsvFolder
-from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES
-from tickwatch.sources.filesystem import Folder
+from tickwatch.schemas import ALERT_LINE, DATE, OUTPUT_FILE, TICK_LINE, WHOLE, no_rows, record
+from tickwatch.sources.csv_folders import MAX_FILE_BYTES, CsvFolder
+from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, is_data_file
+from tickwatch.sources.file_pieces import read_in_pieces
+from tickwatch.sources.filesystem import Folder, literal
 
 
 class OutputRoot(Protocol):
@@ -21,6 +21,9 @@ class OutputRoot(Protocol):
 
     max_named_files: int | None
 
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file."""
+
     def files(self, folder: str = "") -> DataFrame:
         """The files under one of the root's folders, or all."""
 
@@ -36,6 +39,10 @@ class ArchivedOutput:
     def __init__(self, table: DataFrame) -> None:
         self._table = table
 
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file."""
+        return self._table.select("file_path")
+
     def files(self, folder: str = "") -> DataFrame:
         """The files under one of the root's folders, or all."""
         return self._table.where(F.col("file_path").startswith(folder and f"{folder}/"))
@@ -46,14 +53,25 @@ class ArchivedOutput:
 
 
 class OutputFolder:
-    """An output root on a file system. Spark does not list empty files, nor names like `_x`."""
-
-    def __init__(self, spark: SparkSession, path: str, max_named_files: int = 50_000) -> None:
+    """An output root on a file system. Empty files, which hold no rows, may be left out.
+
+    Spark's file source skips names that start with an underscore, and reads a file as one value.
+    So such data files, and those over `max_file_bytes`, are read by `read_in_pieces` instead.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_named_files: int = 50_000,
+        max_file_bytes: int = MAX_FILE_BYTES,
+    ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
         self.max_named_files = max_named_files
+        self._max_file_bytes = max_file_bytes
         self._ticks, self._alerts = (
-            CsvFolder(spark, f"{path}/{kind.folder}", record(line, event_dt=DATE))
+            CsvFolder(spark, f"{path}/{kind.folder}", record(line, event_dt=DATE), max_file_bytes)
             for kind, line in ((TICK_FILES, TICK_LINE), (ALERT_FILES, ALERT_LINE))
         )
 
@@ -74,37 +92,73 @@ class OutputFolder:
         """The rows that `add_alerts` wrote."""
         return self._alerts.read()
 
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file."""
+        visible = self._visible([""] if self._root.has() else [])
+        return visible.select("file_path").union(self.underscored_paths())
+
+    def underscored_paths(self) -> DataFrame:
+        """The `file_path` of the files in date folders whose names start with an underscore."""
+        return self._described(self._underscored("")).select("file_path")
+
+    def landing_paths(self) -> DataFrame:
+        """A stream of each `file_path` as its file lands, but for the `underscored_paths`."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        landed = self._spark.readStream.load(
+            f"{literal(self._root.path)}/*/event_dt=*/[^_]*.csv",
+            "binaryFile",
+            schema,
+            maxFilesPerTrigger=self.max_named_files,
+        )
+        return landed.select(self._relative_path())
+
     def files(self, folder: str = "") -> DataFrame:
         """The files under one of the root's folders, or all. A missing folder has none."""
-        return self._read([folder] if self._root.has(folder) else [])
+        return self._read([folder] if self._root.has(folder) else [], self._underscored(folder))
 
     def named(self, paths: DataFrame) -> DataFrame:
         """The files with the given `file_path`s; no other file is opened."""
-        names = [row.file_path for row in paths.take(self.max_named_files + 1)]
+        names = {row.file_path for row in paths.take(self.max_named_files + 1)}
         if len(names) > self.max_named_files:
             raise ValueError(f"at most {self.max_named_files} files can be read by name")
-        return self._read(names)
+        underscored = {name for name in names if "/_" in name}
+        return self._read(sorted(names - underscored), sorted(underscored))
 
-    def stream(self) -> DataFrame:
-        """The files as a stream, each one once, as they land."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = self._spark.readStream.format("binaryFile").schema(schema)
-        return self._as_files(reader.load(f"{_literal(self._root.path)}/*/event_dt=*/*.csv"))
+    def _underscored(self, folder: str) -> list[str]:
+        given = literal(folder).split("/") if folder else []
+        return self._root.matching("/".join([*given, *["*", "event_dt=*"][len(given) :], "_*.csv"]))
 
-    def _read(self, names: list[str]) -> DataFrame:
+    def _described(self, names: list[str]) -> DataFrame:
         if not names:
-            return no_rows(self._spark, OUTPUT_FILE)
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return self._as_files(reader.load([_literal(f"{self._root.path}/{n}") for n in names]))
+            return no_rows(self._spark, OUTPUT_FILE).drop("content")
+        rows = [(name, self._root.modified_millis(name)) for name in names]
+        described = self._spark.createDataFrame(rows, "file_path string, millis long")
+        return described.select("file_path", F.timestamp_millis("millis").alias("modified_at"))
+
+    def _relative_path(self) -> Column:
+        return F.substr("path", F.lit(len(self._root.path) + 2)).alias("file_path")
 
-    def _as_files(self, binary_files: DataFrame) -> DataFrame:
-        return binary_files.select(
-            F.substr("path", F.lit(len(self._root.path) + 2)).alias("file_path"),
+    def _visible(self, names: list[str]) -> DataFrame:
+        if not names:
+            return no_rows(self._spark, record(OUTPUT_FILE, length=WHOLE))
+        paths = [literal(f"{self._root.path}/{name}") for name in names]
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "[^_]*"}
+        return self._spark.read.load(paths, "binaryFile", **options).select(
+            self._relative_path(),
             F.col("modificationTime").alias("modified_at"),
             F.col("content").cast("string"),
+            "length",
         )
 
-
-def _literal(path: str) -> str:
-    """The path as a pattern that matches only itself."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    def _read(self, visible: list[str], underscored: list[str]) -> DataFrame:
+        files, is_large = self._visible(visible), F.col("length") > self._max_file_bytes
+        whole = files.where(~is_large).drop("length")
+        large = files.where(is_large & is_data_file()).select("file_path", "modified_at")
+        others = large.union(self._described(underscored))
+        if not (count := others.count()):
+            return whole
+        tasks = min(count, self._spark.sparkContext.defaultParallelism)
+        pieces = read_in_pieces(
+            others.repartition(tasks), self._root.path, self._max_file_bytes // 4
+        )
+        return whole.unionByName(pieces, allowMissingColumns=True)

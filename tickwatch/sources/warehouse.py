@@ -9,13 +9,15 @@ folders that make up each table:
 
 A job that fails leaves no version file and thus no trace in any table. Of two jobs that start from
 the same version, the second to finish fails and can be run again.
+
+Small appends are folded together, so the list stays short however often a table grows. A job also
+removes the folders and version files that it wrote itself, once later versions have replaced them.
 """
 
 import json
 import logging
-import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -30,7 +32,10 @@ EVENTS_TABLE = "raw_events"
 ALERTS_TABLE = "raw_alerts"
 MANIFEST_TABLE = "loaded_files"
 
+MAX_FOLDERS_PER_PARTITION = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSIONS = "_versions"
 
 # An `event_dt`, as a date or as its text.
 Day = date | str | None
@@ -55,21 +60,34 @@ class Transaction:
     def __init__(self, spark: SparkSession, root: Folder, version: dict) -> None:
         self._spark = spark
         self._root = root
-        self._tables: dict[str, dict] = version["tables"]
-        self.stream_positions: dict[str, int] = version["stream_positions"]
+        self._tables: dict[str, dict] = version.get("tables", {})
+        self._notes: dict[str, dict] = version.get("notes", {})
+        self.stream_positions: dict[str, int] = version.get("stream_positions", {})
+        self.written: list[str] = []
+
+    def as_text(self) -> str:
+        """The content of this version's file."""
+        notes = {table: noted for table, noted in self._notes.items() if noted}
+        positions = self.stream_positions
+        return json.dumps({"tables": self._tables, "notes": notes, "stream_positions": positions})
+
+    def folders(self) -> set[str]:
+        """The folders of all tables, relative to the warehouse."""
+        return {
+            f"{name}/{part}" for name, entry in self._tables.items() for part in entry["folders"]
+        }
+
+    def notes(self, table: str) -> dict:
+        """A few JSON values that the table's writer keeps; changes are committed with the rows."""
+        return self._notes.setdefault(table, {})
 
     def read(self, table: str, if_missing: StructType | None = None) -> DataFrame:
         """The table's rows. A missing table is empty if its schema is given, else an error."""
-        if table not in self._tables:
-            if if_missing is None:
-                raise LookupError(f"there is no table {table} in {self._root.path}")
-            return no_rows(self._spark, if_missing)
-        schema, folders = self._schema(table), self._tables[table]["folders"]
-        if not folders:
-            return no_rows(self._spark, schema)
-        base = f"{self._root.path}/{table}"
-        reader = self._spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+        if table in self._tables:
+            return self._read(table, self._tables[table]["folders"])
+        if if_missing is None:
+            raise LookupError(f"there is no table {table} in {self._root.path}")
+        return no_rows(self._spark, if_missing)
 
     def create_views(self) -> None:
         """Let SQL statements of this session read every table under its name."""
@@ -77,69 +95,120 @@ class Transaction:
             self.read(table).createOrReplaceTempView(table)
 
     def replace(self, table: str, rows: DataFrame, by: str | None = None) -> None:
-        """Make `rows` the table's whole content, stored in one folder per date in column `by`."""
+        """Make `rows` the table's whole content, stored in one folder per value of column `by`."""
         self._tables.pop(table, None)
         self.append(table, rows, by)
 
     def append(self, table: str, rows: DataFrame, by: str | None = None) -> None:
         """Add rows by column name. A missing table is created with their columns, stored `by`."""
-        new = {"schema": rows.schema.jsonValue(), "by": by, "folders": []}
-        entry = self._tables.setdefault(table, new)
-        rows, by = conform(rows, self._schema(table)), entry["by"]
-        write = f"write={uuid.uuid4().hex}"
-        path = f"{self._root.path}/{table}/{write}"
-        if by is None:
-            rows.write.parquet(path)
-            entry["folders"].append(write)
-        else:
-            # Unlike a repartition, a rebalance splits a large day over many writers.
-            rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
-            entry["folders"] += [f"{write}/{day}" for day in self._root.entries(f"{table}/{write}")]
+        self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "by": by, "folders": []})
+        self._write(table, conform(rows, self._schema(table)))
+        crowded = (p for p in self._partitions(table) if len(p) > MAX_FOLDERS_PER_PARTITION)
+        self._rewrite(
+            table, [name for folders in crowded for name in self._smallest(table, folders)]
+        )
+
+    def fold(self, table: str) -> None:
+        """Rewrite every partition that lies in several folders as one."""
+        scattered = (folders for folders in self._partitions(table) if len(folders) > 1)
+        self._rewrite(table, [name for folders in scattered for name in folders])
+
+    def drop_partitions(self, table: str, is_dropped: Callable[[str], bool]) -> None:
+        """Drop rows by the text of the column by which they are stored, without reading any."""
+        if entry := self._tables.get(table):
+            folders = entry["folders"]
+            entry["folders"] = [name for name in folders if not is_dropped(name.rpartition("=")[2])]
 
     def replace_days(self, table: str, rows: DataFrame, days: Collection[Day]) -> None:
         """Put `rows` in place of some days of a table stored by `event_dt`, and touch no others."""
-        if table in self._tables:
-            entry = self._tables[table]
-            if entry["by"] != "event_dt":
-                raise ValueError(f"{table} is not stored by event_dt")
-            replaced = tuple(f"/event_dt={day or _NULL_PARTITION}" for day in days)
-            entry["folders"] = [name for name in entry["folders"] if not name.endswith(replaced)]
+        if table in self._tables and self._tables[table]["by"] != "event_dt":
+            raise ValueError(f"{table} is not stored by event_dt")
+        replaced = {str(day or _NULL_PARTITION) for day in days}
+        self.drop_partitions(table, lambda day: day in replaced)
         self.append(table, rows, by="event_dt")
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        schema, base = self._schema(table), f"{self._root.path}/{table}"
+        if not folders:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        entry, write = self._tables[table], self._root.fresh_name(f"{table}/write=")
+        if (by := entry["by"]) is None:
+            rows.write.parquet(f"{self._root.path}/{write}")
+            folders = [write]
+        else:
+            # Unlike a repartition, a rebalance splits a large day over many writers.
+            rows.hint("rebalance", by).write.partitionBy(by).parquet(f"{self._root.path}/{write}")
+            folders = [f"{write}/{part}" for part in self._root.entries(write)]
+        if not folders:
+            self._root.discard(write)
+        entry["folders"] += [folder.removeprefix(f"{table}/") for folder in folders]
+        self.written.extend(folders)
+
+    def _partitions(self, table: str) -> list[list[str]]:
+        partitions = defaultdict(list)
+        for folder in self._tables[table]["folders"]:
+            partitions[folder.partition("/")[2]].append(folder)
+        return list(partitions.values())
+
+    def _smallest(self, table: str, folders: list[str]) -> list[str]:
+        """The folders up to one that outweighs all smaller ones, so rows are seldom rewritten."""
+        chosen, total = [], 0
+        for size, folder in sorted((self._root.size(f"{table}/{name}"), name) for name in folders):
+            if len(chosen) < 2 or size <= total:
+                chosen.append(folder)
+                total += size
+        return chosen
+
+    def _rewrite(self, table: str, folders: list[str]) -> None:
+        if folders:
+            self._write(table, self._read(table, folders).hint("rebalance"))
+            entry = self._tables[table]
+            entry["folders"] = sorted(set(entry["folders"]) - set(folders))
+
 
 class Warehouse:
-    """A folder of tables."""
+    """A folder of tables.
+
+    What this object wrote and has replaced stays readable for `kept_versions` more of its commits.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int = 60) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
+        self._kept_versions = kept_versions
+        self._replaced: deque[tuple[int, set[str]]] = deque()
 
     @property
     def version(self) -> int:
-        """The number of committed transactions, found without listing all version files."""
-        beyond = 1
-        while not self._is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_free)
+        """The number of committed transactions."""
+        names = self._root.entries(_VERSIONS) if self._root.has(_VERSIONS) else []
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them all at once unless the block raises."""
         number = self.version
-        before = self._version_text(number)
-        version = json.loads(before)
-        yield Transaction(self.spark, self._root, version)
-        if (after := json.dumps(version)) != before:
+        tables = self._open(number)
+        before, listed = tables.as_text(), tables.folders()
+        yield tables
+        if (after := tables.as_text()) != before:
+            if self.version != number:
+                raise FileExistsError(f"another job has changed {self._root.path} meanwhile")
             self._root.create_text(_version_file(number + 1), after)
             _log.info("committed version %d of %s", number + 1, self._root.path)
+            self._replaced.append((number, listed.union(tables.written) - tables.folders()))
+            self.reclaim(self._kept_versions)
 
     def read(self, table: str, if_missing: StructType | None = None) -> DataFrame:
         """The table as it is now; later transactions do not change the result."""
-        with self.transaction() as tables:
-            return tables.read(table, if_missing)
+        return self._open(self.version).read(table, if_missing)
 
     def store(self, table: str, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Replace one table, and return its stored rows."""
@@ -147,14 +216,41 @@ class Warehouse:
             tables.replace(table, rows, by)
             return tables.read(table)
 
-    def _is_free(self, number: int) -> bool:
-        return not self._root.has(_version_file(number))
+    def reclaim(self, kept_versions: int = 0) -> None:
+        """Remove what this object wrote and has since replaced, except in its last commits."""
+        while len(self._replaced) > kept_versions:
+            number, folders = self._replaced.popleft()
+            for name in (_version_file(number), *folders):
+                self._root.discard(name)
+            for write in set(map(_write_of, folders)):
+                if self._root.has(write) and not self._root.entries(write):
+                    self._root.discard(write)
+
+    def leftovers(self) -> list[str]:
+        """The paths that the newest version does not need, for an operator to remove.
+
+        They come from other runs. While a job is writing, its unfinished folders are among them.
+        """
+        number = self.version
+        listed = self._open(number).folders()
+        writes = set(map(_write_of, listed))
+        needed = listed | writes | {_version_file(number)}
+        parts = (name for name in self._root.matching("*/write=*/*=*") if _write_of(name) in writes)
+        found = [
+            *self._root.matching(_version_file("*")),
+            *self._root.matching("*/write=*"),
+            *parts,
+        ]
+        return [f"{self._root.path}/{name}" for name in found if name not in needed]
+
+    def _open(self, number: int) -> Transaction:
+        version = json.loads(self._root.read_text(_version_file(number))) if number else {}
+        return Transaction(self.spark, self._root, version)
+
 
-    def _version_text(self, number: int) -> str:
-        if number == 0:
-            return json.dumps({"tables": {}, "stream_positions": {}})
-        return self._root.read_text(_version_file(number))
+def _version_file(number: int | str) -> str:
+    return f"{_VERSIONS}/{number}.json"
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number}.json"
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])

@@ -1,21 +1,79 @@
-"""A watermark that follows the broker's clock.
+"""How far a stream has come in event time: a watermark that follows the slowest partition.
 
-The usual watermark follows the latest event time. One quote dated in the future would then make
-Spark drop good quotes, and which ones would depend on where the batches end. Admission gives a
-safer bound: once the broker's clock is at T, no admissible quote from before T - lateness can come.
+Spark's own watermark follows the latest time seen anywhere, and drops what falls behind it. One
+quote dated in the future, or one partition that is read ahead of the others, would then lose good
+quotes. Admission gives a safe bound instead: once every partition has been read up to the broker's
+time T, no admissible quote from before T - lateness can come.
+
+This horizon only says what may be finished or forgotten. It never rejects a message, and it goes
+back if a partition turns up that is further behind.
 """
 
+from datetime import timedelta
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickwatch.functions.times import interval_text
+from tickwatch.functions.times import floor_time, micros
+from tickwatch.schemas import QUOTE_METRICS
 from tickwatch.settings import Admission
-from tickwatch.sources.messages import admitted_events
+from tickwatch.sources.messages import ARRIVAL_ORDER, decode_events, is_admitted
+from tickwatch.sources.topics import END_OF_TIME_MICROS
+from tickwatch.sources.warehouse import Transaction
+
+
+class Progress(NamedTuple):
+    """In microseconds: nothing before `horizon` is awaited, and all before `due` is to be finished.
+
+    The two are equal, except that a topic's end marker makes everything due.
+    """
+
+    horizon: int
+    due: int
+
+
+def arrivals(messages: DataFrame, admission: Admission) -> DataFrame:
+    """Every message's place in the arrival order, its quote, and whether it is `admitted`."""
+    admitted = is_admitted(admission.lateness).alias("admitted")
+    return decode_events(messages).select(
+        *ARRIVAL_ORDER, "id", "event_ts", *QUOTE_METRICS, admitted
+    )
+
+
+def advance(batch: DataFrame, notes: dict, admission: Admission) -> Progress:
+    """Note how far a batch of `arrivals` takes each partition, and return the stream's progress.
+
+    A partition that has brought nothing while the others went on for `admission.silence` is no
+    longer waited for.
+    """
+    at = F.unix_micros("received_at")
+    is_marker = at.eqNullSafe(END_OF_TIME_MICROS)
+    latest = batch.groupBy("msg_partition", is_marker).agg(F.max(at)).collect()
+    reached = {str(name): time for name, marker, time in latest if not marker and time is not None}
+
+    partitions = notes.get("partitions", {})
+    now = max([*reached.values(), *(state["heard"] for state in partitions.values())], default=0)
+    for name, time in reached.items():
+        before = partitions.get(name, {"reached": time})["reached"]
+        partitions[name] = {"reached": max(before, time), "heard": now}
+    notes["partitions"] = awaited = {
+        name: state
+        for name, state in partitions.items()
+        if now - state["heard"] <= micros(admission.silence)
+    }
+    slowest = min((state["reached"] for state in awaited.values()), default=-END_OF_TIME_MICROS)
+    horizon = slowest - micros(admission.lateness + admission.reorder)
+    return Progress(horizon, END_OF_TIME_MICROS if any(row[1] for row in latest) else horizon)
+
+
+def with_period_end(rows: DataFrame, period: timedelta) -> DataFrame:
+    """Add `period_end`: the microsecond at which the clock interval of `event_ts` is over."""
+    return rows.withColumn(
+        "period_end", F.unix_micros(floor_time("event_ts", period)) + micros(period)
+    )
 
 
-def watermarked_events(messages: DataFrame, admission: Admission) -> DataFrame:
-    """A message stream's admitted events, with a watermark on `event_ts` that none is behind."""
-    delay = interval_text(admission.lateness + admission.reorder)
-    events = admitted_events(messages.withWatermark("received_at", delay), admission.lateness)
-    # Spark compares the watermark with the column that carries this metadata.
-    mark = events.schema["received_at"].metadata
-    return events.withMetadata("received_at", {}).withMetadata("event_ts", mark)
+def drop_periods(tables: Transaction, table: str, until: int) -> None:
+    """Drop the periods that are over by `until` from a table stored by `period_end`."""
+    tables.drop_partitions(table, lambda end: int(end) <= until)

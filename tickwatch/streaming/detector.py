@@ -1,39 +1,48 @@
 """The streaming detector: every message becomes a tick line, and every anomaly an alert line.
 
-A tick can only be judged once all of its history has arrived. The stream's state is therefore a
-waiting room. It holds each release period's ticks, together with those of the `timeout` before it,
-until the watermark passes the period's end. Then they leave the state and are judged by the batch
-detector. In consequence:
-
-* Alerts equal those of a batch run, whatever the arrival order, batch boundaries and restarts.
-* A silent coin leaves no state behind, and a busy one makes no large entry.
-* The state holds all metrics and no verdicts, so a restart may change the metric, the threshold and
-  the window (up to the timeout) without losing any history.
+By default a tick is judged once all of its history has arrived. Until then it waits in a table, and
+each period that the clock passes is handed to the batch detector. In consequence:
+
+* Alerts equal those of a batch run, whatever the batch boundaries and restarts, and however far
+  one partition is read behind another.
+* A silent coin leaves nothing behind, and a busy one makes no large entry of state.
+* A restart may change the metric, the threshold and the window without losing any history.
+
+With `prompt`, a tick is instead judged in the batch that brings it, against what has come.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import asdict
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.functions.identity import event_id
-from tickwatch.functions.times import interval_text, shifted
+from tickwatch.functions.times import micros
 from tickwatch.plans.detection import alert_lines
-from tickwatch.schemas import QUOTE_METRICS
+from tickwatch.plans.prompt_detection import prompt_alert_lines
 from tickwatch.settings import DetectorSettings, Rule
 from tickwatch.sources.data_files import ALERT_FILES, TICK_FILES, FileKind
 from tickwatch.sources.messages import decode_events
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import without_end_marker
-from tickwatch.streaming.clock import watermarked_events
-from tickwatch.streaming.runner import Checkpoint, await_all, start
+from tickwatch.sources.warehouse import Transaction, Warehouse
+from tickwatch.streaming.clock import advance, arrivals, drop_periods
+from tickwatch.streaming.memory import HELD_TICK, Memory
+from tickwatch.streaming.on_arrival import take_in
+from tickwatch.streaming.runner import Checkpoint, apply_once, await_all, start
 
-# An entry of the state holds the ticks of this many consecutive offsets of a partition, at most.
-_OFFSETS_PER_ENTRY = 256
+WAITING_TABLE = "waiting_ticks"
 
 
 def _checkpoint(settings: DetectorSettings, kind: FileKind) -> Checkpoint:
-    path = f"{settings.checkpoint_path}/{kind.folder}"
-    return Checkpoint(path, settings.trigger, settings.state_partitions)
+    return Checkpoint(f"{settings.checkpoint_path}/{kind.folder}", settings.trigger)
+
+
+def held_ticks(spark: SparkSession, settings: DetectorSettings) -> Warehouse:
+    """The detector's state: its waiting and its remembered ticks, beside its checkpoint."""
+    return Warehouse(spark, f"{_checkpoint(settings, ALERT_FILES).path}/held", kept_versions=0)
 
 
 def start_tick_output(messages: DataFrame, settings: DetectorSettings) -> StreamingQuery:
@@ -47,51 +56,83 @@ def start_tick_output(messages: DataFrame, settings: DetectorSettings) -> Stream
     )
 
 
-def _released_periods(messages: DataFrame, settings: DetectorSettings) -> DataFrame:
-    """Bundles of the `ticks` that a period needs, emitted once nothing can be added to it."""
-    period = settings.release_period
-    span = F.window("event_ts", interval_text(settings.timeout + period), interval_text(period))
-    return (
-        watermarked_events(messages, settings.admission)
-        .groupBy(span, "msg_partition", F.expr(f"msg_offset DIV {_OFFSETS_PER_ENTRY}"))
-        .agg(F.collect_list(F.struct("id", "event_ts", *QUOTE_METRICS)).alias("ticks"))
-        .select(shifted("window.end", -period).alias("period_start"), "ticks")
-    )
-
+def _outgoing_rule(notes: dict, settings: DetectorSettings, judged_until: int) -> Rule:
+    """The rule for ticks before `rule_since`. It stays noted until all of those are judged."""
+    noted, since = notes.get("rule"), settings.rule_since
+    if noted is None or since is None or judged_until >= since.timestamp() * 1e6:
+        notes["rule"] = asdict(settings.rule) | {"window": micros(settings.rule.window)}
+    if noted is None or since is None:
+        return settings.rule
+    return Rule(**noted | {"window": timedelta(microseconds=noted["window"])})
+
+
+def _release(batch: DataFrame, tables: Transaction, settings: DetectorSettings) -> DataFrame | None:
+    """Take in a batch of arrivals, and return the alert lines of the periods that are now due."""
+    notes, period = tables.notes(WAITING_TABLE), settings.release_period
+    progress = advance(batch, notes, settings.admission)
+    first_open = progress.horizon - progress.horizon % micros(period)
+    outgoing = _outgoing_rule(notes, settings, first_open)
+    memory = Memory(max(settings.timeout, outgoing.window), period)
+
+    new, history = memory.ticks_of(batch), memory.read(tables)
+    is_due = F.col("period_end") <= progress.due
+    due = new.union(tables.read(WAITING_TABLE, HELD_TICK)).where(is_due)
+    drop_periods(tables, WAITING_TABLE, progress.due)
+    tables.append(WAITING_TABLE, new.where(~is_due), by="period_end")
+    memory.update(tables, due, first_open)
+    if due.isEmpty():
+        return None
 
-def _judge(periods: DataFrame, first_start: Column, rule: Rule) -> DataFrame:
-    """The alert lines of periods that were released together."""
-    # Only the first period needs its copy of earlier ticks; the others follow on from it.
-    start_of_period = F.col("period_start")
     events = (
-        periods.select("period_start", F.inline("ticks"))
-        .where((F.col("event_ts") >= start_of_period) | (start_of_period == first_start))
+        due.withColumn("is_due", F.lit(True))
+        .union(history.withColumn("is_due", F.lit(False)))
         .withColumn("event_id", event_id())
     )
-    return alert_lines(events, rule, since=first_start)
-
-
-def start_alert_output(messages: DataFrame, settings: DetectorSettings) -> StreamingQuery:
-    """Write each anomaly to the alert files, as soon as no earlier tick can arrive."""
-    output = OutputFolder(messages.sparkSession, settings.output_path)
-
-    def write(periods: DataFrame, stream_id: str, number: int) -> None:
-        (first_start,) = periods.selectExpr("min(unix_micros(period_start))").first()
-        if first_start is not None:
-            lines = _judge(periods, F.timestamp_micros(F.lit(first_start)), settings.rule)
-            output.add_alerts(lines, f"{stream_id}-{number}")
-
-    return start(
-        _released_periods(messages, settings),
-        _checkpoint(settings, ALERT_FILES),
-        write,
-        state_layout={name: str(getattr(settings, name)) for name in ("timeout", "release_period")},
-    )
-
-
-def run_detector(messages: DataFrame, settings: DetectorSettings) -> None:
+    if outgoing == settings.rule:
+        return alert_lines(events, settings.rule, F.col("is_due"))
+    is_earlier = F.col("event_ts") < settings.rule_since
+    earlier = alert_lines(events, outgoing, F.col("is_due") & is_earlier)
+    return earlier.unionByName(alert_lines(events, settings.rule, F.col("is_due") & ~is_earlier))
+
+
+def start_alert_output(
+    messages: DataFrame, settings: DetectorSettings, retained: DataFrame | None = None
+) -> StreamingQuery:
+    """Write each anomaly to the alert files, once no earlier tick can arrive or else promptly.
+
+    `retained` holds the topic's messages as a batch. It is only read after a restart with a longer
+    timeout, to refill the histories.
+    """
+    spark, admission = messages.sparkSession, settings.admission
+    output, state = OutputFolder(spark, settings.output_path), held_ticks(spark, settings)
+    checkpoint = _checkpoint(settings, ALERT_FILES)
+    layout = {name: str(getattr(settings, name)) for name in ("prompt", "release_period")}
+    checkpoint.claim(spark, layout)
+    memory = Memory(settings.timeout, settings.release_period)
+    memory.refill(state, retained, admission)
+
+    def write(batch: DataFrame, stream_id: str, number: int) -> None:
+        # The files come first. If the commit is lost, the repeated batch finds them written.
+        def judge(tables: Transaction) -> None:
+            if settings.prompt:
+                lines = prompt_alert_lines(
+                    *take_in(batch, tables, memory, admission), settings.rule
+                )
+            else:
+                lines = _release(batch, tables, settings)
+            if lines is not None:
+                output.add_alerts(lines, f"{stream_id}-{number}")
+
+        apply_once(state, stream_id, number, judge)
+
+    return start(arrivals(messages, admission), checkpoint, write, state_layout=layout)
+
+
+def run_detector(
+    messages: DataFrame, settings: DetectorSettings, retained: DataFrame | None = None
+) -> None:
     """Run both outputs until they end or are interrupted. If either fails, the whole job does."""
-    alerts = start_alert_output(messages, settings)
+    alerts = start_alert_output(messages, settings, retained)
     try:
         await_all(alerts, start_tick_output(messages, settings))
     finally:

@@ -1,19 +1,30 @@
 """The impatient detector: it judges a tick in the batch that brings it, against what has come."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwatch.functions.times import shifted, utc_date
-from tickwatch.operators.arrival import with_arrival_baseline
-from tickwatch.plans.detection import TICKS, is_alert, with_z_score
+from tickwatch.functions.identity import event_id
+from tickwatch.functions.times import utc_date
+from tickwatch.plans.detection import is_alert
+from tickwatch.plans.prompt_detection import prompt_scores
 from tickwatch.settings import DEFAULT_ADMISSION, DEFAULT_RULE, Admission, Rule
-from tickwatch.sources.messages import ARRIVAL_ORDER, admitted_events
 from tickwatch.sources.warehouse import Transaction, Warehouse
+from tickwatch.streaming.clock import advance, arrivals
+from tickwatch.streaming.memory import RECENT_POINTS_TABLE, Memory
 from tickwatch.streaming.runner import Checkpoint, start_into_warehouse
 
 IMMEDIATE_ALERTS_TABLE = "immediate_alerts"
-RECENT_POINTS_TABLE = "recent_points"
+
+
+def take_in(
+    batch: DataFrame, tables: Transaction, memory: Memory, admission: Admission
+) -> tuple[DataFrame, DataFrame]:
+    """Remember a batch of arrivals. Return its admitted events, and those known before it."""
+    known = memory.read(tables)
+    progress = advance(batch, tables.notes(RECENT_POINTS_TABLE), admission)
+    memory.update(tables, memory.ticks_of(batch), progress.horizon)
+    new = batch.where("admitted").withColumn("event_id", event_id())
+    return new, known.withColumn("event_id", event_id())
 
 
 def start_immediate_alerts(
@@ -22,25 +33,21 @@ def start_immediate_alerts(
     warehouse: Warehouse,
     rule: Rule = DEFAULT_RULE,
     admission: Admission = DEFAULT_ADMISSION,
+    retained: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append alerts at once. A late tick joins later histories but changes no earlier verdict.
 
-    The points that can still be needed stay in a table that is committed with the alerts. Unlike
-    keyed state, a table is never handed to one task, however busy a coin is.
+    The remembered ticks are committed together with the alerts. After a restart with a longer
+    window, they are refilled from the topic's `retained` messages.
     """
-    memory = admission.reorder + admission.lateness + rule.window
-    arrivals = admitted_events(messages, admission.lateness).select(
-        *ARRIVAL_ORDER, "id", "event_id", "event_ts", F.col(rule.metric).alias("curr_val")
-    )
-
-    def judge(ticks: DataFrame, tables: Transaction) -> None:
-        new = ticks.select("id", "event_ts", "curr_val")
-        known = tables.read(RECENT_POINTS_TABLE, new.schema)
-        baselines = with_arrival_baseline(ticks, known, TICKS, ARRIVAL_ORDER, rule.window)
-        alerts = with_z_score(baselines, "curr_val", rule.min_points).where(is_alert(rule))
+    memory = Memory(rule.window)
+    memory.refill(warehouse, retained, admission)
+
+    def judge(batch: DataFrame, tables: Transaction) -> None:
+        alerts = prompt_scores(
+            *take_in(batch, tables, memory, admission), rule
+        ).where(is_alert(rule))
         dated = alerts.withColumn("event_dt", utc_date("event_ts"))
         tables.append(IMMEDIATE_ALERTS_TABLE, dated, by="event_dt")
-        horizon = ticks.agg(shifted(F.max("received_at"), -memory)).scalar()
-        tables.replace(RECENT_POINTS_TABLE, new.union(known).where(F.col("event_ts") >= horizon))
 
-    return start_into_warehouse(TICKS.points(arrivals), checkpoint, warehouse, judge)
+    return start_into_warehouse(arrivals(messages, admission), checkpoint, warehouse, judge)

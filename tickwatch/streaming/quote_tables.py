@@ -9,20 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwatch.functions.columns import present
 from tickwatch.functions.identity import event_id
 from tickwatch.functions.numbers import is_finite
-from tickwatch.functions.times import interval_text, shifted, utc_date
+from tickwatch.functions.times import floor_time, shifted
 from tickwatch.schemas import QUOTE_METRICS
-from tickwatch.session import temporary_conf
+from tickwatch.session import scratch_table
 from tickwatch.settings import DEFAULT_ADMISSION, Admission
-from tickwatch.sources.messages import ARRIVAL_ORDER, decode_events
-from tickwatch.sources.warehouse import Transaction, Warehouse
-from tickwatch.streaming.clock import watermarked_events
+from tickwatch.sources.messages import ARRIVAL_ORDER, admitted_events, decode_events
+from tickwatch.sources.warehouse import Transaction, Warehouse, days_of, on_days
+from tickwatch.streaming.clock import advance, arrivals
 from tickwatch.streaming.runner import Checkpoint, start_into_warehouse
 
 DISTINCT_TICKS_TABLE = "distinct_ticks"
 LATEST_QUOTES_TABLE = "latest_quotes"
 STRETCHES_TABLE = "activity_stretches"
+OPEN_STRETCHES_TABLE = "open_stretches"
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_QUOTE_BUCKETS = 32
+
+# The columns of a stretch, and how those of several combine.
+_STRETCH = {"first_ts": "min", "last_ts": "max", "ticks": "sum"}
 
 
 def start_distinct_ticks(
@@ -31,49 +35,80 @@ def start_distinct_ticks(
     warehouse: Warehouse,
     admission: Admission = DEFAULT_ADMISSION,
 ) -> StreamingQuery:
-    """Append each event's first message at once; its id is kept while a copy could be admitted.
+    """Append each event's first message at once.
 
-    Spark's own deduplication keeps an arbitrary copy of those in one batch. So this aggregates to
-    the first arrival, and passes an update on only if all copies so far came in the same batch.
+    No ids are kept apart from the table itself, of which a batch reads only the times that it can
+    hold copies of. If a lagging partition brings a copy that had arrived even earlier, that copy
+    takes the stored one's place.
     """
-    message = F.struct(*ARRIVAL_ORDER, "id", "name", "symbol", *QUOTE_METRICS)
-    firsts = (
-        watermarked_events(messages, admission)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id", "event_ts")
-        .agg(F.min(message).alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .select("event_id", "event_ts", "first.*", utc_date("event_ts").alias("event_dt"))
-    )
-
-    def append(rows: DataFrame, tables: Transaction) -> None:
-        tables.append(DISTINCT_TICKS_TABLE, rows, by="event_dt")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    message = F.struct(*ARRIVAL_ORDER, "id", "name", "symbol", *QUOTE_METRICS).alias("message")
+
+    def add_firsts(batch: DataFrame, tables: Transaction) -> None:
+        firsts = (
+            batch.groupBy("event_id", "event_ts", "event_dt")
+            .agg(F.min("message").alias("first"))
+            .select("event_id", "event_ts", "first.*", "event_dt")
+        )
+        (earliest,) = batch.agg(F.unix_micros(F.min("event_ts"))).first()
+        stored = tables.read(DISTINCT_TICKS_TABLE, firsts.schema).where(on_days(days_of(batch)))
+        recent = stored.where(F.col("event_ts") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        contested = firsts.join(
+            recent.select("event_id", arrival.alias("rival")), "event_id", "left"
+        )
+        winners = scratch_table(contested.where(F.isnull("rival") | (arrival < F.col("rival"))))
+        if days := days_of(winners.where(present("rival"))):
+            bystanders = stored.where(on_days(days)).join(winners, "event_id", "left_anti")
+            tables.replace_days(DISTINCT_TICKS_TABLE, bystanders, days)
+        tables.append(DISTINCT_TICKS_TABLE, winners.drop("rival"), by="event_dt")
 
-    return start_into_warehouse(firsts, checkpoint, warehouse, append, output_mode="update")
+    events = admitted_events(messages, admission.lateness)
+    copies = events.select("event_id", "event_ts", "event_dt", message)
+    return start_into_warehouse(copies, checkpoint, warehouse, add_firsts)
 
 
 def start_latest_quotes(
     messages: DataFrame, checkpoint: Checkpoint, warehouse: Warehouse
 ) -> StreamingQuery:
-    """Keep one row per coin: its newest priced quote, taken whole, and how many it has sent."""
+    """Keep one row per coin: its newest priced quote, taken whole, and how many it has sent.
+
+    The table is stored in buckets of coins, and a batch rewrites only those that it touches.
+    """
     quote = ["event_ts", *ARRIVAL_ORDER, "name", "symbol", *QUOTE_METRICS]
     quotes = (
         decode_events(messages)
         .where(present("id", "event_ts") & is_finite("price"))
-        .selectExpr("id", *quote, "1L AS quotes_seen")
+        .selectExpr(
+            "id", *quote, "1L AS quotes_seen", f"pmod(hash(id), {_QUOTE_BUCKETS}) AS bucket"
+        )
     )
 
     def upsert(rows: DataFrame, tables: Transaction) -> None:
-        stored = tables.read(LATEST_QUOTES_TABLE, rows.schema).select(*rows.columns)
+        touched = {row.bucket for row in rows.select("bucket").distinct().collect()}
+        stored = tables.read(LATEST_QUOTES_TABLE, rows.schema).where(F.col("bucket").isin(touched))
         latest = (
-            rows.union(stored)
-            .groupBy("id")
+            rows.union(stored.select(*rows.columns))
+            .groupBy("id", "bucket")
             .agg(F.max(F.struct(*quote)).alias("quote"), F.sum("quotes_seen").alias("quotes_seen"))
-            .select("id", "quote.*", "quotes_seen")
+            .select("id", "quote.*", "quotes_seen", "bucket")
         )
-        tables.replace(LATEST_QUOTES_TABLE, latest.withColumn("event_id", event_id()))
+        tables.drop_partitions(LATEST_QUOTES_TABLE, lambda bucket: int(bucket) in touched)
+        tables.append(LATEST_QUOTES_TABLE, latest.withColumn("event_id", event_id()), by="bucket")
+
+    return start_into_warehouse(quotes, checkpoint, warehouse, upsert)
 
-    return start_into_warehouse(quotes, checkpoint, warehouse, upsert, staged=False)
+
+def _joined_up(stretches: DataFrame, timeout: timedelta) -> DataFrame:
+    """Merge each coin's stretches that have no silence over `timeout` between them."""
+    totals = [F.expr(f"{of}({name}) AS {name}") for name, of in _STRETCH.items()]
+    # What starts in one interval of that length belongs together, so a busy coin shrinks early.
+    few = stretches.groupBy("id", floor_time("first_ts", timeout)).agg(*totals)
+    reach = F.unix_micros(shifted("last_ts", timeout)) - F.unix_micros("first_ts")
+    session = F.session_window(
+        "first_ts", F.make_interval(secs=reach.cast("decimal(18)") / 1_000_000)
+    )
+    merged = few.groupBy("id", session).agg(*totals).select("id", *_STRETCH)
+    return merged.withColumn("expires_at", shifted("last_ts", timeout))
 
 
 def start_activity_stretches(
@@ -84,24 +119,19 @@ def start_activity_stretches(
     admission: Admission = DEFAULT_ADMISSION,
 ) -> StreamingQuery:
     """Append each run of a coin's ticks without a silence over `timeout`, once it cannot grow."""
-    stretches = (
-        watermarked_events(messages, admission)
-        .groupBy("id", F.session_window("event_ts", interval_text(timeout)))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("ticks"),
-        )
-        .drop("session_window")
-        .withColumn("expires_at", shifted("last_ts", timeout))
-    )
 
-    def append(rows: DataFrame, tables: Transaction) -> None:
-        tables.append(STRETCHES_TABLE, rows)
+    def extend(batch: DataFrame, tables: Transaction) -> None:
+        progress = advance(batch, tables.notes(OPEN_STRETCHES_TABLE), admission)
+        new = batch.where("admitted").selectExpr(
+            "id", "event_ts AS first_ts", "event_ts AS last_ts", "1L AS ticks"
+        )
+        unfinished = tables.read(OPEN_STRETCHES_TABLE, new.schema)
+        stretches = scratch_table(_joined_up(new.union(unfinished), timeout))
+        is_over = F.unix_micros("expires_at") < progress.due
+        tables.append(STRETCHES_TABLE, stretches.where(is_over))
+        tables.replace(OPEN_STRETCHES_TABLE, stretches.where(~is_over).drop("expires_at"))
 
-    # A busy coin then sends its task one row per input partition rather than all of its ticks.
-    with temporary_conf(messages.sparkSession, {_MERGE_BEFORE_SHUFFLE: "true"}):
-        return start_into_warehouse(stretches, checkpoint, warehouse, append)
+    return start_into_warehouse(arrivals(messages, admission), checkpoint, warehouse, extend)
 
 
 def with_timed_out(stretches: DataFrame) -> DataFrame:

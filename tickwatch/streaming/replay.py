@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.session import scratch_folder
-from tickwatch.sources.snapshot import spread
 from tickwatch.sources.topics import FolderTopic
 
-# Session setting: roughly the most rows that a replay puts into one batch, which bounds state.
+# Session setting: roughly the most rows that a replay puts into one batch.
 REPLAY_BATCH_ROWS = "spark.tickwatch.replayBatchRows"
 _DEFAULT_BATCH_ROWS_PER_CORE = 500_000
 
@@ -23,8 +22,11 @@ def deliveries_needed(rows: DataFrame) -> int:
     return math.ceil(rows.count() / int(spark.conf.get(REPLAY_BATCH_ROWS, str(default_size))))
 
 
-def _cut(rows: DataFrame, clock: str, count: int) -> list[DataFrame]:
+def deliveries_of(
+    rows: DataFrame, clock: str = "received_at", at_least: int = 1
+) -> list[DataFrame]:
     """Consecutive stretches of the non-null `clock`, with about equally many rows."""
+    count = max(1, at_least, deliveries_needed(rows))
     if count == 1:
         return [rows]
     at = F.unix_micros(clock)
@@ -44,7 +46,7 @@ def replayed(
     """
     spark = rows.sparkSession
     topic = FolderTopic(spark, scratch_folder(spark, "topic"), rows.schema, clock)
-    count = max(1, deliveries, deliveries_needed(rows))
-    for number, delivery in enumerate(_cut(rows, clock, count), start=1):
-        topic.publish(spread(delivery), last=number == count)
+    parts = deliveries_of(rows, clock, deliveries)
+    for part in parts:
+        topic.publish(part, last=part is parts[-1])
         yield topic.stream()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,10 @@ from tickwatch.sources.warehouse import Transaction, Warehouse
 _IDENTITY_FILE = "stream.json"
 _POLL_SECONDS = 10
 
+# Unless the session chooses otherwise, state goes to RocksDB, which spills to disk.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _log = logging.getLogger(__name__)
 
 
@@ -56,15 +61,14 @@ def start(
     write: Callable[[DataFrame, str, int], None],
     *,
     staged: bool = True,
-    output_mode: str = "append",
     state_layout: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `write(rows, stream id, batch number)` for each batch.
 
     After a crash, Spark repeats the last batch with the same rows under the same number.
 
-    A stream with state must compute each batch exactly once, whether `write` skips it or reads it
-    many times. So a batch is `staged` in a temporary table.
+    A `staged` batch is computed exactly once, into a temporary table, whether `write` skips it or
+    reads it many times. The scratch tables that `write` makes are removed together with that one.
     """
     spark = stream.sparkSession
     stream_id = checkpoint.claim(spark, state_layout or {})
@@ -74,16 +78,28 @@ def start(
             write(rows, stream_id, number)
         _log.info("finished batch %d of %s", number, checkpoint.path)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    writer = stream.writeStream.foreachBatch(process)
     if checkpoint.trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(checkpoint.trigger))
-    partitions = checkpoint.state_partitions
-    with temporary_conf(spark, {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}):
+    conf = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if checkpoint.state_partitions:
+        conf[SHUFFLE_PARTITIONS] = str(checkpoint.state_partitions)
+    with temporary_conf(spark, conf):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
+def apply_once(
+    warehouse: Warehouse, stream_id: str, number: int, apply: Callable[[Transaction], None]
+) -> None:
+    """Apply a batch in one transaction, which also records it, unless it is recorded already."""
+    with warehouse.transaction() as tables:
+        if number > tables.stream_positions.get(stream_id, -1):
+            apply(tables)
+            tables.stream_positions[stream_id] = number
+
+
 def start_into_warehouse(
     stream: DataFrame,
     checkpoint: Checkpoint,
@@ -91,20 +107,16 @@ def start_into_warehouse(
     apply: Callable[[DataFrame, Transaction], None],
     *,
     staged: bool = True,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply each batch in one transaction, which also records it, so that none is applied twice."""
+    """Apply each batch to the warehouse exactly once."""
 
     def write(rows: DataFrame, stream_id: str, number: int) -> None:
         # The first batch creates the tables, even if it has no rows.
         if staged and number > 0 and rows.isEmpty():
             return
-        with warehouse.transaction() as tables:
-            if number > tables.stream_positions.get(stream_id, -1):
-                apply(rows, tables)
-                tables.stream_positions[stream_id] = number
+        apply_once(warehouse, stream_id, number, partial(apply, rows))
 
-    return start(stream, checkpoint, write, staged=staged, output_mode=output_mode)
+    return start(stream, checkpoint, write, staged=staged)
 
 
 def _warn_of_dropped_rows(query: StreamingQuery, last_seen: int) -> int:
