@@ -23,12 +23,16 @@ START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 # Makes the large groups of small inputs hot, and keeps their pieces in separate tasks.
 HOT = {MIN_HOT_ROWS: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+_BASELINE = ("curr_val", "mean", "std")
+
 
 def minute(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -73,13 +77,20 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _same(left, right, tolerance: float) -> bool:
+def _same(left, right, tolerance: float, noise: float) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-12)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=noise)
     return left == right
 
 
+def _noise(row: Mapping, column: str) -> float:
+    """The error left where terms cancel. A baseline's follows its own scale, however tiny."""
+    if column in _BASELINE and row.get("std"):
+        return 1e-12 * min(1, row["std"])
+    return 0 if "price" in column else 1e-12
+
+
 def _sort_key(row: Mapping, floats: set[str]) -> tuple:
     exact = [str(row[name]) for name in sorted(row) if name not in floats]
     rounded = ["" if row[name] is None else f"{row[name] + 0.0:.5e}" for name in sorted(floats)]
@@ -96,5 +107,6 @@ def assert_same_rows(
     ordered = (sorted(rows, key=lambda row: _sort_key(row, floats)) for rows in (actual, expected))
     for got, wanted in zip(*ordered):
         assert got.keys() == wanted.keys(), f"{list(got)} != {list(wanted)}"
-        assert all(_same(got[name], wanted[name], tolerance) for name in got), f"{got} != {wanted}"
+        same = (_same(got[name], wanted[name], tolerance, _noise(wanted, name)) for name in got)
+        assert all(same), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
