@@ -3,6 +3,9 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 folder and read back, so a lost executor never makes an earlier stage run again.
 
+Every stage reads texts of any length whole, takes a null text for an empty one, and turns an empty
+table into an empty one. All but the last pass their rows on unchanged, with any extra columns.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -30,27 +33,42 @@ _log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A score at the threshold stays. Rows that share an id, or have none, go if any of them does.
+    """
     return drop_low_quality(docs, trusted_documents(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that differs only in white space."""
+    """Keep one document of each group that differs only in white space.
+
+    The longest stays, then the smallest id. Empty texts are one group, and so are repeated rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80 percent of its five-word shingles."""
+    """Keep one document of each group that is linked by 80 percent of its five-word shingles.
+
+    The smallest id stays, with all its rows. So do rows without words or without an id.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Empty texts stay. Rows that share an id, or have none, go if any of them does.
+    """
     return drop_contaminated(docs, Snapshot(spark, sf_dir).table("benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces, with their ids, out in sequences."""
+    """Tokenize the documents and lay their pieces, with their ids, out in sequences.
+
+    An empty text is one end token. Every row is packed, even if it is repeated or has no id.
+    """
     tokenizer = read_definition(PACKING_TOKENIZER)
     return pack_examples(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS)
 
