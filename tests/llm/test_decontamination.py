@@ -74,11 +74,15 @@ def test_the_span_points_into_the_original_text_however_long_it_is(spark):
 
 def test_a_passage_split_over_two_documents_is_in_neither(spark):
     docs = documents(spark, [(1, QUESTION[:45]), (2, QUESTION[45:])]).coalesce(1)
-    assert find_leaks(docs.sortWithinPartitions("doc_id"), table(spark, ITEM, [(7, QUESTION)])).isEmpty()
+    assert find_leaks(
+        docs.sortWithinPartitions("doc_id"), table(spark, ITEM, [(7, QUESTION)])
+    ).isEmpty()
 
 
 def test_a_repetitive_text_full_of_hits_gives_its_first_match(spark):
-    leaks = find_leaks(documents(spark, [(1, "ha " * 40_000)]), table(spark, ITEM, [(7, "ha " * 30)]))
+    leaks = find_leaks(
+        documents(spark, [(1, "ha " * 40_000)]), table(spark, ITEM, [(7, "ha " * 30)])
+    )
     assert tuples(leaks.select("start", "end", "edits")) == [(0, 89, 0)]
 
 

@@ -32,7 +32,12 @@ def by_brute_force(rows):
 def test_groups_do_not_depend_on_the_shape_of_the_tree(spark, partitions, fan_in):
     rng = random.Random(0)
     rows = [(i, "".join(rng.choices("ab🚀 \n", k=rng.randrange(6)))) for i in range(200, 600)]
-    rows += [*ODD_ROWS, (700, VERY_LONG_TEXT), (701, f"{VERY_LONG_TEXT}\n"), (702, VERY_LONG_TEXT[:-1])]
+    rows += [
+        *ODD_ROWS,
+        (700, VERY_LONG_TEXT),
+        (701, f"{VERY_LONG_TEXT}\n"),
+        (702, VERY_LONG_TEXT[:-1]),
+    ]
     with temporary_conf(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
         found = tuples(exact_duplicates(documents(spark, rows), fan_in=fan_in))
     assert found == tuples(by_brute_force(rows))
@@ -71,7 +76,13 @@ def test_the_plan_has_one_exchange_per_round_and_no_python(spark, capsys):
 
 
 @pytest.mark.parametrize(
-    ("partitions", "shape"), [(1, (1, 1)), (8, (1, 8)), (9, (2, 3)), (200, (3, 6)), (20_000, (5, 8))]
+    ("partitions", "shape"), [
+        (1, (1, 1)),
+        (8, (1, 8)),
+        (9, (2, 3)),
+        (200, (3, 6)),
+        (20_000, (5, 8)),
+    ]
 )
 def test_the_tree_is_as_low_and_as_narrow_as_possible(partitions, shape):
     assert tree_shape(partitions, 8) == shape

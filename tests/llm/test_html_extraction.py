@@ -23,7 +23,8 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{aside}</title><style>p {{}}</st
 # A site of bare divs, where only comparing pages shows what is template.
 BARE = """<div><div><a href="/a">{aside}</a> <a href="/b">More</a></div></div>{extra}
 <div class="x"><div class="y">{article}<p>Thank you for reading our site.</p></div>
-<div class="z">%s<div class="w">{aside}</div></div></div><div>All rights reserved.</div>""" % prose(-1, 900)
+<div class="z">%s<div class="w">{aside}</div></div></div>
+<div>All rights reserved.</div>""" % prose(-1, 900)
 
 
 def article(seed):
@@ -58,7 +59,10 @@ def test_odd_rows_each_get_their_text(spark):
     copy = (1, "http://copies.invalid/", "<article><p>One &amp; the same</p></article>")
     paragraphs = [prose(i, 20) for i in range(20_000)]
     rows = [*[copy] * 300, (2, None, None), (None, None, ""), (3, "no host", "just 🚀 text")]
-    rows += [(4, "http://a.invalid", "<nav>menu</nav>"), (5, "http://b.invalid", "<p>".join(paragraphs))]
+    rows += [
+        (4, "http://a.invalid", "<nav>menu</nav>"),
+        (5, "http://b.invalid", "<p>".join(paragraphs)),
+    ]
     expected = [*[(1, "One & the same")] * 300, (2, ""), (None, ""), (3, "just 🚀 text"), (4, "")]
     expected.append((5, "\n\n".join(paragraphs)))
     found = extract_articles(table(spark, PAGE, rows)).select("page_id", "text", "n_chars")

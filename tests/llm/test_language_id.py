@@ -36,7 +36,9 @@ def test_short_unseen_texts_get_their_language(spark, profiles):
 
 def test_a_very_long_text_is_judged_whole(spark, profiles):
     text = f"{prose(0, 100_000, LANGUAGES['greek'])} {prose(0, 300_000, LANGUAGES['forward'])}"
-    assert identify_languages(documents(spark, [(1, text)]), profiles).first().lang_pred == "forward"
+    assert (
+        identify_languages(documents(spark, [(1, text)]), profiles).first().lang_pred == "forward"
+    )
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):

@@ -58,11 +58,15 @@ def bucket_and_estimates(token, counts, contexts, types):
 
 
 def learned_weights(spark, order):
-    texts = ids_and_texts(documents(spark, ROWS), F.coalesce(training(), F.lit(False)).alias("training"))
+    texts = ids_and_texts(
+        documents(spark, ROWS), F.coalesce(training(), F.lit(False)).alias("training")
+    )
     return learn_mixture(scratch_table(count_ngrams(texts, order)), order).weights
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (2, 1 << 20), (2, 9000), (3, 9000)])
+@pytest.mark.parametrize(
+    ("order", "block_bytes"), [(1, 1 << 20), (2, 1 << 20), (2, 9000), (3, 9000)]
+)
 def test_scores_are_the_mixture_of_exact_counts(spark, order, block_bytes):
     counts, contexts = counted([text for i, text in ROWS if is_training(i)], order)
     total, types = contexts[()], sum(len(gram) == 1 for gram in counts)
@@ -93,7 +97,9 @@ def test_counts_pass_through_several_levels_of_shards_unchanged(spark):
     assert len(stored) > 3**2
     for block in CountedBlock.read(stored.to_batches()):
         tokens = [token for i in block.doc_ids.to_pylist() for token in ngrams(chained(i), 2)]
-        assert np.transpose(block.counts).tolist() == [[counts[g] for g in token] for token in tokens]
+        assert np.transpose(block.counts).tolist() == [
+            [counts[g] for g in token] for token in tokens
+        ]
 
 
 def test_the_weights_are_as_good_as_those_fitted_to_every_deleted_token(spark):
@@ -105,7 +111,10 @@ def test_the_weights_are_as_good_as_those_fitted_to_every_deleted_token(spark):
         others = counts - own_counts, contexts - own_contexts
         deleted += [bucket_and_estimates(token, *others, types) for token in ngrams(text, 2)]
     bucket, estimates = map(np.array, zip(*deleted))
-    exact, learned = mixture_weights(bucket, estimates, np.ones(len(bucket))), learned_weights(spark, 2)
+    exact, learned = (
+        mixture_weights(bucket, estimates, np.ones(len(bucket))),
+        learned_weights(spark, 2),
+    )
     best, found = (np.log10((w[bucket] * estimates).sum(axis=1)).mean() for w in (exact, learned))
     assert found == pytest.approx(best, abs=1e-3)
 

@@ -51,7 +51,9 @@ def test_components_are_those_of_all_pairs(spark, rule):
     texts += [*ODD_TEXTS, *ODD_TEXTS, *(numbered(start, start + 60) for start in range(0, 100, 5))]
     rng.shuffle(texts)
     rows = list(enumerate(texts, start=-20))
-    assert tuples(near_duplicates(documents(spark, rows), rule)) == tuples(by_brute_force(rows, rule))
+    assert tuples(
+        near_duplicates(documents(spark, rows), rule)
+    ) == tuples(by_brute_force(rows, rule))
 
 
 def test_a_link_is_found_even_if_the_centre_of_every_star_is_far_from_both_ends(spark):
@@ -61,7 +63,9 @@ def test_a_link_is_found_even_if_the_centre_of_every_star_is_far_from_both_ends(
     extra = next(
         extra
         for extra in extras
-        if len(np.unique(signatures(shingle_sets(pa.array([shared, f"{shared} {extra} x"]), 1), 1))) == 1
+        if len(
+            np.unique(signatures(shingle_sets(pa.array([shared, f"{shared} {extra} x"]), 1), 1))
+        ) == 1
     )
     rows = [(1, shared), (2, f"{shared} {extra}"), (3, f"{shared} {extra} x")]
     components = near_duplicates(documents(spark, rows), rule).select("doc_id", "component_id")
@@ -69,7 +73,12 @@ def test_a_link_is_found_even_if_the_centre_of_every_star_is_far_from_both_ends(
 
 
 def test_exactly_eighty_percent_is_a_link(spark):
-    rows = [(1, numbered(0, 100)), (2, numbered(0, 80)), (3, numbered(200, 300)), (4, numbered(200, 279))]
+    rows = [
+        (1, numbered(0, 100)),
+        (2, numbered(0, 80)),
+        (3, numbered(200, 300)),
+        (4, numbered(200, 279)),
+    ]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(shingle_words=1))
     assert tuples(kept.select("doc_id")) == [(1,), (3,), (4,)]
 

@@ -14,7 +14,9 @@ JUNK = (
     lambda text: " ".join(text.split()[:2] * 60),
     lambda text: text.upper().replace(" ", "!!! "),
     lambda text: text.replace(" ", " >> "),
-    lambda text: " ".join(f"#{len(word) * 7919 + place}" for place, word in enumerate(text.split())),
+    lambda text: " ".join(
+        f"#{len(word) * 7919 + place}" for place, word in enumerate(text.split())
+    ),
 )
 
 
@@ -69,7 +71,9 @@ def test_the_weights_minimise_the_non_negative_risk(spark, two_clouds, prior):
         margin = weights[0] + points @ weights[1:]
         as_positive, as_negative = np.logaddexp(0, -margin), np.logaddexp(0, margin)
         on_negatives = max(0, as_negative.mean() - prior * as_negative[labelled].mean())
-        return prior * as_positive[labelled].mean() + on_negatives + 1e-3 * sum(weights[1:] ** 2) / 2
+        return (
+            prior * as_positive[labelled].mean() + on_negatives + 1e-3 * sum(weights[1:] ** 2) / 2
+        )
 
     weights = positive_unlabelled.fit(examples_of(spark, *two_clouds), 2, 1e-3, prior).weights
     nudges = np.random.default_rng(1).normal(scale=0.05, size=(200, 3))
@@ -79,7 +83,12 @@ def test_the_weights_minimise_the_non_negative_risk(spark, two_clouds, prior):
 def test_features_of_a_text_worked_out_by_hand():
     empty, values = text_features(pa.array(["", "Go go go go $1"]))
     features = dict(zip(FEATURES, values, strict=True))
-    expected = {"upper": 1 / 14, "symbol": 1 / 14, "words_without_letters": 0.2, "repeated_words": 0.4}
+    expected = {
+        "upper": 1 / 14,
+        "symbol": 1 / 14,
+        "words_without_letters": 0.2,
+        "repeated_words": 0.4,
+    }
     expected |= {"repeated_pairs": 0.2, "repeated_triples": 0, "log_word_length": np.log(3)}
     assert {name: features[name] for name in expected} == pytest.approx(expected)
     assert not empty.any()

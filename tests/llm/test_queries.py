@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ITEM, ODD_ROWS, VERY_LONG_TEXT, documents, prose, reworded, table, tuples
+from tests.llm.corpus import (
+    ITEM,
+    ODD_ROWS,
+    VERY_LONG_TEXT,
+    documents,
+    prose,
+    reworded,
+    table,
+    tuples,
+)
 from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
 from tickwatch.llm import queries, reference_sql
 from tickwatch.session import scratch_table
@@ -24,7 +33,7 @@ COLUMNS = {
     queries.page_articles: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.document_likelihoods: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint",
-    queries.document_token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
+    queries.document_token_counts: "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:bool",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     corpus_pipeline.run: "sequence_id:bigint,offset:bigint,doc_id:bigint",
 }

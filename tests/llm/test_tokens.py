@@ -64,7 +64,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
 
 def test_every_id_lies_in_one_piece_and_little_is_padding(spark, byte_level):
     texts = [*ODD_TEXTS, VERY_LONG_TEXT, *(prose(i, 7 * i % 900) for i in range(400))]
-    pieces = pack_examples(documents(spark, enumerate(texts)), byte_level, 1, pool_size=300).collect()
+    pieces = pack_examples(
+        documents(spark, enumerate(texts)), byte_level, 1, pool_size=300
+    ).collect()
     tokenizer = load(byte_level)
     assert unpacked(pieces) == {i: [*whole_ids(tokenizer, text), 1] for i, text in enumerate(texts)}
     room = 2048 * len(sequences_within(pieces, Limits()))
@@ -75,7 +77,9 @@ def test_instruction_data_keeps_all_three_limits(spark, byte_level):
     # Prompts and answers made up for the test: long prompts, long answers and tiny exchanges.
     sizes = [(40, 2), (2, 22), (1, 1), (1, 1), (1, 1), (150, 90)]
     rows = [(i, prose(i, sizes[i % 6][1]), prose(-i, sizes[i % 6][0])) for i in range(120)]
-    examples = spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, ask string")
+    examples = spark.createDataFrame(
+        [*rows, (999, None, None)], "doc_id long, text string, ask string"
+    )
     limits, tokenizer = Limits(tokens=256, segments=5, loss_tokens=96), load(byte_level)
     pieces = pack_examples(examples, byte_level, 7, limits, prompt="ask").collect()
     sequences, ids = sequences_within(pieces, limits), unpacked(pieces)
@@ -83,7 +87,9 @@ def test_instruction_data_keeps_all_three_limits(spark, byte_level):
     for doc_id, answer, ask in rows:
         answer_ids = [*whole_ids(tokenizer, answer), 7]
         assert ids[doc_id] == whole_ids(tokenizer, ask) + answer_ids
-        assert sum(piece.loss_tokens for piece in pieces if piece.doc_id == doc_id) == len(answer_ids)
+        assert sum(
+            piece.loss_tokens for piece in pieces if piece.doc_id == doc_id
+        ) == len(answer_ids)
 
 
 def test_the_dot_product_pairs_pieces_with_opposite_demands():
@@ -109,8 +115,12 @@ def test_token_counts_do_not_depend_on_how_the_join_is_split(spark, max_frequent
     rows = [*ODD_ROWS, (200, VERY_LONG_TEXT), *((300 + i, prose(i, i)) for i in range(100))]
     definition = read_definition(COUNTING_TOKENIZER)
     tokenizer = load(definition)
-    expected = [(i, len((text or "").encode()), len(whole_ids(tokenizer, text))) for i, text in rows]
-    assert tuples(count_tokens(documents(spark, rows), definition, max_frequent)) == tuples(expected)
+    expected = [
+        (i, len((text or "").encode()), len(whole_ids(tokenizer, text))) for i, text in rows
+    ]
+    assert tuples(
+        count_tokens(documents(spark, rows), definition, max_frequent)
+    ) == tuples(expected)
 
 
 def test_counting_refuses_a_tokenizer_that_keeps_white_space(spark, byte_level):

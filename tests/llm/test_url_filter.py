@@ -41,7 +41,11 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_an_allow_wins_a_tie_and_unusable_rules_are_ignored(spark):
     rules = [(BLOCK, "a.invalid", "/"), (ALLOW, "A.invalid", "/"), (BLOCK, "b.invalid", None)] * 2
     rules += [(BLOCK, None, "/"), (None, "c.invalid", "/"), ("mute", "c.invalid", "/")]
-    pages = [(1, "http://a.invalid/", ""), (2, "http://b.invalid", ""), (3, "http://c.invalid/", "")]
+    pages = [
+        (1, "http://a.invalid/", ""),
+        (2, "http://b.invalid", ""),
+        (3, "http://c.invalid/", ""),
+    ]
     verdicts = judged(spark, pages, rules).select("page_id", "verdict")
     assert tuples(verdicts) == [(1, ALLOW), (2, BLOCK), (3, ALLOW)]
     assert tuples(judged(spark, pages, []).select("verdict")) == [(ALLOW,)] * 3
@@ -58,7 +62,9 @@ def test_aliases_are_read_from_canonical_links_and_refreshes(spark):
         canonical("http://[broken"): None,
     }
     pages = table(spark, PAGE, [(1, "http://a.invalid/d/e", html) for html in tags])
-    assert tuples(declared_aliases(pages).select("target")) == tuples((t,) for t in tags.values() if t)
+    assert (
+        tuples(declared_aliases(pages).select("target")) == tuples((t,) for t in tags.values() if t)
+    )
 
 
 def test_a_block_reaches_every_alias_unless_one_is_allowed(spark):

@@ -91,7 +91,8 @@ def exact_duplicates(
     Texts are equal if `normalise` makes them identical. Of equal texts, the one with the most code
     points before normalising stays, then the one with the smallest id; a null id comes last. Null
     and empty texts form one group. A repeated row counts each time, and each of its copies is
-    `kept` if its id is the group's `keep_id`.
+    `kept` if its id is the group's `keep_id`. Texts of any length are compared whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     digests = scratch_table(_digests(docs, normalise))
     return digests.join(merge_runs(digests, fan_in), list(_IDENTITY)).select(

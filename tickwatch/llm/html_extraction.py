@@ -51,7 +51,8 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     Null or empty html, like a page without an article, gives the empty text. A host's only page has
     nothing to be compared with, so all its text counts as varying. Pages without a host are treated
     as one site. Copies of a page count once in learning. Every row gets its text, even if it is
-    repeated or has no id.
+    repeated or has no id. Of two equally large articles the first is taken. Pages of any length are
+    parsed whole, other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url").cast("string")
     page_id = F.col("page_id").cast("long").alias("page_id")

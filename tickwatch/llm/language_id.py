@@ -77,7 +77,9 @@ def bundle(texts: pa.StringArray, owners: np.ndarray, dimensions: int) -> np.nda
     return np.bincount(owner, counts, n_owners)[:, None] - 2.0 * negatives
 
 
-def _bundle_languages(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bundle_languages(
+    dimensions: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(float)
     for batch in bounded_batches(batches):
         langs = batch["lang"].dictionary_encode()
@@ -123,7 +125,9 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the column lang has over {MAX_LANGUAGES} values")
     sums = (
-        labelled.mapInArrow(partial(_bundle_languages, dimensions), "lang string, vector array<long>")
+        labelled.mapInArrow(
+            partial(_bundle_languages, dimensions), "lang string, vector array<long>"
+        )
         .select("lang", F.posexplode("vector").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
@@ -136,10 +140,14 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles
     return LanguageProfiles(tuple(languages), _unit(vectors[learned]))
 
 
-def _predict(profiles: LanguageProfiles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(
+    profiles: LanguageProfiles, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         starts = range(0, len(batch), _TEXTS_PER_BUNDLE)
-        found = [profiles.nearest(batch["text"].slice(start, _TEXTS_PER_BUNDLE)) for start in starts]
+        found = [
+            profiles.nearest(batch["text"].slice(start, _TEXTS_PER_BUNDLE)) for start in starts
+        ]
         languages, scores = map(np.concatenate, zip(*found))
         yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
 
@@ -149,7 +157,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A text that is null or has no letter gets `und` and 0, as does every text if no language was
     learned. A tie goes to the first language in alphabetical order. Ids are only carried along, so
-    they may be null or repeated.
+    they may be null or repeated. Texts of any length are read whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     schema = "doc_id long, lang_pred string, score double"
     return ids_and_texts(docs).mapInArrow(partial(_predict, profiles), schema)

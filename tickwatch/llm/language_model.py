@@ -161,7 +161,8 @@ def score_texts(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token; a null
     or empty text is the end token alone. No n-gram is pruned. All unknown words count as one more
     word of the vocabulary, so without any training text every score is 0. Repeated rows count each
-    time. Ids are only carried along, so they may be null or repeated.
+    time. Ids are only carried along, so they may be null or repeated. Texts of any length are
+    scored whole, other columns are ignored, and an empty table gives no rows.
 
     The columns are `doc_id`, `held_out`, `n_tokens`, `n_known` (seen in training), `train_tokens`,
     `base_score` (under add-one unigrams, for comparison) and `score`.

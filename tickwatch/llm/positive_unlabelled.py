@@ -2,10 +2,12 @@
 
 With a share p of positives among the unlabelled, the loss on the negatives that nobody has labelled
 is the loss of calling the unlabelled negative, less p times that of calling the positives negative.
-A model that overfits drives this difference below zero, so it is clamped there (Kiryo et al., 2017).
+A model that overfits drives this difference below zero, so it is clamped there (Kiryo et al.,
+2017).
 
-Under the logistic loss that non-negative risk is the larger of two convex functions. Newton's method
-minimises it in a few steps, each one aggregation over all examples; none is sampled or collected.
+Under the logistic loss that non-negative risk is the larger of two convex functions. Newton's
+method minimises it in a few steps, each one aggregation over all examples; none is sampled or
+collected.
 """
 
 import logging
@@ -43,7 +45,9 @@ class Classifier:
         return 1 / (1 + F.exp(-margin))
 
 
-def _partition_sum(statistic: Statistic, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_sum(
+    statistic: Statistic, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     total = 0.0
     for batch in filter(len, batches):
         features = batch["features"].flatten().to_numpy().astype(float).reshape(len(batch), -1)
@@ -62,7 +66,7 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def _loss(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The loss of calling rows positive, to second order: [[value, gradient], [gradient, Hessian]]."""
+    """The loss of calling rows positive, as [[value, gradient], [gradient, Hessian]]."""
     margin = features @ weights
     wrong = _sigmoid(-margin)
     gradient = -(wrong @ features)
@@ -112,7 +116,9 @@ def _minimise(examples: DataFrame, mixes: np.ndarray, penalty: np.ndarray) -> np
     return weights
 
 
-def _score_histograms(weights: np.ndarray, features: np.ndarray, positive: np.ndarray) -> np.ndarray:
+def _score_histograms(
+    weights: np.ndarray, features: np.ndarray, positive: np.ndarray
+) -> np.ndarray:
     bins = (_sigmoid(features @ weights) * (_SCORE_BINS - 1)).astype(int)
     return np.stack([np.bincount(some, minlength=_SCORE_BINS) for some in (bins[positive], bins)])
 
@@ -135,7 +141,9 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(shares[1, best] / shares[0, best] * np.exp(-2 * error))
 
 
-def fit(examples: DataFrame, n_features: int, penalty: float, prior: float | None = None) -> Classifier:
+def fit(
+    examples: DataFrame, n_features: int, penalty: float, prior: float | None = None
+) -> Classifier:
     """Learn from a stored table of `features` and `positive`; all its rows count as unlabelled.
 
     Unless the `prior` is given, it is estimated with a first model that tells the positives from

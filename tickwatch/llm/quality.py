@@ -41,11 +41,12 @@ def quality_scores(
     """For every row: `doc_id`, and as `score` the probability that it is like the trusted ones.
 
     `trusted` lists the `doc_id` of documents known to be good; null, repeated and unknown ids in it
-    change nothing. The whole corpus is the unlabelled set, and `prior`, its share of good documents,
-    is estimated unless given. Without a trusted document every score is 0.5.
+    change nothing. The whole corpus is the unlabelled set, and `prior`, its share of good
+    documents, is estimated unless given. Without a trusted document every score is 0.5.
 
     A score depends on the text alone. A null or empty text is scored like any other, from features
-    that are all zero. Repeated rows count each time, and rows without an id are scored too.
+    that are all zero. Repeated rows count each time, and rows without an id are scored too. Texts
+    of any length are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     positives = trusted.select("doc_id", F.lit(True).alias("positive")).dropna().distinct()
     examples = lookup(document_features(docs), positives, ["doc_id"]).fillna({"positive": False})
@@ -55,6 +56,8 @@ def quality_scores(
     return examples.select("doc_id", classifier.probability(F.col("features")).alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The documents that score at least `min_score`. Rows that share an id go or stay together."""
     return without_listed(docs, quality_scores(docs, trusted).where(F.col("score") < min_score))

@@ -68,7 +68,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sequence_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each document's pieces lie in the packed sequences, with checksums of their ids."""
     docs = Snapshot(spark, sf_dir).table("documents")
     tokenizer = read_definition(PACKING_TOKENIZER)
     return pack_examples(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_LIMITS).select(

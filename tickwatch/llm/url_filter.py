@@ -69,12 +69,16 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
 
 def _parent_domains(host: Column, most_labels: int) -> Column:
     """The host's endings of one label, two labels and so on."""
-    counts = F.sequence(F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(most_labels)))
-    return F.transform(counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count))
+    counts = F.sequence(
+        F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(most_labels))
+    )
+    return F.transform(
+        counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count)
+    )
 
 
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add each `url`'s `host` and `path`, and the `rule` and `action` that fit it best, or nulls."""
+    """Add each `url`'s `host` and `path`, and the `rule` and `action` that fit best, if any."""
     urls = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     rule = F.concat("domain", "prefix").alias("rule")
@@ -111,7 +115,9 @@ def _alias_decisions(aliases: DataFrame, rules: DataFrame) -> DataFrame:
         with_rule(urls, rules)
         .groupBy(address_of(F.col("url")).alias("address"))
         # 'allow' sorts before 'block', so the smallest decision gives it precedence.
-        .agg(F.min(F.when(F.isnotnull("rule"), F.struct("action", "rule", "url"))).alias("decision"))
+        .agg(
+            F.min(F.when(F.isnotnull("rule"), F.struct("action", "rule", "url"))).alias("decision")
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     for end in ends:
@@ -125,10 +131,10 @@ def _alias_decisions(aliases: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """For every row: `page_id`, `host`, `path`, `rule`, `verdict`, `alias_rule` and `alias_url`.
 
-    `pages` has `page_id`, `url` and `html`; `rules` has `action` (allow or block), `host` and `path`.
-    A rule fits its host and all subdomains, if the URL's path starts with its own. The longest rule
-    decides, and of equally long ones an allow. Rules without a host or a known action are ignored,
-    and a null path fits every path.
+    `pages` has `page_id`, `url` and `html`; `rules` has `action` (allow or block), `host` and
+    `path`. A rule fits its host and all subdomains, if the URL's path starts with its own. The
+    longest rule decides, and of equally long ones an allow. Rules without a host or a known action
+    are ignored, and a null path fits every path.
 
     Aliases come from canonical links and refreshes in the html, and from a crawler's `redirects`
     (`url`, `target`). They count in both directions and through any number of steps, also through
@@ -136,7 +142,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     blocked if a rule blocks one, else allowed; the last two columns name that rule and alias.
 
     A URL that is null or lacks `://` has an empty host and path, no aliases, and is allowed. Null
-    html declares no aliases. Every row is judged, even if it is repeated or has no id.
+    html declares no aliases. Every row is judged, even if it is repeated or has no id. URLs and
+    pages of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rules = _usable_rules(rules)
     aliases = declared_aliases(pages)

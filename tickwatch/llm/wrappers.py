@@ -15,10 +15,10 @@ from tickwatch.llm.dom import HEADINGS, Block, Node
 # Elements, and words of a class, id or role, that mark the parts of a page around its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related search share sidebar social sponsor sponsored
-    subscribe toolbar""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related search share sidebar social sponsor
+    sponsored subscribe toolbar""".split()
 )
 # Elements that lay a page out, and those that make up running text.
 _LAYOUT_TAGS = frozenset("article center div form main table tbody td tr".split())
@@ -127,7 +127,7 @@ class Wrapper:
         self._varying_chars = {slot: slot.varying_chars() for slot in set(self._slots.values())}
 
     def _absorb(self, page: Node, number: int) -> None:
-        """Note a page's texts, and give its unmatched nodes new slots after their left siblings'."""
+        """Note a page's texts. An unmatched node gets a new slot after its left sibling's."""
         for node in page.nodes():
             slot = self._slots[node]
             slot.pages.add(number)
