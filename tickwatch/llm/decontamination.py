@@ -36,12 +36,13 @@ _DIAGONAL_BITS = 33
 class Overlap:
     """What counts as a leak. Lengths are in characters, after folding case and punctuation.
 
-    An item is cut into passages of `passage_chars` that overlap by half, so any stretch one and a
-    half times as long contains one. A shorter item is one passage. One under `min_chars` could
-    occur by chance and is ignored. A passage may have `edit_percent` of its characters edited.
+    An item is cut into passages of `passage_chars`, one every `step_chars`, so any stretch of their
+    joint length contains one. A shorter item is one passage. One under `min_chars` could occur by
+    chance and is ignored. A passage may have `edit_percent` of its characters edited.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 80
+    step_chars: int = 25
     min_chars: int = 20
     edit_percent: int = 8
     q: int = 8
@@ -69,7 +70,10 @@ def _cut_items(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[
         passages = []
         for item in (items[start:end].strip() for start, end in pairwise(folded.offsets)):
             last = max(0, len(item) - size)
-            starts = [*range(0, last, size // 2), last] if len(item) >= overlap.min_chars else []
+            starts = [
+                *range(0, last, overlap.step_chars),
+                last,
+            ] if len(item) >= overlap.min_chars else []
             passages.append([item[start : start + size] for start in starts])
         passages = pa.array(passages, pa.list_(pa.string()))
         yield pa.record_batch({"item_id": batch["item_id"], "passages": passages})
@@ -203,7 +207,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     `benchmark` has `item_id` and `text`. The result has `doc_id`, `item_id`, the folded `passage`,
     the span from `start` to before `end` in code points of the original text, and the `edits`. Of
     equally close matches the first is reported. Null and empty texts match nothing, on either side,
-    and repeated rows change nothing.
+    and repeated rows change nothing. Texts of any length are searched whole, other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     passages = scratch_table(benchmark_passages(benchmark, overlap))
     texts = ids_and_texts(docs)
@@ -230,7 +235,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     leaks = find_leaks(docs, benchmark, overlap)
     closest = F.min(F.struct("edits", "item_id", "start", "end")).alias("closest")
     per_item = leaks.groupBy("doc_id", "item_id").agg(closest)
-    per_doc = per_item.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("closest").alias("leak"))
+    per_doc = per_item.groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.min("closest").alias("leak")
+    )
     return lookup(ids_and_texts(docs).select("doc_id"), per_doc, ["doc_id"]).select(
         "doc_id",
         F.isnotnull("n").alias("contaminated"),
