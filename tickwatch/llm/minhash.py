@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickwatch.llm.arrays import mix, offsets_of, owners_of, ranges, run_starts
-from tickwatch.llm.texts import split_words
+from tickwatch.llm.texts import hashes_of, split_words
 
 PARITY_WORDS = 32
 
@@ -27,7 +27,7 @@ class ShingleSets(NamedTuple):
 def shingle_sets(texts: pa.StringArray, shingle_words: int) -> ShingleSets:
     """The runs of so many words, with A-Z lower-cased. Fewer words make one shingle, none none."""
     words = split_words(pc.ascii_lower(texts))
-    word_hashes = words.vocabulary_hashes().take(words.codes)
+    word_hashes = hashes_of(words.vocabulary).take(words.codes)
     offsets = offsets_of(words.counts)
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     text, first = owners_of(shingles), ranges(offsets[:-1], shingles)

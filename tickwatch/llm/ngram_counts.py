@@ -36,7 +36,7 @@ from tickwatch.llm.arrays import (
     owners_of,
     run_starts,
 )
-from tickwatch.llm.texts import bounded_batches, split_words
+from tickwatch.llm.texts import bounded_batches, hashes_of, split_words
 from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
 
 BLOCK_BYTES = 12 << 20
@@ -67,7 +67,9 @@ class CountedBlock(NamedTuple):
     def to_row(self) -> pa.RecordBatch:
         """The stored form. Few different counts occur, so tokens only hold their count's place."""
         levels, places = zip(*map(factorise, self.counts))
-        lists = {name: _one_list(getattr(self, name)) for name in ("doc_ids", "training", "lengths")}
+        lists = {
+            name: _one_list(getattr(self, name)) for name in ("doc_ids", "training", "lengths")
+        }
         arrays = {"levels": levels, "places": places, "own_counts": self.own_counts}
         return pa.record_batch(lists | {k: [list(map(compress, v))] for k, v in arrays.items()})
 
@@ -102,7 +104,7 @@ def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, block_bytes):
         words = split_words(pc.ascii_lower(batch["text"]))
-        hashes = words.vocabulary_hashes()
+        hashes = hashes_of(words.vocabulary)
         # Frequent words get small codes, and hashes rise within each octave, so both compress well.
         by_frequency = np.lexsort([hashes, -np.frexp(np.bincount(words.codes))[1]])
         yield pa.record_batch(
@@ -227,11 +229,13 @@ def _spread(order: int, blocks: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(rows)
 
 
-def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN) -> DataFrame:
+def count_ngrams(
+    texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN
+) -> DataFrame:
     """Turn rows of `doc_id`, `text` and `training` into rows that `CountedBlock` reads.
 
-    Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token. The last
-    two arguments bound what a task holds, and do not change any count.
+    Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token. The
+    last two arguments bound what a task holds, and do not change any count.
     """
     schema = f"{_DOCUMENTS}, vocabulary binary, codes binary"
     blocks = texts.mapInArrow(partial(_encode, block_bytes), schema)

@@ -11,7 +11,7 @@ and only one sequence per pool is left short for want of pieces.
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from tickwatch.llm.documents import ids_and_texts, whole_text
 from tickwatch.llm.texts import bounded_batches
 from tickwatch.llm.tokenization import CachingEncoder
 
-_TOKENIZE_BYTES = 8 << 20
+_PIECES_PER_BATCH = 256
 _SEQUENCE_BITS = 33
 
 
@@ -93,24 +93,27 @@ def _pieces(
     tokenizer: str, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Piece]:
     encoder = CachingEncoder(tokenizer)
-    for batch in bounded_batches(batches, _TOKENIZE_BYTES):
+    for batch in bounded_batches(batches):
         encoded = encoder.encode(pa.concat_arrays([batch["prompt"], batch["text"]]))
-        for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), encoded, encoded[len(batch) :]):
+        for doc_id, prompt, text in zip(
+            batch["doc_id"].to_pylist(), encoded, encoded[len(batch) :]
+        ):
             yield from cut(doc_id, np.concatenate([prompt, text, [end_id]]), len(prompt), limits)
 
 
+def _placed(pieces: Iterator[Piece], limits: Limits, pool_size: int) -> Iterator[tuple]:
+    sequences = chain.from_iterable(fill_sequences(p, limits) for p in batched(pieces, pool_size))
+    first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
+    for sequence_id, sequence in enumerate(sequences, first_id):
+        offsets = accumulate((piece.length for piece in sequence), initial=0)
+        yield from ((sequence_id, offset, *piece) for offset, piece in zip(offsets, sequence))
+
+
 def _pack_partition(
     tokenizer: str, end_id: int, limits: Limits, pool_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sequence_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-    for pool in batched(_pieces(tokenizer, end_id, limits, batches), pool_size):
-        rows = []
-        for sequence in fill_sequences(pool, limits):
-            offset = 0
-            for piece in sequence:
-                rows.append((sequence_id, offset, *piece))
-                offset += piece.length
-            sequence_id += 1
+    placed = _placed(_pieces(tokenizer, end_id, limits, batches), limits, pool_size)
+    for rows in batched(placed, _PIECES_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*rows))), _SCHEMA)
 
 
@@ -128,10 +131,11 @@ def pack_examples(
     `end_id`. All but the prompt's bear loss. `tokenizer` is the JSON of a `tokenizers` file. An
     example is cut only if it exceeds a limit by itself.
 
-    The columns are `sequence_id`, `offset`, `doc_id`, `start`, `length`, `loss_tokens` (the last
-    so many of the piece), `doc_tokens` and `ids` (little-endian unsigned 32-bit numbers). Rows come
-    in the order of their sequences. A null or empty text gives `end_id` alone. Every row is packed,
-    even if it is repeated or has no id.
+    The columns are `sequence_id`, `offset`, `doc_id`, `start`, `length`, `loss_tokens` (the last so
+    many of the piece), `doc_tokens` and `ids` (little-endian unsigned 32-bit numbers). Rows come in
+    the order of their sequences. A null or empty text gives `end_id` alone. Every row is packed,
+    even if it is repeated or has no id, and ties go to the smaller id. No text is too long, other
+    columns are ignored, and an empty table gives no rows.
     """
     prompts = F.lit("") if prompt is None else whole_text(prompt)
     rows = ids_and_texts(examples, prompts.alias("prompt"))

@@ -60,7 +60,9 @@ class Folded(NamedTuple):
 
 def fold(texts: pa.StringArray, in_word: Callable[[str], bool]) -> Folded:
     """Lower-case the characters of words, and turn every run of others into one `GAP`."""
-    symbols, offsets = characters(texts, lambda char: ord(char.lower()[0]) if in_word(char) else GAP)
+    symbols, offsets = characters(
+        texts, lambda char: ord(char.lower()[0]) if in_word(char) else GAP
+    )
     kept = symbols != GAP
     kept[1:] |= symbols[:-1] != GAP
     sources = np.flatnonzero(kept)
@@ -74,11 +76,6 @@ class Words(NamedTuple):
     codes: np.ndarray
     counts: np.ndarray
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every batch and process."""
-        words = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
 
 def split_words(texts: pa.StringArray) -> Words:
     """Split at runs of the space and of the characters from tab to carriage return."""
@@ -87,3 +84,35 @@ def split_words(texts: pa.StringArray) -> Words:
     encoded = words.flatten().dictionary_encode()
     counts = words.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+
+
+def hashes_of(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every batch and process."""
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+
+
+class WordIndex:
+    """A growing list of `words` that can be searched, in a fraction of a dictionary's memory."""
+
+    def __init__(self, words: pa.StringArray = pa.array([], pa.string())) -> None:
+        self.words = words[:0]
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.extend(words)
+
+    def extend(self, words: pa.StringArray) -> np.ndarray:
+        """Append words, and return their places."""
+        hashes, places = hashes_of(words), np.arange(len(words)) + len(self.words)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._places = np.insert(self._places, at, places[order])
+        self.words = pa.concat_arrays([self.words, words])
+        return places
+
+    def find(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's place, or -1. Two words with one hash may be missed, but never confused."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        places = self._places.take(np.searchsorted(self._hashes, hashes_of(words)), mode="clip")
+        return np.where(pc.equal(self.words.take(places), words), places, -1)

@@ -8,12 +8,11 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwatch.llm.arrays import offsets_of, ranges
-from tickwatch.llm.texts import utf8
+from tickwatch.llm.texts import WordIndex, utf8
 
 # A text on which tokenizing piece by piece must agree with tokenizing the whole.
 PROBE = "It's  a probe,\n\n\twith 1234 Zeichen... café 東京 \n"
@@ -23,7 +22,7 @@ _SPACES = list(b" \t\n\v\f\r")
 _OTHER_SPACE_STARTS = [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]
 
 _PRE_TOKENS_PER_CALL = 48
-_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BYTES = 12 << 20
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
@@ -83,7 +82,7 @@ class CachingEncoder:
             raise ValueError("this tokenizer's ids for a word depend on the words around it")
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
+        self._known = WordIndex()
         self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _encode_new(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +91,9 @@ class CachingEncoder:
             return encode_each(self._tokenizer, words)
         data, offsets = utf8(words)
         starts = offsets[:-1]
-        can_follow = self._is_space[data[starts]] & self._starts_word[data.take(starts + 1, mode="clip")]
+        can_follow = (
+            self._is_space[data[starts]] & self._starts_word[data.take(starts + 1, mode="clip")]
+        )
         can_follow &= np.diff(offsets) > 1
         can_follow[::_PRE_TOKENS_PER_CALL] = False
         ids = array("I")
@@ -104,14 +105,15 @@ class CachingEncoder:
 
     def _look_up(self, words: pa.StringArray) -> np.ndarray:
         """The place of each word among the known ones, after tokenizing those that are new."""
-        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._known.words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        encoded = pc.dictionary_encode(pa.concat_arrays([self._known, words]))
-        ids, counts = self._encode_new(encoded.dictionary[len(self._known) :])
-        places = encoded.indices.to_numpy()[len(self._known) :]
-        self._known = encoded.dictionary
+        distinct = words.dictionary_encode()
+        places = self._known.find(distinct.dictionary)
+        new = distinct.dictionary.filter(places < 0)
+        places[places < 0] = self._known.extend(new)
+        ids, counts = self._encode_new(new)
         self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
-        return places
+        return places[distinct.indices.to_numpy()]
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
