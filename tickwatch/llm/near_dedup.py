@@ -7,12 +7,13 @@
 4. A star misses links between members that are both far from its centre. So where a bucket still
    spans several components, each member outside the largest becomes a centre too. A lossless bitmap
    test inside that join lets only likely links out of it, and these are confirmed in the same way.
+   These tests grow with a bucket's size times its members outside the largest.
 
 The components are therefore those that comparing all pairs of every bucket would give.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -45,6 +46,10 @@ class Similarity:
     band_size: int = 6
     slice_size: int = 256
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 1 or self.min_percent > 100:
+            raise ValueError("every setting must be at least 1, and min_percent at most 100")
+
 
 def _sketch(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
@@ -125,12 +130,14 @@ def _further_stars(unsettled: DataFrame, texts: DataFrame, rule: Similarity) ->
     bitmaps = only_listed(texts, unsettled).mapInArrow(
         partial(_bitmaps, rule), "doc_id long, size long, bits array<long>"
     )
-    members = unsettled.join(bitmaps, "doc_id")
+    # Plain columns without nulls keep the join's generated code small enough for Java to compile.
+    words = {f"word{i}": F.zeroifnull(F.col("bits")[i]) for i in range(PARITY_WORDS)}
+    members = unsettled.join(bitmaps.withColumns(words).drop("bits"), "doc_id")
     centres = members.where("component != largest").withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
     others = members.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
-    differing = " + ".join(f"bit_count(c.bits[{i}] ^ m.bits[{i}])" for i in range(PARITY_WORDS))
+    differing = " + ".join(f"bit_count(c.{word} ^ m.{word})" for word in words)
     percent = rule.min_percent
     could_link = F.expr(
         f"""
@@ -152,11 +159,13 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     """For every row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     Words lie between ASCII white space, and A-Z is lower-cased. Documents are linked if the Jaccard
-    similarity of their shingle sets is at least `min_percent`, a tie included. `component_id` is the
-    smallest id that a document reaches through links, and that document is `kept`.
+    similarity of their shingle sets is at least `min_percent`, a tie included. `component_id` is
+    the smallest id that a document reaches through links, and that document is `kept`.
 
     A text with fewer words than a shingle is one shingle. A row without words or without an id is
     linked with nothing and kept. Rows that share an id are one node, with the links of them all.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     texts = ids_and_texts(docs)
     sketches = _sketches(texts, rule)
