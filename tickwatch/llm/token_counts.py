@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm.arrays import offsets_of, owners_of
 from tickwatch.llm.documents import ids_and_texts
-from tickwatch.llm.texts import bounded_batches, split_words
+from tickwatch.llm.texts import WordIndex, bounded_batches, split_words
 from tickwatch.llm.tokenization import PROBE, encode_each, load
 from tickwatch.session import scratch_table
 
@@ -59,25 +59,30 @@ def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     )
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short pre-tokens, in whole octaves of frequency from the top down."""
+def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[WordIndex, np.ndarray]:
+    """At most `limit` short pre-tokens and their pieces: the top octaves of frequency."""
     short = vocabulary.where(F.octet_length("pre_token") <= _MAX_FREQUENT_BYTES)
     octave = F.floor(F.log2("occurrences"))
     sizes = sorted(short.groupBy(octave).count().collect(), reverse=True)
     totals = np.cumsum([size for _, size in sizes])
     chosen = [level for (level, _), total in zip(sizes, totals) if total <= limit]
-    return short.where(octave.isin(chosen)).select("pre_token", "pieces").toArrow()
+    frequent = short.where(octave.isin(chosen)).select("pre_token", "pieces").toArrow()
+    return WordIndex(frequent["pre_token"].combine_chunks()), frequent["pieces"].to_numpy()
 
 
-def _join_frequent(frequent: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_frequent(
+    frequent: WordIndex, their_pieces: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its frequent pre-tokens and the frequencies of the others."""
-    for batch in bounded_batches(batches, _BATCH_BYTES):
+    for batch in bounded_batches(batches):
         words = split_words(batch["text"])
-        pairs, frequency = np.unique(owners_of(words.counts) << 32 | words.codes, return_counts=True)
+        pairs, frequency = np.unique(
+            owners_of(words.counts) << 32 | words.codes, return_counts=True
+        )
         row, code = pairs >> 32, pairs & 0xFFFFFFFF
-        place = pc.index_in(words.vocabulary, frequent["pre_token"])
-        pieces = frequent["pieces"].take(place).fill_null(0).to_numpy()[code]
-        is_rare = place.is_null().to_numpy(zero_copy_only=False)[code]
+        place = frequent.find(words.vocabulary)[code]
+        is_rare = place < 0
+        tokens = frequency[~is_rare] * their_pieces[place[~is_rare]]
         rare = pa.StructArray.from_arrays(
             [words.vocabulary.take(code[is_rare]), frequency[is_rare]], ["pre_token", "frequency"]
         )
@@ -86,7 +91,7 @@ def _join_frequent(frequent: pa.Table, batches: Iterator[pa.RecordBatch]) -> Ite
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "subtotal": np.bincount(row, frequency * pieces, len(batch)).astype(np.int64),
+                "subtotal": np.bincount(row[~is_rare], tokens, len(batch)).astype(np.int64),
                 "rare": pa.ListArray.from_arrays(rare_offsets, rare),
             }
         )
@@ -97,10 +102,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = 1_000_000)
 
     `tokenizer` is the JSON of a `tokenizers` file that drops white space. `max_frequent` bounds the
     pre-tokens that are sent to every task, and does not change the result. A null or empty text has
-    no tokens. Every row is counted by itself, even if it is repeated or has no id.
+    no tokens. Every row is counted by itself, even if it is repeated or has no id. Texts of any
+    length are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = scratch_table(piece_counts(docs, tokenizer))
-    join_frequent = partial(_join_frequent, _most_frequent(vocabulary, max_frequent))
+    join_frequent = partial(_join_frequent, *_most_frequent(vocabulary, max_frequent))
     subtotals = ids_and_texts(docs).mapInArrow(join_frequent, _SUBTOTAL_SCHEMA)
     subtotals = scratch_table(subtotals.withColumn("row", F.monotonically_increasing_id()))
     rest = (
