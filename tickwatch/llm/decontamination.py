@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.arrays import offsets_of, owners_of, ranges, run_starts
-from tickwatch.llm.documents import ids_and_texts, whole_text, without_listed
+from tickwatch.llm.documents import ids_and_texts, map_texts, whole_text, without_listed
 from tickwatch.llm.texts import GAP, bounded_batches, characters, fold
 from tickwatch.operators.joins import lookup
 from tickwatch.session import scratch_table
@@ -217,7 +217,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     for block in batched(distinct, overlap.passages_per_block):
         index = PassageIndex([row.passage for row in block], overlap)
         closest = (
-            texts.mapInArrow(partial(_scan, index), _MATCH_SCHEMA)
+            map_texts(texts, partial(_scan, index), _MATCH_SCHEMA)
             .groupBy("doc_id", "passage")
             .agg(F.min(F.struct("edits", "start", "end")).alias("closest"))
         )

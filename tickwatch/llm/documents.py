@@ -1,11 +1,19 @@
 """Reading the two columns of a document, and acting on decisions about documents."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwatch.operators.joins import broadcast_if_small
 from tickwatch.session import scratch_table
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, with null read as the empty text."""
@@ -17,6 +25,17 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)
 
 
+def map_texts(texts: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts.
+
+    Java and Python each keep several copies of a batch, outside the executor's heap. So unless the
+    session has chosen a size for Arrow batches, this gives it a small one.
+    """
+    if texts.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_ARROW_BATCH_BYTES, "10m")
+    return texts.mapInArrow(function, schema)
+
+
 def _join_ids(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = broadcast_if_small(scratch_table(listed.select("doc_id").distinct()))
     return rows.join(ids, rows["doc_id"].eqNullSafe(ids["doc_id"]), how)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm import dom
-from tickwatch.llm.documents import whole_text
+from tickwatch.llm.documents import map_texts, whole_text
 from tickwatch.llm.urls import host_of
 from tickwatch.llm.wrappers import Wrapper
 from tickwatch.operators.joins import broadcast_if_small
@@ -60,7 +60,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     large_hosts = broadcast_if_small(scratch_table(sizes.where("cohorts > 1")))
     return (
-        pages.mapInArrow(_parse, "page_id long, url string, host string, tree binary")
+        map_texts(pages, _parse, "page_id long, url string, host string, tree binary")
         .join(large_hosts, "host", "left")
         .withColumn("cohort", F.pmod(F.xxhash64("page_id", "url", "tree"), "cohorts"))
         .repartition("host", "cohort")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.arrays import as_lists, mix, run_starts
-from tickwatch.llm.documents import ids_and_texts, whole_text
+from tickwatch.llm.documents import ids_and_texts, map_texts, whole_text
 from tickwatch.llm.texts import GAP, bounded_batches, fold
 
 UNDETERMINED = "und"
@@ -125,8 +125,8 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the column lang has over {MAX_LANGUAGES} values")
     sums = (
-        labelled.mapInArrow(
-            partial(_bundle_languages, dimensions), "lang string, vector array<long>"
+        map_texts(
+            labelled, partial(_bundle_languages, dimensions), "lang string, vector array<long>"
         )
         .select("lang", F.posexplode("vector").alias("dimension", "value"))
         .groupBy("lang", "dimension")
@@ -161,4 +161,4 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     an empty table gives no rows.
     """
     schema = "doc_id long, lang_pred string, score double"
-    return ids_and_texts(docs).mapInArrow(partial(_predict, profiles), schema)
+    return map_texts(ids_and_texts(docs), partial(_predict, profiles), schema)

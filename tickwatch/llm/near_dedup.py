@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.arrays import as_lists
-from tickwatch.llm.documents import ids_and_texts, only_listed, without_listed
+from tickwatch.llm.documents import ids_and_texts, map_texts, only_listed, without_listed
 from tickwatch.llm.minhash import PARITY_WORDS, band_keys, parities, shingle_sets
 from tickwatch.llm.texts import bounded_batches
 from tickwatch.operators.components import with_component
@@ -69,7 +69,7 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     schema = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     sketches = scratch_table(
-        texts.mapInArrow(partial(_sketch, rule), schema).withColumns(
+        map_texts(texts, partial(_sketch, rule), schema).withColumns(
             {name: F.when(linkable, F.col(name)) for name in ("fingerprint", "buckets")}
         )
     )
@@ -104,7 +104,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFram
     """
     pairs = pairs.select("doc_id", "centre").distinct()
     both = pairs.join(texts, "doc_id").join(texts.toDF("centre", "centre_text"), "centre")
-    return both.mapInArrow(partial(_confirm, rule), "doc_id long, centre long")
+    return map_texts(both, partial(_confirm, rule), "doc_id long, centre long")
 
 
 def _bitmaps(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +127,8 @@ def _unsettled(spokes: DataFrame, rule: Similarity) -> DataFrame:
 
 def _further_stars(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs across a bucket's components that their sizes and bitmaps cannot rule out."""
-    bitmaps = only_listed(texts, unsettled).mapInArrow(
-        partial(_bitmaps, rule), "doc_id long, size long, bits array<long>"
-    )
+    schema = "doc_id long, size long, bits array<long>"
+    bitmaps = map_texts(only_listed(texts, unsettled), partial(_bitmaps, rule), schema)
     # Plain columns without nulls keep the join's generated code small enough for Java to compile.
     words = {f"word{i}": F.zeroifnull(F.col("bits")[i]) for i in range(PARITY_WORDS)}
     members = unsettled.join(bitmaps.withColumns(words).drop("bits"), "doc_id")

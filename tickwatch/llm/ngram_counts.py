@@ -36,6 +36,7 @@ from tickwatch.llm.arrays import (
     owners_of,
     run_starts,
 )
+from tickwatch.llm.documents import map_texts
 from tickwatch.llm.texts import bounded_batches, hashes_of, split_words
 from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
 
@@ -238,7 +239,7 @@ def count_ngrams(
     last two arguments bound what a task holds, and do not change any count.
     """
     schema = f"{_DOCUMENTS}, vocabulary binary, codes binary"
-    blocks = texts.mapInArrow(partial(_encode, block_bytes), schema)
+    blocks = map_texts(texts, partial(_encode, block_bytes), schema)
     blocks = scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
     askers = blocks.count()
     shards = min(max(askers, int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))), fan_in)

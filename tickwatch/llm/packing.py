@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickwatch.llm.documents import ids_and_texts, whole_text
+from tickwatch.llm.documents import ids_and_texts, map_texts, whole_text
 from tickwatch.llm.texts import bounded_batches
 from tickwatch.llm.tokenization import CachingEncoder
 
@@ -142,4 +142,4 @@ def pack_examples(
     # A fixed order makes a task that is run again give the same sequences.
     ordered = rows.sortWithinPartitions("doc_id", "text", "prompt")
     pack = partial(_pack_partition, tokenizer, end_id, limits, pool_size)
-    return ordered.mapInArrow(pack, from_arrow_schema(_SCHEMA))
+    return map_texts(ordered, pack, from_arrow_schema(_SCHEMA))

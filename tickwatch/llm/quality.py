@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm import positive_unlabelled
 from tickwatch.llm.arrays import as_lists
-from tickwatch.llm.documents import ids_and_texts, without_listed
+from tickwatch.llm.documents import ids_and_texts, map_texts, without_listed
 from tickwatch.llm.text_features import FEATURES, text_features
 from tickwatch.llm.texts import bounded_batches
 from tickwatch.operators.joins import lookup
@@ -32,7 +32,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def document_features(docs: DataFrame) -> DataFrame:
     """For every row: `doc_id`, and the array `features` that a fitted classifier scores."""
-    return ids_and_texts(docs).mapInArrow(_describe, "doc_id long, features array<float>")
+    return map_texts(ids_and_texts(docs), _describe, "doc_id long, features array<float>")
 
 
 def quality_scores(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.arrays import offsets_of, owners_of
-from tickwatch.llm.documents import ids_and_texts
+from tickwatch.llm.documents import ids_and_texts, map_texts
 from tickwatch.llm.texts import WordIndex, bounded_batches, split_words
 from tickwatch.llm.tokenization import PROBE, encode_each, load
 from tickwatch.session import scratch_table
@@ -49,8 +49,7 @@ def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     if encode_each(loaded, pa.array(PROBE.split()))[0].tolist() != whole:
         raise ValueError("this tokenizer does not drop the white space between words")
     return (
-        ids_and_texts(docs)
-        .mapInArrow(_batch_frequencies, "pre_token string, n long")
+        map_texts(ids_and_texts(docs), _batch_frequencies, "pre_token string, n long")
         .groupBy("pre_token")
         .agg(F.sum("n").alias("occurrences"))
         .mapInArrow(
@@ -107,7 +106,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, max_frequent: int = 1_000_000)
     """
     vocabulary = scratch_table(piece_counts(docs, tokenizer))
     join_frequent = partial(_join_frequent, *_most_frequent(vocabulary, max_frequent))
-    subtotals = ids_and_texts(docs).mapInArrow(join_frequent, _SUBTOTAL_SCHEMA)
+    subtotals = map_texts(ids_and_texts(docs), join_frequent, _SUBTOTAL_SCHEMA)
     subtotals = scratch_table(subtotals.withColumn("row", F.monotonically_increasing_id()))
     rest = (
         subtotals.select("row", F.inline("rare"))
