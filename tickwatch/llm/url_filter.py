@@ -69,25 +69,30 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
 
 def _parent_domains(host: Column, most_labels: int) -> Column:
     """The host's endings of one label, two labels and so on."""
-    counts = F.sequence(
-        F.lit(1), F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(most_labels))
-    )
+    labels = F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(most_labels))
     return F.transform(
-        counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count)
+        F.sequence(F.lit(1), labels),
+        lambda count: F.call_function("substring_index", host, F.lit("."), -count),
     )
 
 
-def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add each `url`'s `host` and `path`, and the `rule` and `action` that fit best, if any."""
+def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each `url`'s `host` and `path`, and the `rule` and `action` that fit best, if any.
+
+    A path is cut to each length that its domain's rules have, and these beginnings are looked up.
+    So a URL is never held against all the rules of a domain, however many there are.
+    """
     urls = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     rule = F.concat("domain", "prefix").alias("rule")
     rank = F.struct(F.length(rule), F.col("action") == ALLOW, F.length("domain"), rule, "action")
+    lengths = scratch_table(rules.select("domain", F.length("prefix").alias("length")).distinct())
     best = (
         urls.select("host", "path")
         .withColumn("domain", F.explode(_parent_domains(F.col("host"), most_labels)))
-        .join(broadcast_if_small(rules), "domain")
-        .where(F.startswith("path", "prefix"))
+        .join(broadcast_if_small(lengths), "domain")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(broadcast_if_small(rules), ["domain", "prefix"])
         .groupBy("host", "path")
         .agg(F.max(rank).alias("best"))
     )
@@ -111,13 +116,12 @@ def _alias_decisions(aliases: DataFrame, rules: DataFrame) -> DataFrame:
     ends = {"source": address_of(F.col("url")), "destination": address_of(F.col("target"))}
     links = scratch_table(aliases.withColumns(ends).where("source != destination"))
     urls = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
+    # 'allow' sorts before 'block', so taking the smallest decision gives it precedence.
+    decision = F.when(F.isnotnull("rule"), F.struct("action", "rule", "url"))
     nodes = scratch_table(
-        with_rule(urls, rules)
+        _with_rule(urls, rules)
         .groupBy(address_of(F.col("url")).alias("address"))
-        # 'allow' sorts before 'block', so the smallest decision gives it precedence.
-        .agg(
-            F.min(F.when(F.isnotnull("rule"), F.struct("action", "rule", "url"))).alias("decision")
-        )
+        .agg(F.min(decision).alias("decision"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     for end in ends:
@@ -150,7 +154,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     if redirects is not None:
         aliases = aliases.union(redirects.select("url", "target"))
     urls = pages.select(F.col("page_id").cast("long").alias("page_id"), whole_text("url"))
-    ruled = with_rule(urls, rules).withColumn("address", address_of(F.col("url")))
+    ruled = _with_rule(urls, rules).withColumn("address", address_of(F.col("url")))
     alias = F.when(F.isnull("rule"), F.col("alias"))
     return ruled.join(scratch_table(_alias_decisions(aliases, rules)), "address", "left").select(
         "page_id",
