@@ -94,6 +94,17 @@ def test_a_paragraph_that_a_few_articles_share_is_no_template():
     assert all(len(blocks) == 2 for blocks in texts_of(*pages))
 
 
+def test_a_cell_of_the_few_pages_with_a_table_is_no_template():
+    pages = [f"<p>{prose(i, 30)}" + "<table><tr><th>Name</table>" * (i < 6) for i in range(30)]
+    assert [blocks[1:] for blocks in texts_of(*pages)] == [["Name"]] * 6 + [[]] * 24
+
+
+@pytest.mark.parametrize("layout", ["<div>{}</div><article><p>{}", "<article><p>{}<p>{}"])
+def test_a_site_of_copies_and_near_copies_keeps_its_article(layout):
+    pages = [layout.format(f"Seen {i} times", prose(0, 50)) for i in range(20)]
+    assert {blocks[-1] for blocks in texts_of(*pages)} == {prose(0, 50)}
+
+
 def test_tree_matching_keeps_the_order_of_siblings_and_prefers_large_subtrees():
     def tree(kind, tag, *children):
         return kind(tag, [], children=[tree(kind, *child) for child in children])

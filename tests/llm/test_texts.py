@@ -8,8 +8,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tickwatch.llm import texts as text_arrays
 from tickwatch.llm.arrays import compress, decompress, offsets_of
-from tickwatch.llm.texts import GAP, bounded_batches, fold, split_words
+from tickwatch.llm.texts import GAP, WordIndex, bounded_batches, fold, split_words
 
 TEXTS = st.lists(st.text(" \t\n\x0b\x1c\xa0aAbÉİ.東🚀", max_size=12), min_size=1, max_size=6)
 repeatable = settings(derandomize=True, deadline=None, database=None)
@@ -49,3 +50,11 @@ def test_batches_are_bounded_and_lose_no_row(lengths):
     parts = [batch["text"].to_pylist() for batch in bounded_batches([whole], 4000)]
     assert sum(parts, []) == texts
     assert all(part and sum(map(len, part[:-1])) <= 4000 for part in parts)
+
+
+def test_an_index_finds_its_words_and_never_confuses_two_with_one_hash(monkeypatch):
+    index = WordIndex(pa.array(["a", "b"]))
+    assert index.extend(pa.array(["東"])).tolist() == [2]
+    assert index.find(pa.array(["東", "c", "a"])).tolist() == [2, -1, 0]
+    monkeypatch.setattr(text_arrays, "hashes_of", lambda words: np.zeros(len(words), np.uint64))
+    assert WordIndex(pa.array(["a"])).find(pa.array(["b", "a"])).tolist() == [-1, 0]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, VERY_LONG_TEXT, documents, prose, tuples
+from tickwatch.llm import tokenization
 from tickwatch.llm.packing import Limits, Piece, fill_sequences, pack_examples
 from tickwatch.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from tickwatch.llm.token_counts import count_tokens
@@ -62,6 +63,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     assert [ids.tolist() for ids in found] == [whole_ids(plain, text) for text in texts]
 
 
+def test_ids_stay_right_when_the_memory_of_words_overflows(encoders, monkeypatch):
+    monkeypatch.setattr(tokenization, "_MAX_REMEMBERED_BYTES", 2000)
+    caching, plain = encoders
+    for text in (prose(seed, 100) for seed in range(10)):
+        assert caching.encode(pa.array([text]))[0].tolist() == whole_ids(plain, text)
+
+
 def test_every_id_lies_in_one_piece_and_little_is_padding(spark, byte_level):
     texts = [*ODD_TEXTS, VERY_LONG_TEXT, *(prose(i, 7 * i % 900) for i in range(400))]
     pieces = pack_examples(

@@ -20,13 +20,15 @@ _FURNITURE_NAMES = frozenset(
     navigation newsletter notice pagination popup promo related search share sidebar social sponsor
     sponsored subscribe toolbar""".split()
 )
-# Elements that lay a page out, and those that make up running text.
+# Elements that lay a page out, those of running text, and those of its lists and tables.
 _LAYOUT_TAGS = frozenset("article center div form main table tbody td tr".split())
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
+_ITEM_TAGS = frozenset("caption dd dt figcaption li td th".split())
 
-# A text is template if this share of the pages that have its slot has it there.
-_CONSTANT_SHARE = 0.9
-# Two articles may share a paragraph by chance, so running text needs more pages to show it.
+# A text is template if it is on these shares of the pages that have its slot, and of all pages.
+_SHARE_OF_SLOT = 0.9
+_SHARE_OF_SITE = 1 / 3
+# Two articles may share a paragraph or a cell by chance, so those need more pages to show it.
 _MIN_PAGES = 2
 _MIN_PAGES_FOR_PROSE = 5
 _DOMINANT_SHARE = 2 / 3
@@ -45,21 +47,26 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
     pages: set[int] = field(default_factory=set)
     pages_by_text: dict[str, set[int]] = field(default_factory=lambda: defaultdict(set))
+    constant: set[str] = field(default_factory=set)
+    varying_chars: float = 0.0
 
-    def is_constant(self, text: str) -> bool:
-        """Whether the text belongs to the template here."""
-        needed = _MIN_PAGES_FOR_PROSE if self.tag in _PROSE_TAGS else _MIN_PAGES
-        return len(self.pages_by_text[text]) >= max(needed, _CONSTANT_SHARE * len(self.pages))
-
-    def varying_chars(self) -> float:
-        """The mean length of what a page has in this slot besides the template."""
-        varying = (text for text in self.pages_by_text if not self.is_constant(text))
-        return sum(len(text) * len(self.pages_by_text[text]) for text in varying) / len(self.pages)
+    def settle(self, site_pages: int) -> None:
+        """Once all pages are in, find the `constant` texts and the mean length of the others."""
+        fewest = _MIN_PAGES_FOR_PROSE if self.tag in _PROSE_TAGS | _ITEM_TAGS else _MIN_PAGES
+        needed = max(fewest, _SHARE_OF_SLOT * len(self.pages), _SHARE_OF_SITE * site_pages)
+        for text, pages in self.pages_by_text.items():
+            if len(pages) >= needed:
+                self.constant.add(text)
+            else:
+                self.varying_chars += len(text) * len(pages) / len(self.pages)
 
 
 def simple_tree_matching(node: Node, slot: Slot) -> list[tuple[Node, Slot]]:
-    """The largest matching of equal elements that keeps parents and the order of siblings."""
-    if node.tag != slot.tag or node.names != slot.names:
+    """The largest matching of equal elements that keeps parents and the order of siblings.
+
+    Elements are equal if their tags and first names are. Later names often vary with the article.
+    """
+    if node.tag != slot.tag or node.names[:1] != slot.names[:1]:
         return []
     matching = [(node, slot)]
     for start in range(0, len(node.children), _CHILDREN_PER_MATCH):
@@ -75,8 +82,12 @@ def simple_tree_matching(node: Node, slot: Slot) -> list[tuple[Node, Slot]]:
     return matching
 
 
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
 def _chars(node: Node) -> int:
-    return sum(len(block.text) for below in node.nodes() for block in below.blocks)
+    return sum(_length(below.blocks) for below in node.nodes())
 
 
 def _is_furniture(node: Node, in_article: bool, page_chars: int) -> bool:
@@ -105,8 +116,7 @@ def _is_declared(node: Node) -> bool:
 
 def _is_menu(node: Node) -> bool:
     links = sum(block.link_chars for block in node.blocks)
-    chars = sum(len(block.text) for block in node.blocks)
-    return node.tag != "h1" and links > _MAX_LINK_SHARE * chars
+    return node.tag != "h1" and links > _MAX_LINK_SHARE * _length(node.blocks)
 
 
 class Wrapper:
@@ -121,10 +131,13 @@ class Wrapper:
         for page in pages:
             eligible = list(_outside_furniture(page, False, _chars(page)))
             self._eligible.update(eligible)
-            texts = tuple(block.text for node in eligible for block in node.blocks)
+            declared = {below for node in filter(_is_declared, eligible) for below in node.nodes()}
+            telling = (node for node in eligible if node in declared or not declared)
+            texts = tuple(block.text for node in telling for block in node.blocks)
             self._slots.update(simple_tree_matching(page, self.template))
             self._absorb(page, numbers.setdefault(texts, len(numbers)))
-        self._varying_chars = {slot: slot.varying_chars() for slot in set(self._slots.values())}
+        for slot in set(self._slots.values()):
+            slot.settle(len(numbers))
 
     def _absorb(self, page: Node, number: int) -> None:
         """Note a page's texts. An unmatched node gets a new slot after its left sibling's."""
@@ -146,7 +159,7 @@ class Wrapper:
         weights = defaultdict(float)
         for node in reversed(page.nodes()):
             if node in self._eligible:
-                own = 0 if _is_menu(node) else self._varying_chars[self._slots[node]]
+                own = 0 if _is_menu(node) else self._slots[node].varying_chars
                 weights[node] = own + sum(weights[child] for child in node.children)
         return weights
 
@@ -167,11 +180,13 @@ class Wrapper:
         return node
 
     def content(self, page: Node) -> list[Block]:
-        """The blocks of one of the pages' article, in page order."""
-        return sorted(
-            block
-            for node in self._article(page).nodes()
-            if node in self._eligible and not _is_menu(node)
-            for block in node.blocks
-            if not self._slots[node].is_constant(block.text)
-        )
+        """The blocks of the article of one of the pages, in page order."""
+        article = self._article(page)
+        nodes = [node for node in article.nodes() if node in self._eligible and not _is_menu(node)]
+        placed = [(block, self._slots[node]) for node in nodes for block in node.blocks]
+        whole = [block for block, _ in placed]
+        varying = [block for block, slot in placed if block.text not in slot.constant]
+        # If a declared article is mostly constant, the pages are near copies and it is no template.
+        if article.tag == "article" and _length(varying) < (1 - _DOMINANT_SHARE) * _length(whole):
+            return sorted(whole)
+        return sorted(varying)
