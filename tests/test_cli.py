@@ -99,6 +99,11 @@ def test_landed_responses_are_published_once(spark, tmp_path):
     assert land_and_publish("later/b.json", '{"data": [{"symbol": "B"}]}') == ["A", "B"]
 
 
+def test_housekeeping_refuses_a_mistyped_output_folder(run):
+    with pytest.raises(FileNotFoundError, match="whole manifest"):
+        run("housekeep --first-day 2025-03-01", "output", "warehouse")
+
+
 def test_sql_sees_the_tables_of_the_warehouse(spark, tmp_path, warehouse, capsys):
     warehouse.store("numbers", spark.range(101))
     main(["sql", f"--warehouse={tmp_path / 'warehouse'}", "SELECT sum(id) FROM numbers"])

@@ -23,6 +23,7 @@ from tickwatch.settings import (
     DetectorSettings,
     Rule,
 )
+from tickwatch.sources.filesystem import Folder
 from tickwatch.sources.listings import landed_responses
 from tickwatch.sources.output_root import OutputFolder
 from tickwatch.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -155,6 +156,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _housekeep(spark: SparkSession, args: Namespace) -> None:
     """Expire old days, and print the paths of files and folders that are no longer needed."""
+    if not Folder(spark, args.output).has():
+        raise FileNotFoundError(f"{args.output} is missing, so the whole manifest would be pruned")
     output, warehouse = OutputFolder(spark, args.output), Warehouse(spark, args.warehouse)
     for cleared in housekeeping.housekeep(output, warehouse, args.first_day).toLocalIterator():
         print(f"{args.output}/{cleared.file_path}")

@@ -32,15 +32,24 @@ Points = Iterable[tuple[int, float]]
 # and the new state, which must fit into JSON.
 Walk = Callable[[Points, list | None], tuple[list[Baseline], list]]
 
+_POINTS_PER_STEP = 50_000
 
-def _points(ordered: pa.Table, value: str) -> Points:
-    times = ordered["_at"].to_numpy().tolist()
-    return zip(times, ordered[value].to_numpy().tolist())
+
+def _walked(
+    ordered: pa.Table, value: str, walk: Walk, state: list | None
+) -> tuple[np.ndarray, list]:
+    """All baselines and the final state. Only one step's points are Python objects at a time."""
+    baselines = []
+    for step in ordered.to_batches(_POINTS_PER_STEP):
+        points = zip(step["_at"].to_numpy().tolist(), step[value].to_numpy().tolist())
+        found, state = walk(points, state)
+        baselines.append(np.array(found))
+    return np.concatenate(baselines), state
 
 
 def _with_baselines(rows: pa.Table, value: str, walk: Walk, state: list | None) -> pa.Table:
     rows = rows.sort_by("seq")
-    sizes, means, stds = np.array(walk(_points(rows, value), state)[0]).T
+    sizes, means, stds = _walked(rows, value, walk, state)[0].T
     rows = rows.append_column("history_size", pa.array(sizes.astype(np.int64)))
     return rows.append_column("mean", pa.array(means)).append_column("std", pa.array(stds))
 
@@ -57,7 +66,7 @@ def _starting_states(blocks: DataFrame, block: list[str], value: str, walk: Walk
     """The `_state` in which a sequential walk would enter each block."""
 
     def hand_over(rows: pa.Table, start: pa.Table) -> pa.Table:
-        _, state = walk(_points(rows.sort_by("seq"), value), _stored_state(start))
+        _, state = _walked(rows.sort_by("seq"), value, walk, _stored_state(start))
         return start.select(block).append_column("_handed", pa.array([json.dumps(state)]))
 
     names = blocks.select(*block).distinct()

@@ -4,7 +4,8 @@ By default a tick is judged once all of its history has arrived. Until then it w
 each period that the clock passes is handed to the batch detector. In consequence:
 
 * Alerts equal those of a batch run, whatever the batch boundaries and restarts, and however far
-  one partition is read behind another.
+  one partition is read behind another. Only a partition that was unknown, or given up as silent,
+  can bring ticks that belong before a verdict. They are judged too, but that verdict stands.
 * A silent coin leaves nothing behind, and a busy one makes no large entry of state.
 * A restart may change the metric, the threshold and the window without losing any history.
 
@@ -111,16 +112,15 @@ def start_alert_output(
     memory = Memory(settings.timeout, settings.release_period)
     memory.refill(state, retained, admission)
 
+    def lines_of(batch: DataFrame, tables: Transaction) -> DataFrame | None:
+        if settings.prompt:
+            return prompt_alert_lines(*take_in(batch, tables, memory, admission), settings.rule)
+        return _release(batch, tables, settings)
+
     def write(batch: DataFrame, stream_id: str, number: int) -> None:
         # The files come first. If the commit is lost, the repeated batch finds them written.
         def judge(tables: Transaction) -> None:
-            if settings.prompt:
-                lines = prompt_alert_lines(
-                    *take_in(batch, tables, memory, admission), settings.rule
-                )
-            else:
-                lines = _release(batch, tables, settings)
-            if lines is not None:
+            if (lines := lines_of(batch, tables)) is not None:
                 output.add_alerts(lines, f"{stream_id}-{number}")
 
         apply_once(state, stream_id, number, judge)
