@@ -38,11 +38,12 @@ from tickwatch.llm.arrays import (
 )
 from tickwatch.llm.documents import map_texts
 from tickwatch.llm.texts import bounded_batches, hashes_of, split_words
-from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table
+from tickwatch.session import SHUFFLE_PARTITIONS, scratch_table, temporary_conf
 
 BLOCK_BYTES = 12 << 20
 FAN_IN = 256
 _TOKENS_PER_ROW = 1 << 18
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The hash of the token that ends each text.
 _END = 0
@@ -244,7 +245,9 @@ def count_ngrams(
     askers = blocks.count()
     shards = min(max(askers, int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))), fan_in)
     questions = blocks.mapInArrow(partial(_ask, order, shards), _QUESTIONS)
-    answers = _answered(questions, askers, shards, fan_in)
+    # The questions are most of the bytes. With the answers stored, Spark can free their shuffle.
+    with temporary_conf(texts.sparkSession, _FREE_SHUFFLES):
+        answers = scratch_table(_answered(questions, askers, shards, fan_in))
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asker"))
