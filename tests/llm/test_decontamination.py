@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ITEM, ODD_ROWS, VERY_LONG_TEXT, documents, prose, table, tuples
 from tickwatch.llm.decontamination import (
@@ -64,11 +65,12 @@ def test_the_filter_loses_no_match_and_alignment_adds_none(spark, overlap):
     assert 20 < len({doc_id for doc_id, *_ in expected}) < len(rows)
 
 
-def test_the_span_points_into_the_original_text_however_long_it_is(spark):
+def test_the_spans_cover_the_quote_in_the_original_text_however_long_it_is(spark):
     shouted = QUESTION.upper().replace(" ", " \n* ")
     rows = [(1, f"🚀 Ünï...   {shouted} More."), (2, f"{VERY_LONG_TEXT} {QUESTION}"), (3, "clean")]
-    leaks = find_leaks(documents(spark, rows), table(spark, ITEM, [(7, QUESTION)])).collect()
-    spans = {leak.doc_id: dict(rows)[leak.doc_id][leak.start : leak.end] for leak in leaks}
+    leaks = find_leaks(documents(spark, rows), table(spark, ITEM, [(7, QUESTION)]))
+    covered = leaks.groupBy("doc_id").agg(F.min("start"), F.max("end")).collect()
+    spans = {doc_id: dict(rows)[doc_id][start:end] for doc_id, start, end in covered}
     assert spans == {1: shouted[:-1], 2: QUESTION[:-1]}
 
 
@@ -83,7 +85,7 @@ def test_a_repetitive_text_full_of_hits_gives_its_first_match(spark):
     leaks = find_leaks(
         documents(spark, [(1, "ha " * 40_000)]), table(spark, ITEM, [(7, "ha " * 30)])
     )
-    assert tuples(leaks.select("start", "end", "edits")) == [(0, 89, 0)]
+    assert tuples(leaks.select("start", "end", "edits")) == [(0, Overlap.passage_chars, 0)]
 
 
 def test_odd_rows_on_both_sides(spark):
