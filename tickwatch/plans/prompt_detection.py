@@ -47,11 +47,8 @@ def settled_alerts(events: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """
     events = scratch_table(events.select(*ARRIVAL_ORDER, "id", "event_id", "event_ts", rule.metric))
     tick = ["id", "event_id", "event_ts", "curr_val"]
-    prompt = prompt_scores(events, events.limit(0), rule).select(
-        *ARRIVAL_ORDER, *tick, F.col("z_score").alias("prompt_z"), is_alert(rule).alias(
-            "was_raised"
-        )
-    )
+    verdict = [F.col("z_score").alias("prompt_z"), is_alert(rule).alias("was_raised")]
+    prompt = prompt_scores(events, events.limit(0), rule).select(*ARRIVAL_ORDER, *tick, *verdict)
     in_final_order = replace(TICKS, tie_breaks=("event_id", "curr_val", *ARRIVAL_ORDER))
     outcome = (
         F.when(F.col("was_raised") & is_alert(rule), "confirmed")
