@@ -19,7 +19,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
 from tickwatch.llm import queries, reference_sql
-from tickwatch.session import scratch_table
+from tickwatch.operators.joins import broadcast_if_small
+from tickwatch.session import scratch_table, temporary_conf
 from tickwatch.sources.snapshot import Snapshot
 
 TABLES = ("documents", "labels", "benchmark", "pages")
@@ -128,6 +129,18 @@ def test_each_stage_removes_its_own_kind_of_document_and_keeps_the_columns(spark
     assert {piece.doc_id for piece in pieces.collect()} == dict(clean).keys()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.near_duplicate_groups, queries.page_articles, queries.url_verdicts],
+    ids=lambda query: query.__name__,
+)
+def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch, query):
+    expected = rows_of(query(spark, sample_folder("sf0.01")))
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (-1,))
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(query(spark, sample_folder("sf0.01")), expected)
+
+
 def test_every_stage_takes_odd_rows(spark):
     rows = [*ODD_ROWS, (200, VERY_LONG_TEXT)]
     for _, stage in corpus_pipeline.STAGES:
