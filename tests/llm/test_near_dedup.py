@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     tuples,
     words_of,
 )
+from tickwatch.llm import near_dedup
 from tickwatch.llm.minhash import parities, shingle_sets, signatures
 from tickwatch.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 
@@ -72,6 +73,37 @@ def test_a_link_is_found_even_if_the_centre_of_every_star_is_far_from_both_ends(
     assert tuples(components) == [(1, 1), (2, 2), (3, 2)]
 
 
+def test_pages_of_one_template_are_linked_without_being_held_against_their_bucket(
+    spark, monkeypatch
+):
+    # Two pages share 70 of 110 words. The last ones share exactly 80 percent with one page, or one
+    # word less, and only just enough of their rarest words lead there.
+    form = numbered(0, 70)
+    own_words = [*range(1000, 21_000, 100), 1110, 1211, 1310, 1411, 1502]
+    rows = list(enumerate(f"{form} {numbered(start, start + 20)}" for start in own_words))
+    rule = Similarity(shingle_words=1, bands=20, band_size=2, slice_size=8)
+    over_buckets, crowded_centres = near_dedup._stars_over_buckets, []
+
+    def counting(unsettled, *others):
+        crowded_centres.append(unsettled.where("crowded AND component != largest").count())
+        return over_buckets(unsettled.limit(0), *others)
+
+    monkeypatch.setattr(near_dedup, "_stars_over_buckets", counting)
+    found = tuples(near_duplicates(documents(spark, rows), rule))
+    assert found == tuples(by_brute_force(rows, rule))
+    assert {doc_id for doc_id, *_, kept in found if not kept} == {200, 202, 204}
+    assert crowded_centres == [0]
+
+
+def test_a_crowded_bucket_keeps_the_links_of_every_text_of_an_id(spark):
+    form = numbered(0, 70)
+    own_words = [*enumerate(range(1000, 11_000, 100)), (500, 1110), (500, 1210), (500, 1210)]
+    rows = [(i, f"{form} {numbered(start, start + 20)}") for i, start in own_words]
+    rule = Similarity(shingle_words=1, bands=20, band_size=2, slice_size=4)
+    dropped = near_duplicates(documents(spark, rows), rule).where("NOT kept")
+    assert tuples(dropped.select("doc_id", "component_id")) == [(2, 1), *[(500, 1)] * 3]
+
+
 def test_exactly_eighty_percent_is_a_link(spark):
     rows = [
         (1, numbered(0, 100)),

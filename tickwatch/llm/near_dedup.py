@@ -7,9 +7,11 @@
 4. A star misses links between members that are both far from its centre. So where a bucket still
    spans several components, each member outside the largest becomes a centre too. A lossless bitmap
    test inside that join lets only likely links out of it, and these are confirmed in the same way.
-   These tests grow with a bucket's size times its members outside the largest.
+5. Pages filled in from one template crowd a bucket without being linked, and so many centres would
+   be quadratic. A partner can lack only a few of a centre's shingles, so it holds one of the
+   rarest. In a crowded bucket a star spans just the holders of those, if that takes fewer rows.
 
-The components are therefore those that comparing all pairs of every bucket would give.
+No link is therefore lost that comparing all pairs of every bucket would find.
 """
 
 from collections.abc import Iterator
@@ -19,17 +21,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwatch.llm.arrays import as_lists
+from tickwatch.llm.arrays import as_lists, offsets_of
 from tickwatch.llm.documents import ids_and_texts, map_texts, only_listed, without_listed
 from tickwatch.llm.minhash import PARITY_WORDS, band_keys, parities, shingle_sets
 from tickwatch.llm.texts import bounded_batches
 from tickwatch.operators.components import with_component
-from tickwatch.operators.joins import broadcast_if_small
+from tickwatch.operators.joins import broadcast_if_small, lookup
 from tickwatch.session import scratch_table
 
+_BITMAP = tuple(f"word{i}" for i in range(PARITY_WORDS))
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -37,7 +41,8 @@ class Similarity:
 
     A pair of similarity s shares no bucket with probability (1 - s ** band_size) ** bands. With
     the defaults that is 5 in a million at 80 percent, and 6 in a billion at 85. Large buckets are
-    salted into slices of about `slice_size` members, which does not change the result.
+    salted into slices of about `slice_size` members, and are crowded if more than that many lie
+    outside their largest component. Neither loses a link.
     """
 
     shingle_words: int = 5
@@ -114,42 +119,127 @@ def _bitmaps(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch(columns)
 
 
-def _unsettled(spokes: DataFrame, rule: Similarity) -> DataFrame:
-    """The spokes of buckets that span several components, with the `largest` of these."""
-    parts = spokes.groupBy("bucket", "component").agg(F.count("*").alias("members"))
+def _with_bitmaps(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    schema = "doc_id long, size long, bits array<long>"
+    bitmaps = map_texts(only_listed(texts, members), partial(_bitmaps, rule), schema)
+    # Plain columns without nulls keep a join's generated code small enough for Java to compile.
+    words = {word: F.zeroifnull(F.col("bits")[i]) for i, word in enumerate(_BITMAP)}
+    return members.join(bitmaps.withColumns(words).drop("bits"), "doc_id")
+
+
+def _could_link(rule: Similarity) -> Column:
+    """False if the sizes or bitmaps of centre `c` and member `m` rule a link out."""
+    differing = " + ".join(f"bit_count(c.{word} ^ m.{word})" for word in _BITMAP)
+    percent = rule.min_percent
+    return F.expr(
+        f"""
+        100 * least(c.size, m.size) >= {percent} * greatest(c.size, m.size)
+        AND {100 + percent} * ({differing}) <= {100 - percent} * (c.size + m.size)
+        """
+    )
+
+
+def _unsettled_buckets(spokes: DataFrame, rule: Similarity) -> DataFrame:
+    """The buckets that span several components, with the `largest` of these."""
+    parts = spokes.groupBy("bucket", "component").agg(
+        F.count("*").alias("members"), F.min("n_shingles").alias("fewest_shingles")
+    )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
         F.max_by("component", F.struct("members", "component")).alias("largest"),
         F.ceil(F.sum("members") / rule.slice_size).alias("slices"),
+        (F.sum("members") - F.max("members") > rule.slice_size).alias("crowded"),
+        F.min("fewest_shingles").alias("fewest_shingles"),
     )
-    return spokes.join(broadcast_if_small(scratch_table(buckets.where("parts > 1"))), "bucket")
+    return scratch_table(buckets.where("parts > 1"))
 
 
-def _further_stars(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _stars_over_buckets(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs across a bucket's components that their sizes and bitmaps cannot rule out."""
-    schema = "doc_id long, size long, bits array<long>"
-    bitmaps = map_texts(only_listed(texts, unsettled), partial(_bitmaps, rule), schema)
-    # Plain columns without nulls keep the join's generated code small enough for Java to compile.
-    words = {f"word{i}": F.zeroifnull(F.col("bits")[i]) for i in range(PARITY_WORDS)}
-    members = unsettled.join(bitmaps.withColumns(words).drop("bits"), "doc_id")
+    members = _with_bitmaps(unsettled, texts, rule)
     centres = members.where("component != largest").withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
     others = members.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
-    differing = " + ".join(f"bit_count(c.{word} ^ m.{word})" for word in words)
-    percent = rule.min_percent
-    could_link = F.expr(
-        f"""
+    meet = F.expr(
+        """
         c.bucket = m.bucket AND c.slice = m.slice
         AND (m.component = m.largest OR m.component < c.component)
-        AND 100 * least(c.size, m.size) >= {percent} * greatest(c.size, m.size)
-        AND {100 + percent} * ({differing}) <= {100 - percent} * (c.size + m.size)
         """
     )
-    pairs = centres.alias("c").join(others.alias("m"), could_link)
+    pairs = centres.alias("c").join(others.alias("m"), meet & _could_link(rule))
     return pairs.select("m.doc_id", F.col("c.doc_id").alias("centre"))
 
 
+def _shingles(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches):
+        sets = shingle_sets(batch["text"], rule.shingle_words)
+        shingles = pa.ListArray.from_arrays(offsets_of(sets.sizes), sets.hashes.view(np.int64))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
+
+
+def _rarest_shingles(centres: DataFrame, held: DataFrame, rule: Similarity) -> DataFrame:
+    """For each centre, shingles of which every partner in its buckets holds at least one.
+
+    A link takes `needed` shared shingles, so all but one of that many may be left out, and the most
+    common are. `holders` counts a shingle's documents, and `slices` those of the centre's buckets.
+    """
+    size, percent = F.col("n_shingles"), rule.min_percent
+    needed = F.greatest(
+        percent * size / 100, percent * (size + F.col("fewest_shingles")) / (100 + percent)
+    )
+    demands = centres.groupBy("doc_id").agg(
+        F.ceil(F.min(needed)).alias("needed"), F.sum("slices").alias("slices")
+    )
+    own = held.join(broadcast_if_small(scratch_table(demands)), "doc_id")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    return scratch_table(
+        lookup(own, broadcast_if_small(scratch_table(shared)), ["shingle"], "inner")
+        .withColumn("rank", F.row_number().over(common_first))
+        .where("rank >= needed")
+        .select("doc_id", "shingle", "holders", "slices")
+    )
+
+
+def _stars_over_holders(
+    rarest: DataFrame, held: DataFrame, spokes: DataFrame, texts: DataFrame, rule: Similarity
+) -> DataFrame:
+    """Each centre with the holders of its rarest shingles that could add a link."""
+    pairs = rarest.select(F.col("doc_id").alias("centre"), "shingle").join(held, "shingle")
+    pairs = scratch_table(pairs.where("doc_id != centre").select("doc_id", "centre").distinct())
+    ends = only_listed(spokes, _ends(pairs)).select("doc_id", "component").distinct()
+    ends = scratch_table(_with_bitmaps(ends, texts, rule))
+    return (
+        pairs.alias("pair")
+        .join(ends.alias("m"), F.expr("pair.doc_id = m.doc_id"))
+        .join(ends.alias("c"), F.expr("pair.centre = c.doc_id"))
+        .where(F.expr("m.component != c.component") & _could_link(rule))
+        .select("pair.*")
+    )
+
+
+def _further_stars(spokes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Candidate pairs, among which is every link between two components of a bucket."""
+    buckets = _unsettled_buckets(spokes, rule)
+    unsettled = spokes.join(broadcast_if_small(buckets), "bucket")
+    if buckets.where("crowded").isEmpty():
+        return _stars_over_buckets(unsettled, texts, rule)
+
+    is_centre = F.expr("crowded AND component != largest")
+    crowd, centres = unsettled.where("crowded"), unsettled.where(is_centre)
+    schema = "doc_id long, shingles array<long>"
+    sets = scratch_table(map_texts(only_listed(texts, crowd), partial(_shingles, rule), schema))
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    rarest = _rarest_shingles(centres, held, rule)
+    costs = rarest.groupBy("doc_id", "slices").agg(F.sum(F.col("holders") - 1).alias("partners"))
+    commonplace = costs.where("partners > slices")
+    staying = unsettled.where(~is_centre).union(only_listed(centres, commonplace))
+    return _stars_over_buckets(staying, texts, rule).union(
+        _stars_over_holders(without_listed(rarest, commonplace), held, crowd, texts, rule)
+    )
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("doc_id", "centre")).alias("doc_id"))
 
@@ -169,7 +259,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     texts = ids_and_texts(docs)
     sketches = _sketches(texts, rule)
     members = sketches.where("doc_id = original").select(
-        "doc_id", F.explode("buckets").alias("bucket")
+        "doc_id", "n_shingles", F.explode("buckets").alias("bucket")
     )
     stars = members.join(_smallest_of_shared(members, "bucket", "centre"), "bucket")
     spokes = scratch_table(stars.where("doc_id != centre"))
@@ -178,8 +268,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     links = _confirmed(spokes, texts, rule)
     nodes = texts.select("doc_id").distinct()
     components = scratch_table(with_component(nodes, "doc_id", links, "component"))
-    unsettled = _unsettled(spokes.join(broadcast_if_small(components), "doc_id"), rule)
-    further = scratch_table(_further_stars(unsettled, texts, rule))
+    spokes = spokes.join(broadcast_if_small(components), "doc_id")
+    further = scratch_table(_further_stars(spokes, texts, rule))
     links = components.union(_confirmed(further, only_listed(texts, _ends(further)), rule))
 
     copies = sketches.where("doc_id != original").select("doc_id", "original")
