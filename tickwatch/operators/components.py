@@ -69,6 +69,23 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("open").isEmpty()
 
 
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """A stored table of every `node` that reaches a smaller one, with the smallest as `parent`.
+
+    `links` has two non-null whole-number columns, and is undirected.
+    """
+    links = _merge_locally(links.toDF("node", "parent").where("node != parent"), links_per_task)
+    while not _is_settled(links):
+        links = _merge_locally(_small_star(_large_star(links)), links_per_task)
+    return links
+
+
+def with_root(nodes: DataFrame, key: str, roots: DataFrame, name: str) -> DataFrame:
+    """Add column `name`: each `key`'s parent in the result of `component_roots`, or else itself."""
+    labelled = lookup(nodes, broadcast_if_small(roots).toDF(key, name), [key])
+    return labelled.withColumn(name, F.coalesce(name, key))
+
+
 def with_component(
     nodes: DataFrame, key: str, links: DataFrame, name: str, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
@@ -76,8 +93,4 @@ def with_component(
 
     `links` has two non-null whole-number columns. A node without links is its own component.
     """
-    links = _merge_locally(links.toDF("node", "parent").where("node != parent"), links_per_task)
-    while not _is_settled(links):
-        links = _merge_locally(_small_star(_large_star(links)), links_per_task)
-    labelled = lookup(nodes, broadcast_if_small(links).toDF(key, name), [key])
-    return labelled.withColumn(name, F.coalesce(name, key))
+    return with_root(nodes, key, component_roots(links, links_per_task), name)
