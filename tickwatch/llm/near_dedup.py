@@ -21,18 +21,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.arrays import as_lists, offsets_of
 from tickwatch.llm.documents import ids_and_texts, map_texts, only_listed, without_listed
 from tickwatch.llm.minhash import PARITY_WORDS, band_keys, parities, shingle_sets
 from tickwatch.llm.texts import bounded_batches
-from tickwatch.operators.components import with_component
-from tickwatch.operators.joins import broadcast_if_small, lookup
+from tickwatch.operators.components import component_roots, with_component, with_root
+from tickwatch.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from tickwatch.session import scratch_table
 
 _BITMAP = tuple(f"word{i}" for i in range(PARITY_WORDS))
+_CROWDED_CENTRE = "crowded AND component != largest"
+_PROFILE_SCHEMA = """
+    doc_id long, component long, needed long, slices long,
+    size long, bits array<long>, shingles array<long>
+"""
 
 
 @dataclass(frozen=True)
@@ -112,19 +117,59 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFram
     return map_texts(both, partial(_confirm, rule), "doc_id long, centre long")
 
 
-def _bitmaps(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unsettled_buckets(spokes: DataFrame, rule: Similarity) -> DataFrame:
+    """The buckets that span several components, with the `largest` of these."""
+    parts = spokes.groupBy("bucket", "component").agg(
+        F.count("*").alias("members"), F.min("n_shingles").alias("fewest_shingles")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("parts"),
+        F.max_by("component", F.struct("members", "component")).alias("largest"),
+        F.ceil(F.sum("members") / rule.slice_size).alias("slices"),
+        (F.sum("members") - F.max("members") > rule.slice_size).alias("crowded"),
+        F.min("fewest_shingles").alias("fewest_shingles"),
+    )
+    return scratch_table(buckets.where("parts > 1"))
+
+
+def _describe(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
-        sets = shingle_sets(batch["text"], rule.shingle_words)
-        columns = {"doc_id": batch["doc_id"], "size": sets.sizes, "bits": as_lists(parities(sets))}
-        yield pa.record_batch(columns)
+        sets, crowded = shingle_sets(batch["text"], rule.shingle_words), np.array(batch["crowded"])
+        held = sets.hashes[np.repeat(crowded, sets.sizes)].view(np.int64)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("doc_id", "component", "needed", "slices")},
+                "size": sets.sizes,
+                "bits": as_lists(parities(sets)),
+                "shingles": pa.ListArray.from_arrays(offsets_of(sets.sizes * crowded), held),
+            }
+        )
+
+
+def _profiles(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Each member's `component`, `size` and bitmap, and in a crowded bucket its `shingles`.
+
+    A centre of crowded buckets also has the number of their `slices`, and of the shingles that are
+    `needed` in common with even their smallest member.
+    """
+    size, percent, is_centre = F.col("n_shingles"), rule.min_percent, F.expr(_CROWDED_CENTRE)
+    needed = F.greatest(
+        percent * size / 100, percent * (size + F.col("fewest_shingles")) / (100 + percent)
+    )
+    roles = unsettled.groupBy("doc_id", "component").agg(
+        F.max("crowded").alias("crowded"),
+        F.ceil(F.min(F.when(is_centre, needed))).alias("needed"),
+        F.sum(F.when(is_centre, F.col("slices"))).alias("slices"),
+    )
+    members = texts.join(broadcast_if_small(scratch_table(roles)), "doc_id")
+    return scratch_table(map_texts(members, partial(_describe, rule), _PROFILE_SCHEMA))
 
 
-def _with_bitmaps(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    schema = "doc_id long, size long, bits array<long>"
-    bitmaps = map_texts(only_listed(texts, members), partial(_bitmaps, rule), schema)
+def _bitmaps(profiles: DataFrame) -> DataFrame:
     # Plain columns without nulls keep a join's generated code small enough for Java to compile.
-    words = {word: F.zeroifnull(F.col("bits")[i]) for i, word in enumerate(_BITMAP)}
-    return members.join(bitmaps.withColumns(words).drop("bits"), "doc_id")
+    words = (F.zeroifnull(F.col("bits")[i]).alias(word) for i, word in enumerate(_BITMAP))
+    bitmaps = profiles.select("doc_id", "component", "size", *words)
+    return broadcast_if_small(bitmaps, MAX_BROADCAST_ROWS // PARITY_WORDS)
 
 
 def _could_link(rule: Similarity) -> Column:
@@ -139,24 +184,9 @@ def _could_link(rule: Similarity) -> Column:
     )
 
 
-def _unsettled_buckets(spokes: DataFrame, rule: Similarity) -> DataFrame:
-    """The buckets that span several components, with the `largest` of these."""
-    parts = spokes.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.min("n_shingles").alias("fewest_shingles")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
-        F.max_by("component", F.struct("members", "component")).alias("largest"),
-        F.ceil(F.sum("members") / rule.slice_size).alias("slices"),
-        (F.sum("members") - F.max("members") > rule.slice_size).alias("crowded"),
-        F.min("fewest_shingles").alias("fewest_shingles"),
-    )
-    return scratch_table(buckets.where("parts > 1"))
-
-
-def _stars_over_buckets(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _stars_over_buckets(unsettled: DataFrame, bitmaps: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs across a bucket's components that their sizes and bitmaps cannot rule out."""
-    members = _with_bitmaps(unsettled, texts, rule)
+    members = unsettled.join(bitmaps.drop("component"), "doc_id")
     centres = members.where("component != largest").withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
@@ -171,49 +201,38 @@ def _stars_over_buckets(unsettled: DataFrame, texts: DataFrame, rule: Similarity
     return pairs.select("m.doc_id", F.col("c.doc_id").alias("centre"))
 
 
-def _shingles(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches):
-        sets = shingle_sets(batch["text"], rule.shingle_words)
-        shingles = pa.ListArray.from_arrays(offsets_of(sets.sizes), sets.hashes.view(np.int64))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
-
-
-def _rarest_shingles(centres: DataFrame, held: DataFrame, rule: Similarity) -> DataFrame:
-    """For each centre, shingles of which every partner in its buckets holds at least one.
+def _rarest_shingles(held: DataFrame) -> DataFrame:
+    """For each centre, `shingles` of which every partner in its buckets holds at least one.
 
-    A link takes `needed` shared shingles, so all but one of that many may be left out, and the most
-    common are. `holders` counts a shingle's documents, and `slices` those of the centre's buckets.
+    Of as many as are needed for a link, all but one may be left out, and the most common are. A
+    centre is `commonplace` if the rest have more holders than its buckets have slices.
     """
-    size, percent = F.col("n_shingles"), rule.min_percent
-    needed = F.greatest(
-        percent * size / 100, percent * (size + F.col("fewest_shingles")) / (100 + percent)
-    )
-    demands = centres.groupBy("doc_id").agg(
-        F.ceil(F.min(needed)).alias("needed"), F.sum("slices").alias("slices")
-    )
-    own = held.join(broadcast_if_small(scratch_table(demands)), "doc_id")
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    shared = held.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    own = held.where(F.isnotnull("needed"))
+    common_first = F.sort_array(F.collect_list(F.struct("others", "shingle")), asc=False)
     return scratch_table(
         lookup(own, broadcast_if_small(scratch_table(shared)), ["shingle"], "inner")
-        .withColumn("rank", F.row_number().over(common_first))
-        .where("rank >= needed")
-        .select("doc_id", "shingle", "holders", "slices")
+        .groupBy("doc_id", "needed", "slices")
+        .agg(common_first.alias("ranked"))
+        .selectExpr("doc_id", "slices", "slice(ranked, int(needed), size(ranked)) AS rarest")
+        .selectExpr(
+            "doc_id",
+            "rarest.shingle AS shingles",
+            "aggregate(rarest.others, 0L, (total, n) -> total + n) > slices AS commonplace",
+        )
     )
 
 
 def _stars_over_holders(
-    rarest: DataFrame, held: DataFrame, spokes: DataFrame, texts: DataFrame, rule: Similarity
+    rarest: DataFrame, held: DataFrame, bitmaps: DataFrame, rule: Similarity
 ) -> DataFrame:
     """Each centre with the holders of its rarest shingles that could add a link."""
-    pairs = rarest.select(F.col("doc_id").alias("centre"), "shingle").join(held, "shingle")
-    pairs = scratch_table(pairs.where("doc_id != centre").select("doc_id", "centre").distinct())
-    ends = only_listed(spokes, _ends(pairs)).select("doc_id", "component").distinct()
-    ends = scratch_table(_with_bitmaps(ends, texts, rule))
+    wanted = rarest.select(F.col("doc_id").alias("centre"), F.explode("shingles").alias("shingle"))
+    pairs = held.join(broadcast_if_small(wanted), "shingle").select("doc_id", "centre")
     return (
         pairs.alias("pair")
-        .join(ends.alias("m"), F.expr("pair.doc_id = m.doc_id"))
-        .join(ends.alias("c"), F.expr("pair.centre = c.doc_id"))
+        .join(bitmaps.alias("m"), F.expr("pair.doc_id = m.doc_id"))
+        .join(bitmaps.alias("c"), F.expr("pair.centre = c.doc_id"))
         .where(F.expr("m.component != c.component") & _could_link(rule))
         .select("pair.*")
     )
@@ -223,20 +242,19 @@ def _further_stars(spokes: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
     """Candidate pairs, among which is every link between two components of a bucket."""
     buckets = _unsettled_buckets(spokes, rule)
     unsettled = spokes.join(broadcast_if_small(buckets), "bucket")
-    if buckets.where("crowded").isEmpty():
-        return _stars_over_buckets(unsettled, texts, rule)
-
-    is_centre = F.expr("crowded AND component != largest")
-    crowd, centres = unsettled.where("crowded"), unsettled.where(is_centre)
-    schema = "doc_id long, shingles array<long>"
-    sets = scratch_table(map_texts(only_listed(texts, crowd), partial(_shingles, rule), schema))
-    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    rarest = _rarest_shingles(centres, held, rule)
-    costs = rarest.groupBy("doc_id", "slices").agg(F.sum(F.col("holders") - 1).alias("partners"))
-    commonplace = costs.where("partners > slices")
-    staying = unsettled.where(~is_centre).union(only_listed(centres, commonplace))
-    return _stars_over_buckets(staying, texts, rule).union(
-        _stars_over_holders(without_listed(rarest, commonplace), held, crowd, texts, rule)
+    profiles = _profiles(unsettled, texts, rule)
+    bitmaps = _bitmaps(profiles)
+    if profiles.where(F.isnotnull("needed")).isEmpty():
+        return _stars_over_buckets(unsettled, bitmaps, rule)
+
+    held = profiles.select("doc_id", "needed", "slices", F.explode("shingles").alias("shingle"))
+    rarest = _rarest_shingles(held)
+    commonplace = broadcast_if_small(rarest.where("commonplace").drop("shingles"))
+    staying = unsettled.join(commonplace, "doc_id", "left").where(
+        f"commonplace OR NOT ({_CROWDED_CENTRE})"
+    )
+    return _stars_over_buckets(staying, bitmaps, rule).union(
+        _stars_over_holders(rarest.where("NOT commonplace"), held, bitmaps, rule)
     )
 
 
@@ -265,12 +283,11 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     spokes = scratch_table(stars.where("doc_id != centre"))
     texts = scratch_table(only_listed(texts, _ends(spokes)).distinct())
 
-    links = _confirmed(spokes, texts, rule)
-    nodes = texts.select("doc_id").distinct()
-    components = scratch_table(with_component(nodes, "doc_id", links, "component"))
-    spokes = spokes.join(broadcast_if_small(components), "doc_id")
+    roots = component_roots(_confirmed(spokes, texts, rule))
+    spokes = with_root(spokes, "doc_id", roots, "component")
     further = scratch_table(_further_stars(spokes, texts, rule))
-    links = components.union(_confirmed(further, only_listed(texts, _ends(further)), rule))
+    texts = texts.join(broadcast_if_small(_ends(further)), "doc_id", "left_semi")
+    links = roots.union(_confirmed(further, texts, rule))
 
     copies = sketches.where("doc_id != original").select("doc_id", "original")
     return with_component(sketches, "doc_id", links.union(copies), "component_id").select(
