@@ -115,6 +115,9 @@ def _pack_partition(
     placed = _placed(_pieces(tokenizer, end_id, limits, batches), limits, pool_size)
     for rows in batched(placed, _PIECES_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*rows))), _SCHEMA)
+    # The worker lives on to serve other jobs, and would keep the pages that the tokenizer took.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def pack_examples(
