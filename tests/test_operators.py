@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
 
@@ -24,7 +25,12 @@ from tickwatch.operators.series import Series
 from tickwatch.operators.set_search import best_matches
 from tickwatch.operators.similarity import best_partners
 from tickwatch.operators.summaries import highest, total
-from tickwatch.operators.trailing import with_baseline, with_baselines, with_placed_baseline
+from tickwatch.operators.trailing import (
+    BASELINE_TASK_ROWS,
+    with_baseline,
+    with_baselines,
+    with_placed_baseline,
+)
 from tickwatch.schemas import NUMBER, TIME, WHOLE, record
 from tickwatch.session import temporary_conf
 
@@ -83,6 +89,22 @@ def test_several_windows_at_once_give_the_baselines_of_each(spark, points, eithe
     assert_same_rows(with_baselines(rows, SERIES, windows), expected)
 
 
+@pytest.mark.parametrize("keys, minutes", [(200, 600), (1, 1500), (1, 20)])
+def test_several_windows_take_more_tasks_instead_of_larger_ones(spark, keys, minutes):
+    rng, windows = random.Random(0), [HOUR / 2, HOUR]
+    points = [
+        {"key": turn % keys, "at": minute(rng.randrange(minutes)), "turn": turn, "value": turn % 7}
+        for turn in range(3000)
+    ]
+    rows = frame(spark, POINT, points)
+    expected = rows_of(with_baselines(rows, SERIES, windows))
+    with temporary_conf(spark, {BASELINE_TASK_ROWS: "600"}):
+        found = with_baselines(rows, SERIES, windows).withColumn("task", F.spark_partition_id())
+        found = rows_of(found)
+    assert max(Counter(row.pop("task") for row in found).values()) <= 900
+    assert_same_rows(found, expected)
+
+
 def test_a_fading_baseline_is_the_same_across_the_blocks_of_a_long_series(spark, either_plan):
     rng, weight, points, expected = random.Random(0), 0.9, [], []
     for turn in range(3000):

@@ -21,16 +21,14 @@ from tickwatch.session import checkpoint
 _REACHES_PER_BLOCK = 128
 
 
-def _cut_into_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
+def _cut_into_pieces(rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows across tasks, adding their task's `_piece` and a `_row` counter within it."""
     # The input partition is the last range key, so even a flood of equal rows is spread out. The
     # range bounds are sampled, so the result is checkpointed for all readers to see the same cut.
     return checkpoint(
         rows.withColumn("_piece", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_piece")
-        .sortWithinPartitions(*keys, *order)
+        .repartitionByRange(*groups.partitioning(*groups.keys, *order, "_piece"))
+        .sortWithinPartitions(*groups.keys, *order)
         .withColumns({"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
 
@@ -63,7 +61,7 @@ def with_sequence(rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]
         return part.withColumns({"seq": seq, "group_size": F.count("*").over(_whole(ordered))})
 
     def in_pieces(part: DataFrame) -> DataFrame:
-        pieces = _cut_into_pieces(part, keys, order)
+        pieces = _cut_into_pieces(part, groups, order)
         sizes = pieces.groupBy(*keys, "_piece").agg(
             F.count("*").alias("_rows"), F.min("_row").alias("_first_row")
         )
@@ -97,22 +95,25 @@ def with_running(
     keys, before, after, overall = groups.keys, before or {}, after or {}, overall or {}
     running = {**before, **after}
 
-    def in_one_window(part: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
+    def scanned(part: DataFrame, partition: Sequence[str]) -> DataFrame:
         def over(frame: WindowSpec, summaries: Mapping[str, Summary]) -> dict[str, Column]:
             return {name: summary.of_rows(frame) for name, summary in summaries.items()}
 
         # Spark sorts fastest by a first column that tells most groups apart on its own.
         group = ["_group", *partition]
         following = _following(group, order)
-        part = part if groups.colocated else part.repartition(*partition)
         part = part.withColumn("_group", F.xxhash64(*partition))
         part = part.withColumns(over(following, after) | over(_whole(following), overall))
         part = part if keep is None else part.where(keep)
         return part.withColumns(over(_preceding(group, order), before)).drop("_group")
 
+    def in_one_window(part: DataFrame) -> DataFrame:
+        part = part if groups.colocated else part.repartition(*groups.partitioning(*keys))
+        return scanned(part, keys)
+
     def in_pieces(part: DataFrame) -> DataFrame:
         piece = [*keys, "_piece"]
-        pieces = _cut_into_pieces(part, keys, order)
+        pieces = _cut_into_pieces(part, groups, order)
         per_piece = pieces.groupBy(*piece).agg(
             *(summary.of_group.alias(name) for name, summary in {**running, **overall}.items())
         )
@@ -123,7 +124,12 @@ def with_running(
             for name, summary in side.items()
         ]
         carried = per_piece.select(*piece, F.struct(*others).alias("_carried"))
-        return lookup(in_one_window(pieces, piece), F.broadcast(carried), piece).select(
+        if groups.tasks is None:
+            spread = pieces.repartition(*piece)
+        else:
+            # Each piece fills a task, and a hash would send several to the same one.
+            spread = pieces.repartitionById(groups.tasks, "_piece")
+        return lookup(scanned(spread, piece), F.broadcast(carried), piece).select(
             *part.columns,
             *(s.merge(F.col("_carried")[n], F.col(n)).alias(n) for n, s in running.items()),
             *(f"_carried.{name}" for name in overall),
@@ -200,7 +206,7 @@ def with_rank(rows: DataFrame, groups: Groups, value: Column, name: str) -> Data
 
     def in_pieces(part: DataFrame) -> DataFrame:
         piece = [*keys, "_piece"]
-        pieces = _cut_into_pieces(part, keys, ["_ranked"])
+        pieces = _cut_into_pieces(part, groups, ["_ranked"])
         # Only a piece's smallest value can have begun in an earlier piece, as its largest.
         ends = (
             pieces.groupBy(*piece, "_ranked")
