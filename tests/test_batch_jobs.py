@@ -7,8 +7,9 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, minute, rows_of
 from tickwatch.jobs import backfill, cycle, housekeeping, ingest, load, merge, reports
+from tickwatch.operators import sieve
 from tickwatch.plans.cardinality import daily_sketches, estimate_range
 from tickwatch.plans.dashboard import AlertFilter, most_alerted_coins
 from tickwatch.schemas import EVENT
@@ -179,6 +180,19 @@ def test_a_merge_rewrites_only_the_days_that_change(output, warehouse, land):
     assert "2025-03-02" in kept
 
 
+@pytest.mark.parametrize("words", [sieve.WORDS, 1])
+def test_a_merge_is_exact_however_full_its_sieve(output, warehouse, land, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    stored = [(key, 1) for key in range(100)] + [(key, 2) for key in range(10)]
+    rows = [{"event_id": str(key), "id": at, "processing_time": minute(at)} for key, at in stored]
+    warehouse.store(EVENTS_TABLE, frame(warehouse.spark, EVENT, rows), by="event_dt")
+    lines = [f"{key},3,{minute(key % 2 * 3).isoformat()}" for key in range(80, 150)]
+    land(f"{TICKS}/a.csv", "event_id,id,processing_time", *lines, lines[-1])
+    actions = merge.merge_events(output, warehouse).collect()
+    assert Counter(row.action for row in actions) == {"updated": 10, "inserted": 50}
+    assert Counter(ids(warehouse, EVENTS_TABLE)) == {1: 80, 2: 10, 3: 60}
+
+
 def test_a_merge_replaces_rows_of_placeholder_dates(output, warehouse, land):
     days = ["0001-01-01", "1582-10-10", "9999-12-31", "unknown"]
     for version in (1, 2):

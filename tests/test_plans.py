@@ -9,8 +9,9 @@ from tests.support import HOT
 from tickwatch.operators.joins import lookup
 from tickwatch.plans import backtests, detection, tuning
 from tickwatch.plans.dashboard import AlertFilter, alerts_by_date
+from tickwatch.queries.loading import upsert_events
 from tickwatch.session import concurrently, temporary_conf
-from tickwatch.sources.warehouse import on_days
+from tickwatch.sources.warehouse import EVENTS_TABLE, Transaction, on_days
 
 
 @pytest.fixture
@@ -88,6 +89,25 @@ def test_a_lookup_that_cannot_be_broadcast_splits_its_hot_key(spark, plan_of):
         assert "skew=true" in plan_of(totals)
 
 
+def test_a_merge_does_not_shuffle_the_stored_table_by_key(spark, odd_folder, plan_of, monkeypatch):
+    plans, replace_days = [], Transaction.replace_days
+
+    def explained(tables, table, rows, days):
+        plans.append(plan_of(rows))
+        replace_days(tables, table, rows, days)
+
+    monkeypatch.setattr(Transaction, "replace_days", explained)
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans.append(plan_of(upsert_events(spark, odd_folder)))
+    assert len(plans) == 2
+    for plan in plans:
+        shuffled = re.findall(r"Exchange hashpartitioning.*?Location: ([^]]*)", plan, re.DOTALL)
+        sieved = re.findall(r"BroadcastHashJoin.*?, (Left\w+),", plan)
+        stored = [location for location in shuffled if EVENTS_TABLE in location]
+        assert "LeftAnti" in sieved
+        assert len(stored) == sieved.count("LeftSemi")
+
+
 def test_concurrent_steps_all_end_before_an_error_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions.columns import present
 from tickwatch.operators.joins import lookup
 from tickwatch.operators.ordered import first_per_group, nulls_last
+from tickwatch.operators.sieve import Sieve
 from tickwatch.plans.audits import EVENT_TIE_BREAKS
 from tickwatch.schemas import ALERT
 from tickwatch.session import scratch_table
@@ -28,20 +29,24 @@ def _merge(
     from_file = present("file_path")
     with warehouse.transaction() as tables:
         stored = tables.read(kind.table, kind.schema)
-        candidates = stored.unionByName(incoming, allowMissingColumns=True)
-        # Whole rows are only shuffled for keys that are incoming or stored more than once.
+        # A key that occurs once has no rival, so its row takes part in no join and no ranking.
+        repeated = Sieve.of_repeated_keys(stored.select(key).union(incoming.select(key)), key)
+        (held, settled), (offered, new) = map(repeated.split, (stored, incoming))
+        candidates = scratch_table(held.unionByName(offered, allowMissingColumns=True))
+        held = candidates.where(~from_file).select(*stored.columns)
         contested = scratch_table(
             candidates.groupBy(key)
             .agg(F.count_if(~from_file).alias("copies"), F.bool_or(from_file).alias("incoming"))
             .where("incoming OR copies > 1")
             .drop("incoming")
         )
-        winners = first_per_group(lookup(candidates, contested, [key], "inner"), [key], preference)
-        changes = scratch_table(winners.where(from_file | (F.col("copies") > 1)))
-        losers = stored.join(changes.select(key), key, "left_semi")
+        winners = lookup(first_per_group(candidates, [key], preference), contested, [key], "inner")
+        decided = scratch_table(winners.where(from_file | (F.col("copies") > 1)))
+        changes = decided.unionByName(new.withColumn("copies", F.lit(0)), allowMissingColumns=True)
+        losers = held.join(decided.select(key), key, "left_semi")
         if days := days_of(changes.select("event_dt").union(losers.select("event_dt"))):
-            bystanders = stored.where(on_days(days)).join(changes.select(key), key, "left_anti")
-            rows = changes.select(*stored.columns).unionByName(bystanders)
+            bystanders = settled.unionByName(held.join(decided.select(key), key, "left_anti"))
+            rows = changes.select(*stored.columns).unionByName(bystanders.where(on_days(days)))
             tables.replace_days(kind.table, rows, days)
     return changes.where(from_file).select(key, (F.col("copies") > 0).alias("was_stored"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.jobs import cycle, housekeeping, load, merge
+from tickwatch.operators.sieve import Sieve
 from tickwatch.plans import dashboard, file_checks
 from tickwatch.queries.workspace import copied_warehouse, new_warehouse
 from tickwatch.schemas import ALERT, LOADED_ALERT, conform
@@ -113,7 +114,9 @@ def warehouse_housekeeping(
 
 
 def _with_actions(table: DataFrame, actions: DataFrame, key: str) -> DataFrame:
-    return table.join(actions, key, "left").withColumn("action", F.ifnull("action", F.lit("kept")))
+    touched, others = Sieve.of_keys(actions, key).split(table)
+    rows = touched.join(actions, key, "left").unionByName(others, allowMissingColumns=True)
+    return rows.withColumn("action", F.ifnull("action", F.lit("kept")))
 
 
 def upsert_events(spark: SparkSession, folder: str) -> DataFrame:
