@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tests.support import assert_same_rows, frame, minute, rows_of
-from tickwatch.operators import groups, ordered
-from tickwatch.operators.arrival import with_arrival_baseline
+from tickwatch.operators import arrival, groups, ordered
+from tickwatch.operators.arrival import with_arrival_baseline, with_arrival_history
 from tickwatch.operators.clipping import sigma_clip
 from tickwatch.operators.components import with_component
 from tickwatch.operators.fading import with_fading_baseline
@@ -208,6 +208,25 @@ def test_arrival_baselines_in_complete_disorder(spark, points, either_plan):
     assert_same_rows(scored, [{**point, **baseline(history(point))} for point in points[90:]])
 
 
+@pytest.mark.parametrize("most_points", [1000, 100, 1])
+def test_arrival_histories_in_calm_and_busy_stretches(spark, points, monkeypatch, most_points):
+    monkeypatch.setattr(arrival, "_MAX_STRETCH_POINTS", most_points)
+    window, chosen = timedelta(minutes=20), points[90::2]
+
+    def history(p):
+        arrived = sorted((q["at"], q["turn"]) for q in peers(points, p) if q["turn"] < p["turn"])
+        return [turn for at, turn in arrived if p["at"] - window <= at <= p["at"]]
+
+    def numbered(rows):
+        return frame(spark, POINT, rows).withColumn("number", F.expr("if(turn < 90, NULL, turn)"))
+
+    texts = {"turns": F.col("turn").cast("string")}
+    asking, offered = numbered(chosen), numbered(points)
+    found = with_arrival_history(asking, offered, SERIES, ["number"], window, texts)
+    expected = [{**point, "turns": str(history(point))} for point in chosen if history(point)]
+    assert_same_rows(found.drop("number"), expected)
+
+
 def test_nearest_values_prefer_the_earlier_and_lower(spark, points, either_plan):
     tolerance = timedelta(minutes=1)
 

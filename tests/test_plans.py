@@ -7,10 +7,12 @@ import pytest
 
 from tests.support import HOT
 from tickwatch.operators.joins import lookup
-from tickwatch.plans import backtests, detection, tuning
+from tickwatch.plans import backtests, detection, prompt_detection, tuning
 from tickwatch.plans.dashboard import AlertFilter, alerts_by_date
 from tickwatch.queries.loading import upsert_events
 from tickwatch.session import concurrently, temporary_conf
+from tickwatch.settings import DEFAULT_ADMISSION
+from tickwatch.sources.messages import admitted_events
 from tickwatch.sources.warehouse import EVENTS_TABLE, Transaction, on_days
 
 
@@ -48,6 +50,21 @@ def test_a_backtest_shuffles_its_ticks_once_for_all_windows(snapshot, plan_of):
     ) == [("id", "_block")]
 
 
+def test_prompt_scores_shuffle_their_ticks_once(snapshot, plan_of):
+    events = admitted_events(snapshot.messages, DEFAULT_ADMISSION.lateness)
+    plan = plan_of(prompt_detection.prompt_scores(events, events.limit(0)))
+    assert re.findall(r"Exchange \w+\((\w+)#\w+, (\w+)#", plan) == [("id", "_period")]
+    assert "ExistingRDD" not in plan
+
+
+def test_prompt_alerts_shuffle_no_parts_of_their_history_lists(spark, snapshot, plan_of):
+    events = admitted_events(snapshot.messages, DEFAULT_ADMISSION.lateness)
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(prompt_detection.prompt_alert_lines(events, events.limit(0)))
+    assert "Exchange" not in plan[: plan.index("Join")]
+    assert plan.count("Exchange") == 2
+
+
 def test_all_rolling_windows_share_one_short_frame(snapshot, plan_of):
     plan = plan_of(tuning.rolling_statistics(snapshot.events))
     assert plan.count("var_pop(") == 1

@@ -4,6 +4,8 @@ Within a *run*, a stretch of arrivals whose times never go back, both orders agr
 trailing window is right. Earlier runs are added in blocks of 1, 2, 4, ... runs, following the
 binary digits of the run's number as in a Fenwick tree. So a period that arrived in order costs one
 pass, and the worst disorder a logarithmic number; no points are ever paired.
+
+An ordinary period is shuffled once, and all of these steps take place in its task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.functions.history_lists import format_list
+from tickwatch.functions.history_lists import format_list, join_items
 from tickwatch.functions.moments import describe, merge_all
 from tickwatch.functions.times import micros, shifted
 from tickwatch.operators.groups import Groups
@@ -20,14 +22,21 @@ from tickwatch.operators.ordered import with_previous, with_running
 from tickwatch.operators.series import Series
 from tickwatch.operators.summaries import total
 from tickwatch.operators.trailing import with_echoes, with_window_moments
-from tickwatch.session import checkpoint
+from tickwatch.session import checkpoint, scratch_table
+
+# A task copies its rows once per level of blocks, so it gets fewer than a plain window could take.
+_TASK_ROWS = 200_000
 
+# Histories are collected in stretches of time. One with more points than this is cut into slices.
+_WINDOWS_PER_STRETCH = 4
+_MAX_STRETCH_POINTS = 5_000
 _SLICES_PER_WINDOW = 12
 
 
-def _with_runs(echoed: DataFrame, series: Series, arrival: Sequence[str]) -> DataFrame:
+def _with_runs(
+    echoed: DataFrame, periods: Groups, series: Series, arrival: Sequence[str]
+) -> DataFrame:
     """Add `_run`, numbered from 0 within each period, and the period's `_last_run`."""
-    periods = Groups.measure(echoed, *series.keys, "_period")
     order = [*arrival, series.time]
     goes_back = F.col(series.time) < F.col(f"previous_{series.time}")
     marked = with_previous(echoed, periods, order, series.time).withColumn(
@@ -40,6 +49,20 @@ def _with_runs(echoed: DataFrame, series: Series, arrival: Sequence[str]) -> Dat
     )
 
 
+def _in_blocks(runs: DataFrame) -> DataFrame:
+    """Each row once per `_level`, with its `_block` there and whether it is in the `_second_half`.
+
+    At level 0 a block is one run. Above, the second half of each block looks at its first half.
+    """
+    binary_digits = F.expr("if(_last_run = 0, 0, length(bin(_last_run)))")
+    return (
+        runs.withColumn("_level", F.explode(F.sequence(F.lit(0), binary_digits)))
+        .withColumn("_block", F.expr("shiftright(_run, _level)"))
+        .withColumn("_second_half", F.expr("bit_get(2 * _run, _level) = 1"))
+        .where("NOT (_second_half AND _echo)")
+    )
+
+
 def with_arrival_baseline(
     points: DataFrame, known: DataFrame, series: Series, arrival: Sequence[str], window: timedelta
 ) -> DataFrame:
@@ -48,31 +71,36 @@ def with_arrival_baseline(
     They must be from `window` before its time up to its time. The `arrival` columns order and
     identify the points. `known` holds the keys, times and values that arrived before all of them.
     """
-    period = [*series.keys, "_period"]
+    period = (*series.keys, "_period")
+    block = (*period, "_level", "_block")
     new, old = (with_echoes(rows, series, F.lit(micros(window))) for rows in (points, known))
-    needed = old.join(new.where("NOT _echo").select(*period).distinct(), period, "left_semi")
-    runs = _with_runs(new.unionByName(needed, allowMissingColumns=True), series, arrival)
-    binary_digits = F.expr("if(_last_run = 0, 0, length(bin(_last_run)))")
-    # At level 0 a block is one run. Above, the second half of each block looks at its first half.
-    blocks = (
-        checkpoint(runs)
-        .withColumn("_level", F.explode(F.sequence(F.lit(0), binary_digits)))
-        .withColumn("_block", F.expr("shiftright(_run, _level)"))
-        .withColumn("_second_half", F.expr("bit_get(2 * _run, _level) = 1"))
-        .where("NOT (_second_half AND _echo)")
-    )
-    parts = with_window_moments(
-        blocks,
-        Groups.measure(blocks, *series.keys, "_period", "_level", "_block"),
-        ties=arrival,
-        value=F.when(~F.col("_second_half"), F.col(series.value)),
-    )
-    return (
-        parts.where(F.col(arrival[0]).isNotNull() & F.expr("_level = 0 OR _second_half"))
-        .groupBy(*points.columns)
-        .agg(merge_all(F.collect_list("_history")).alias("_history"))
-        .select(*points.columns, describe(F.col("_history"), "history_size"))
-    )
+    needed = old.join(new.where("NOT _echo").select(*period).distinct(), [*period], "left_semi")
+    used = (*series.keys, series.time, series.value, *arrival)
+    payload = [name for name in points.columns if name not in used]
+    new = new.withColumns({name: F.expr(f"if(_echo, NULL, `{name}`)") for name in payload})
+    echoed = new.unionByName(needed, allowMissingColumns=True)
+    periods = Groups.measure(echoed, *period, task_rows=_TASK_ROWS)
+
+    def baselines(blocks: DataFrame, groups: Groups) -> DataFrame:
+        value = F.when(~F.col("_second_half"), F.col(series.value))
+        return (
+            with_window_moments(blocks, groups, arrival, value)
+            .where(F.col(arrival[0]).isNotNull() & F.expr("_level = 0 OR _second_half"))
+            .groupBy(*points.columns, "_period")
+            .agg(merge_all(F.collect_list("_history")).alias("_history"))
+            .select(*points.columns, describe(F.col("_history"), "history_size"))
+        )
+
+    def within_tasks(part: DataFrame) -> DataFrame:
+        placed = part.repartition(*periods.partitioning(*period))
+        runs = _with_runs(placed, Groups(period, colocated=True), series, arrival)
+        return baselines(_in_blocks(runs), Groups(block, colocated=True))
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        blocks = _in_blocks(checkpoint(_with_runs(part, periods.all_hot(), series, arrival)))
+        return baselines(blocks, Groups.measure(blocks, *block))
+
+    return periods.route(echoed, within_tasks, across_tasks)
 
 
 def with_arrival_history(
@@ -85,29 +113,55 @@ def with_arrival_history(
 ) -> DataFrame:
     """The `chosen` rows of `with_arrival_baseline`, with one history list per item of `texts`.
 
-    `points` holds all points; a null arrival is before any other. They are joined in thin slices of
-    time, so the join makes little more than the lists hold, and a busy hour goes to several tasks.
+    `points` holds all points; a null arrival is before any other. They are shuffled once, in
+    stretches of time that overlap by a window, and each list is put together in its stretch's task.
+    A busy stretch is joined in thin slices of time instead, so the join makes little more than the
+    lists hold, and a busy hour goes to several tasks. These pass on only their share of the text.
     """
+    start, end = shifted(series.time, -window), F.col(series.time)
+    stretch = [*series.keys, "_stretch"]
+    item = F.struct(*series.order, *(text.alias(name) for name, text in texts.items()))
+
+    def stretch_of(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / (micros(window) * _WINDOWS_PER_STRETCH))
 
     def slice_of(time: Column) -> Column:
         return F.floor(F.unix_micros(time) / (micros(window) / _SLICES_PER_WINDOW))
 
-    start, end = shifted(series.time, -window), F.col(series.time)
-    asking = chosen.withColumn("_slice", F.explode(F.sequence(slice_of(start), slice_of(end))))
-    items = points.select(
-        *series.keys,
-        slice_of(end).alias("_slice"),
-        F.struct(*arrival).alias("_arrival"),
-        F.struct(*series.order, *(text.alias(name) for name, text in texts.items())).alias("_item"),
-    )
-    return (
-        asking.join(items, [*series.keys, "_slice"])
-        .where(F.col("_item")[series.time].between(start, end))
-        .where(F.col("_arrival") < F.struct(*arrival))
-        .groupBy(*arrival)
-        .agg(
-            F.first(F.struct(*chosen.columns)).alias("_point"),
-            F.sort_array(F.collect_list("_item")).alias("_items"),
+    def collected(asking: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+        items = offered.repartition(*keys).select(
+            *keys, F.struct(*arrival).alias("_arrival"), item.alias("_item")
         )
-        .select("_point.*", *(format_list(f"_items.{name}").alias(name) for name in texts))
-    )
+        return (
+            asking.repartition(*keys)
+            .join(items, keys)
+            .where(F.col("_item")[series.time].between(start, end))
+            .where(F.col("_arrival") < F.struct(*arrival))
+            .groupBy(*arrival, *keys)
+            .agg(
+                F.first(F.struct(*chosen.columns)).alias("_point"),
+                F.sort_array(F.collect_list("_item")).alias("_items"),
+            )
+        )
+
+    def in_slices(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        asking = asking.withColumn("_slice", F.explode(F.sequence(slice_of(start), slice_of(end))))
+        share = F.struct("_slice", *(join_items(f"_items.{name}").alias(name) for name in texts))
+        return (
+            collected(asking, offered.withColumn("_slice", slice_of(end)), [*stretch, "_slice"])
+            .groupBy(*arrival, *stretch)
+            .agg(
+                F.first("_point").alias("_point"),
+                F.sort_array(F.collect_list(share)).alias("_items"),
+            )
+        )
+
+    reached = F.sequence(stretch_of(end), stretch_of(shifted(series.time, window)))
+    asking = scratch_table(chosen).withColumn("_stretch", stretch_of(end))
+    offered = points.withColumn("_stretch", F.explode(reached))
+    stretches = Groups.measure(offered, *stretch, task_rows=_MAX_STRETCH_POINTS)
+    listed = ["_point.*", *(format_list(f"_items.{name}").alias(name) for name in texts)]
+    if stretches.hot_keys is None:
+        return collected(asking, offered, stretch).select(*listed)
+    calm, busy = zip(stretches.split(asking), stretches.split(offered))
+    return collected(*calm, stretch).select(*listed).unionByName(in_slices(*busy).select(*listed))
